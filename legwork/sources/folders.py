@@ -1,0 +1,76 @@
+"""Output folders that appear all at once, on any file system that Spark can write to.
+
+Nothing is ever overwritten. Each write goes to a new numbered folder and counts only once a marker
+file stands in it, so a stop at any moment leaves the earlier state readable and whole.
+"""
+
+import re
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+FINISHED_MARKER = "_FINISHED"
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]{8}")
+
+
+class Folder:
+    """A path on a Hadoop file system: local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._path_class(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The relative paths of what matches the glob ``pattern``; none if the folder is absent."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._child(pattern)) or []
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file in the folder."""
+        self._files.create(self._child(name), False).close()
+
+    def move_in(self, source: str, name: str) -> None:
+        """Make ``source`` appear in the folder under ``name``, in one step."""
+        self._files.mkdirs(self._location)
+        if not self._files.rename(self._path_class(source), self._child(name)):
+            raise OSError(f"could not move {source} into {self.path}")
+
+    def _child(self, name: str):
+        return self._path_class(self._location, name)
+
+
+@dataclass(frozen=True, order=True)
+class Version:
+    """One finished write. ``kind`` is ``full`` for a whole table and ``change`` for a part of one."""
+
+    number: int
+    kind: str
+    path: str
+
+
+class VersionedFolder(Folder):
+    """A folder of numbered writes, for one writer at a time and any number of readers."""
+
+    def versions(self) -> list[Version]:
+        """The finished writes, oldest first."""
+        names = (marker.split("/")[0] for marker in self.names(f"v*/{FINISHED_MARKER}"))
+        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
+        return sorted(Version(int(match["number"]), match["kind"], f"{self.path}/{match[0]}") for match in matches)
+
+    def latest_number(self) -> int:
+        """The number of the newest finished write, or -1 if there is none."""
+        return max((version.number for version in self.versions()), default=-1)
+
+    def commit(self, write: Callable[[str], None], kind: str = "full", number: int | None = None) -> Version:
+        """Let ``write`` fill a new folder, then mark that as finished. By default it gets the next number."""
+        number = self.latest_number() + 1 if number is None else number
+        name = f"v{number:06d}-{kind}-{uuid.uuid4().hex[:8]}"
+        write(f"{self.path}/{name}")
+        self.touch(f"{name}/{FINISHED_MARKER}")
+        return Version(number, kind, f"{self.path}/{name}")

@@ -1,0 +1,67 @@
+"""Working storage that every executor can reach and that outlives any of them."""
+
+import atexit
+import re
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset. It then gets a temporary folder of its own,
+    which is removed when the process ends.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="legwork-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a folder in the shared storage that nothing else uses."""
+    return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared storage and return that table.
+
+    For large results with several readers: each reads only its own columns, and Spark picks join
+    strategies from the true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, keeping them in the shared storage."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint one pass of a loop, and count its rows that meet ``condition``.
+
+    A checkpoint inherits the size estimate of its plan, and through repeated joins these estimates
+    multiply without bound. Counting the rows in the cache first replaces the estimate by the
+    measured size, which also lets Spark broadcast a state that has become small.
+    """
+    rows.persist()
+    try:
+        count = (rows if condition is None else rows.where(condition)).count()
+        return checkpoint(rows.select("*")), count
+    finally:
+        rows.unpersist()
