@@ -19,7 +19,15 @@ from legwork.plans.profiles import keyed_profiles
 from legwork.sources.scratch import materialize
 from legwork.sources.tables import read_table
 
-EVIDENCE = ["rare_name", "same_flight", "common_companion", "same_start", "continued_itinerary"]
+# Each piece of evidence, as the kind of trace and how many of them two ids must have in common.
+EVIDENCE = {
+    "rare_name": ("name", 1),
+    "same_flight": ("flight", 1),
+    "common_companion": ("companion", 1),
+    "same_start": ("start", 1),
+    "continued_itinerary": ("handover", 1),
+    "continued_often": ("handover", 2),
+}
 # A trace that more ids of one name have in common says nothing about any two of them.
 TELLING_HOLDERS = 3
 # Neither does a companion of very many people, such as a block-booking account.
@@ -43,16 +51,16 @@ def travel_traces(legs: DataFrame, edges: DataFrame) -> DataFrame:
     has_origin = F.isnotnull("from_country")
     is_loose_start = has_origin & ~F.col("previous.to_country").eqNullSafe(F.col("from_country"))
     of_a_leg = F.array(
-        trace("same_flight", F.lit(True), "flight_id"),
-        trace("same_start", has_origin & F.isnull("previous"), "from_country"),
-        trace("continued_itinerary", F.isnotnull("to_country"), "to_country", period, sought=False),
-        trace("continued_itinerary", is_loose_start, "from_country", period, left=False),
-        trace("continued_itinerary", is_loose_start, "from_country", period - 1, left=False),
+        trace("flight", F.lit(True), "flight_id"),
+        trace("start", has_origin & F.isnull("previous"), "from_country"),
+        trace("handover", F.isnotnull("to_country"), "to_country", period, sought=False),
+        trace("handover", is_loose_start, "from_country", period, left=False),
+        trace("handover", is_loose_start, "from_country", period - 1, left=False),
     )
     flown = travel_history(legs, "previous").rows.select("passenger_id", F.inline(of_a_leg)).where(F.isnotnull("kind"))
     telling = graphs.degrees(edges).where(F.col("degree") <= TELLING_DEGREE)
     accompanied = skew_join(edges, telling, "node", "left_semi").select(
-        "neighbour", F.inline(F.array(trace("common_companion", F.lit(True), "node")))
+        "neighbour", F.inline(F.array(trace("companion", F.lit(True), "node")))
     )
     return flown.union(accompanied)
 
@@ -70,15 +78,19 @@ def candidate_links(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     suspects = materialize(skew_join(names, spellings, "name", "left_semi"))
 
     travelled = travel_traces(skew_join(legs, suspects, "passenger_id", "left_semi"), companion_edges(legs, more_than=2))
-    named = suspects.select("passenger_id", F.lit("rare_name"), F.lit(0), F.lit(True), F.lit(True))
+    named = suspects.select("passenger_id", F.lit("name"), F.lit(0), F.lit(True), F.lit(True))
     traces = materialize(skew_join(travelled.union(named).distinct(), suspects, "passenger_id"))
     holders = traces.where("is_left").groupBy(F.col("name").alias("variant"), "kind", "trace")
     holders = holders.agg(F.min("passenger_id").alias("holder_id"), (F.count("*") <= TELLING_HOLDERS).alias("is_telling"))
     matches = skew_join(skew_join(traces.where("is_sought"), spellings, "name"), holders, ["variant", "kind", "trace"])
+    evidence = [
+        (F.count_if(F.col("is_telling") & (F.col("kind") == kind)) >= needed).alias(name)
+        for name, (kind, needed) in EVIDENCE.items()
+    ]
     return (
         matches.where(F.col("passenger_id") != F.col("holder_id"))
         .groupBy(F.least("passenger_id", "holder_id").alias("id1"), F.greatest("passenger_id", "holder_id").alias("id2"))
-        .agg(*[F.max(F.col("is_telling") & (F.col("kind") == kind)).alias(kind) for kind in EVIDENCE])
+        .agg(*evidence)
     )
 
 
@@ -86,7 +98,7 @@ def fit_match_probability(links: DataFrame, n_iterations: int = 200) -> Column:
     """The chance that a link joins two ids of one person, as an expression of its ``EVIDENCE`` columns.
 
     Links are a mix of true matches and namesakes, each showing every kind of evidence at a rate of
-    its own. Spark counts the at most 32 patterns of evidence, and the rates are fitted to those counts.
+    its own. Spark counts the at most 64 patterns of evidence, and the rates are fitted to those counts.
     """
     patterns = np.array(links.groupBy(*EVIDENCE).count().collect(), dtype=float).reshape(-1, len(EVIDENCE) + 1)
     shown, counts = patterns[:, :-1], patterns[:, -1]
