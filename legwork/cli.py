@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from legwork.jobs import all_jobs
-from legwork.plans.report_runs import reports_from_files
+from legwork.plans.report_runs import LEG_FILES, PASSENGER_FILES, reports_from_files
 from legwork.plans.reports import ReportSettings
+from legwork.scratch import temporary_steps
 from legwork.session import build_session
 from legwork.sources.delimited import PREVIEW_ROWS
 
@@ -23,8 +24,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
 
     reports = commands.add_parser(FIVE_REPORTS, help="Store the five travel reports for a folder of raw files.")
-    reports.add_argument("input_dir", help="folder with the subfolders legs and passengers")
+    reports.add_argument("input_dir", help="folder with the comma-separated input files")
     reports.add_argument("output_dir", help="folder for the reports, the typed tables and the quarantine")
+    where = "file, folder or glob pattern in input_dir; default: %(default)s"
+    reports.add_argument("--leg-files", default=LEG_FILES, help=where)
+    reports.add_argument("--passenger-files", default=PASSENGER_FILES, help=where)
     for field in dataclasses.fields(ReportSettings):
         _add_option(reports, field.name, field.type, field.default)
 
@@ -39,22 +43,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command, and afterwards remove the intermediate tables that it made."""
     options = vars(build_parser().parse_args(argv))
     command = options.pop("command")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("legwork").setLevel(logging.INFO)
     spark = build_session(f"legwork {command}")
-    if command == FIVE_REPORTS:
-        folders = options.pop("input_dir"), options.pop("output_dir")
-        reports_from_files(spark, *folders, ReportSettings(**options))
-        return
-    save_to = options.pop("save")
-    result = all_jobs()[command](spark, **options)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(PREVIEW_ROWS)
+    with temporary_steps():
+        if command == FIVE_REPORTS:
+            chosen = {field.name: options.pop(field.name) for field in dataclasses.fields(ReportSettings)}
+            reports_from_files(spark, settings=ReportSettings(**chosen), **options)
+        elif save_to := options.pop("save"):
+            all_jobs()[command](spark, **options).write.parquet(save_to)
+        else:
+            all_jobs()[command](spark, **options).show(PREVIEW_ROWS)
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from legwork.operators.joins import skew_join
 from legwork.plans.itineraries import itineraries
-from legwork.plans.legs import PASSENGER_PAIR, ROUTE, companions, dated, read_legs
-from legwork.sources.scratch import checkpoint, materialize
+from legwork.plans.legs import ROUTE, companion_counts, dated, read_legs
+from legwork.scratch import checkpoint, materialize
 
 SEGMENT_FEATURES = ["n_flights", "n_destinations", "span_days"]
 # k-means can settle in a poor split, so it is started several times and the tightest result is kept.
@@ -62,9 +62,7 @@ def behaviour_measures(legs: DataFrame) -> DataFrame:
             (F.count_if(F.col("days_since_previous") == 0) / padded_count).alias("same_day_share"),
         )
     )
-    partners = companions(steps).select(F.explode(F.array(*PASSENGER_PAIR)).alias("passenger_id"))
-    company = partners.groupBy("passenger_id").agg(F.count("*").alias("n_companions"))
-    return own.join(company, "passenger_id", "left").fillna(0, ["n_companions"])
+    return own.join(companion_counts(steps), "passenger_id", "left").fillna(0, ["n_companions"])
 
 
 def outliers(measures: DataFrame, flag_share: float) -> DataFrame:
@@ -77,12 +75,13 @@ def outliers(measures: DataFrame, flag_share: float) -> DataFrame:
     measures = materialize(measures)
     values = measures.select("passenger_id", *[F.col(name).cast("double") for name in measures.columns[1:]])
     # Steps of 1% on a near-logarithmic scale keep each measure's histogram to a few thousand rows at most.
-    levels = values.unpivot("passenger_id", None, "measure", "value").withColumn("level", F.floor(100 * F.asinh("value")))
+    level = F.floor(100 * F.asinh("value"))
+    levels = values.unpivot("passenger_id", None, "measure", "value").withColumn("level", level)
     measure = Window.partitionBy("measure")
     share_reaching = F.sum("count").over(measure.orderBy(F.desc("level"))) / F.sum("count").over(measure)
     tails = levels.groupBy("measure", "level").count().select("measure", "level", share_reaching.alias("share"))
     verdicts = (
-        skew_join(levels, tails, ["measure", "level"])
+        skew_join(levels, materialize(tails), ["measure", "level"])
         .groupBy("passenger_id")
         .agg(
             F.sum(-F.log10("share")).alias("score"),

@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from legwork.models.logistic import CUTOFF, fit_probability
 from legwork.operators.joins import skew_join
 from legwork.operators.ranking import top_per_key
 from legwork.plans.legs import ROUTE, dated, on_known_routes, read_legs
-from legwork.sources.scratch import materialize
+from legwork.scratch import materialize
 from legwork.sources.tables import read_table
 
 # A departure after more days than this without flying is taken to start from where the passenger lives.
 REST_DAYS = 30
+# The recommender's parameters are a country-by-country matrix that every task holds; this bounds it to 8 MB.
+MAX_COUNTRIES = 1000
 _PERSONAL_PLACES = ["first_origin", "rested_origin", "previous_origin"]
 
 
@@ -52,32 +56,43 @@ def recommendations(legs: DataFrame, countries: DataFrame, cutoff: date, top: in
     """Each passenger's ``top`` unvisited countries, by where those who have been in the same countries flew on to.
 
     The score is the chance that a walk from one of the passenger's countries, picked by how often
-    they were there, follows another visitor to that destination. A faint pull by overall popularity
-    orders the countries that no such walk reaches.
+    they were there, follows another visitor to that destination. Spark counts the routes and the
+    visits; each task then scores its passengers with one matrix product.
     """
     known = on_known_routes(dated(legs, until=cutoff - timedelta(days=1)), countries)
     # From here on a passenger has at most one row per route, however many legs they have.
     taken = materialize(known.groupBy("passenger_id", *ROUTE).agg(F.count_distinct("flight_day").alias("n_days")))
-    routes = taken.groupBy(F.col("from_country").alias("visited"), F.col("to_country").alias("country_code")).count()
-    onward = routes.select("visited", "country_code", F.col("count") / F.sum("count").over(Window.partitionBy("visited")))
-    arrivals = countries.join(routes.groupBy("country_code").agg(F.sum("count").alias("count")), "country_code", "left")
-    pulls = materialize(onward.toDF("visited", "country_code", "pull"))
-    faint_pulls = arrivals.fillna(0).agg(F.collect_list(F.struct("country_code", (1e-6 * F.log1p("count")).alias("score"))))
-
-    ends = taken.select("passenger_id", F.explode(F.array(*ROUTE)).alias("visited"), "n_days")
-    visits = ends.repartition("passenger_id").groupBy("passenger_id", "visited").agg(F.sum("n_days").alias("n_days"))
-    weight = F.col("n_days") / F.sum("n_days").over(Window.partitionBy("passenger_id"))
-    walks = skew_join(visits.withColumn("weight", weight), pulls, "visited").groupBy("passenger_id", "country_code")
-    walks = walks.agg(F.sum(F.col("weight") * F.col("pull")).alias("score"))
-    fallbacks = visits.select("passenger_id").distinct().withColumn("options", faint_pulls.scalar())
-    scores = (
-        walks.union(fallbacks.select("passenger_id", F.inline("options")))
-        .groupBy("passenger_id", "country_code")
-        .agg(F.sum("score").alias("score"))
-        .join(visits.withColumnRenamed("visited", "country_code"), ["passenger_id", "country_code"], "left_anti")
-    )
-    ranked = top_per_key(scores, ["passenger_id"], [F.desc("score"), "country_code"], top)
-    return ranked.select("passenger_id", "place", "country_code", "score")
+    codes, onward = _onward_chances(taken, countries)
+
+    @F.pandas_udf("country_code array<string>, score array<double>")
+    def best_unvisited(visits: pd.Series) -> pd.DataFrame:
+        days = pd.DataFrame(visits.tolist(), columns=codes).fillna(0).to_numpy(dtype=float)
+        scores = np.where(days > 0, -1, days @ onward / days.sum(axis=1, keepdims=True))
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+        return pd.DataFrame({"country_code": list(codes[best]), "score": list(np.take_along_axis(scores, best, 1))})
+
+    ends = taken.select("passenger_id", F.explode(F.array(*ROUTE)).alias("country"), "n_days")
+    stays = ends.repartition("passenger_id").groupBy("passenger_id", "country").agg(F.sum("n_days").alias("n_days"))
+    visits = F.map_from_entries(F.collect_list(F.struct("country", "n_days")))
+    scored = stays.groupBy("passenger_id").agg(best_unvisited(visits).alias("best")).select("passenger_id", "best.*")
+    placed = scored.select("passenger_id", F.posexplode(F.arrays_zip("country_code", "score")))
+    return placed.select("passenger_id", (F.col("pos") + 1).alias("place"), "col.*").where(F.col("score") >= 0)
+
+
+def _onward_chances(taken: DataFrame, countries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The country codes in order, and for each the shares of its visitors' routes that lead to every other.
+
+    A faint pull by overall popularity is added, which orders the countries that no route reaches.
+    """
+    codes = sorted(row.country_code for row in countries.take(MAX_COUNTRIES + 1))
+    if len(codes) > MAX_COUNTRIES:
+        raise ValueError(f"the recommender takes at most {MAX_COUNTRIES} countries")
+    position = {code: index for index, code in enumerate(codes)}
+    counts = np.zeros((len(codes), len(codes)))
+    for origin, destination, n_passengers in taken.groupBy(*ROUTE).count().collect():
+        counts[position[origin], position[destination]] = n_passengers
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return np.array(codes, dtype=object), shares + 1e-6 * np.log1p(counts.sum(axis=0))
 
 
 def _with_personal_places(flown: DataFrame) -> DataFrame:

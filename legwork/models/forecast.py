@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.dates import each_day
 from legwork.plans.legs import dated, read_legs
-from legwork.sources.scratch import checkpoint
+from legwork.scratch import checkpoint
 from legwork.sources.tables import read_table
 
 # The weight of a day in a country's level halves with this many days of age.
@@ -48,7 +48,8 @@ def _seasonal_calendar(departures: DataFrame, last_known_day: date, last_day: da
     totals = departures.groupBy("calendar_day").agg(F.sum("n_legs").alias("total"))
     # The calendar starts at the 1st percentile of the days, so that a mistyped year adds no empty centuries.
     span = totals.agg(
-        F.percentile_approx("calendar_day", 0.01).alias("first_day"), (SPIKE_FACTOR * F.median("total")).alias("ceiling")
+        F.percentile_approx("calendar_day", 0.01).alias("first_day"),
+        (SPIKE_FACTOR * F.median("total")).alias("ceiling"),
     )
     is_known = F.col("calendar_day") <= last_known_day
     days = (
@@ -63,10 +64,11 @@ def _seasonal_calendar(departures: DataFrame, last_known_day: date, last_day: da
         total = F.coalesce(F.sum("relative").over(alike), F.lit(0))
         return (total + PRIOR_DAYS) / (F.count("relative").over(alike) + PRIOR_DAYS)
 
+    age = F.datediff(F.lit(last_known_day), "calendar_day")
     return days.select(
         "calendar_day",
         (factor(F.weekday("calendar_day")) * factor(F.month("calendar_day"))).alias("season"),
-        F.when(is_known, F.pow(0.5, F.datediff(F.lit(last_known_day), "calendar_day") / HALF_LIFE_DAYS)).alias("weight"),
+        F.when(is_known, F.pow(0.5, age / HALF_LIFE_DAYS)).alias("weight"),
         (F.col("usual") / F.col("total")).alias("damping"),
     )
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from legwork.operators import graphs
 from legwork.operators.joins import skew_join
 from legwork.operators.similarity import within_one_edit
-from legwork.plans.itineraries import travel_history
+from legwork.plans.itineraries import with_earlier_legs
 from legwork.plans.legs import read_legs
 from legwork.plans.network import companion_edges
 from legwork.plans.profiles import keyed_profiles
-from legwork.sources.scratch import materialize
+from legwork.scratch import materialize
 from legwork.sources.tables import read_table
 
 # Each piece of evidence, as the kind of trace and how many of them two ids must have in common.
@@ -57,7 +57,8 @@ def travel_traces(legs: DataFrame, edges: DataFrame) -> DataFrame:
         trace("handover", is_loose_start, "from_country", period, left=False),
         trace("handover", is_loose_start, "from_country", period - 1, left=False),
     )
-    flown = travel_history(legs, "previous").rows.select("passenger_id", F.inline(of_a_leg)).where(F.isnotnull("kind"))
+    steps = with_earlier_legs(legs, "previous").rows
+    flown = steps.select("passenger_id", F.inline(of_a_leg)).where(F.isnotnull("kind"))
     telling = graphs.degrees(edges).where(F.col("degree") <= TELLING_DEGREE)
     accompanied = skew_join(edges, telling, "node", "left_semi").select(
         "neighbour", F.inline(F.array(trace("companion", F.lit(True), "node")))
@@ -77,21 +78,20 @@ def candidate_links(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     spellings = materialize(within_one_edit(names, "name").join(sole_holders, ["name", "distance"], "left_anti"))
     suspects = materialize(skew_join(names, spellings, "name", "left_semi"))
 
-    travelled = travel_traces(skew_join(legs, suspects, "passenger_id", "left_semi"), companion_edges(legs, more_than=2))
+    their_legs = materialize(skew_join(legs, suspects, "passenger_id", "left_semi"))
+    travelled = travel_traces(their_legs, companion_edges(legs, more_than=2))
     named = suspects.select("passenger_id", F.lit("name"), F.lit(0), F.lit(True), F.lit(True))
     traces = materialize(skew_join(travelled.union(named).distinct(), suspects, "passenger_id"))
     holders = traces.where("is_left").groupBy(F.col("name").alias("variant"), "kind", "trace")
-    holders = holders.agg(F.min("passenger_id").alias("holder_id"), (F.count("*") <= TELLING_HOLDERS).alias("is_telling"))
+    is_telling = F.count("*") <= TELLING_HOLDERS
+    holders = holders.agg(F.min("passenger_id").alias("holder_id"), is_telling.alias("is_telling"))
     matches = skew_join(skew_join(traces.where("is_sought"), spellings, "name"), holders, ["variant", "kind", "trace"])
     evidence = [
         (F.count_if(F.col("is_telling") & (F.col("kind") == kind)) >= needed).alias(name)
         for name, (kind, needed) in EVIDENCE.items()
     ]
-    return (
-        matches.where(F.col("passenger_id") != F.col("holder_id"))
-        .groupBy(F.least("passenger_id", "holder_id").alias("id1"), F.greatest("passenger_id", "holder_id").alias("id2"))
-        .agg(*evidence)
-    )
+    link = [F.least("passenger_id", "holder_id").alias("id1"), F.greatest("passenger_id", "holder_id").alias("id2")]
+    return matches.where(F.col("passenger_id") != F.col("holder_id")).groupBy(*link).agg(*evidence)
 
 
 def fit_match_probability(links: DataFrame, n_iterations: int = 200) -> Column:
@@ -112,7 +112,7 @@ def fit_match_probability(links: DataFrame, n_iterations: int = 200) -> Column:
         weights = np.log(match_rates / namesake_rates) - if_absent
         base = np.log((matches.sum() + 1) / (namesakes.sum() + 1)) + if_absent.sum()
         is_match = 1 / (1 + np.exp(-(base + shown @ weights)))
-    margin = sum((float(weight) * F.col(kind).cast("int") for kind, weight in zip(EVIDENCE, weights)), F.lit(float(base)))
+    margin = float(base) + sum(float(weight) * F.col(kind).cast("int") for kind, weight in zip(EVIDENCE, weights))
     return 1 / (1 + F.exp(-margin))
 
 

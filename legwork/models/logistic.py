@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.sources.scratch import checkpoint
+from legwork.scratch import checkpoint
 
 # The first day that the models know nothing of, unless they are told another.
 CUTOFF = date(2018, 1, 1)

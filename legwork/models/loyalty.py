@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from legwork.models.logistic import CUTOFF, fit_probability
 from legwork.operators.joins import skew_join
 from legwork.plans.legs import IDS, PASSENGER_PAIR, dated, flight_days, read_legs, shared_flights, with_each_passenger
-from legwork.sources.scratch import materialize
+from legwork.scratch import materialize
 
 RECENT_SPANS = (30, 90, 180, 365)
 
@@ -58,7 +58,9 @@ def reunion_chances(legs: DataFrame, cutoff: date, horizon_days: int, min_togeth
     pairs = _seen_from(shared, days).groupBy(*PASSENGER_PAIR, "seen_on").agg(*_activity("n_together", horizon_days))
     own_flights = _seen_from(known.distinct(), days).where(F.col("age") > 0).groupBy("passenger_id", "seen_on")
     own_flights = own_flights.agg(
-        F.count("*").alias("n_own"), F.count_if(F.col("age") <= 180).alias("n_own_recent"), F.min("age").alias("own_idle")
+        F.count("*").alias("n_own"),
+        F.count_if(F.col("age") <= 180).alias("n_own_recent"),
+        F.min("age").alias("own_idle"),
     )
     pairs = materialize(with_each_passenger(pairs.where(F.col("n_together") >= min_together), own_flights, ["seen_on"]))
 
@@ -67,7 +69,8 @@ def reunion_chances(legs: DataFrame, cutoff: date, horizon_days: int, min_togeth
         features += [F.log1p(either(f"{name}1", f"{name}2")) for name in ("n_own", "n_own_recent", "own_idle")]
         features.append(F.col("n_together") / either("n_own1", "n_own2"))
     probability = fit_probability(pairs.where(F.col("seen_on") < cutoff), features, F.col("flies_again"))
-    return pairs.where(F.col("seen_on") == cutoff).select(*PASSENGER_PAIR, "n_together", probability.alias("probability"))
+    current = pairs.where(F.col("seen_on") == cutoff)
+    return current.select(*PASSENGER_PAIR, "n_together", probability.alias("probability"))
 
 
 def _seen_from(flights: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -98,7 +101,9 @@ def _activity_features(count_name: str) -> list[Column]:
     ]
 
 
-def returning_flyer_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon_days: int = 90) -> DataFrame:
+def returning_flyer_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon_days: int = 90
+) -> DataFrame:
     """Learn which passengers will fly again in the next quarter."""
     return return_chances(read_legs(spark, data_dir), cutoff, horizon_days)
 

@@ -1,14 +1,14 @@
 """Pairs of members that share more than N groups, found exactly without pairing everyone in each group.
 
 Nearly all pairs in a group meet only there, so listing them is quadratic work for nothing. Each
-member takes the cheaper of two exact routes instead, after Deng, Tao and Li, "Overlap Set
+member takes one of two exact routes instead, chosen by its size as in Deng, Tao and Li, "Overlap Set
 Similarity Joins with Theoretical Guarantees" (SIGMOD 2018):
 
 * Most members *sign*. Groups are dealt into N classes, so two members with more than N groups in
   common share two of one class. Members meet only under such a signature of two groups, and the few
-  who do are checked against each other's full lists.
-* A member with so many groups that its signatures would outnumber the people it meets *probes*: it
-  is joined to the members of its groups row by row, and is never gathered into a list.
+  who do are checked against each other's full lists. A member's groups of one class are its *hand*.
+* A member whose hands would be too large *probes*: it is joined to the members of its groups row by
+  row, and is never gathered into a list.
 
 Crowded groups are kept out of both. Whoever shares more than N groups still shares one after
 setting aside their N largest, and two after setting aside N - 1, so the largest are only looked up
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from legwork.operators.joins import broadcast_if_few, skew_join
 from legwork.operators.ranking import top_per_key
-from legwork.sources.scratch import checkpoint
+from legwork.scratch import checkpoint, materialize
+from legwork.session import CROWD_SIZE, HAND_SIZE
 
 PAIR = ["member1", "member2"]
-# These two only choose between exact routes; no result depends on them.
-LONGEST_LIST = 512
-CROWD_SIZE = 1024
+# A member with more rows than this probes, however many classes there are.
+LONGEST_LIST = 4096
 
 
 def frequent_pairs(
@@ -40,41 +40,25 @@ def frequent_pairs(
     be a column that depends on them. ``rows`` is read several times, so store it first if it is
     costly to compute.
     """
-    counts = shared_groups(rows, member, group, more_than, scope).groupBy(*scope, "more_than", *PAIR).count()
-    return counts.where(F.col("count") > F.col("more_than")).select(*scope, *PAIR, F.col("count").alias("n_together"))
+    signed, probed = _meet(rows, member, group, more_than, scope)
+    pairs = signed.select(*scope, "more_than", *PAIR, F.size("common").cast("bigint").alias("n_together"))
+    if probed is not None:
+        pairs = pairs.union(probed.groupBy(*scope, "more_than", *PAIR).count())
+    return pairs.where(F.col("n_together") > F.col("more_than")).drop("more_than")
 
 
 def shared_groups(
-    rows: DataFrame,
-    member: str,
-    group: str,
-    more_than: int | Column,
-    scope: Sequence[str] = (),
-    longest_list: int = LONGEST_LIST,
-    crowd_size: int = CROWD_SIZE,
+    rows: DataFrame, member: str, group: str, more_than: int | Column, scope: Sequence[str] = ()
 ) -> DataFrame:
     """One row (scope, more_than, member1, member2, group) for each group that a frequent pair shares.
 
     The arguments are those of ``frequent_pairs``. Every pair above the threshold comes with all
     its groups. Rows of some pairs below it are included too, so aggregate by pair and then filter.
     """
-    memberships = rows.select(
-        *scope,
-        F.greatest(F.lit(more_than), F.lit(0)).cast("int").alias("more_than"),
-        F.col(member).alias("member"),
-        F.col(group).alias("group"),
-    ).where(F.col("member").isNotNull() & F.col("group").isNotNull())
-    scope = [*scope, "more_than"]
-    by_member = [*scope, "member"]
-
-    probers, crowds = _probers_and_crowds(memberships, scope, longest_list, crowd_size)
-    signing = memberships if probers is None else skew_join(memberships, probers, by_member, "left_anti")
-    lists = checkpoint(_group_lists(signing, crowds, scope))
-    shared = _shared_by_signers(lists, scope)
-    if probers is None:
-        return shared
-    probing = skew_join(memberships, probers, by_member, "left_semi").distinct()
-    return shared.unionByName(_shared_by_probers(probing, lists, crowds, scope))
+    signed, probed = _meet(rows, member, group, more_than, scope)
+    if_frequent = F.when(F.size("common") > F.col("more_than"), F.col("common"))
+    shared = signed.select(*scope, "more_than", *PAIR, F.explode(if_frequent).alias("group"))
+    return shared if probed is None else shared.unionByName(probed)
 
 
 def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -87,13 +71,13 @@ def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     memberships = memberships.toDF("member", "group")
     sizes = memberships.groupBy("member").count()
     sized = skew_join(pairs, sizes.toDF("member1", "n_groups1"), "member1", "left")
-    sized = skew_join(sized, sizes.toDF("member2", "n_groups2"), "member2", "left").fillna(0, ["n_groups1", "n_groups2"])
+    sized = skew_join(sized, sizes.toDF("member2", "n_groups2"), "member2", "left")
     first_walks = F.col("n_groups1") <= F.col("n_groups2")
     roles = {
         "member": F.when(first_walks, F.col("member1")).otherwise(F.col("member2")),
         "partner": F.when(first_walks, F.col("member2")).otherwise(F.col("member1")),
     }
-    walked = skew_join(sized.withColumns(roles), memberships, "member", "left")
+    walked = skew_join(sized.fillna(0, ["n_groups1", "n_groups2"]).withColumns(roles), memberships, "member", "left")
     present = memberships.toDF("partner", "group").withColumn("is_shared", F.lit(True))
     return (
         skew_join(walked, present, ["partner", "group"], "left")
@@ -102,27 +86,44 @@ def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
-def _probers_and_crowds(
-    memberships: DataFrame, scope: list[str], longest_list: int, crowd_size: int
-) -> tuple[DataFrame | None, DataFrame | None]:
+def _meet(
+    rows: DataFrame, member: str, group: str, more_than: int | Column, scope: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The candidate pairs of each route.
+
+    Two signers have one row with the array ``common``. A pair with a prober has one row per
+    ``group``, and that table is None if nobody probes.
+    """
+    memberships = rows.select(
+        *scope,
+        F.greatest(F.lit(more_than), F.lit(0)).cast("int").alias("more_than"),
+        F.col(member).alias("member"),
+        F.col(group).alias("group"),
+    ).where(F.isnotnull("member") & F.isnotnull("group"))
+    scope = [*scope, "more_than"]
+    by_member = [*scope, "member"]
+
+    probers, crowds = _probers_and_crowds(memberships, scope)
+    signing = memberships if probers is None else skew_join(memberships, probers, by_member, "left_anti")
+    lists = checkpoint(_group_lists(signing, crowds, scope).withColumn("list_no", F.monotonically_increasing_id()))
+    signed = _meet_signers(lists, scope)
+    if probers is None:
+        return signed, None
+    probing = skew_join(memberships, probers, by_member, "left_semi").distinct()
+    return signed, _meet_probers(probing, lists, crowds, scope)
+
+
+def _probers_and_crowds(memberships: DataFrame, scope: list[str]) -> tuple[DataFrame | None, DataFrame | None]:
     """The members that probe and the crowded groups with their ``crowd`` size; None where there are none."""
-    size = F.col("count")
-    member_sizes = memberships.groupBy(*scope, "member").count().where(size > F.col("more_than"))
-    group_sizes = memberships.groupBy(*scope, "group").count()
-    sizes = checkpoint(member_sizes.unionByName(group_sizes, allowMissingColumns=True))
-
-    is_group = F.col("group").isNotNull()
-    is_crowd = is_group & (size > crowd_size)
-    ordinary_size = F.when(is_group & ~is_crowd, size.cast("double"))
-    usual_company, n_crowds = sizes.agg(
-        F.try_divide(F.sum(ordinary_size * ordinary_size), F.sum(ordinary_size)), F.count_if(is_crowd)
-    ).first()
-
-    # With n groups, signing makes about n * n / (2 * more_than) rows and probing n * usual_company.
-    break_even = F.col("more_than") * (2.0 * (usual_company or crowd_size))
-    probers = sizes.where(~is_group & (size > F.least(break_even, F.lit(longest_list)))).select(*scope, "member")
-    crowds = sizes.where(is_crowd).select(*scope, "group", size.alias("crowd"))
-    n_probers = probers.count()
+    spark, size = memberships.sparkSession, F.col("count")
+    longest_list = F.least(F.col("more_than").cast("bigint") * HAND_SIZE.value(spark), F.lit(LONGEST_LIST))
+    large_members = memberships.groupBy(*scope, "member").count().where(size > longest_list)
+    large_groups = memberships.groupBy(*scope, "group").count().where(size > CROWD_SIZE.value(spark))
+    large = checkpoint(large_members.unionByName(large_groups, allowMissingColumns=True))
+
+    n_probers, n_crowds = large.agg(F.count("member"), F.count("group")).first()
+    probers = large.where(F.isnotnull("member")).select(*scope, "member")
+    crowds = large.where(F.isnotnull("group")).select(*scope, "group", size.alias("crowd"))
     return (
         broadcast_if_few(probers, n_probers) if n_probers else None,
         broadcast_if_few(crowds, n_crowds) if n_crowds else None,
@@ -145,52 +146,51 @@ def _group_lists(memberships: DataFrame, crowds: DataFrame | None, scope: list[s
 
 
 def _signatures(lists: DataFrame, scope: list[str]) -> DataFrame:
-    """One row per member and choice of two groups from one of its hands.
+    """(signature, list_no) for each list and choice of two groups from one of its hands.
 
     Each class of ordinary groups is a hand, which finds every pair that shares no crowded group.
     Members of a crowded group get one more hand: all their groups but the ``more_than - 1`` largest.
     """
-    n_classes, n_groups = F.col("more_than"), F.size("groups")
+    n_classes, n_groups, hand_no = F.col("more_than"), F.size("groups"), F.col("hand_no")
     has_crowd = F.col("n_ordinary") < n_groups
     ordinary = F.slice("groups", 1, F.col("n_ordinary"))
-    one_class = F.filter(ordinary, lambda group: F.pmod(F.xxhash64(group), n_classes) == F.col("hand_no"))
-    hand = F.when(F.col("hand_no") < n_classes, one_class).otherwise(F.slice("groups", 1, n_groups - n_classes + 1))
+    one_class = F.filter(ordinary, lambda group: F.pmod(F.xxhash64(group), n_classes) == hand_no)
+    hand = F.when(hand_no < n_classes, one_class).otherwise(F.slice("groups", 1, n_groups - n_classes + 1))
     hand_numbers = F.sequence(F.lit(0), n_classes - 1 + has_crowd.cast("int"))
     later_groups = F.slice("hand", F.col("index") + 2, F.size("hand"))
     return (
         lists.withColumn("hand_no", F.explode(hand_numbers))
-        .select(*scope, "member", "hand_no", hand.alias("hand"))
+        .select("list_no", F.xxhash64(*scope, hand_no).alias("hand_key"), hand.alias("hand"))
         .select("*", F.posexplode("hand").alias("index", "first"))
         .withColumn("second", F.explode(later_groups))
-        .select(F.xxhash64(*scope, "hand_no", "first", "second").alias("signature"), "member", *scope)
+        .select(F.xxhash64("hand_key", "first", "second").alias("signature"), "list_no")
     )
 
 
-def _shared_by_signers(lists: DataFrame, scope: list[str]) -> DataFrame:
+def _meet_signers(lists: DataFrame, scope: list[str]) -> DataFrame:
     # Spark doesn't count exploded rows when it estimates sizes, and would broadcast the signatures.
     signatures = _signatures(lists, scope).hint("merge")
     candidates = (
-        signatures.withColumnRenamed("member", "member1")
-        .join(signatures.withColumnRenamed("member", "member2"), ["signature", *scope])
-        .where(F.col("member1") < F.col("member2"))
-        .select(*PAIR, *scope)
+        signatures.toDF("signature", "list1")
+        .join(signatures.toDF("signature", "list2"), "signature")
+        .where(F.col("list1") < F.col("list2"))
+        .select("list1", "list2")
+        .repartition("list1")
         .distinct()
     )
-    for side in "12":
-        groups = lists.select(*scope, F.col("member").alias(f"member{side}"), F.col("groups").alias(f"groups{side}"))
-        candidates = skew_join(candidates, groups, [*scope, f"member{side}"])
-    common = F.col("common")
-    return candidates.withColumn("common", F.array_intersect("groups1", "groups2")).select(
-        *scope, *PAIR, F.explode(F.when(F.size(common) > F.col("more_than"), common)).alias("group")
+    side = lists.select("list_no", "member", "groups", *scope)
+    return (
+        candidates.join(side.toDF("list1", "member", "groups", *scope), "list1")
+        .join(side.toDF("list2", "partner", "partner_groups", *scope), ["list2", *scope])
+        .select(*scope, *_ordered_pair(), F.array_intersect("groups", "partner_groups").alias("common"))
     )
 
 
-def _shared_by_probers(probing: DataFrame, lists: DataFrame, crowds: DataFrame | None, scope: list[str]) -> DataFrame:
+def _meet_probers(probing: DataFrame, lists: DataFrame, crowds: DataFrame | None, scope: list[str]) -> DataFrame:
     by_member, by_group = [*scope, "member"], [*scope, "group"]
     partner = F.col("member").alias("partner")
-    partners = lists.select(*scope, F.explode("groups").alias("group"), partner, F.lit(False).alias("probes")).union(
-        probing.select(*by_group, partner, F.lit(True))
-    )
+    signers = lists.select(*scope, F.explode("groups").alias("group"), partner, F.lit(False).alias("probes"))
+    partners = signers.union(probing.select(*by_group, partner, F.lit(True)))
 
     def meet(memberships: DataFrame) -> DataFrame:
         # Two members that both probe find each other; the smaller one reports the pair.
@@ -198,18 +198,18 @@ def _shared_by_probers(probing: DataFrame, lists: DataFrame, crowds: DataFrame |
         return skew_join(partners, memberships, by_group).where(reports).select(*by_member, "partner", "group")
 
     if crowds is None:
-        shared = meet(probing)
-    else:
-        crowded = skew_join(probing, crowds, by_group)
-        set_aside = top_per_key(crowded, by_member, [F.desc("crowd"), "group"], F.col("more_than")).select(
-            *by_member, "group", F.count("*").over(Window.partitionBy(*by_member)).alias("n_set_aside")
-        )
-        set_aside = checkpoint(set_aside)
-        shared = meet(probing.join(set_aside, [*by_member, "group"], "left_anti"))
-        in_reach = skew_join(shared.groupBy(*by_member, "partner").count(), set_aside, by_member).where(
-            F.col("count") + F.col("n_set_aside") > F.col("more_than")
-        )
-        shared = shared.union(skew_join(in_reach, partners, [*by_group, "partner"], "left_semi").select(*shared.columns))
-    return shared.select(
-        *scope, F.least("member", "partner").alias("member1"), F.greatest("member", "partner").alias("member2"), "group"
-    )
+        return meet(probing).select(*scope, *_ordered_pair(), "group")
+
+    crowded = skew_join(probing, crowds, by_group)
+    largest = top_per_key(crowded, by_member, [F.desc("crowd"), "group"], F.col("more_than"))
+    n_set_aside = F.count("*").over(Window.partitionBy(*by_member))
+    set_aside = materialize(largest.select(*by_member, "group", n_set_aside.alias("n_set_aside")))
+    elsewhere = meet(probing.join(set_aside, [*by_member, "group"], "left_anti"))
+    so_far = skew_join(elsewhere.groupBy(*by_member, "partner").count(), set_aside, by_member)
+    in_reach = so_far.where(F.col("count") + F.col("n_set_aside") > F.col("more_than"))
+    in_crowds = skew_join(in_reach, partners, [*by_group, "partner"], "left_semi").select(*elsewhere.columns)
+    return elsewhere.union(in_crowds).select(*scope, *_ordered_pair(), "group")
+
+
+def _ordered_pair() -> list[Column]:
+    return [F.least("member", "partner").alias("member1"), F.greatest("member", "partner").alias("member2")]

@@ -2,8 +2,8 @@
 
 They all take ``edges`` with the columns (node, neighbour, weight) and every link in both directions;
 ``both_ways`` makes them. What a node hears from its neighbours is combined before the shuffle and
-what it sends goes through ``skew_join``, so a hub never falls to one task. Loops checkpoint their
-state and run until nothing changes.
+what it sends goes through ``skew_join``, so a hub never falls to one task. Loops keep their state in
+the shared storage and run until nothing changes.
 """
 
 from functools import reduce
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.operators.joins import skew_join
-from legwork.sources.scratch import checkpoint, checkpoint_and_count, materialize
+from legwork.scratch import checkpoint, materialize
 
-PASSES_PER_CHECKPOINT = 5
+PASSES_PER_WRITE = 5
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def degrees(edges: DataFrame) -> DataFrame:
-    """(node, degree)"""
+    """(node, degree): the number of links of every node that has any."""
     return edges.groupBy("node").agg(F.count("*").alias("degree"))
 
 
@@ -34,9 +34,9 @@ def upward_edges(edges: DataFrame) -> DataFrame:
 
     A node then has at most sqrt(2 * links) neighbours, and a hub has almost none.
     """
-    degree = degrees(edges)
-    ranked = skew_join(skew_join(edges, degree, "node"), degree.toDF("neighbour", "neighbour_degree"), "neighbour")
-    return ranked.where(F.struct("degree", "node") < F.struct("neighbour_degree", "neighbour")).select("node", "neighbour")
+    ranked = _with_both_ends(edges, degrees(edges))
+    leads_up = F.struct("degree", "node") < F.struct("neighbour_degree", "neighbour")
+    return ranked.where(leads_up).select("node", "neighbour")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -51,31 +51,27 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
 def weighted_rank(edges: DataFrame, n_passes: int, damping: float) -> DataFrame:
     """(node, degree, score) after ``n_passes`` of weighted PageRank in which every node starts at 1."""
-    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
     share = (F.col("weight") / F.col("strength")).alias("share")
-    shares = materialize(skew_join(edges, strengths, "node").select("node", "neighbour", share))
+    shares = materialize(skew_join(edges, _strengths(edges), "node").select("node", "neighbour", share))
+    score = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
     scores = degrees(edges).withColumn("score", F.lit(1.0))
     for pass_no in range(1, n_passes + 1):
         received = skew_join(shares, scores, "node").groupBy(F.col("neighbour").alias("node"))
-        score = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
         scores = received.agg(F.count("*").alias("degree"), score.alias("score"))
-        if pass_no % PASSES_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
+        if pass_no % PASSES_PER_WRITE == 0:
+            scores = materialize(scores)
     return scores
 
 
 def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(node, hops, source) for all that the one-column ``sources`` reach; ties go to the smallest source."""
     start = sources.toDF("node").distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    frontier, n_reached = checkpoint_and_count(start)
-    previous, levels = frontier, [frontier]
-    while n_reached:
-        offers = skew_join(edges, frontier, "node").groupBy(F.col("neighbour").alias("node"))
+    levels = [materialize(start)]
+    while not levels[-1].isEmpty():
+        offers = skew_join(edges, levels[-1], "node").groupBy(F.col("neighbour").alias("node"))
         offers = offers.agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
         # Without directions, a neighbour that was seen before lies on one of the last two levels.
-        fresh = offers.join(frontier.union(previous), "node", "left_anti")
-        previous, (frontier, n_reached) = frontier, checkpoint_and_count(fresh)
-        levels.append(frontier)
+        levels.append(materialize(offers.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")))
     return reduce(DataFrame.union, levels)
 
 
@@ -86,20 +82,20 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     (Montresor, De Pellegrini and Miorandi, "Distributed k-Core Decomposition", 2013). Only nodes
     next to a change are computed again.
     """
-    cores, n_changed = checkpoint_and_count(degrees(edges).withColumns({"core": F.col("degree"), "fell": F.lit(True)}))
     # A node's neighbours have few different values, so this window sees a short histogram even for a hub.
     at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    while n_changed:
-        disturbed = skew_join(edges, cores.where("fell"), "node", "left_semi").select(F.col("neighbour").alias("node"))
-        asked = skew_join(edges, disturbed.distinct(), "node", "left_semi")
+    lowered = {"core": F.least("core", "h_index"), "fell": F.col("h_index") < F.col("core")}
+    cores, asked = materialize(degrees(edges).withColumn("core", F.col("degree"))), edges
+    while True:
         heard = skew_join(asked, cores.select(F.col("node").alias("neighbour"), "core"), "neighbour")
         supported = heard.groupBy("node", "core").count().select("node", F.least("core", at_least).alias("level"))
         h_index = supported.groupBy("node").agg(F.max("level").alias("h_index"))
-        updated = cores.join(h_index, "node", "left").select(
-            "node", "degree", F.least("core", "h_index").alias("core"), (F.col("h_index") < F.col("core")).alias("fell")
-        )
-        cores, n_changed = checkpoint_and_count(updated, F.col("fell"))
-    return cores.drop("fell")
+        cores = materialize(cores.join(h_index, "node", "left").withColumns(lowered).drop("h_index"))
+        fallen = cores.where("fell")
+        if fallen.isEmpty():
+            return cores.drop("fell")
+        disturbed = skew_join(edges, fallen, "node", "left_semi").select(F.col("neighbour").alias("node"))
+        asked = skew_join(edges, disturbed.distinct(), "node", "left_semi")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -112,9 +108,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         roots = _roots(remaining.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("label")))
         mergers.append(roots)
-        between_trees = _relabel(remaining, roots).where(F.col("node") != F.col("neighbour"))
-        remaining, n_remaining = checkpoint_and_count(between_trees.distinct())
-        if not n_remaining:
+        remaining = materialize(_relabel(remaining, roots).where(F.col("node") != F.col("neighbour")).distinct())
+        if remaining.isEmpty():
             return _with_sizes(reduce(_apply_mergers, mergers))
 
 
@@ -124,28 +119,32 @@ def communities(edges: DataFrame, min_gain: float) -> DataFrame:
     Every node first joins its heaviest neighbour. Then communities that are each other's best match
     merge, until no merger would raise the weighted modularity by more than ``min_gain``.
     """
-    heaviest = edges.groupBy("node").agg(F.min_by("neighbour", F.struct(-F.col("weight"), "neighbour")).alias("label"))
-    # Each group holds one pair that chose each other. Making the smaller of the two a root leaves a tree.
-    is_root = (F.col("next_label") == F.col("node")) & (F.col("node") < F.col("label"))
-    choices = skew_join(heaviest, heaviest.toDF("label", "next_label"), "label")
-    labels = _roots(choices.select("node", F.when(is_root, F.col("node")).otherwise(F.col("label")).alias("label")))
-
-    total = F.lit(float(edges.agg(F.sum("weight")).first()[0] or 1))
-    between, renames = edges, labels
+    labels = renames = _join_heaviest_neighbours(edges)
+    total_weight = edges.agg(F.sum("weight")).first()[0] or 1
+    between = edges
     while True:
-        between = _relabel(between, renames).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-        between, _ = checkpoint_and_count(between)
-        renames, n_mergers = checkpoint_and_count(_best_mergers(between.withColumn("weight", F.col("weight") / total), min_gain))
-        if not n_mergers:
+        merged = _relabel(between, renames).groupBy("node", "neighbour")
+        between = materialize(merged.agg(F.sum("weight").alias("weight")))
+        renames = materialize(_best_mergers(between.withColumn("weight", F.col("weight") / total_weight), min_gain))
+        if renames.isEmpty():
             return _with_sizes(labels)
-        labels = checkpoint(_apply_mergers(labels, renames))
+        labels = materialize(_apply_mergers(labels, renames))
+
+
+def _join_heaviest_neighbours(edges: DataFrame) -> DataFrame:
+    """(node, label) of the groups that form when each node joins its heaviest neighbour, the smallest on ties."""
+    heaviest = F.min_by("neighbour", F.struct(-F.col("weight"), "neighbour"))
+    choices = materialize(edges.groupBy("node").agg(heaviest.alias("label")))
+    # Each group holds one pair that chose each other. Making the smaller of the two a root leaves a tree.
+    is_root = (F.col("next_label") == F.col("node")) & (F.col("node") < F.col("label"))
+    parent = F.when(is_root, F.col("node")).otherwise(F.col("label"))
+    return _roots(_with_next_label(choices).select("node", parent.alias("label")))
 
 
 def _best_mergers(between: DataFrame, min_gain: float) -> DataFrame:
     """(node, label) for the larger of two communities that gain most from each other. Weights add up to 1."""
-    strengths = between.groupBy("node").agg(F.sum("weight").alias("strength"))
-    sides = skew_join(skew_join(between, strengths, "node"), strengths.toDF("neighbour", "other_strength"), "neighbour")
-    gain = 2 * (F.col("weight") - F.col("strength") * F.col("other_strength"))
+    sides = _with_both_ends(between, _strengths(between))
+    gain = 2 * (F.col("weight") - F.col("strength") * F.col("neighbour_strength"))
     pair = F.struct(F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("label"))
     worthwhile = sides.where((F.col("node") != F.col("neighbour")) & (gain > min_gain))
     wishes = worthwhile.groupBy("node").agg(F.max_by(pair, F.struct(gain, pair)).alias("pair"))
@@ -154,14 +153,27 @@ def _best_mergers(between: DataFrame, min_gain: float) -> DataFrame:
 
 def _roots(forest: DataFrame) -> DataFrame:
     """Follow the (node, label) pointers of a forest, halving every path per pass, until all reach a root."""
-    forest, n_moved = checkpoint_and_count(forest)
-    while n_moved:
-        pointers = forest.select("node", "label")
-        jumped = skew_join(pointers, pointers.toDF("label", "next_label"), "label").select(
-            "node", F.col("next_label").alias("label"), (F.col("next_label") != F.col("label")).alias("moved")
-        )
-        forest, n_moved = checkpoint_and_count(jumped, F.col("moved"))
-    return forest.select("node", "label")
+    forest = materialize(forest)
+    jump = {"label": F.col("next_label"), "moved": F.col("next_label") != F.col("label")}
+    while True:
+        jumped = materialize(_with_next_label(forest).withColumns(jump).drop("next_label"))
+        forest = jumped.select("node", "label")
+        if jumped.where("moved").isEmpty():
+            return forest
+
+
+def _with_next_label(pointers: DataFrame) -> DataFrame:
+    return skew_join(pointers, pointers.toDF("label", "next_label"), "label")
+
+
+def _strengths(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+
+
+def _with_both_ends(edges: DataFrame, figures: DataFrame) -> DataFrame:
+    """Join a (node, <figure>) table to both ends of the edges, as <figure> and neighbour_<figure>."""
+    of_neighbours = figures.toDF("neighbour", f"neighbour_{figures.columns[1]}")
+    return skew_join(skew_join(edges, figures, "node"), of_neighbours, "neighbour")
 
 
 def _rename(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:

@@ -2,45 +2,46 @@
 
 ``Window.partitionBy(key)`` sorts a whole key in one task, which is right for nearly all keys. The
 few hot ones are set apart and cut into segments at sampled rows. The window then runs within each
-segment, and what a segment needs to know about those before it is carried over in a table with one
-row per segment.
+segment, and what a segment needs to know about the others is carried over in a table with one row
+per segment.
 """
 
 import copy
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from legwork.operators.ranking import top_per_key
-from legwork.sources.scratch import checkpoint
+from legwork.scratch import checkpoint, materialize
+from legwork.session import HOT_KEY_ROWS
 
-# A key with fewer rows than this session setting is not worth splitting.
-HOT_KEY_ROWS_SETTING = "spark.legwork.hotKeyRows"
-HOT_KEY_ROWS = 100_000
 CUTS_PER_PARTITION = 16
 # Bounds all broadcasts here: the cut points, and the carry tables with one row per segment.
 MAX_CUTS = 100_000
 
+_WindowColumns = Mapping[str, Callable[[WindowSpec], Column]]
+
 
 class History:
     """The distinct rows of each key in ascending ``order``, nulls first.
 
-    Each method adds columns computed from the input columns and returns a new history; ``rows`` or
-    ``summarize`` gives the result. Keys must not be null, and ``order`` should tell a key's distinct
-    rows apart. The input is read up to three times, so store it first if it is costly to compute.
+    Each method adds columns and returns a new history; ``rows`` or ``summarize`` gives the result.
+    However many are added, the rows of ordinary keys are shuffled once. Keys must not be null, and
+    ``order`` should tell a key's distinct rows apart. The input is read up to three times, so store
+    it first if it is costly to compute.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
-        self._key, self._order = list(key), list(order)
+        self.key, self._order = list(key), list(order)
         self._segment = [*key, "_segment"]
         self._across_segments = Window.partitionBy(*key).orderBy("_segment")
-        ordinary, self._hot_input = _set_hot_keys_apart(rows, self._key, self._order)
+        ordinary, self._hot = _set_hot_keys_apart(rows, self.key, self._order)
         self._ordinary = ordinary.repartition(*key).distinct()
-        self._hot = self._hot_input
 
     @property
     def rows(self) -> DataFrame:
+        """All rows with the columns that were added."""
         return self.summarize(lambda rows: rows)
 
     def summarize(self, per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -66,6 +67,18 @@ class History:
 
         return self._extend({name: so_far}, {name: lambda window: so_far(window) + F.col("_carry")}, carry)
 
+    def first_known(self, name: str, value: Column) -> "History":
+        """Add to all rows of a key its first non-null ``value``."""
+
+        def overall(window: WindowSpec) -> Column:
+            return F.first(value, ignorenulls=True).over(_whole(window))
+
+        def carry(hot: DataFrame) -> DataFrame:
+            firsts = hot.groupBy(*self._segment).agg(F.min_by(value, self._position_of(value)).alias("_first"))
+            return firsts.withColumn("_carry", F.first("_first", ignorenulls=True).over(_whole(self._across_segments)))
+
+        return self._extend({name: overall}, {name: lambda _window: F.col("_carry")}, carry)
+
     def last_before(self, name: str, value: Column) -> "History":
         """Add the last non-null ``value`` among the strictly earlier rows."""
 
@@ -73,8 +86,7 @@ class History:
             return F.last(value, ignorenulls=True).over(_before(window))
 
         def carry(hot: DataFrame) -> DataFrame:
-            position = F.when(value.isNotNull(), F.struct(*self._order))
-            lasts = hot.groupBy(*self._segment).agg(F.max_by(value, position).alias("_last"))
+            lasts = hot.groupBy(*self._segment).agg(F.max_by(value, self._position_of(value)).alias("_last"))
             return lasts.withColumn("_carry", F.last("_last", ignorenulls=True).over(_before(self._across_segments)))
 
         return self._extend({name: nearby}, {name: lambda window: F.coalesce(nearby(window), "_carry")}, carry)
@@ -103,19 +115,19 @@ class History:
             carry,
         )
 
+    def _position_of(self, value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(*self._order))
+
     def _extend(
-        self,
-        over_key: dict[str, Callable[[WindowSpec], Column]],
-        over_segment: dict[str, Callable[[WindowSpec], Column]],
-        carry: Callable[[DataFrame], DataFrame],
+        self, over_key: _WindowColumns, over_segment: _WindowColumns, carry: Callable[[DataFrame], DataFrame]
     ) -> "History":
-        """Add columns: ``over_key`` for ordinary keys, and for hot ones ``over_segment``, which may read ``_carry``."""
+        """Add the columns ``over_key`` for ordinary keys, and for hot ones ``over_segment``, which read ``_carry``."""
         extended = copy.copy(self)
-        window = Window.partitionBy(*self._key).orderBy(*self._order)
+        window = Window.partitionBy(*self.key).orderBy(*self._order)
         extended._ordinary = self._ordinary.withColumns({name: make(window) for name, make in over_key.items()})
         if self._hot is not None:
             window = Window.partitionBy(*self._segment).orderBy(*self._order)
-            carried = F.broadcast(carry(self._hot_input).select(*self._segment, "_carry"))
+            carried = F.broadcast(carry(self._hot).select(*self._segment, "_carry"))
             columns = {name: make(window) for name, make in over_segment.items()}
             extended._hot = self._hot.join(carried, self._segment, "left").withColumns(columns).drop("_carry")
         return extended
@@ -125,6 +137,10 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _set_hot_keys_apart(rows: DataFrame, key: list[str], order: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and the distinct rows of hot keys (None without any) with their ``_segment``."""
     cuts = checkpoint(_cut_points(rows, key, order))
@@ -140,7 +156,7 @@ def _set_hot_keys_apart(rows: DataFrame, key: list[str], order: list[str]) -> tu
     for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         is_past = F.get("_cuts", segment + (step - 1)) <= F.struct(*order)
         hot = hot.withColumn("_segment", segment + F.when(is_past, step).otherwise(0))
-    return rows.join(hot_keys, key, "left_anti"), hot.drop("_cuts")
+    return rows.join(hot_keys, key, "left_anti"), materialize(hot.drop("_cuts"))
 
 
 def _cut_points(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -149,13 +165,13 @@ def _cut_points(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     The sample grows with the number of shuffle partitions, so a segment is a small fraction of an
     average partition at any scale. It only decides where the work is cut, never what it yields.
     """
-    settings = rows.sparkSession.conf
-    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    hot_key_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     drawn = rows.select(*key, F.struct(*order).alias("position"), F.rand(seed=0).alias("draw"))
     # Thinning first keeps the input of the final top-k step below an average partition.
     thinned = drawn.where(F.col("draw") < 1 / (2 * n_partitions))
     sample = thinned.orderBy("draw").limit(min(CUTS_PER_PARTITION * n_partitions, MAX_CUTS))
-    is_hot = (F.count("*") >= CUTS_PER_PARTITION // 4) & (F.count("*") >= F.max("draw") * hot_key_rows)
+    n_drawn = F.count("*")
+    is_hot = (n_drawn >= CUTS_PER_PARTITION // 4) & (n_drawn >= F.max("draw") * HOT_KEY_ROWS.value(spark))
     cuts = sample.groupBy(*key).agg(F.sort_array(F.collect_set("position")).alias("_cuts"), is_hot.alias("is_hot"))
     return cuts.where("is_hot").drop("is_hot")

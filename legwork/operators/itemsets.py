@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from legwork.operators.cooccurrence import PAIR, shared_groups
 from legwork.operators.graphs import both_ways, upward_edges
 from legwork.operators.joins import skew_join
-from legwork.sources.scratch import checkpoint, materialize
+from legwork.scratch import checkpoint, materialize
 
 
 def frequent_trios(rows: DataFrame, member: str, group: str, more_than: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 500_000
+from legwork.session import BROADCAST_ROWS
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +25,6 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     return joined.drop("_key_hash")
 
 
-def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted rows are few; otherwise it is joined by shuffle."""
-    return F.broadcast(keys) if n_rows <= BROADCAST_ROW_LIMIT else keys
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table of at most ``n_rows`` for broadcast if that is few; otherwise it is joined by shuffle."""
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.value(rows.sparkSession) else rows

@@ -8,30 +8,22 @@ from pyspark.sql import functions as F
 from legwork.operators.histories import History
 
 
-def number_runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], reset: Column) -> History:
-    """The history of ``rows`` with ``is_reset``, and ``run_no``: the resets so far, this row included.
-
-    A reset belongs to no run; it shares its number with the run that follows it. A ``reset`` that
-    is null counts as false.
-    """
-    marked = rows.withColumn("is_reset", F.coalesce(reset, F.lit(False)))
-    return History(marked, key, order).running_count("run_no", F.col("is_reset"))
-
-
-def run_summary(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str], reset: Column
-) -> DataFrame:
+def run_summary(history: History, values: Sequence[str], reset: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Measure each key's runs by their number of distinct non-null entries in the columns ``values``.
 
-    One row per key: ``longest_run`` is the largest size, ``current_run`` the size of the run that
-    holds the key's last row, and ``n_runs`` the number of runs. Each is 0 without such a run.
+    A row for which ``reset`` is true ends a run and belongs to none. One row per key: ``longest_run``
+    is the largest size, ``current_run`` the size of the run that holds the key's last row, and
+    ``n_runs`` the number of runs. Each is 0 without such a run. The columns in ``keep`` must have
+    one value per key, and are passed on.
     """
+    key = [*history.key, *keep]
+    is_reset = reset.eqNullSafe(True)
 
     def measure(numbered: DataFrame) -> DataFrame:
         # A reset stays as one row without a value, so that a key with nothing but resets is kept.
-        value = F.explode_outer(F.when(~F.col("is_reset"), F.array(*values)))
+        value = F.explode_outer(F.when(~is_reset, F.array(*values)))
         sizes = (
-            numbered.select(*key, "run_no", "is_reset", value.alias("value"))
+            numbered.select(*key, "run_no", is_reset.alias("is_reset"), value.alias("value"))
             .groupBy(*key, "run_no")
             .agg(F.count_distinct("value").alias("size"), F.min("is_reset").alias("is_empty"))
         )
@@ -41,4 +33,4 @@ def run_summary(
             F.count_if(~F.col("is_empty")).alias("n_runs"),
         )
 
-    return number_runs(rows, key, order, reset).summarize(measure)
+    return history.running_count("run_no", is_reset).summarize(measure)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from legwork.operators.cooccurrence import PAIR, count_shared
 from legwork.operators.joins import skew_join
-from legwork.sources.scratch import checkpoint, materialize
+from legwork.scratch import checkpoint, materialize
 
 N_BANDS = 20
 N_STRETCHES = 12
@@ -21,9 +21,8 @@ def equal_sets(rows: DataFrame, member: str, group: str, min_groups: int) -> Dat
     """
     memberships = _memberships(rows, member, group)
     fingerprint = ["n_groups", "print1", "print2"]
-    prints = memberships.groupBy("member").agg(
-        F.count("*").alias("n_groups"), *[F.bit_xor(F.xxhash64(F.lit(name), "group")).alias(name) for name in fingerprint[1:]]
-    )
+    halves = [F.bit_xor(F.xxhash64(F.lit(name), "group")).alias(name) for name in fingerprint[1:]]
+    prints = memberships.groupBy("member").agg(F.count("*").alias("n_groups"), *halves)
     prints = prints.where(F.col("n_groups") >= min_groups)
     classes = prints.groupBy(*fingerprint).agg(F.min("member").alias("member1"), F.count("*").alias("n_members"))
     matched = skew_join(prints, classes.where(F.col("n_members") > 1), fingerprint)
@@ -88,8 +87,8 @@ def within_one_edit(rows: DataFrame, text: str, block: Sequence[str] = ()) -> Da
         .select(*block, F.least(text, "variant").alias("low"), F.greatest(text, "variant").alias("high"))
         .distinct()
     )
-    directions = [F.struct(F.col(a).alias(text), F.col(b).alias("variant")) for a, b in [("low", "high"), ("high", "low")]]
-    edited = near.select(*block, F.inline(F.array(*directions)), F.lit(1).alias("distance"))
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias(text, "variant")
+    edited = near.select(*block, both_ways, F.lit(1).alias("distance"))
     return edited.union(texts.select(*block, text, text, F.lit(0)))
 
 

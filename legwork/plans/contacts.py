@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from legwork.functions.dates import each_day
 from legwork.operators.joins import skew_join
 from legwork.plans.legs import IDS, dated, read_legs
-from legwork.sources.scratch import materialize
+from legwork.scratch import materialize
 from legwork.sources.tables import read_table
 
 WATCH_DAYS = 14
@@ -16,10 +16,11 @@ _DEPARTURE = ["flight_id", "flight_day"]
 
 
 def direct_contacts(legs: DataFrame, watched: DataFrame, watch_days: int) -> DataFrame:
-    """Per case (watched_id, watch_date) and contact: their meetings from the watch date through ``watch_days`` later."""
+    """Per case (watched_id, watch_date) and contact: their meetings up to ``watch_days`` after the watch date."""
     used = dated(legs).select(*IDS, "flight_day")
     # Listing each case's days turns the date range into an equi-join.
-    case_days = _cases(watched).withColumn("flight_day", each_day(F.col("watch_date"), F.date_add("watch_date", watch_days)))
+    day_of_watch = each_day(F.col("watch_date"), F.date_add("watch_date", watch_days))
+    case_days = materialize(_cases(watched).withColumn("flight_day", day_of_watch))
     taken = skew_join(used, case_days, ["passenger_id", "flight_day"]).withColumnRenamed("passenger_id", "watched_id")
     taken = materialize(taken.distinct())
     aboard = skew_join(used, taken.select(*_DEPARTURE), _DEPARTURE, "left_semi").distinct()

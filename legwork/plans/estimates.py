@@ -9,7 +9,7 @@ from legwork.functions.dates import month_start
 from legwork.operators.joins import skew_join
 from legwork.operators.similarity import similar_sets
 from legwork.plans.legs import IDS, ROUTE, as_passengers, dated, having, read_legs, seats
-from legwork.sources.scratch import new_folder
+from legwork.scratch import new_folder
 from legwork.sources.stored import store_table
 
 # HyperLogLog with 2^13 buckets: at most 4 KB per sketch and a standard error of about 1.2%.
@@ -101,7 +101,8 @@ def approx_similar_travellers(
     spark: SparkSession, data_dir: str, min_jaccard: float = 0.6, min_flights: int = 4
 ) -> DataFrame:
     """Find passengers with nearly the same flight history, without counting every pair on every flight."""
-    return as_passengers(similar_sets(read_legs(spark, data_dir), "passenger_id", "flight_id", min_jaccard, min_flights))
+    legs = read_legs(spark, data_dir)
+    return as_passengers(similar_sets(legs, "passenger_id", "flight_id", min_jaccard, min_flights))
 
 
 def approx_people_met(spark: SparkSession, data_dir: str) -> DataFrame:

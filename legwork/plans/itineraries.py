@@ -7,36 +7,33 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.operators.histories import History
-from legwork.operators.joins import skew_join
 from legwork.operators.ranking import top_per_key
-from legwork.operators.runs import number_runs, run_summary
+from legwork.operators.runs import run_summary
 from legwork.plans.legs import (
     COMPANION_FLIGHTS,
     HOME,
-    PASSENGER_PAIR,
     ROUTE,
     TRAVEL_ORDER,
-    companions,
+    companion_counts,
     dated,
     having,
     read_legs,
     touches,
+    travel_history,
 )
-from legwork.plans.reports import runs_away_from_home
-from legwork.sources.scratch import materialize, new_folder
+from legwork.scratch import materialize, new_folder
 from legwork.sources.stored import store_table
 from legwork.sources.tables import read_table
 
 
-def travel_history(legs: DataFrame, *earlier_legs: str) -> History:
-    """The ordered legs of each passenger. ``earlier_legs`` name columns for the leg before, the one before that, ..."""
-    history = History(_ordered_columns(legs), ["passenger_id"], TRAVEL_ORDER)
-    return history.lags(earlier_legs, F.struct(*TRAVEL_ORDER)) if earlier_legs else history
+def with_earlier_legs(legs: DataFrame, *names: str) -> History:
+    """The ``travel_history`` with the leg before under the first name, the one before that under the second, ..."""
+    return travel_history(legs).lags(names, F.struct(*TRAVEL_ORDER))
 
 
 def itineraries(legs: DataFrame) -> DataFrame:
     """The numbered legs of each passenger; ``is_break`` marks one that doesn't start where the last one ended."""
-    steps = travel_history(legs, "previous").running_count("step_no").rows
+    steps = with_earlier_legs(legs, "previous").running_count("step_no").rows
     return steps.select(
         "passenger_id",
         "step_no",
@@ -50,9 +47,10 @@ def itineraries(legs: DataFrame) -> DataFrame:
 
 def longest_run_evidence(legs: DataFrame, home: str) -> DataFrame:
     """Each passenger's earliest longest run away from ``home``, with its days, legs and countries in order."""
+    is_home_leg = touches(home).eqNullSafe(True)
 
     def describe(numbered: DataFrame) -> DataFrame:
-        ends = numbered.where(~F.col("is_reset")).select("*", F.posexplode(F.array(*ROUTE)).alias("end", "country"))
+        ends = _both_ends(numbered.where(~is_home_leg))
         countries = ends.groupBy("passenger_id", "run_no", "country").agg(
             F.min(2 * F.col("step_no") + F.col("end")).alias("first_seen"),
             F.min("flight_day").alias("first_day"),
@@ -69,18 +67,14 @@ def longest_run_evidence(legs: DataFrame, home: str) -> DataFrame:
         )
         return top_per_key(runs, ["passenger_id"], [F.desc("longest_run"), "run_no"], 1).drop("run_no", "place")
 
-    numbered_runs = number_runs(_ordered_columns(legs), ["passenger_id"], TRAVEL_ORDER, touches(home))
-    return numbered_runs.running_count("step_no").summarize(describe)
+    return travel_history(legs).running_count("run_no", is_home_leg).running_count("step_no").summarize(describe)
 
 
 def runs_away_from_own_home(legs: DataFrame) -> DataFrame:
     """(passenger_id, home_country, longest_run), where home is the first country that a passenger left."""
-    used = _ordered_columns(legs)
-    first_leg = F.min(F.struct("flight_day", "flight_id", "from_country"))
-    homes = having(used, ["from_country"]).groupBy("passenger_id").agg(first_leg["from_country"].alias("home_country"))
-    with_homes = materialize(skew_join(used, homes, "passenger_id"))
-    key = ["passenger_id", "home_country"]
-    return run_summary(with_homes, key, TRAVEL_ORDER, ROUTE, touches(F.col("home_country"))).select(*key, "longest_run")
+    history = travel_history(legs).first_known("home_country", F.col("from_country"))
+    runs = run_summary(history, ROUTE, touches(F.col("home_country")), keep=["home_country"])
+    return having(runs, ["home_country"]).select("passenger_id", "home_country", "longest_run")
 
 
 def trips_from_home(legs: DataFrame, home: str) -> DataFrame:
@@ -88,7 +82,7 @@ def trips_from_home(legs: DataFrame, home: str) -> DataFrame:
     leaves, returns = F.col("from_country") == home, F.col("to_country") == home
 
     def describe(marked: DataFrame) -> DataFrame:
-        ends = marked.where(leaves | F.col("was_away")).select("*", F.posexplode(F.array(*ROUTE)).alias("end", "country"))
+        ends = _both_ends(marked.where(leaves | F.col("was_away")))
         return ends.groupBy("passenger_id", "trip_no").agg(
             F.min("flight_day").alias("left_on"),
             F.max(F.when(returns, F.col("flight_day"))).alias("returned_on"),
@@ -97,13 +91,14 @@ def trips_from_home(legs: DataFrame, home: str) -> DataFrame:
         )
 
     is_away_after = F.when(returns, False).when(leaves, True)
-    return travel_history(legs).running_count("trip_no", leaves).last_before("was_away", is_away_after).summarize(describe)
+    history = travel_history(legs).running_count("trip_no", leaves).last_before("was_away", is_away_after)
+    return history.summarize(describe)
 
 
 def stay_lengths(legs: DataFrame) -> DataFrame:
     """Per country: the number and exact length distribution of stays between arriving and flying on from there."""
-    connected = travel_history(legs, "previous").rows.where(_connects())
-    stays = connected.select(F.col("from_country").alias("country"), _days_since_previous().alias("days"), "passenger_id")
+    connected = with_earlier_legs(legs, "previous").rows.where(_connects())
+    stays = connected.withColumns({"country": F.col("from_country"), "days": _days_since_previous()})
     # One pass gives a histogram of the lengths and, in a row without a length, the distinct passengers.
     histogram = (
         stays.groupingSets([["country", "days"], ["country", "passenger_id"]], "country", "days", "passenger_id")
@@ -138,10 +133,11 @@ def three_leg_paths(legs: DataFrame, more_than: int) -> DataFrame:
     path = [f"country{number}" for number in range(1, len(stops) + 1)]
 
     def count_paths(steps: DataFrame) -> DataFrame:
-        connected = having(steps, stops).where(_connects() & (F.col("earlier.to_country") == F.col("previous.from_country")))
+        previous_connects = F.col("earlier.to_country") == F.col("previous.from_country")
+        connected = having(steps, stops).where(previous_connects & _connects())
         return connected.groupBy("passenger_id", *[F.col(stop).alias(name) for stop, name in zip(stops, path)]).count()
 
-    per_passenger = travel_history(legs, "previous", "earlier").summarize(count_paths)
+    per_passenger = with_earlier_legs(legs, "previous", "earlier").summarize(count_paths)
     paths = per_passenger.groupBy(*path).agg(F.count("*").alias("n_passengers"), F.sum("count").alias("n_times"))
     return paths.where(F.col("n_passengers") > more_than)
 
@@ -157,7 +153,7 @@ def transfers(legs: DataFrame, max_days: int) -> DataFrame:
         return by_change.agg(F.min(_days_since_previous()).alias("days"))
 
     return (
-        travel_history(legs, "previous")
+        with_earlier_legs(legs, "previous")
         .summarize(quickest_changes)
         .groupBy(*change)
         .agg(F.count("*").alias("n_passengers"), F.count_if(F.col("days") == 0).alias("n_same_day"))
@@ -166,45 +162,48 @@ def transfers(legs: DataFrame, max_days: int) -> DataFrame:
 
 def travel_totals(dated_legs: DataFrame, *key: str) -> DataFrame:
     """Per ``key``: first_day, last_day, and the distinct flights and countries (n_flights, n_countries)."""
-    flights = dated_legs.groupBy(*key).agg(
-        F.min("flight_day").alias("first_day"),
-        F.max("flight_day").alias("last_day"),
-        F.count_distinct("flight_id").alias("n_flights"),
+    # Each leg gives a row for its flight and one for either end, so one grouping makes both distinct.
+    mentions = dated_legs.selectExpr(
+        *key, "flight_day", "stack(3, flight_id, NULL, NULL, from_country, NULL, to_country) AS (flight_id, country)"
+    )
+    spans = mentions.groupBy(*key, "flight_id", "country").agg(
+        F.min("flight_day").alias("first_day"), F.max("flight_day").alias("last_day")
+    )
+    return spans.groupBy(*key).agg(
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.count("flight_id").alias("n_flights"),
+        F.count("country").alias("n_countries"),
     )
-    ends = dated_legs.select(*key, F.explode(F.array(*ROUTE)).alias("country"))
-    return flights.join(ends.groupBy(*key).agg(F.count_distinct("country").alias("n_countries")), list(key))
 
 
 def journeys(legs: DataFrame, max_gap_days: int) -> DataFrame:
     """``travel_totals`` of each passenger's journeys, which more than ``max_gap_days`` days without a leg separate."""
-    used = dated(legs)
-    # With one row per passenger and day, the calendar bounds each window partition.
-    in_order = Window.partitionBy("passenger_id").orderBy("flight_day")
-    gaps = used.select("passenger_id", "flight_day").distinct()
-    gaps = gaps.withColumn("gap", F.datediff("flight_day", F.lag("flight_day").over(in_order)))
-    days = gaps.withColumn("journey_no", F.count_if(F.col("gap") > max_gap_days).over(in_order)).drop("gap")
-    numbered = materialize(skew_join(used, days, ["passenger_id", "flight_day"]))
-    return travel_totals(numbered, "passenger_id", "journey_no").drop("journey_no")
+    history = travel_history(legs).last_before("previous_day", F.col("flight_day"))
+    numbered = history.running_count("journey_no", F.datediff("flight_day", "previous_day") > max_gap_days)
+    return numbered.summarize(lambda rows: travel_totals(rows, "passenger_id", "journey_no")).drop("journey_no")
 
 
 def travel_summary(legs: DataFrame, passengers: DataFrame, home: str, more_than: int) -> DataFrame:
     """One row for every id in either table: flights, days, countries, longest run and number of companions."""
-    ids = legs.select("passenger_id", F.lit(False).alias("has_profile")).union(passengers.select("passenger_id", F.lit(True)))
-    summary = having(ids, ["passenger_id"]).groupBy("passenger_id").agg(F.max("has_profile").alias("has_profile"))
-    used = materialize(_ordered_columns(legs))
-    partners = companions(used, more_than).select(F.explode(F.array(*PASSENGER_PAIR)).alias("passenger_id"))
+    profiled = passengers.select("passenger_id", F.lit(True).alias("has_profile"))
+    ids = having(profiled.union(legs.select("passenger_id", F.lit(False))), ["passenger_id"])
+    summary = ids.groupBy("passenger_id").agg(F.max("has_profile").alias("has_profile"))
+    used = materialize(dated(legs).select("passenger_id", *TRAVEL_ORDER))
+    history = travel_history(used)
     for figures in [
-        travel_totals(used, "passenger_id"),
-        runs_away_from_home(used, home),
-        partners.groupBy("passenger_id").agg(F.count("*").alias("n_companions")),
+        history.summarize(lambda rows: travel_totals(rows, "passenger_id")),
+        run_summary(history, ROUTE, touches(home)),
+        companion_counts(used, more_than),
     ]:
         summary = summary.join(figures, "passenger_id", "left")
     columns = ["has_profile", "n_flights", "first_day", "last_day", "n_countries", "longest_run", "n_companions"]
     return summary.select("passenger_id", *columns).fillna(0)
 
 
-def _ordered_columns(legs: DataFrame) -> DataFrame:
-    return dated(legs).select("passenger_id", *TRAVEL_ORDER)
+def _both_ends(legs: DataFrame) -> DataFrame:
+    """Each leg twice: with ``end`` 0 and its origin as ``country``, and with ``end`` 1 and its destination."""
+    return legs.select("*", F.posexplode(F.array(*ROUTE)).alias("end", "country"))
 
 
 def _connects() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.dates import DAY_PATTERN, parse_day
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
+from legwork.operators.histories import History
 from legwork.operators.joins import skew_join
 from legwork.sources.tables import read_table
 
@@ -73,6 +74,11 @@ def on_known_routes(legs: DataFrame, countries: DataFrame) -> DataFrame:
     return legs
 
 
+def travel_history(legs: DataFrame, required: Sequence[str] = tuple(IDS)) -> History:
+    """Each passenger's ``dated`` legs in travel order. Legs that are equal in ids, countries and day count once."""
+    return History(dated(legs, required).select("passenger_id", *TRAVEL_ORDER), ["passenger_id"], TRAVEL_ORDER)
+
+
 def touches(home: str | Column) -> Column:
     """Whether a leg starts or ends in the country ``home``."""
     return (F.col("from_country") == home) | (F.col("to_country") == home)
@@ -89,7 +95,7 @@ def flight_days(dated_legs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def companions(legs: DataFrame, more_than: int = COMPANION_FLIGHTS) -> DataFrame:
-    """(passenger1_id, passenger2_id, n_together), smaller id first, for pairs with over ``more_than`` shared flights."""
+    """(passenger1_id, passenger2_id, n_together), smaller id first, for pairs sharing over ``more_than`` flights."""
     return as_passengers(frequent_pairs(legs, "passenger_id", "flight_id", more_than))
 
 
@@ -103,7 +109,15 @@ def as_passengers(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed(_PAIR_NAMES)
 
 
-def with_each_passenger(pairs: DataFrame, facts: DataFrame, also_on: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def companion_counts(legs: DataFrame, more_than: int = COMPANION_FLIGHTS) -> DataFrame:
+    """(passenger_id, n_companions) for every passenger who has any."""
+    partners = companions(legs, more_than).select(F.explode(F.array(*PASSENGER_PAIR)).alias("passenger_id"))
+    return partners.groupBy("passenger_id").agg(F.count("*").alias("n_companions"))
+
+
+def with_each_passenger(
+    pairs: DataFrame, facts: DataFrame, also_on: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
     """Join per-passenger ``facts`` to both sides of ``pairs``, as ``<column>1`` and ``<column>2``."""
     for side in "12":
         names = {name: f"{name}{side}" for name in facts.columns if name not in also_on}

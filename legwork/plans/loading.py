@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from legwork.functions.dates import parse_day
 from legwork.functions.fields import parse_id, parse_text, split_fields, unquote
 from legwork.operators.joins import skew_join
-from legwork.sources.line_files import first_lines
-from legwork.sources.scratch import materialize, new_folder
+from legwork.scratch import materialize, new_folder
+from legwork.sources.line_files import first_lines, read_lines
 from legwork.sources.stored import store_table
 from legwork.sources.tables import read_table
 
@@ -37,7 +37,13 @@ class FileFormat:
     kind: str
     columns: Sequence[FileColumn]
 
+    @property
+    def headings(self) -> list[str]:
+        """The names that a header must have, spelt exactly."""
+        return [column.heading for column in self.columns]
 
+
+# The two kinds of input file, with the column headings that their senders use.
 LEG_FILE = FileFormat(
     "legs",
     [
@@ -58,32 +64,41 @@ PASSENGER_FILE = FileFormat(
 )
 
 
-def check_headers(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+def read_headers(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """``first_lines`` with the header's ``headings`` (none if its quoting is broken) and ``missing_columns``.
+
+    The table is stored, so that the lines needn't be shuffled to meet it as long as it is small.
+    """
+    headings = F.coalesce(F.transform(split_fields(F.col("header_text")), unquote), F.array())
+    missing = F.array_except(F.lit(file_format.headings), "headings")
+    return materialize(first_lines(lines).withColumn("headings", headings).withColumn("missing_columns", missing))
+
+
+def header_findings(headers: DataFrame, file_format: FileFormat) -> DataFrame:
     """Per file: the required columns that its header lacks, the extra ones it has, and its number of data lines."""
-    required = [column.heading for column in file_format.columns]
-    return _headers(lines, file_format).select(
+    return headers.select(
         F.lit(file_format.kind).alias("file_kind"),
         "file_name",
         "missing_columns",
-        F.filter("headings", lambda heading: ~heading.isin("", *required)).alias("extra_columns"),
+        F.filter("headings", lambda heading: ~heading.isin("", *file_format.headings)).alias("extra_columns"),
         (F.size("missing_columns") == 0).alias("accepted"),
         "n_lines",
     )
 
 
-def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame, file_format: FileFormat) -> DataFrame:
     """Every data line with its typed columns and a ``reason``: the first test it fails, or null.
 
-    Each file may order its columns differently. ``line_text`` is kept for rejected lines only.
+    Each file may order its columns differently. ``line_text`` is kept for rejected lines only. The
+    result is stored, so that each line is parsed once however often it is filtered afterwards.
     """
-    layouts = _headers(lines, file_format).select(
+    positions = [F.array_position("headings", heading).cast("int") - 1 for heading in file_format.headings]
+    layouts = headers.select(
         "file_name",
         "header_no",
         (F.size("missing_columns") > 0).alias("is_refused"),
         F.size("headings").alias("n_fields"),
-        F.array(*[F.array_position("headings", column.heading).cast("int") - 1 for column in file_format.columns]).alias(
-            "positions"
-        ),
+        F.array(*positions).alias("positions"),
     )
     data_lines = skew_join(lines, layouts, "file_name").where(F.col("line_no") != F.col("header_no"))
     texts = {
@@ -104,7 +119,8 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
         if column.reject_reason:
             reason = reason.when(F.col(column.name).isNull(), column.reject_reason)
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
-    return typed.withColumn("reason", reason).select("file_name", "line_no", *texts, "reason", rejected_text)
+    judged = typed.withColumn("reason", reason)
+    return materialize(judged.select("file_name", "line_no", *texts, "reason", rejected_text))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -124,25 +140,28 @@ def load_lines(lines: DataFrame, file_format: FileFormat, output_dir: str) -> Da
     reasons, and ``quarantine/<kind>_files`` the refused files with the columns they lack.
     """
     quarantine = f"{output_dir}/quarantine/{file_format.kind}"
-    refused = store_table(check_headers(lines, file_format).where("NOT accepted"), f"{quarantine}_files")
+    headers = read_headers(lines, file_format)
+    refused = store_table(header_findings(headers, file_format).where("NOT accepted"), f"{quarantine}_files")
     for file in refused.take(REFUSALS_LOGGED):
         log.warning("%s is refused: it lacks %s", file.file_name, ", ".join(file.missing_columns))
-    parsed = materialize(parse_lines(lines, file_format))
+    parsed = parse_lines(lines, headers, file_format)
     store_table(rejected_lines(parsed), f"{quarantine}_lines")
     return store_table(accepted_lines(parsed), f"{output_dir}/{file_format.kind}")
 
 
-def _headers(lines: DataFrame, file_format: FileFormat) -> DataFrame:
-    """``first_lines`` with the header's ``headings`` (none if its quoting is broken) and ``missing_columns``."""
-    headings = F.coalesce(F.transform(split_fields(F.col("header_text")), unquote), F.array())
-    required = F.array(*[F.lit(column.heading) for column in file_format.columns])
-    named = first_lines(lines).withColumn("headings", headings)
-    return named.withColumn("missing_columns", F.array_except(required, "headings"))
+def load_legs(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """``load_lines`` for the leg file at ``path``, or for all files below it."""
+    return load_lines(read_lines(spark, path), LEG_FILE, output_dir)
+
+
+def load_passengers(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """``load_lines`` for the passenger file at ``path``, or for all files below it."""
+    return load_lines(read_lines(spark, path), PASSENGER_FILE, output_dir)
 
 
 def _store_rejects(lines: DataFrame, file_format: FileFormat, output_dir: str | None) -> DataFrame:
     folder = output_dir or new_folder(lines.sparkSession, "rejects")
-    parsed = materialize(parse_lines(lines, file_format).select("file_name", "line_no", "reason", "line_text"))
+    parsed = parse_lines(lines, read_headers(lines, file_format), file_format)
     return store_table(rejected_lines(parsed), f"{folder}/quarantine/{file_format.kind}_lines")
 
 
@@ -160,8 +179,11 @@ def load_passenger_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header of every leg and passenger file, and name the required columns that it lacks."""
-    legs = check_headers(read_table(spark, data_dir, "leg_file_lines"), LEG_FILE)
-    return legs.union(check_headers(read_table(spark, data_dir, "passenger_file_lines"), PASSENGER_FILE))
+    legs, passengers = (
+        header_findings(read_headers(read_table(spark, data_dir, table_name), file_format), file_format)
+        for table_name, file_format in [("leg_file_lines", LEG_FILE), ("passenger_file_lines", PASSENGER_FILE)]
+    )
+    return legs.union(passengers)
 
 
 def leg_file_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

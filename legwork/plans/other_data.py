@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators.cooccurrence import shared_groups
+from legwork.operators.histories import History
 from legwork.operators.joins import skew_join
 from legwork.operators.runs import run_summary
 from legwork.sources.tables import read_table
@@ -12,11 +13,16 @@ from legwork.sources.tables import read_table
 def parts_ordered_together(spark: SparkSession, data_dir: str, more_than: int = 1) -> DataFrame:
     """Find the parts that appear together in several orders, with the first and last day they did."""
     shared = shared_groups(read_table(spark, data_dir, "lineitem"), "l_partkey", "l_orderkey", more_than)
-    order_days = read_table(spark, data_dir, "orders").select("o_orderkey", F.to_date("o_orderdate")).toDF("group", "day")
+    orders = read_table(spark, data_dir, "orders")
+    order_days = orders.select(F.col("o_orderkey").alias("group"), F.to_date("o_orderdate").alias("day"))
     return (
         skew_join(shared, order_days, "group", "left")
         .groupBy(F.col("member1").alias("part1_id"), F.col("member2").alias("part2_id"))
-        .agg(F.count("*").alias("n_together"), F.min("day").alias("first_together"), F.max("day").alias("last_together"))
+        .agg(
+            F.count("*").alias("n_together"),
+            F.min("day").alias("first_together"),
+            F.max("day").alias("last_together"),
+        )
         .where(F.col("n_together") > more_than)
     )
 
@@ -24,6 +30,6 @@ def parts_ordered_together(spark: SparkSession, data_dir: str, more_than: int =
 def longest_event_run(spark: SparkSession, data_dir: str, reset_type: str = "error") -> DataFrame:
     """Find the most kinds of event that each user produces without an error in between."""
     events = read_table(spark, data_dir, "events").where(F.isnotnull("user_id") & F.isnotnull("ts"))
-    order = ["ts", "event_id", "event_type"]
-    runs = run_summary(events, ["user_id"], order, ["event_type"], F.col("event_type") == reset_type)
+    history = History(events, ["user_id"], ["ts", "event_id", "event_type"])
+    runs = run_summary(history, ["event_type"], F.col("event_type") == reset_type)
     return runs.select("user_id", "longest_run", "n_runs")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from legwork.operators.histories import History
 from legwork.operators.itemsets import frequent_trios, maximal_sets
-from legwork.operators.joins import skew_join
+from legwork.operators.joins import broadcast_if_few, skew_join
 from legwork.operators.ranking import top_per_key
 from legwork.operators.runs import run_summary
 from legwork.operators.similarity import equal_sets
@@ -32,7 +32,7 @@ from legwork.plans.legs import (
     with_each_passenger,
 )
 from legwork.plans.reports import DEFAULTS, flight_counts, top_flyers
-from legwork.sources.scratch import checkpoint, materialize
+from legwork.scratch import checkpoint, materialize
 from legwork.sources.tables import read_table
 
 
@@ -67,9 +67,10 @@ def flyer_circles(legs: DataFrame, top: int, more_than: int) -> DataFrame:
     """For the ``top`` flyers: flights, people met, companions, and flights with a companion aboard."""
     flyers = checkpoint(top_flyers(flight_counts(having(legs, IDS)), top).withColumnRenamed("n_flights", "n_legs"))
     aboard = seats(legs).toDF("other_id", "flight_id")
-    own_flights = seats(legs.join(F.broadcast(flyers), "passenger_id", "left_semi"))
+    own_flights = seats(skew_join(legs, broadcast_if_few(flyers, top), "passenger_id", "left_semi"))
     meetings = skew_join(aboard, own_flights, "flight_id").where(F.col("other_id") != F.col("passenger_id"))
-    people = checkpoint(meetings.groupBy("passenger_id", "other_id").agg((F.count("*") > more_than).alias("is_companion")))
+    is_companion = (F.count("*") > more_than).alias("is_companion")
+    people = checkpoint(meetings.groupBy("passenger_id", "other_id").agg(is_companion))
     accompanied = skew_join(meetings, people.where("is_companion"), ["passenger_id", "other_id"], "left_semi")
     figures = [
         own_flights.groupBy("passenger_id").agg(F.count("*").alias("n_flights")),
@@ -143,7 +144,8 @@ def longest_streaks(legs: DataFrame, more_than: int) -> DataFrame:
             F.min_by("opening_flight_id", "step").alias("first_flight_id"),
             F.max_by("flight_id", "step").alias("last_flight_id"),
         )
-        return top_per_key(streaks, PASSENGER_PAIR, [F.desc("streak_length"), "streak_no"], 1).drop("streak_no", "place")
+        best = top_per_key(streaks, PASSENGER_PAIR, [F.desc("streak_length"), "streak_no"], 1)
+        return best.drop("streak_no", "place")
 
     return History(materialize(joint), PASSENGER_PAIR, ["step"]).running_count("stretch_no").summarize(longest)
 
@@ -155,7 +157,7 @@ def joint_runs(legs: DataFrame, more_than: int, home: str) -> DataFrame:
     both = with_each_passenger(shared_flights(used, more_than), versions, also_on=["flight_id"])
     joint = materialize(both.where(F.col("leg1") == F.col("leg2")).select(*PASSENGER_PAIR, "flight_id", "leg1.*"))
     counts = joint.groupBy(*PASSENGER_PAIR).agg(F.count_distinct("flight_id").alias("n_together"))
-    runs = run_summary(joint, PASSENGER_PAIR, TRAVEL_ORDER, ROUTE, touches(home))
+    runs = run_summary(History(joint, PASSENGER_PAIR, TRAVEL_ORDER), ROUTE, touches(home))
     frequent = counts.where(F.col("n_together") > more_than)
     return frequent.join(runs, PASSENGER_PAIR).select(*PASSENGER_PAIR, "n_together", "longest_run")
 
@@ -171,7 +173,8 @@ def turnover(legs: DataFrame, more_than: int, since: date, second_period_from: d
         F.count_if(F.col("in_second1") & F.col("in_second2")).alias("n_second"),
     )
     before, after = F.col("n_first") > more_than, F.col("n_second") > more_than
-    return counts.where(before | after).withColumn("status", F.when(~before, "new").when(after, "kept").otherwise("lost"))
+    status = F.when(before & after, "kept").when(after, "new").otherwise("lost")
+    return counts.where(before | after).withColumn("status", status)
 
 
 def named_companion_pairs(spark: SparkSession, data_dir: str, more_than: int = COMPANION_FLIGHTS) -> DataFrame:

@@ -8,8 +8,8 @@ from legwork.operators.joins import skew_join
 from legwork.operators.similarity import within_one_edit
 from legwork.plans.legs import PASSENGER_PAIR, having, read_legs, seats
 from legwork.plans.reports import FLYERS, flight_counts
+from legwork.scratch import materialize, new_folder
 from legwork.sources.delimited import ReportLayout, StoredReport
-from legwork.sources.scratch import materialize, new_folder
 from legwork.sources.tables import read_table
 
 PROFILE_EXPORT = ReportLayout("profiles", FLYERS.columns)
@@ -32,8 +32,8 @@ def keyed_profiles(passengers: DataFrame) -> DataFrame:
 
 def shared_names(passengers: DataFrame) -> DataFrame:
     """The names that two or more ids hold. The list of ids is the result, so it must fit into one row."""
-    holders = keyed_profiles(passengers).groupBy("first_key", "last_key")
-    names = holders.agg(F.count("*").alias("n_ids"), F.sort_array(F.collect_list("passenger_id")).alias("passenger_ids"))
+    holders = F.sort_array(F.collect_list("passenger_id")).alias("passenger_ids")
+    names = keyed_profiles(passengers).groupBy("first_key", "last_key").agg(F.count("*").alias("n_ids"), holders)
     return names.where(F.col("n_ids") > 1)
 
 
@@ -44,14 +44,16 @@ def likely_double_bookings(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     full flight nor a common name pairs up people who aren't in the result.
     """
     name = ["last_name", "first_name"]
-    profiles = having(passengers, ["passenger_id"]).select("passenger_id", *[plain_name(part).alias(part) for part in name])
+    plain = [plain_name(part).alias(part) for part in name]
+    profiles = having(passengers, ["passenger_id"]).select("passenger_id", *plain)
     profiles = materialize(profiles.where((F.col("first_name") != "") & (F.col("last_name") != "")).distinct())
     sole_holders = profiles.groupBy(*name).count().where(F.col("count") == 1).select(*name, F.lit(0).alias("distance"))
     spellings = within_one_edit(profiles, "first_name", block=["last_name"])
     spellings = materialize(spellings.join(sole_holders, [*name, "distance"], "left_anti"))
 
     suspects = skew_join(profiles, spellings, name, "left_semi")
-    aboard = materialize(skew_join(seats(skew_join(legs, suspects, "passenger_id", "left_semi")), suspects, "passenger_id"))
+    their_seats = seats(skew_join(legs, suspects, "passenger_id", "left_semi"))
+    aboard = materialize(skew_join(their_seats, suspects, "passenger_id"))
     seeking = skew_join(aboard.withColumnRenamed("passenger_id", "passenger1_id"), spellings, name)
     sought = aboard.withColumnsRenamed({"passenger_id": "passenger2_id", "first_name": "variant"})
     return (

@@ -12,12 +12,13 @@ from legwork.functions.dates import parse_day
 from legwork.operators.joins import skew_join
 from legwork.plans.legs import IDS, ROUTE, dated, having, read_legs, with_day
 from legwork.plans.reports import DEFAULTS, companions_in_range
-from legwork.sources.scratch import materialize, new_folder
+from legwork.scratch import materialize, new_folder
 from legwork.sources.stored import PartitionedTable, store_table
 from legwork.sources.tables import LEG_COLUMNS, read_table
 
 CLEAN_LEG_SCHEMA = (
-    "passenger_id bigint, flight_id bigint, from_country string, to_country string, flight_day date, year int, month int"
+    "passenger_id bigint, flight_id bigint, from_country string, to_country string, flight_day date, "
+    "year int, month int"
 )
 _FLIGHT_FACTS = ["flight_day", *ROUTE]
 
@@ -43,7 +44,8 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
 
-    return reduce(DataFrame.union, [profile(name, rows, *column) for name, rows in tables.items() for column in rows.dtypes])
+    profiles = [profile(name, rows, *column) for name, rows in tables.items() for column in rows.dtypes]
+    return reduce(DataFrame.union, profiles)
 
 
 def rule_violations(legs: DataFrame, passengers: DataFrame, countries: DataFrame) -> DataFrame:
@@ -73,8 +75,8 @@ def rule_violations(legs: DataFrame, passengers: DataFrame, countries: DataFrame
 
 def conflicting_flights(legs: DataFrame) -> DataFrame:
     """Each (day, route) variant of the flights that have several; ``is_main`` marks the one with most legs."""
-    variants = dated(legs, ["flight_id", *ROUTE]).groupBy("flight_id", *_FLIGHT_FACTS)
-    variants = materialize(variants.agg(F.count("*").alias("n_legs"), F.count_distinct("passenger_id").alias("n_passengers")))
+    counts = [F.count("*").alias("n_legs"), F.count_distinct("passenger_id").alias("n_passengers")]
+    variants = materialize(dated(legs, ["flight_id", *ROUTE]).groupBy("flight_id", *_FLIGHT_FACTS).agg(*counts))
     standing = F.struct(-F.col("n_legs"), *_FLIGHT_FACTS)
     flights = variants.groupBy("flight_id").agg(F.min(standing).alias("main"), F.count("*").alias("n_variants"))
     conflicts = skew_join(variants, flights.where(F.col("n_variants") > 1), "flight_id")
@@ -92,15 +94,13 @@ def clean_legs(legs: DataFrame, countries: DataFrame) -> tuple[DataFrame, DataFr
         tidy = tidy.withColumn("code", F.translate(F.trim(end), string.ascii_uppercase, string.ascii_lowercase))
         codes = countries.select("country_code", "country_code").toDF("code", end)
         tidy = skew_join(tidy.drop(end), codes, "code", "left").drop("code")
-    tidy = materialize(tidy.groupBy(*IDS, *_FLIGHT_FACTS).count())
+    tidy = materialize(tidy.select(*IDS, *_FLIGHT_FACTS))
+    gaps = tidy.where(" OR ".join(f"{name} IS NULL" for name in _FLIGHT_FACTS))
     usual = materialize(_usual_values(tidy))
-
-    filled = [F.coalesce(name, f"usual_{name}").alias(name) for name in [*ROUTE, "flight_day"]]
-    cleaned = having(skew_join(tidy, usual, "flight_id").select(*IDS, *filled), ["flight_day"]).distinct()
-    undated_flights = usual.where(F.isnull("usual_flight_day")).select("flight_id", F.lit("no_day").alias("reason"))
-    reason = F.when(F.isnull("passenger_id"), "no_passenger_id").when(F.isnull("flight_id"), "no_flight_id")
-    judged = skew_join(legs, undated_flights, "flight_id", "left").withColumn("reason", reason.otherwise(F.col("reason")))
-    return cleaned, having(judged, ["reason"]).select(*legs.columns, "reason")
+    facts = [F.coalesce(name, f"usual_{name}").alias(name) for name in _FLIGHT_FACTS]
+    filled = having(skew_join(gaps, usual, "flight_id").select(*IDS, *facts), ["flight_day"])
+    cleaned = having(tidy, _FLIGHT_FACTS).union(filled).select(*IDS, *ROUTE, "flight_day").distinct()
+    return cleaned, _unusable_legs(legs, usual.where(F.isnull("usual_flight_day")))
 
 
 class CleanLegStore:
@@ -114,7 +114,8 @@ class CleanLegStore:
         """Clean ``legs`` and store them in place of the months they fall in. The unusable ones are quarantined."""
         cleaned, rejected = clean_legs(legs, countries)
         store_table(rejected, f"{self.path}/quarantine/unusable_legs")
-        self.table.replace_partitions(cleaned.withColumns({"year": F.year("flight_day"), "month": F.month("flight_day")}))
+        month = {"year": F.year("flight_day"), "month": F.month("flight_day")}
+        self.table.replace_partitions(cleaned.withColumns(month))
 
     def read(self, since: date = date.min, until: date = date.max) -> DataFrame:
         """The stored legs of the months that overlap the range."""
@@ -123,9 +124,18 @@ class CleanLegStore:
         return self.table.read().where(overlaps).drop("year", "month")
 
 
-def _usual_values(counted_legs: DataFrame) -> DataFrame:
+def _unusable_legs(legs: DataFrame, undated_flights: DataFrame) -> DataFrame:
+    """The legs that lack an id or belong to one of the ``undated_flights``, with that ``reason``."""
+    without_id = legs.where(F.isnull("passenger_id") | F.isnull("flight_id"))
+    undated = with_day(having(legs, IDS)).where(F.isnull("flight_day"))
+    without_day = skew_join(undated, undated_flights, "flight_id", "left_semi").select(*legs.columns)
+    reason = F.when(F.isnull("passenger_id"), "no_passenger_id").when(F.isnull("flight_id"), "no_flight_id")
+    return without_id.union(without_day).withColumn("reason", reason.otherwise("no_day"))
+
+
+def _usual_values(legs: DataFrame) -> DataFrame:
     """Per flight, the most frequent non-null value of each fact as ``usual_<name>``."""
-    variants = counted_legs.groupBy("flight_id", *_FLIGHT_FACTS).agg(F.sum("count").alias("count"))
+    variants = legs.groupBy("flight_id", *_FLIGHT_FACTS).count()
     votes = variants.groupingSets([["flight_id", name] for name in _FLIGHT_FACTS], "flight_id", *_FLIGHT_FACTS)
     winners = [
         F.min(F.when(F.isnotnull(name), F.struct(-F.col("votes"), name)))[name].alias(f"usual_{name}")

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.plans.legs import dated, read_legs
-from legwork.plans.loading import LEG_FILE, PASSENGER_FILE, load_lines
+from legwork.plans.loading import load_legs, load_passengers
 from legwork.plans.reports import DEFAULTS, RUNS, ReportSettings, TravelReports
-from legwork.sources.line_files import read_lines, write_lines
-from legwork.sources.scratch import new_folder
+from legwork.scratch import new_folder
+from legwork.sources.line_files import write_lines
 from legwork.sources.tables import read_table
 
+# Where an input folder holds its files, unless a run is told otherwise.
+LEG_FILES, PASSENGER_FILES = "legs", "passengers"
 # The common shape of all reports: each cell with its type and the report columns that can fill it.
 _CELLS = {
     "id1": ("bigint", ["month", "passenger_id", "passenger1_id"]),
@@ -28,15 +30,21 @@ class RunStopped(Exception):
 
 
 def reports_from_files(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: ReportSettings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: ReportSettings = DEFAULTS,
+    leg_files: str = LEG_FILES,
+    passenger_files: str = PASSENGER_FILES,
 ) -> dict[str, DataFrame]:
-    """Read the files in ``<input_dir>/legs`` and ``<input_dir>/passengers`` and store the five reports.
+    """Load the comma-separated files in ``input_dir``, store the five reports and return their rows by name.
 
+    ``leg_files`` and ``passenger_files`` each name a file, a folder or a glob pattern in ``input_dir``.
     The typed tables and the quarantine go to ``output_dir`` too. Reports that are already there are
     kept, and files that no missing report needs are not read.
     """
-    legs = cache(lambda: load_lines(read_lines(spark, f"{input_dir}/legs"), LEG_FILE, output_dir))
-    passengers = cache(lambda: load_lines(read_lines(spark, f"{input_dir}/passengers"), PASSENGER_FILE, output_dir))
+    legs = cache(lambda: load_legs(spark, f"{input_dir}/{leg_files}", output_dir))
+    passengers = cache(lambda: load_passengers(spark, f"{input_dir}/{passenger_files}", output_dir))
     return TravelReports(spark, legs, passengers, output_dir, settings).run()
 
 
@@ -44,20 +52,20 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     """The rows of several reports as one table (report, id1, id2, n, first_name, last_name)."""
 
     def reshape(name: str, rows: DataFrame) -> DataFrame:
-        cells = [
-            next((F.col(column) for column in columns if column in rows.columns), F.lit(None)).cast(data_type).alias(cell)
-            for cell, (data_type, columns) in _CELLS.items()
-        ]
-        return rows.select(F.lit(name).alias("report"), *cells)
+        cells = [F.lit(name).alias("report")]
+        for cell, (data_type, sources) in _CELLS.items():
+            value = next((F.col(source) for source in sources if source in rows.columns), F.lit(None))
+            cells.append(value.cast(data_type).alias(cell))
+        return rows.select(*cells)
 
     return reduce(DataFrame.union, [reshape(name, rows) for name, rows in reports.items()])
 
 
 def travel_reports_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Restore the archived leg and passenger files, run all five reports on them, and return their rows as one table."""
+    """Restore the archived leg and passenger files, run the five reports on them, and return all their rows."""
     input_dir = new_folder(spark, "files")
-    write_lines(read_table(spark, data_dir, "leg_file_lines"), f"{input_dir}/legs")
-    write_lines(read_table(spark, data_dir, "passenger_file_lines"), f"{input_dir}/passengers")
+    write_lines(read_table(spark, data_dir, "leg_file_lines"), f"{input_dir}/{LEG_FILES}")
+    write_lines(read_table(spark, data_dir, "passenger_file_lines"), f"{input_dir}/{PASSENGER_FILES}")
     return stack_reports(reports_from_files(spark, input_dir, output_dir or new_folder(spark, "reports")))
 
 

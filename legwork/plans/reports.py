@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import DateCriterion
-from legwork.operators.joins import skew_join
+from legwork.operators.joins import broadcast_if_few, skew_join
 from legwork.operators.ranking import top_rows
 from legwork.operators.runs import run_summary
 from legwork.plans.legs import (
@@ -17,7 +18,6 @@ from legwork.plans.legs import (
     IDS,
     PASSENGER_PAIR,
     ROUTE,
-    TRAVEL_ORDER,
     companions,
     dated,
     flight_days,
@@ -25,9 +25,10 @@ from legwork.plans.legs import (
     read_legs,
     shared_flights,
     touches,
+    travel_history,
 )
+from legwork.scratch import materialize, new_folder
 from legwork.sources.delimited import Audit, ReportLayout, StoredReport
-from legwork.sources.scratch import materialize, new_folder
 from legwork.sources.tables import read_table
 
 # The stored layouts, as (column, type, heading). Readers of the reports rely on these headings.
@@ -84,10 +85,13 @@ class ReportSettings:
 DEFAULTS = ReportSettings()
 
 
-def count_by_date(legs: DataFrame, criterion: DateCriterion = F.month, name: str = "month") -> DataFrame:
-    """Count legs by any function of their day. ``n_flights`` counts rows, so a flight counts once per seat."""
+def count_by_date(
+    legs: DataFrame, criterion: DateCriterion = F.month, name: str = "month", distinct: bool = False
+) -> DataFrame:
+    """(<name>, n_flights) by any function of the day. A flight counts once per leg, or only once if ``distinct``."""
+    n_flights = F.count_distinct("flight_id") if distinct else F.count("*")
     by_bucket = dated(legs, ["flight_id"]).groupBy(criterion(F.col("flight_day")).alias(name))
-    return by_bucket.agg(F.count("*").alias("n_flights"))
+    return by_bucket.agg(n_flights.alias("n_flights"))
 
 
 def flight_counts(legs: DataFrame) -> DataFrame:
@@ -102,20 +106,20 @@ def top_flyers(counts: DataFrame, top: int = DEFAULTS.top) -> DataFrame:
 
 def most_frequent_flyers(legs: DataFrame, passengers: DataFrame, top: int = DEFAULTS.top) -> DataFrame:
     """The ``top`` flyers, once for each of their profile rows. The place of one without a profile isn't refilled."""
-    named = passengers.join(F.broadcast(top_flyers(flight_counts(legs), top)), "passenger_id")
-    return named.select("passenger_id", "n_flights", "first_name", "last_name")
+    flyers = broadcast_if_few(top_flyers(flight_counts(legs), top), top)
+    return skew_join(passengers, flyers, "passenger_id").select("passenger_id", "n_flights", "first_name", "last_name")
 
 
 def runs_away_from_home(legs: DataFrame, home: str = HOME) -> DataFrame:
-    """(passenger_id, longest_run, current_run, n_runs), counting the countries of consecutive legs that avoid ``home``."""
-    used = dated(legs, ["passenger_id"]).select("passenger_id", *TRAVEL_ORDER)
-    return run_summary(used, ["passenger_id"], TRAVEL_ORDER, ROUTE, touches(home))
+    """(passenger_id, longest_run, current_run, n_runs): the countries of consecutive legs that avoid ``home``."""
+    return run_summary(travel_history(legs, required=["passenger_id"]), ROUTE, touches(home))
 
 
 def companions_with_days(dated_legs: DataFrame, more_than: int | Column, scope: Sequence[str] = ()) -> DataFrame:
     """The companions among ``dated_legs``, with the days of their first and last shared flight."""
-    shared = skew_join(shared_flights(dated_legs, more_than, scope), flight_days(dated_legs, scope), [*scope, "flight_id"])
-    pairs = shared.groupBy(*scope, "more_than", *PASSENGER_PAIR).agg(
+    shared = shared_flights(dated_legs, more_than, scope)
+    with_days = skew_join(shared, flight_days(dated_legs, scope), [*scope, "flight_id"])
+    pairs = with_days.groupBy(*scope, "more_than", *PASSENGER_PAIR).agg(
         F.count("*").alias("n_together"),
         F.min("flight_day").alias("first_together"),
         F.max("flight_day").alias("last_together"),
@@ -129,7 +133,9 @@ def companions_in_range(legs: DataFrame, more_than: int, since: date | None, unt
     return companions_with_days(materialize(in_range), more_than)
 
 
-def range_report(spark: SparkSession, store_dir: str, more_than: int, since: date | None, until: date | None) -> StoredReport:
+def range_report(
+    spark: SparkSession, store_dir: str, more_than: int, since: date | None, until: date | None
+) -> StoredReport:
     """The place in a store of the date-range pair report for one choice of parameters."""
     return StoredReport(spark, store_dir, RANGE_PAIRS, {"more_than": more_than, "since": since, "until": until})
 
@@ -174,9 +180,8 @@ class TravelReports:
         cls, spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ReportSettings = DEFAULTS
     ) -> "TravelReports":
         """The reports on the tables ``flight_legs`` and ``passengers`` in ``data_dir``."""
-        return cls(
-            spark, lambda: read_legs(spark, data_dir), lambda: read_table(spark, data_dir, "passengers"), output_dir, settings
-        )
+        legs, passengers = partial(read_legs, spark, data_dir), partial(read_table, spark, data_dir, "passengers")
+        return cls(spark, cache(legs), passengers, output_dir, settings)
 
     def stored_names(self) -> list[str]:
         """The names of the reports that are finished."""
@@ -204,7 +209,9 @@ def frequent_flyers_report(
     return TravelReports.of_tables(spark, data_dir, output_dir, ReportSettings(top=top)).get(FLYERS.name)
 
 
-def longest_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, home: str = HOME) -> DataFrame:
+def longest_run_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, home: str = HOME
+) -> DataFrame:
     """Store and return the most countries that each passenger visited in a row without touching home."""
     return TravelReports.of_tables(spark, data_dir, output_dir, ReportSettings(home=home)).get(RUNS.name)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from legwork.operators.joins import skew_join
 from legwork.plans.legs import IDS, PASSENGER_PAIR, dated, read_legs
 from legwork.plans.reports import DEFAULTS, RANGE_PAIRS, companions_with_days, range_report
+from legwork.scratch import checkpoint, materialize, new_folder
 from legwork.sources.delimited import StoredReport, read_delimited
-from legwork.sources.scratch import checkpoint, materialize, new_folder
 from legwork.sources.tables import read_table
 
 # Every stored report is a folder that this process has to look up, so one call handles this many at most.
@@ -60,7 +60,7 @@ def serve_requests(requests: DataFrame, legs: DataFrame, store_dir: str) -> Data
     )
     listed = choices.orderBy("computed_by").take(MAX_REPORTS_PER_CALL + 1)
     if len(listed) > MAX_REPORTS_PER_CALL:
-        raise ValueError(f"more than {MAX_REPORTS_PER_CALL} different reports are requested; serve them in several calls")
+        raise ValueError(f"more than {MAX_REPORTS_PER_CALL} reports are requested; serve them in several calls")
 
     reports = {row.computed_by: range_report(spark, store_dir, *row.choice) for row in listed}
     missing = {request_id: report for request_id, report in reports.items() if not report.is_stored()}
@@ -72,9 +72,8 @@ def serve_requests(requests: DataFrame, legs: DataFrame, store_dir: str) -> Data
             reports[row.computed_by].preview()
 
     served = skew_join(requests, choices.join(_stored_figures(spark, reports), "computed_by", "left"), "choice")
-    return served.fillna(0, ["n_pairs", "total_together"]).select(
-        "request_id", "computed_by", (~F.col("request_id").isin(list(missing))).alias("reused"), "n_pairs", "total_together"
-    )
+    reused = ~F.col("request_id").isin(list(missing))
+    return served.select("request_id", "computed_by", reused.alias("reused"), "n_pairs", "total_together").fillna(0)
 
 
 def _store_answers(answers: DataFrame, reports: dict[int, StoredReport]) -> None:

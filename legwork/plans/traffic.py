@@ -12,7 +12,7 @@ from legwork.operators.joins import skew_join
 from legwork.operators.ranking import last_per_key, top_per_key
 from legwork.plans.legs import FIRST_DAY, LAST_DAY, ROUTE, dated, having, on_known_routes, read_legs, with_day
 from legwork.plans.reports import DEFAULTS
-from legwork.sources.scratch import checkpoint, checkpoint_and_count, materialize
+from legwork.scratch import materialize
 from legwork.sources.tables import read_table
 
 UNKNOWN_PLACE, ANY_PLACE = "?", "*"
@@ -29,7 +29,11 @@ def counts_by_date_bucket(legs: DataFrame, grains: Mapping[str, DateCriterion] =
     # Formatting dates is slow, so it is done once per day, not once per leg.
     calendar = materialize(used.select("flight_day").distinct().select("flight_day", F.inline(F.array(*buckets))))
     counts = distinct_counts_by_cell(
-        used, ["flight_day"], lambda days: skew_join(days, calendar, "flight_day"), ["grain", "bucket"], _DISTINCT_COUNTS
+        used,
+        finest=["flight_day"],
+        spread=lambda days: skew_join(days, calendar, "flight_day"),
+        cell=["grain", "bucket"],
+        counts=_DISTINCT_COUNTS,
     )
     return counts.withColumnRenamed("n_rows", "n_legs")
 
@@ -53,10 +57,10 @@ def route_traffic(legs: DataFrame, countries: DataFrame) -> DataFrame:
     )
     counts = distinct_counts_by_cell(
         placed,
-        ["month_start", "from_code", "to_code", "from_area", "to_area"],
-        lambda routes: routes.select("*", F.inline(cells)),
-        ["month_start", "detail", "from_place", "to_place"],
-        _DISTINCT_COUNTS,
+        finest=["month_start", "from_code", "to_code", "from_area", "to_area"],
+        spread=lambda routes: routes.select("*", F.inline(cells)),
+        cell=["month_start", "detail", "from_place", "to_place"],
+        counts=_DISTINCT_COUNTS,
     )
     return counts.withColumnRenamed("n_rows", "n_legs")
 
@@ -106,7 +110,8 @@ def daily_presence(legs: DataFrame, countries: DataFrame, since: date, until: da
     )
     calendar = countries.select("country_code", each_day(since, until).alias("calendar_day"))
     n_present = F.sum("change").over(Window.partitionBy("country_code").orderBy("calendar_day"))
-    return calendar.join(moves, calendar.columns, "left").fillna(0).select(*calendar.columns, n_present.alias("n_present"))
+    changes = calendar.join(moves, calendar.columns, "left").fillna(0)
+    return changes.select(*calendar.columns, n_present.alias("n_present"))
 
 
 def rolling_activity(legs: DataFrame, since: date, until: date) -> DataFrame:
@@ -157,19 +162,20 @@ def earliest_arrivals(legs: DataFrame, countries: DataFrame, since: date) -> Dat
 
     Pass k extends the routes that pass k - 1 improved, so it knows the best arrival within k legs.
     """
-    flown = on_known_routes(dated(legs, ["flight_id"], since=since).select(*ROUTE, "flight_day").distinct(), countries)
-    flown = checkpoint(flown.where(F.col("from_country") != F.col("to_country")).select(*ROUTE, "flight_day"))
-    direct = flown.groupBy(*ROUTE).agg(F.min("flight_day").alias("arrival_day"), F.lit(1).alias("n_legs"))
-    (best, n_improved), n_legs = checkpoint_and_count(direct), 1
-    while n_improved:
-        improved = best.where(F.col("n_legs") == n_legs).withColumnRenamed("to_country", "via")
+    leads_abroad = F.col("from_country") != F.col("to_country")
+    flown = on_known_routes(dated(legs, ["flight_id"], since=since).where(leads_abroad), countries)
+    timetable = materialize(flown.select(*ROUTE, "flight_day").distinct())
+    best = improved = timetable.groupBy(*ROUTE).agg(F.min("flight_day").alias("arrival_day"), F.lit(1).alias("n_legs"))
+    n_legs = 1
+    while not improved.isEmpty():
         n_legs += 1
-        onward = skew_join(flown.withColumnRenamed("from_country", "via"), improved, "via").where(
-            (F.col("flight_day") > F.col("arrival_day")) & (F.col("from_country") != F.col("to_country"))
-        )
-        offers = best.union(onward.select(*ROUTE, "flight_day", F.lit(n_legs)))
+        departures = timetable.withColumnRenamed("from_country", "via")
+        connections = skew_join(departures, improved.withColumnRenamed("to_country", "via"), "via")
+        onward = connections.where((F.col("flight_day") > F.col("arrival_day")) & leads_abroad)
+        offers = best.union(onward.select(*ROUTE, "flight_day", F.col("n_legs") + 1))
         winners = offers.groupBy(*ROUTE).agg(F.min(F.struct("arrival_day", "n_legs")).alias("winner"))
-        best, n_improved = checkpoint_and_count(winners.select(*ROUTE, "winner.*"), F.col("n_legs") == n_legs)
+        best = materialize(winners.select(*ROUTE, "winner.*"))
+        improved = best.where(F.col("n_legs") == n_legs)
     return best
 
 

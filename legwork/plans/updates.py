@@ -4,7 +4,7 @@ A derived table carries the version number of the legs it reflects. Catching up
 when it is current, and picks up where it left off after a stop between the two writes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import month_start
@@ -24,8 +24,8 @@ from legwork.plans.legs import (
     with_each_passenger,
 )
 from legwork.plans.reports import PAIRS, count_by_date
+from legwork.scratch import materialize, new_folder
 from legwork.sources.feeds import LEG_FEED, PASSENGER_FEED, FeedTable
-from legwork.sources.scratch import materialize, new_folder
 from legwork.sources.stored import DELETED, KeyedTable, StoredTable, store_table
 from legwork.sources.tables import read_table
 
@@ -48,6 +48,13 @@ def catch_up_monthly_counts(counts: StoredTable, legs: FeedTable) -> None:
         counts.replace(sums.where(F.col("n_flights") > 0), target)
 
 
+def legs_of_everyone_aboard(legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """All legs of the passengers who are on a ``flight_id`` of ``flights``, as a stored table."""
+    aboard = skew_join(legs, materialize(flights.select("flight_id").distinct()), "flight_id", "left_semi")
+    passengers = materialize(aboard.select("passenger_id").distinct())
+    return materialize(skew_join(legs, passengers, "passenger_id", "left_semi"))
+
+
 def changed_pairs(old_legs: DataFrame, moves: DataFrame, more_than: int) -> DataFrame:
     """(pair, n_before, n_after) for pairs whose count changed and is above ``more_than`` before or after.
 
@@ -55,9 +62,8 @@ def changed_pairs(old_legs: DataFrame, moves: DataFrame, more_than: int) -> Data
     -1. Only people aboard a flight with a move can be affected, so only their legs are paired.
     """
     ever_aboard = having(old_legs, IDS).select(*IDS).union(moves.where(F.col("change") > 0).select(*IDS))
-    affected = skew_join(ever_aboard, moves.select("flight_id").distinct(), "flight_id", "left_semi")
-    their_legs = skew_join(ever_aboard, affected.select("passenger_id").distinct(), "passenger_id", "left_semi")
-    shared = with_each_passenger(shared_flights(materialize(their_legs), more_than), moves, ["flight_id"], "left")
+    ever_shared = shared_flights(legs_of_everyone_aboard(ever_aboard, moves), more_than)
+    shared = with_each_passenger(ever_shared, moves, ["flight_id"], "left")
 
     def neither_moved(change: int) -> Column:
         return ~F.col("change1").eqNullSafe(change) & ~F.col("change2").eqNullSafe(change)
@@ -81,11 +87,6 @@ class PairTable(KeyedTable):
             version = legs.version()
             self.replace(companions(legs.read(version), self.more_than), version)
 
-    def apply(self, changes: DataFrame, version: int) -> None:
-        """Merge the result of ``changed_pairs``."""
-        after = F.col("n_after")
-        self.merge(changes.withColumns({"n_together": after, DELETED: after <= self.more_than}), version)
-
     def catch_up(self, legs: FeedTable) -> DataFrame:
         """Bring the report up to the legs' version and return the ``changed_pairs``."""
         done, target = self.version(), legs.version()
@@ -93,7 +94,8 @@ class PairTable(KeyedTable):
         steps = seats(left).withColumn("change", F.lit(-1)).union(seats(came).withColumn("change", F.lit(1)))
         moves = steps.groupBy(*IDS).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
         changes = materialize(changed_pairs(legs.read(done), materialize(moves), self.more_than))
-        self.apply(changes, target)
+        after = F.col("n_after")
+        self.merge(changes.withColumns({"n_together": after, DELETED: after <= self.more_than}), target)
         return changes
 
 
@@ -103,7 +105,8 @@ def name_history(passengers: DataFrame, updates: DataFrame) -> DataFrame:
     The first version comes from ``passengers`` and has no ``update_id``. An erasure has no names.
     """
     names = [F.when(~PASSENGER_FEED.is_removal(), F.col(name)).alias(name) for name in NAMES]
-    changes = PASSENGER_FEED.usable(updates).select("passenger_id", *names, "update_id", F.col("changed_at").alias("valid_from"))
+    valid_from = F.col("changed_at").alias("valid_from")
+    changes = PASSENGER_FEED.usable(updates).select("passenger_id", *names, "update_id", valid_from)
     versions = changes.unionByName(one_profile_each(passengers), allowMissingColumns=True)
     newest_first = {
         "is_first": F.isnull("update_id"),
@@ -114,21 +117,22 @@ def name_history(passengers: DataFrame, updates: DataFrame) -> DataFrame:
     return history.lags(["valid_to"], F.col("valid_from")).rows.drop(*newest_first)
 
 
-def with_names_in_force(legs: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct (passenger, flight, day) of ``legs`` with the version of ``name_history`` in force at 00:00 that day."""
-    flown = materialize(dated(legs).select(*IDS, "flight_day").distinct())
+def with_names_in_force(legs: DataFrame, versions: DataFrame) -> DataFrame:
+    """The distinct (passenger, flight, day) of ``legs`` with the row of ``name_history`` in force at 00:00 that day.
+
+    Versions and legs are put on one timeline, where a version stands before the legs of its first
+    day. No leg is ever compared with all versions of its passenger.
+    """
     # A version counts from the day after it was made, unless the next one was made on the same day.
-    lasting = history.where(F.coalesce(F.to_date("valid_from") < F.to_date("valid_to"), F.lit(True)))
+    lasting = versions.where(F.coalesce(F.to_date("valid_from") < F.to_date("valid_to"), F.lit(True)))
     starts = lasting.select(
         "passenger_id",
         F.date_add(F.to_date("valid_from"), 1).alias("flight_day"),
         F.struct(*NAMES, "update_id").alias("version"),
     )
-    # With at most two rows per passenger and day, the calendar bounds each window partition.
-    timeline = starts.unionByName(flown.select("passenger_id", "flight_day").distinct(), allowMissingColumns=True)
-    so_far = Window.partitionBy("passenger_id").orderBy("flight_day", F.isnull("version"))
-    days = timeline.withColumn("in_force", F.last("version", ignorenulls=True).over(so_far)).where(F.isnull("version"))
-    return skew_join(flown, days, ["passenger_id", "flight_day"]).select(*IDS, "flight_day", "in_force.*")
+    events = starts.unionByName(dated(legs).select(*IDS, "flight_day"), allowMissingColumns=True)
+    timeline = History(events, ["passenger_id"], ["flight_day", "flight_id"]).last_before("in_force", F.col("version"))
+    return having(timeline.rows, ["flight_id"]).select(*IDS, "flight_day", "in_force.*")
 
 
 def _stored_legs(spark: SparkSession, data_dir: str, folder: str) -> FeedTable:

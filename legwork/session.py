@@ -1,8 +1,9 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""A Spark session with the settings that the jobs are designed for, and the library's own settings."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -10,20 +11,47 @@ DEFAULT_SETTINGS = {
     # Joins on a hot key are split by adaptive execution; see ``operators.joins``.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Iterative jobs leave one checkpoint per pass; let Spark drop those that nothing uses any more.
+    # Let Spark drop the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No row is ever too late for the streams, so their state only grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops and streams run the same plans over and over; this keeps their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+@dataclass(frozen=True)
+class Threshold:
+    """A size at which an operator changes from one exact method to another. No result depends on it."""
+
+    setting: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        """The session's value of the setting, or the default."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# A narrow table with at most this many counted rows is broadcast.
+BROADCAST_ROWS = Threshold("spark.legwork.broadcastRows", 500_000)
+# The history of a key with more rows than this is cut into segments; see ``operators.histories``.
+HOT_KEY_ROWS = Threshold("spark.legwork.hotKeyRows", 100_000)
+# A member with more groups per class probes, and a group with more rows is a crowd; see ``operators.cooccurrence``.
+HAND_SIZE = Threshold("spark.legwork.handSize", 128)
+CROWD_SIZE = Threshold("spark.legwork.crowdSize", 1024)
+
+
 def build_session(app_name: str = "legwork", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over those of ``spark-submit``, which win over the defaults."""
-    conf = SparkConf()
+    chosen = list((settings or {}).items())
+    # A SparkConf sees the settings of spark-submit only once it is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for name, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(name, value)
-    conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from legwork.operators.joins import skew_join
+from legwork.scratch import materialize
 
 LINES_PER_PART = 500_000
 
@@ -27,7 +28,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     counts of the splits meet in one place to give each its offset.
     """
     split = ["file_name", "split_start"]
-    lines = scanned.withColumn("position", F.monotonically_increasing_id())
+    # Stored, because a second scan might cut the files into other splits and so give other positions.
+    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_name").orderBy("split_start")
     offsets = (
         lines.groupBy(*split)
@@ -35,7 +37,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .select(*split, (F.sum("n_lines").over(so_far) - F.col("last_position")).alias("offset"))
     )
     line_no = F.col("position") + F.col("offset")
-    return skew_join(lines, offsets, split).select("file_name", line_no.alias("line_no"), "line_text")
+    return skew_join(lines, materialize(offsets), split).select("file_name", line_no.alias("line_no"), "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from legwork.folders import Folder
 from legwork.operators.joins import skew_join
-from legwork.sources.folders import Folder, Version, VersionedFolder
+from legwork.sources.versions import CHANGE, FULL, Version, VersionedFolder
 
 DELETED = "is_deleted"
 _VERSION = "table_version"
@@ -32,11 +33,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows.select(*self.schema.names), "full", version)
+        self._write(rows.select(*self.schema.names), FULL, version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows.select(*self.schema.names), "change", version)
+        self._write(rows.select(*self.schema.names), CHANGE, version)
+
+    def append_new(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add those of ``rows`` that the table doesn't hold yet, once each, and return them."""
+        self.append(rows.select(*self.schema.names).distinct().subtract(self.read(as_of=version - 1)), version)
+        return self.added_by(version)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
@@ -44,7 +50,7 @@ class StoredTable:
 
     def added_by(self, version: int) -> DataFrame:
         """The rows that one append added."""
-        return self._scan([v for v in self.folder.versions() if (v.number, v.kind) == (version, "change")], self.schema)
+        return self._scan([v for v in self.folder.versions() if (v.number, v.kind) == (version, CHANGE)], self.schema)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only older versions need. Deleting them is left to the table's owner."""
@@ -57,12 +63,12 @@ class StoredTable:
 
     def _live_versions(self, as_of: int | None) -> list[Version]:
         versions = [v for v in self.folder.versions() if as_of is None or v.number <= as_of]
-        last_full = max((index for index, v in enumerate(versions) if v.kind == "full"), default=0)
+        last_full = max((index for index, v in enumerate(versions) if v.kind == FULL), default=0)
         return versions[last_full:]
 
     def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
         if not versions:
-            return no_rows(self.spark, schema)
+            return _no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
 
 
@@ -89,7 +95,7 @@ class KeyedTable(StoredTable):
         version = self.version() + 1 if version is None else version
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         stamps = [deleted.alias(DELETED), F.lit(version).cast("bigint").alias(_VERSION)]
-        self._write(changes.select(*self.schema.names, *stamps), "change", version)
+        self._write(changes.select(*self.schema.names, *stamps), CHANGE, version)
         if len(self._live_versions(None)) > self.compact_after:
             self.compact()
 
@@ -100,14 +106,14 @@ class KeyedTable(StoredTable):
     def compact(self) -> None:
         """Store the current version in full, so that readers need none of the changes before it."""
         versions = self.folder.versions()
-        if versions and versions[-1].kind == "change":
-            self.folder.commit(self.read().write.parquet, "full", versions[-1].number)
+        if versions and versions[-1].kind == CHANGE:
+            self.folder.commit(self.read().write.parquet, FULL, versions[-1].number)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
         live = self._live_versions(as_of)
-        base = self._scan([version for version in live if version.kind == "full"], self.schema)
-        merges = [version for version in live if version.kind == "change"]
+        base = self._scan([version for version in live if version.kind == FULL], self.schema)
+        merges = [version for version in live if version.kind == CHANGE]
         if not merges:
             return base
         changes = self._net_changes(merges)
@@ -116,7 +122,7 @@ class KeyedTable(StoredTable):
 
     def changes(self, after: int, through: int) -> DataFrame:
         """The last change to each key, with ``is_deleted``, among the merges in a range of versions."""
-        merges = [v for v in self.folder.versions() if v.kind == "change" and after < v.number <= through]
+        merges = [v for v in self.folder.versions() if v.kind == CHANGE and after < v.number <= through]
         return self._net_changes(merges)
 
     def _net_changes(self, merges: Sequence[Version]) -> DataFrame:
@@ -140,7 +146,7 @@ class PartitionedTable:
         """Store ``rows`` in place of the partitions they fall in; the other partitions stay."""
         # Rebalancing brings each partition's rows together but spreads a large partition over many tasks.
         writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        self._writes.folder.commit(writer.parquet, "change")
+        self._writes.folder.commit(writer.parquet, CHANGE)
 
     def read(self) -> DataFrame:
         """Every partition as it was last written. Filters on partition columns skip whole folders."""
@@ -156,13 +162,13 @@ class PartitionedTable:
         return reduce(DataFrame.unionByName, parts)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
-
-
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the stored table at ``path`` and return them as read back."""
     table = StoredTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import month_start
+from legwork.operators.joins import broadcast_if_few, skew_join
 from legwork.plans.legs import IDS, dated, having, one_profile_each, read_legs
 from legwork.plans.reports import DEFAULTS, flight_counts, top_flyers
 from legwork.sources.stored import StoredTable
@@ -14,22 +15,25 @@ from legwork.streaming.job import N_DELIVERIES, StreamJob, replay, sightings
 class MonthlyCounts(StreamJob):
     """Keeps the legs and distinct flights of each month current."""
 
+    has_state = True
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.counts = StoredTable(spark, f"{self.folder}/counts", "month_start date, n_legs bigint, n_flights bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A stream can have one updating aggregate, so each leg also counts under a null flight for its month's total.
-        keys = dated(stream, ["flight_id"]).select(
-            month_start("flight_day").alias("month_start"), F.explode(F.array("flight_id", F.lit(None))).alias("flight_id")
-        )
+        flight_or_total = F.explode(F.array("flight_id", F.lit(None))).alias("flight_id")
+        keys = dated(stream, ["flight_id"]).select(month_start("flight_day").alias("month_start"), flight_or_total)
         return sightings(keys, keys.columns, F.count("*").alias("n_legs"))
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
         is_total = F.isnull("flight_id")
-        news = rows.select("month_start", F.when(is_total, F.col("n_legs")), (F.col("is_new") & ~is_total).cast("bigint"))
+        is_new_flight = F.col("is_new") & ~is_total
+        news = rows.select("month_start", F.when(is_total, F.col("n_legs")), is_new_flight.cast("bigint"))
         months = self.counts.read(as_of=batch_no - 1).union(news).groupBy("month_start")
-        self.counts.replace(months.agg(F.max("n_legs").alias("n_legs"), F.sum("n_flights").alias("n_flights")), batch_no)
+        totals = months.agg(F.max("n_legs").alias("n_legs"), F.sum("n_flights").alias("n_flights"))
+        self.counts.replace(totals, batch_no)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -38,12 +42,15 @@ class MonthlyCounts(StreamJob):
 class FrequentFlyers(StreamJob):
     """Publishes the ``top`` flyers with their names after each batch. One without a profile leaves an empty place."""
 
+    has_state = True
+
     def __init__(self, spark: SparkSession, passengers: DataFrame, folder: str | None = None, top: int = DEFAULTS.top):
         super().__init__(spark, folder)
         self.passengers, self.top = passengers, top
         placed = "passenger_id bigint, place int, n_flights bigint"
         self.leaders = StoredTable(spark, f"{self.folder}/leaders", placed)
-        self.published = StoredTable(spark, f"{self.folder}/published", f"{placed}, first_name string, last_name string")
+        named = f"{placed}, first_name string, last_name string"
+        self.published = StoredTable(spark, f"{self.folder}/published", named)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return flight_counts(having(stream, IDS))
@@ -53,8 +60,8 @@ class FrequentFlyers(StreamJob):
         contenders = rows.union(self.leaders.read(as_of=batch_no - 1).select(*rows.columns))
         counts = contenders.groupBy("passenger_id").agg(F.max("n_flights").alias("n_flights"))
         self.leaders.replace(top_flyers(counts, self.top), batch_no)
-        leaders = F.broadcast(self.leaders.read(as_of=batch_no))
-        profiles = one_profile_each(self.passengers.join(leaders, "passenger_id", "left_semi"))
+        leaders = broadcast_if_few(self.leaders.read(as_of=batch_no), self.top)
+        profiles = one_profile_each(skew_join(self.passengers, leaders, "passenger_id", "left_semi"))
         self.published.replace(profiles.join(leaders, "passenger_id"), batch_no)
 
     def result(self) -> DataFrame:

@@ -21,6 +21,8 @@ class CurrentLegs(StreamJob):
     arrives afterwards doesn't revive the leg.
     """
 
+    has_state = True
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = f"{schema_text(LEG_COLUMNS)}, update_id bigint, received_at timestamp_ntz"
@@ -39,6 +41,8 @@ class CurrentLegs(StreamJob):
 class FeedMonitor(StreamJob):
     """Counts per hour of receipt the updates, the cancellations and the puts that came long after the flight."""
 
+    has_state = True
+
     def __init__(self, spark: SparkSession, folder: str | None = None, late_after_days: int = LATE_AFTER_DAYS):
         super().__init__(spark, folder)
         self.late_after_days = late_after_days
@@ -78,7 +82,8 @@ class WatchAlerts(StreamJob):
         super().__init__(spark, folder)
         self.watch_starts = watched.dropna().groupBy("passenger_id").agg(F.min("watch_date").alias("watched_from"))
         self.roles = StoredTable(spark, f"{self.folder}/roles", "flight_id bigint, passenger_id bigint, role string")
-        self.alerts = StoredTable(spark, f"{self.folder}/alerts", "flight_id bigint, watched_id bigint, contact_id bigint")
+        schema = "flight_id bigint, watched_id bigint, contact_id bigint"
+        self.alerts = StoredTable(spark, f"{self.folder}/alerts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated(stream.where(F.col("change_kind") == PUT)).select(*IDS, "flight_day")
@@ -86,10 +91,8 @@ class WatchAlerts(StreamJob):
     def store(self, rows: DataFrame, batch_no: int) -> None:
         is_watched = F.col("flight_day") >= F.col("watched_from")
         role = F.explode(F.array_compact(F.array(F.lit("aboard"), F.when(is_watched, "watched"))))
-        taken = skew_join(rows, self.watch_starts, "passenger_id", "left").select("flight_id", "passenger_id", role.alias("role"))
-        earlier = self.roles.read(as_of=batch_no - 1)
-        self.roles.append(taken.distinct().subtract(earlier), batch_no)
-        new = self.roles.added_by(batch_no)
+        taken = skew_join(rows, self.watch_starts, "passenger_id", "left").withColumn("role", role)
+        new, earlier = self.roles.append_new(taken, batch_no), self.roles.read(as_of=batch_no - 1)
         self.alerts.append(self._alerts(new, earlier.union(new)).union(self._alerts(earlier, new)), batch_no)
 
     def result(self) -> DataFrame:

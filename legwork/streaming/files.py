@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.plans.loading import LEG_FILE, accepted_lines, parse_lines, rejected_lines
+from legwork.plans.loading import LEG_FILE, accepted_lines, parse_lines, read_headers, rejected_lines
+from legwork.scratch import new_folder
 from legwork.sources.line_files import number_lines, scan_text, source_label, source_of, write_lines
-from legwork.sources.scratch import materialize, new_folder
 from legwork.sources.stored import StoredTable
 from legwork.sources.tables import read_table
 from legwork.streaming.job import N_DELIVERIES, StreamJob, deliver
@@ -14,21 +14,15 @@ _PLACE = "file_name string, line_no bigint"
 
 
 class LegFileLoader(StreamJob):
-    """Appends the good lines of each new file to ``legs``, the others to ``quarantine``, and its totals to ``files``."""
+    """Appends each new file's good lines to ``legs``, the others to ``quarantine``, and its totals to ``files``."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.legs = StoredTable(
-            spark,
-            f"{self.folder}/legs",
-            f"{_PLACE}, passenger_id bigint, flight_id bigint, from_country string, to_country string, flight_date date",
-        )
+        leg = "passenger_id bigint, flight_id bigint, from_country string, to_country string, flight_date date"
+        self.legs = StoredTable(spark, f"{self.folder}/legs", f"{_PLACE}, {leg}")
         self.quarantine = StoredTable(spark, f"{self.folder}/quarantine", f"{_PLACE}, reason string, line_text string")
-        self.files = StoredTable(
-            spark,
-            f"{self.folder}/files",
-            "file_name string, n_accepted bigint, n_rejected bigint, first_day date, last_day date",
-        )
+        totals = "file_name string, n_accepted bigint, n_rejected bigint, first_day date, last_day date"
+        self.files = StoredTable(spark, f"{self.folder}/files", totals)
 
     def watch(self, inbox: str) -> DataFrame:
         """The stream to start the job on: the lines of the files that appear below ``inbox``."""
@@ -38,7 +32,9 @@ class LegFileLoader(StreamJob):
         return stream
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        parsed = materialize(parse_lines(number_lines(rows), LEG_FILE))
+        lines = number_lines(rows)
+        headers = read_headers(lines, LEG_FILE)
+        parsed = parse_lines(lines, headers, LEG_FILE)
         self.legs.append(accepted_lines(parsed), batch_no)
         self.quarantine.append(rejected_lines(parsed), batch_no)
         accepted_day = F.when(F.isnull("reason"), F.col("flight_date"))
@@ -48,7 +44,7 @@ class LegFileLoader(StreamJob):
             F.min(accepted_day).alias("first_day"),
             F.max(accepted_day).alias("last_day"),
         )
-        self.files.append(rows.select("file_name").distinct().join(totals, "file_name", "left").fillna(0), batch_no)
+        self.files.append(headers.select("file_name").join(totals, "file_name", "left").fillna(0), batch_no)
 
     def result(self) -> DataFrame:
         return self.files.read()

@@ -193,7 +193,9 @@ def test_next_destination_does_not_peek_at_its_own_day(spark, small_tables):
     legs = dated(read_legs(spark, small_tables), until=last_day)
     is_rerouted = (F.col("flight_day") == last_day) & F.col("to_country").isin(countries.select("country_code"))
     rerouted = legs.withColumn("to_country", F.when(is_rerouted, "uk").otherwise(F.col("to_country")))
-    predictions = [destinations.next_destinations(rows, countries, CUTOFF).drop("probability") for rows in (legs, rerouted)]
+    predictions = [
+        destinations.next_destinations(rows, countries, CUTOFF).drop("probability") for rows in (legs, rerouted)
+    ]
     assert predictions[0].where(F.col("flight_day") == last_day).count() > 0
     assert rows_of(predictions[0]) == rows_of(predictions[1])
 
