@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can write to: local disk, HDFS or an object store."""
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +33,9 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self._location, name)
+
+
+def folder_name(stem: str, **parameters: object) -> str:
+    """A readable name that differs for every choice of parameters, such as ``pairs+more_than-3``. None is left out."""
+    chosen = [f"{name}-{quote(str(value), safe='')}" for name, value in parameters.items() if value is not None]
+    return "+".join([stem, *chosen])

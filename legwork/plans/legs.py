@@ -10,6 +10,7 @@ from legwork.functions.dates import DAY_PATTERN, parse_day
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
 from legwork.operators.histories import History
 from legwork.operators.joins import skew_join
+from legwork.scratch import materialize
 from legwork.sources.tables import read_table
 
 HOME = "uk"
@@ -89,6 +90,17 @@ def seats(legs: DataFrame) -> DataFrame:
     return having(legs, IDS).select(*IDS).distinct()
 
 
+def legs_of_passengers(legs: DataFrame, passengers: DataFrame) -> DataFrame:
+    """All legs of the distinct ``passenger_id`` values in ``passengers``, as a stored table."""
+    return materialize(skew_join(legs, passengers, "passenger_id", "left_semi"))
+
+
+def legs_of_everyone_aboard(legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """All legs of the passengers who are on a ``flight_id`` of ``flights``, as a stored table."""
+    aboard = skew_join(legs, materialize(flights.select("flight_id").distinct()), "flight_id", "left_semi")
+    return legs_of_passengers(legs, materialize(aboard.select("passenger_id").distinct()))
+
+
 def flight_days(dated_legs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each flight's one ``flight_day``: the earliest on any of its legs."""
     return dated_legs.groupBy(*scope, "flight_id").agg(F.min("flight_day").alias("flight_day"))

@@ -137,7 +137,7 @@ def range_report(
     spark: SparkSession, store_dir: str, more_than: int, since: date | None, until: date | None
 ) -> StoredReport:
     """The place in a store of the date-range pair report for one choice of parameters."""
-    return StoredReport(spark, store_dir, RANGE_PAIRS, {"more_than": more_than, "since": since, "until": until})
+    return StoredReport(spark, store_dir, RANGE_PAIRS, more_than=more_than, since=since, until=until)
 
 
 class TravelReports:
@@ -160,15 +160,15 @@ class TravelReports:
         reports = [
             (StoredReport(spark, folder, MONTHS), lambda: count_by_date(legs())),
             (
-                StoredReport(spark, folder, FLYERS, {"top": settings.top}),
+                StoredReport(spark, folder, FLYERS, top=settings.top),
                 lambda: most_frequent_flyers(legs(), passengers(), settings.top),
             ),
             (
-                StoredReport(spark, folder, RUNS, {"home": settings.home}),
+                StoredReport(spark, folder, RUNS, home=settings.home),
                 lambda: runs_away_from_home(legs(), settings.home),
             ),
             (
-                StoredReport(spark, folder, PAIRS, {"more_than": settings.more_than}),
+                StoredReport(spark, folder, PAIRS, more_than=settings.more_than),
                 lambda: companions(legs(), settings.more_than),
             ),
             (range_report(spark, folder, *in_range), lambda: companions_in_range(legs(), *in_range)),

@@ -11,7 +11,7 @@ from legwork.operators.counting import distinct_counts_by_cell
 from legwork.operators.joins import skew_join
 from legwork.operators.ranking import last_per_key, top_per_key
 from legwork.plans.legs import FIRST_DAY, LAST_DAY, ROUTE, dated, having, on_known_routes, read_legs, with_day
-from legwork.plans.reports import DEFAULTS
+from legwork.plans.reports import DEFAULTS, count_by_date
 from legwork.scratch import materialize
 from legwork.sources.tables import read_table
 
@@ -184,6 +184,11 @@ def flights_by_date_bucket(spark: SparkSession, data_dir: str, grain: str | None
     return counts_by_date_bucket(read_legs(spark, data_dir), {grain: DATE_GRAINS[grain]} if grain else DATE_GRAINS)
 
 
+def distinct_flights_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the flights in each month of the year once each, where the monthly report counts every leg."""
+    return count_by_date(read_legs(spark, data_dir), distinct=True)
+
+
 def route_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly traffic per route, between areas and in total."""
     return route_traffic(read_legs(spark, data_dir), read_table(spark, data_dir, "countries"))

@@ -1,104 +1,18 @@
-"""Applying leg and profile updates to stored tables, and bringing stored results up to date with them.
+"""Applying leg and profile updates to stored tables, and the history of names that the updates leave."""
 
-A derived table carries the version number of the legs it reflects. Catching up therefore does nothing
-when it is current, and picks up where it left off after a stop between the two writes.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.functions.dates import month_start
 from legwork.operators.histories import History
-from legwork.operators.joins import skew_join
-from legwork.plans.legs import (
-    COMPANION_FLIGHTS,
-    IDS,
-    PASSENGER_PAIR,
-    companions,
-    dated,
-    having,
-    one_profile_each,
-    read_legs,
-    seats,
-    shared_flights,
-    with_each_passenger,
-)
-from legwork.plans.reports import PAIRS, count_by_date
+from legwork.plans.legs import IDS, dated, having, one_profile_each, read_legs
 from legwork.scratch import materialize, new_folder
 from legwork.sources.feeds import LEG_FEED, PASSENGER_FEED, FeedTable
-from legwork.sources.stored import DELETED, KeyedTable, StoredTable, store_table
+from legwork.sources.stored import store_table
 from legwork.sources.tables import read_table
 
 NAMES = ["first_name", "last_name"]
 
 
-def catch_up_monthly_counts(counts: StoredTable, legs: FeedTable) -> None:
-    """Bring the (month_start, n_flights) table up to the legs' version, counting only legs that changed."""
-    done, target = counts.version(), legs.version()
-
-    def monthly(rows: DataFrame) -> DataFrame:
-        return count_by_date(rows, month_start, "month_start")
-
-    if done < 0:
-        counts.replace(monthly(legs.read(target)), target)
-    elif done < target:
-        left, came = legs.difference(done, target)
-        terms = counts.read().union(monthly(came)).union(monthly(left).withColumn("n_flights", -F.col("n_flights")))
-        sums = terms.groupBy("month_start").agg(F.sum("n_flights").alias("n_flights"))
-        counts.replace(sums.where(F.col("n_flights") > 0), target)
-
-
-def legs_of_everyone_aboard(legs: DataFrame, flights: DataFrame) -> DataFrame:
-    """All legs of the passengers who are on a ``flight_id`` of ``flights``, as a stored table."""
-    aboard = skew_join(legs, materialize(flights.select("flight_id").distinct()), "flight_id", "left_semi")
-    passengers = materialize(aboard.select("passenger_id").distinct())
-    return materialize(skew_join(legs, passengers, "passenger_id", "left_semi"))
-
-
-def changed_pairs(old_legs: DataFrame, moves: DataFrame, more_than: int) -> DataFrame:
-    """(pair, n_before, n_after) for pairs whose count changed and is above ``more_than`` before or after.
-
-    ``moves`` holds the (passenger_id, flight_id) that came with ``change`` 1 and those that left with
-    -1. Only people aboard a flight with a move can be affected, so only their legs are paired.
-    """
-    ever_aboard = having(old_legs, IDS).select(*IDS).union(moves.where(F.col("change") > 0).select(*IDS))
-    ever_shared = shared_flights(legs_of_everyone_aboard(ever_aboard, moves), more_than)
-    shared = with_each_passenger(ever_shared, moves, ["flight_id"], "left")
-
-    def neither_moved(change: int) -> Column:
-        return ~F.col("change1").eqNullSafe(change) & ~F.col("change2").eqNullSafe(change)
-
-    counts = shared.groupBy(*PASSENGER_PAIR).agg(
-        F.count_if(neither_moved(1)).alias("n_before"), F.count_if(neither_moved(-1)).alias("n_after")
-    )
-    return counts.where((F.col("n_before") != F.col("n_after")) & (F.greatest("n_before", "n_after") > more_than))
-
-
-class PairTable(KeyedTable):
-    """The pair report as a table that follows changes to the legs."""
-
-    def __init__(self, spark: SparkSession, folder: str, more_than: int):
-        super().__init__(spark, f"{folder}/current_pairs+more_than-{more_than}", PAIRS.schema, PASSENGER_PAIR)
-        self.more_than = more_than
-
-    def start_with(self, legs: FeedTable) -> None:
-        """Compute the report in full, unless the table exists already."""
-        if self.version() < 0:
-            version = legs.version()
-            self.replace(companions(legs.read(version), self.more_than), version)
-
-    def catch_up(self, legs: FeedTable) -> DataFrame:
-        """Bring the report up to the legs' version and return the ``changed_pairs``."""
-        done, target = self.version(), legs.version()
-        left, came = legs.difference(done, target)
-        steps = seats(left).withColumn("change", F.lit(-1)).union(seats(came).withColumn("change", F.lit(1)))
-        moves = steps.groupBy(*IDS).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
-        changes = materialize(changed_pairs(legs.read(done), materialize(moves), self.more_than))
-        after = F.col("n_after")
-        self.merge(changes.withColumns({"n_together": after, DELETED: after <= self.more_than}), target)
-        return changes
-
-
 def name_history(passengers: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every profile, in force after ``valid_from`` through ``valid_to``; null is open.
 
@@ -135,15 +49,16 @@ def with_names_in_force(legs: DataFrame, versions: DataFrame) -> DataFrame:
     return having(timeline.rows, ["flight_id"]).select(*IDS, "flight_day", "in_force.*")
 
 
-def _stored_legs(spark: SparkSession, data_dir: str, folder: str) -> FeedTable:
-    legs = FeedTable(spark, f"{folder}/current_legs", LEG_FEED)
-    legs.start_with(read_legs(spark, data_dir))
+def stored_legs(first_legs: DataFrame, folder: str) -> FeedTable:
+    """The table of current legs in ``folder``. If there is none yet, it starts with ``first_legs``."""
+    legs = FeedTable(first_legs.sparkSession, f"{folder}/current_legs", LEG_FEED)
+    legs.start_with(first_legs)
     return legs
 
 
 def merge_leg_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new, late, corrected and cancelled legs into the stored leg table and return that table."""
-    legs = _stored_legs(spark, data_dir, output_dir or new_folder(spark, "tables"))
+    legs = stored_legs(read_legs(spark, data_dir), output_dir or new_folder(spark, "tables"))
     legs.apply(read_table(spark, data_dir, "leg_updates"))
     return legs.read()
 
@@ -161,28 +76,3 @@ def names_on_flight_date(spark: SparkSession, data_dir: str, output_dir: str | N
     history = name_history(read_table(spark, data_dir, "passengers"), read_table(spark, data_dir, "passenger_updates"))
     stored = store_table(history, f"{output_dir or new_folder(spark, 'tables')}/name_history")
     return with_names_in_force(read_legs(spark, data_dir), stored)
-
-
-def refresh_monthly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored monthly counts up to date after leg updates, and show each month before and after."""
-    folder = output_dir or new_folder(spark, "tables")
-    legs = _stored_legs(spark, data_dir, folder)
-    counts = StoredTable(spark, f"{folder}/monthly_counts", "month_start date, n_flights bigint")
-    if counts.version() < 0:
-        catch_up_monthly_counts(counts, legs)
-    before = counts.read().toDF("month_start", "n_before")
-    legs.apply(read_table(spark, data_dir, "leg_updates"))
-    catch_up_monthly_counts(counts, legs)
-    return before.join(counts.read().toDF("month_start", "n_after"), "month_start", "full").fillna(0)
-
-
-def refresh_flown_together(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, more_than: int = COMPANION_FLIGHTS
-) -> DataFrame:
-    """Bring the stored pair report up to date after leg updates, and list the pairs that entered, left or changed."""
-    folder = output_dir or new_folder(spark, "tables")
-    legs, pairs = _stored_legs(spark, data_dir, folder), PairTable(spark, folder, more_than)
-    pairs.start_with(legs)
-    legs.apply(read_table(spark, data_dir, "leg_updates"))
-    status = F.when(F.col("n_before") <= more_than, "new").when(F.col("n_after") <= more_than, "dropped")
-    return pairs.catch_up(legs).withColumn("status", status.otherwise("changed"))

@@ -25,9 +25,11 @@ class Feed:
 
     @property
     def order(self) -> list[str]:
+        """The columns that tell which of two updates is the later."""
         return [self.time, "update_id"]
 
     def is_removal(self) -> Column:
+        """Whether an update removes its key; never null."""
         return F.col("change_kind").eqNullSafe(self.removal_kind)
 
     def usable(self, updates: DataFrame) -> DataFrame:
@@ -75,6 +77,10 @@ class FeedTable:
         """The current rows, each with the ``update_id`` that put it, or null if it was there from the start."""
         return self._present(self.table.read(as_of))
 
+    def changed_keys(self, old_version: int, new_version: int) -> DataFrame:
+        """The keys that an update was applied to between two versions, once each."""
+        return self.table.changes(old_version, new_version).select(*self.feed.key)
+
     def difference(self, old_version: int, new_version: int) -> tuple[DataFrame, DataFrame]:
         """The rows that left and the rows that came between two versions. A corrected row is in both."""
         changes = self.table.changes(old_version, new_version)

@@ -1,29 +1,43 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from legwork.session import build_session
+from legwork.session import CROWD_SIZE, HAND_SIZE, HOT_KEY_ROWS, build_session
+from tests.odd_tables import write_odd_tables
 
-pytest.register_assert_rewrite("tests.support")
+TESTS_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "legwork tests",
         {
             "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "5g",
+            # The tables are too small for the optimising compiler to earn back its time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def skew_spark(spark):
+    """A session whose thresholds are so low that small tables take the routes for hot keys and crowds."""
+    session = spark.newSession()
+    for threshold, value in [(HOT_KEY_ROWS, 1), (HAND_SIZE, 6), (CROWD_SIZE, 12)]:
+        session.conf.set(threshold.setting, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -32,3 +46,38 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def outcomes(request, tmp_path_factory):
+    """Start a module's ``side_by_side`` tests in threads, since one job on a small table leaves most cores idle.
+
+    Such tests may use parameters, session fixtures and ``tmp_path``, and must not change a shared session.
+    """
+
+    def argument(item, name):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        return tmp_path_factory.mktemp("case") if name == "tmp_path" else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
+        yield {
+            item: pool.submit(item.obj, *[argument(item, name) for name in inspect.signature(item.obj).parameters])
+            for item in request.session.items
+            if item.module is request.module and item.get_closest_marker("side_by_side")
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """For a test that ``outcomes`` has started, wait for it instead of running it again."""
+    outcome = pyfuncitem.funcargs["outcomes"].get(pyfuncitem)
+    if outcome is None:
+        return None
+    outcome.result()
+    return True

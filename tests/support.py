@@ -1,13 +1,15 @@
 """Helpers for comparing Spark results with expected rows and with SQL."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.sources.tables import LEG_COLUMNS, TABLE_COLUMNS, schema_text
+from legwork.sources.tables import TABLE_COLUMNS, schema_text
 from legwork.sql import with_terms
 
 _SPARK_TYPES = {
@@ -21,14 +23,35 @@ _SPARK_TYPES = {
     "BIGINT[]": "array<bigint>",
     "VARCHAR[]": "array<string>",
 }
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of ``rows``. They go through Arrow, so reading them starts no Python worker."""
+    return spark.createDataFrame(_arrow_table(dict(column.split() for column in schema.split(", ")), rows))
 
 
 def table_of(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(list(rows), schema_text(TABLE_COLUMNS[name]))
+    return frame(spark, schema_text(TABLE_COLUMNS[name]), rows)
 
 
 def legs_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(list(rows), schema_text(LEG_COLUMNS))
+    return table_of(spark, "flight_legs", rows)
+
+
+def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
+    """Write all input tables to ``folder``. Those that aren't named are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, columns in TABLE_COLUMNS.items():
+        pq.write_table(_arrow_table(columns, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -68,20 +91,28 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session of its own with other settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def stored_lines(location: str) -> list[str]:
+    """The header and then the rows of a stored report, in the order of its files."""
+    files = [path.read_text(encoding="utf-8").splitlines() for path in sorted(Path(location).glob("*.csv"))]
+    return files[0][:1] + [line for lines in files for line in lines[1:]]
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file below ``folder`` was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def _arrow_table(columns: Mapping[str, str], rows: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in columns.items()])
+    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
 
 
 def _is_close(actual: object, expected: object) -> bool:

@@ -1,8 +1,12 @@
 """The estimates stay within their error bounds of the exact answers."""
 
+import pytest
+
 from legwork.plans import estimates
 from tests.support import ask, legs_of, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_route_passengers(spark, medium_tables):
     [(n_unmatched, share_close, all_near)] = ask(

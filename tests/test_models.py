@@ -13,6 +13,8 @@ from legwork.plans.legs import dated, read_legs
 from legwork.sources.tables import read_table
 from tests.support import ask, legs_of, rows_of, table_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 def area_under_roc(scores, outcomes) -> float:
     ranks, outcomes = pd.Series(scores).rank().to_numpy(), np.array(outcomes, dtype=bool)
