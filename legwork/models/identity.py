@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from legwork.operators import graphs
 from legwork.operators.joins import skew_join
-from legwork.operators.similarity import within_one_edit
 from legwork.plans.itineraries import with_earlier_legs
-from legwork.plans.legs import read_legs
+from legwork.plans.legs import legs_of_passengers, read_legs
 from legwork.plans.network import companion_edges
-from legwork.plans.profiles import keyed_profiles
+from legwork.plans.profiles import confusable_spellings, keyed_profiles
 from legwork.scratch import materialize
 from legwork.sources.tables import read_table
 
@@ -32,6 +31,8 @@ EVIDENCE = {
 TELLING_HOLDERS = 3
 # Neither does a companion of very many people, such as a block-booking account.
 TELLING_DEGREE = 100
+# Nobody has more names than this. Such an id is a shared account, which would fuse everyone it was ever named after.
+NAMES_OF_A_PERSON = 8
 # An itinerary is continued if another id leaves from its loose end in the same or the next such period.
 HANDOVER_DAYS = 14
 
@@ -66,6 +67,14 @@ def travel_traces(legs: DataFrame, edges: DataFrame) -> DataFrame:
     return flown.union(accompanied)
 
 
+def personal_names(passengers: DataFrame) -> DataFrame:
+    """The distinct (passenger_id, name) of the ids that can stand for one person."""
+    name = F.concat_ws("\t", "first_key", "last_key").alias("name")
+    names = keyed_profiles(passengers).select("passenger_id", name)
+    shared_accounts = names.groupBy("passenger_id").count().where(F.col("count") > NAMES_OF_A_PERSON)
+    return materialize(skew_join(names, shared_accounts, "passenger_id", "left_anti"))
+
+
 def candidate_links(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     """(id1, id2) with nearly the same name, and one boolean column per kind of ``EVIDENCE``.
 
@@ -73,12 +82,11 @@ def candidate_links(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     them. Links therefore grow with the traces, even for a name that a third of all profiles hold,
     and the ids of one person still end up connected.
     """
-    names = keyed_profiles(passengers).select("passenger_id", F.concat_ws("\t", "first_key", "last_key").alias("name"))
-    sole_holders = names.groupBy("name").count().where(F.col("count") == 1).select("name", F.lit(0).alias("distance"))
-    spellings = materialize(within_one_edit(names, "name").join(sole_holders, ["name", "distance"], "left_anti"))
+    names = personal_names(passengers)
+    spellings = confusable_spellings(names, "name")
     suspects = materialize(skew_join(names, spellings, "name", "left_semi"))
 
-    their_legs = materialize(skew_join(legs, suspects, "passenger_id", "left_semi"))
+    their_legs = legs_of_passengers(legs, suspects.select("passenger_id").distinct())
     travelled = travel_traces(their_legs, companion_edges(legs, more_than=2))
     named = suspects.select("passenger_id", F.lit("name"), F.lit(0), F.lit(True), F.lit(True))
     traces = materialize(skew_join(travelled.union(named).distinct(), suspects, "passenger_id"))

@@ -62,7 +62,7 @@ def shared_groups(
 
 
 def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Add to the distinct ``pairs`` (member1, member2, ...) ``n_together``, ``n_groups1`` and ``n_groups2``.
+    """Add to the distinct ``pairs`` (member1, member2, ...) ``n_groups1``, ``n_groups2`` and ``n_together``.
 
     ``memberships`` are distinct (member, group) rows. Each pair walks the groups of whichever member
     has fewer and looks the other up in them, so a member of millions of groups costs a pair no more
@@ -72,18 +72,18 @@ def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     sizes = memberships.groupBy("member").count()
     sized = skew_join(pairs, sizes.toDF("member1", "n_groups1"), "member1", "left")
     sized = skew_join(sized, sizes.toDF("member2", "n_groups2"), "member2", "left")
+    size_columns = ["n_groups1", "n_groups2"]
+    sized = materialize(sized.fillna(0, size_columns).select(*pairs.columns, *size_columns))
+
     first_walks = F.col("n_groups1") <= F.col("n_groups2")
     roles = {
         "member": F.when(first_walks, F.col("member1")).otherwise(F.col("member2")),
         "partner": F.when(first_walks, F.col("member2")).otherwise(F.col("member1")),
     }
-    walked = skew_join(sized.fillna(0, ["n_groups1", "n_groups2"]).withColumns(roles), memberships, "member", "left")
-    present = memberships.toDF("partner", "group").withColumn("is_shared", F.lit(True))
-    return (
-        skew_join(walked, present, ["partner", "group"], "left")
-        .groupBy(*pairs.columns, "n_groups1", "n_groups2")
-        .agg(F.count("is_shared").alias("n_together"))
-    )
+    walked = skew_join(memberships, sized.withColumns(roles), "member")
+    shared = skew_join(walked, memberships.toDF("partner", "group"), ["partner", "group"], "left_semi")
+    terms = sized.withColumn("n_together", F.lit(0)).union(shared.select(*sized.columns, F.lit(1)))
+    return terms.groupBy(*sized.columns).agg(F.sum("n_together").alias("n_together"))
 
 
 def _meet(

@@ -16,6 +16,8 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     join's partitioning. That rules out the usual case of joining rows to an aggregate over the
     same key. Joining on a hash of the keys as well gives the join a partitioning of its own, so
     both conditions always hold. A side that proves to be small is still broadcast.
+
+    Only an inner join can split ``right`` too. For any other kind, its keys should be distinct.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     key_hash = F.hash(*keys)

@@ -23,7 +23,7 @@ def direct_contacts(legs: DataFrame, watched: DataFrame, watch_days: int) -> Dat
     case_days = materialize(_cases(watched).withColumn("flight_day", day_of_watch))
     taken = skew_join(used, case_days, ["passenger_id", "flight_day"]).withColumnRenamed("passenger_id", "watched_id")
     taken = materialize(taken.distinct())
-    aboard = skew_join(used, taken.select(*_DEPARTURE), _DEPARTURE, "left_semi").distinct()
+    aboard = skew_join(used, taken.select(*_DEPARTURE).distinct(), _DEPARTURE, "left_semi").distinct()
     meetings = skew_join(aboard, taken, _DEPARTURE).where(F.col("passenger_id") != F.col("watched_id"))
     return meetings.groupBy("watched_id", "watch_date", F.col("passenger_id").alias("contact_id")).agg(
         F.count_distinct("flight_id").alias("n_together"),

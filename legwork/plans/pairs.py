@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from legwork.operators.cooccurrence import PAIR, shared_groups
 from legwork.operators.histories import History
 from legwork.operators.itemsets import frequent_trios, maximal_sets
 from legwork.operators.joins import broadcast_if_few, skew_join
@@ -20,6 +21,7 @@ from legwork.plans.legs import (
     PASSENGER_PAIR,
     ROUTE,
     TRAVEL_ORDER,
+    as_passengers,
     companions,
     dated,
     flight_days,
@@ -151,15 +153,20 @@ def longest_streaks(legs: DataFrame, more_than: int) -> DataFrame:
 
 
 def joint_runs(legs: DataFrame, more_than: int, home: str) -> DataFrame:
-    """For pairs with identical legs on over ``more_than`` flights: their longest run of countries on those legs."""
-    used = materialize(dated(legs).select("passenger_id", *TRAVEL_ORDER).distinct())
-    versions = used.select(*IDS, F.struct("flight_day", *ROUTE).alias("leg"))
-    both = with_each_passenger(shared_flights(used, more_than), versions, also_on=["flight_id"])
-    joint = materialize(both.where(F.col("leg1") == F.col("leg2")).select(*PASSENGER_PAIR, "flight_id", "leg1.*"))
-    counts = joint.groupBy(*PASSENGER_PAIR).agg(F.count_distinct("flight_id").alias("n_together"))
-    runs = run_summary(History(joint, PASSENGER_PAIR, TRAVEL_ORDER), ROUTE, touches(home))
-    frequent = counts.where(F.col("n_together") > more_than)
-    return frequent.join(runs, PASSENGER_PAIR).select(*PASSENGER_PAIR, "n_together", "longest_run")
+    """For pairs with identical legs on over ``more_than`` flights: their longest run of countries on those legs.
+
+    Passengers are paired by (day, flight, route), so a flight id that is used on many days and routes
+    costs no more than as many different flights would.
+    """
+    used = dated(legs).select("passenger_id", F.struct(*TRAVEL_ORDER).alias("leg"))
+    numbered = materialize(used.select("leg").distinct().withColumn("group", F.monotonically_increasing_id()))
+    aboard = materialize(skew_join(used, numbered, "leg").drop("leg"))
+    shared = skew_join(shared_groups(aboard, "passenger_id", "group", more_than), numbered, "group")
+    joint = materialize(shared.select(*PAIR, "leg.*"))
+    counts = joint.groupBy(*PAIR).agg(F.count_distinct("flight_id").alias("n_together"))
+    of_frequent_pairs = materialize(skew_join(joint, counts.where(F.col("n_together") > more_than), PAIR))
+    runs = run_summary(History(of_frequent_pairs, PAIR, TRAVEL_ORDER), ROUTE, touches(home), keep=["n_together"])
+    return as_passengers(runs.select(*PAIR, "n_together", "longest_run"))
 
 
 def turnover(legs: DataFrame, more_than: int, since: date, second_period_from: date, until: date) -> DataFrame:

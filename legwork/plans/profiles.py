@@ -1,18 +1,23 @@
 """Passenger profiles: their export, and ids that may stand for the same person."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.names import name_key, plain_name
+from legwork.operators.cooccurrence import PAIR, count_shared
 from legwork.operators.joins import skew_join
 from legwork.operators.similarity import within_one_edit
-from legwork.plans.legs import PASSENGER_PAIR, having, read_legs, seats
+from legwork.plans.legs import IDS, as_passengers, having, read_legs
 from legwork.plans.reports import FLYERS, flight_counts
 from legwork.scratch import materialize, new_folder
+from legwork.session import NAMES_PER_ID
 from legwork.sources.delimited import ReportLayout, StoredReport
 from legwork.sources.tables import read_table
 
 PROFILE_EXPORT = ReportLayout("profiles", FLYERS.columns)
+_NAME = ["last_name", "first_name"]
 
 
 def export_profiles(legs: DataFrame, passengers: DataFrame, output_dir: str) -> DataFrame:
@@ -37,31 +42,49 @@ def shared_names(passengers: DataFrame) -> DataFrame:
     return names.where(F.col("n_ids") > 1)
 
 
+def confusable_spellings(profiles: DataFrame, name: str, block: Sequence[str] = ()) -> DataFrame:
+    """``within_one_edit`` for distinct ``profiles``, stored. A spelling matches itself only if several ids hold it."""
+    held_once = profiles.groupBy(*block, name).count().where(F.col("count") == 1).withColumn("distance", F.lit(0))
+    return materialize(within_one_edit(profiles, name, block).join(held_once, [*block, name, "distance"], "left_anti"))
+
+
 def likely_double_bookings(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     """Pairs on one flight whose last names are equal and whose first names are at most one edit apart.
 
     Spellings are matched first, each once. Passengers then meet on (flight, spelling), so neither a
-    full flight nor a common name pairs up people who aren't in the result.
+    full flight nor a common name pairs up people who aren't in the result. That would repeat every
+    flight of an id for each of its names, so an id with many finds its namesakes first and has the
+    flights it shares with them counted afterwards.
     """
-    name = ["last_name", "first_name"]
-    plain = [plain_name(part).alias(part) for part in name]
+    plain = [plain_name(part).alias(part) for part in _NAME]
     profiles = having(passengers, ["passenger_id"]).select("passenger_id", *plain)
     profiles = materialize(profiles.where((F.col("first_name") != "") & (F.col("last_name") != "")).distinct())
-    sole_holders = profiles.groupBy(*name).count().where(F.col("count") == 1).select(*name, F.lit(0).alias("distance"))
-    spellings = within_one_edit(profiles, "first_name", block=["last_name"])
-    spellings = materialize(spellings.join(sole_holders, [*name, "distance"], "left_anti"))
-
-    suspects = skew_join(profiles, spellings, name, "left_semi")
-    their_seats = seats(skew_join(legs, suspects, "passenger_id", "left_semi"))
-    aboard = materialize(skew_join(their_seats, suspects, "passenger_id"))
-    seeking = skew_join(aboard.withColumnRenamed("passenger_id", "passenger1_id"), spellings, name)
-    sought = aboard.withColumnsRenamed({"passenger_id": "passenger2_id", "first_name": "variant"})
-    return (
-        skew_join(seeking, sought, ["flight_id", "last_name", "variant"])
-        .where(F.col("passenger1_id") < F.col("passenger2_id"))
-        .groupBy(*PASSENGER_PAIR)
-        .agg(F.min("distance").alias("name_distance"), F.count_distinct("flight_id").alias("n_together"))
-    )
+    spellings = confusable_spellings(profiles, "first_name", block=["last_name"])
+    suspects = skew_join(profiles, spellings, _NAME, "left_semi")
+    has_many = (F.count("*") > NAMES_PER_ID.value(legs.sparkSession)).alias("has_many_names")
+    ids = materialize(suspects.groupBy("passenger_id").agg(has_many))
+    their_seats = materialize(skew_join(having(legs, IDS).select(*IDS), ids, "passenger_id").distinct())
+
+    distance = F.min("distance").alias("name_distance")
+    aboard = skew_join(their_seats.where("NOT has_many_names"), suspects, "passenger_id")
+    pairs = _namesakes(aboard, aboard, spellings, also_on=["flight_id"])
+    pairs = pairs.agg(distance, F.count_distinct("flight_id").alias("n_together"))
+    many_named = ids.where("has_many_names")
+    if not many_named.isEmpty():
+        candidates = _namesakes(skew_join(suspects, many_named, "passenger_id"), suspects, spellings).agg(distance)
+        counted = count_shared(candidates, their_seats.select(*IDS)).select(*pairs.columns)
+        pairs = pairs.union(counted.where(F.col("n_together") > 0))
+    return as_passengers(pairs)
+
+
+def _namesakes(seeking: DataFrame, sought: DataFrame, spellings: DataFrame, also_on: Sequence[str] = ()) -> GroupedData:
+    """The matches of names between two tables, with their ``distance``, grouped by pair of different ids."""
+    variants = skew_join(seeking.select("passenger_id", *_NAME, *also_on), spellings, _NAME)
+    holders = sought.select("passenger_id", *_NAME, *also_on).toDF("other_id", "last_name", "variant", *also_on)
+    matches = skew_join(variants, holders, [*also_on, "last_name", "variant"])
+    ends = ["passenger_id", "other_id"]
+    pair = [F.least(*ends).alias(PAIR[0]), F.greatest(*ends).alias(PAIR[1])]
+    return matches.where(F.col("passenger_id") != F.col("other_id")).groupBy(*pair)
 
 
 def delimited_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -44,6 +44,8 @@ HOT_KEY_ROWS = Threshold("spark.legwork.hotKeyRows", 100_000)
 # A member with more groups per class probes, and a group with more rows is a crowd; see ``operators.cooccurrence``.
 HAND_SIZE = Threshold("spark.legwork.handSize", 128)
 CROWD_SIZE = Threshold("spark.legwork.crowdSize", 1024)
+# The flights of an id with more names than this aren't repeated for each; see ``plans.profiles``.
+NAMES_PER_ID = Threshold("spark.legwork.namesPerId", 8)
 
 
 def build_session(app_name: str = "legwork", settings: Mapping[str, str] | None = None) -> SparkSession:

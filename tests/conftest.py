@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from legwork.session import CROWD_SIZE, HAND_SIZE, HOT_KEY_ROWS, build_session
+from legwork.session import CROWD_SIZE, HAND_SIZE, HOT_KEY_ROWS, NAMES_PER_ID, build_session
 from tests.odd_tables import write_odd_tables
 
 TESTS_AT_ONCE = 6
@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 def skew_spark(spark):
     """A session whose thresholds are so low that small tables take the routes for hot keys and crowds."""
     session = spark.newSession()
-    for threshold, value in [(HOT_KEY_ROWS, 1), (HAND_SIZE, 6), (CROWD_SIZE, 12)]:
+    for threshold, value in [(HOT_KEY_ROWS, 1), (HAND_SIZE, 6), (CROWD_SIZE, 12), (NAMES_PER_ID, 1)]:
         session.conf.set(threshold.setting, value)
     return session
 
