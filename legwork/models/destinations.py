@@ -18,6 +18,8 @@ from legwork.sources.tables import read_table
 REST_DAYS = 30
 # The recommender's parameters are a country-by-country matrix that every task holds; this bounds it to 8 MB.
 MAX_COUNTRIES = 1000
+# Each origin starts out with this many travellers who fly where people fly overall.
+PRIOR_TRAVELLERS = 500
 _PERSONAL_PLACES = ["first_origin", "rested_origin", "previous_origin"]
 
 
@@ -82,7 +84,8 @@ def recommendations(legs: DataFrame, countries: DataFrame, cutoff: date, top: in
 def _onward_chances(taken: DataFrame, countries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The country codes in order, and for each the shares of its visitors' routes that lead to every other.
 
-    A faint pull by overall popularity is added, which orders the countries that no route reaches.
+    The shares lean on overall popularity as long as an origin has had few travellers, so one touring
+    group can't swing them, and countries that no route reaches yet have an order too.
     """
     codes = sorted(row.country_code for row in countries.take(MAX_COUNTRIES + 1))
     if len(codes) > MAX_COUNTRIES:
@@ -91,8 +94,9 @@ def _onward_chances(taken: DataFrame, countries: DataFrame) -> tuple[np.ndarray,
     counts = np.zeros((len(codes), len(codes)))
     for origin, destination, n_passengers in taken.groupBy(*ROUTE).count().collect():
         counts[position[origin], position[destination]] = n_passengers
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return np.array(codes, dtype=object), shares + 1e-6 * np.log1p(counts.sum(axis=0))
+    popularity = counts.sum(axis=0) + 1
+    counts += PRIOR_TRAVELLERS * popularity / popularity.sum()
+    return np.array(codes, dtype=object), counts / counts.sum(axis=1, keepdims=True)
 
 
 def _with_personal_places(flown: DataFrame) -> DataFrame:

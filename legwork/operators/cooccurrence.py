@@ -175,7 +175,6 @@ def _meet_signers(lists: DataFrame, scope: list[str]) -> DataFrame:
         .join(signatures.toDF("signature", "list2"), "signature")
         .where(F.col("list1") < F.col("list2"))
         .select("list1", "list2")
-        .repartition("list1")
         .distinct()
     )
     side = lists.select("list_no", "member", "groups", *scope)

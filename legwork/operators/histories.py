@@ -28,16 +28,20 @@ class History:
 
     Each method adds columns and returns a new history; ``rows`` or ``summarize`` gives the result.
     However many are added, the rows of ordinary keys are shuffled once. Keys must not be null, and
-    ``order`` should tell a key's distinct rows apart. The input is read up to three times, so store
+    ``order`` must tell a key's distinct rows apart. The input is read up to three times, so store
     it first if it is costly to compute.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
         self.key, self._order = list(key), list(order)
         self._segment = [*key, "_segment"]
+        self._within_key = Window.partitionBy(*key).orderBy(*order)
+        self._within_segment = Window.partitionBy(*self._segment).orderBy(*order)
         self._across_segments = Window.partitionBy(*key).orderBy("_segment")
         ordinary, self._hot = _set_hot_keys_apart(rows, self.key, self._order)
-        self._ordinary = ordinary.repartition(*key).distinct()
+        # The sort puts copies next to each other, where dropping them costs far less than a distinct would.
+        is_copy = F.row_number().over(self._within_key) > F.rank().over(self._within_key)
+        self._ordinary = ordinary.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
     @property
     def rows(self) -> DataFrame:
@@ -123,12 +127,11 @@ class History:
     ) -> "History":
         """Add the columns ``over_key`` for ordinary keys, and for hot ones ``over_segment``, which read ``_carry``."""
         extended = copy.copy(self)
-        window = Window.partitionBy(*self.key).orderBy(*self._order)
-        extended._ordinary = self._ordinary.withColumns({name: make(window) for name, make in over_key.items()})
+        columns = {name: make(self._within_key) for name, make in over_key.items()}
+        extended._ordinary = self._ordinary.withColumns(columns)
         if self._hot is not None:
-            window = Window.partitionBy(*self._segment).orderBy(*self._order)
             carried = F.broadcast(carry(self._hot).select(*self._segment, "_carry"))
-            columns = {name: make(window) for name, make in over_segment.items()}
+            columns = {name: make(self._within_segment) for name, make in over_segment.items()}
             extended._hot = self._hot.join(carried, self._segment, "left").withColumns(columns).drop("_carry")
         return extended
 

@@ -73,7 +73,7 @@ class RefreshedReport(ABC):
         return changes.union(unchanged.select("*", self.table.schema.names[-1]))
 
     def _with_stored_figure(self, keys: DataFrame, version: int) -> DataFrame:
-        return keys.join(self.table.read(version).toDF(*self.key, "n_before"), self.key, "left")
+        return keys.join(self.table.lookup(keys, version).toDF(*self.key, "n_before"), self.key, "left")
 
 
 class RefreshedCounts(RefreshedReport, ABC):
@@ -82,8 +82,9 @@ class RefreshedCounts(RefreshedReport, ABC):
     def revise(self, legs: FeedTable, old: int, new: int) -> DataFrame:
         left, came = (self.compute(rows).toDF(*self.key, "change") for rows in legs.difference(old, new))
         terms = came.union(left.withColumn("change", -F.col("change")))
-        sums = self._with_stored_figure(terms.groupBy(*self.key).agg(F.sum("change").alias("change")), old).fillna(0)
-        return sums.select(*self.key, "n_before", (F.col("n_before") + F.col("change")).alias("n_after"))
+        sums = materialize(terms.groupBy(*self.key).agg(F.sum("change").alias("change")))
+        compared = self._with_stored_figure(sums, old).fillna(0)
+        return compared.select(*self.key, "n_before", (F.col("n_before") + F.col("change")).alias("n_after"))
 
     def is_listed(self, figure: Column) -> Column:
         return figure > 0

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.operators.joins import skew_join
 from legwork.operators.ranking import last_per_key
+from legwork.scratch import materialize
 from legwork.sources.stored import KeyedTable
 from legwork.sources.tables import LEG_COLUMNS, PASSENGER_COLUMNS, schema_text
 
@@ -69,9 +69,10 @@ class FeedTable:
     def apply(self, updates: DataFrame) -> None:
         """Merge the updates that are newer than what the table knows, all at once or not at all."""
         stamp = F.struct(*self.feed.order)
-        applied = self.table.read().where(F.isnotnull("update_id")).select(*self.feed.key, stamp.alias("applied"))
-        offered = self.feed.deciding(updates).join(applied, list(self.feed.key), "left")
-        self.table.merge(offered.where(F.isnull("applied") | (stamp > F.col("applied"))))
+        offered = materialize(self.feed.deciding(updates))
+        applied = self.table.lookup(offered).where(F.isnotnull("update_id"))
+        compared = offered.join(applied.select(*self.feed.key, stamp.alias("applied")), list(self.feed.key), "left")
+        self.table.merge(compared.where(F.isnull("applied") | (stamp > F.col("applied"))))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, each with the ``update_id`` that put it, or null if it was there from the start."""
@@ -84,8 +85,7 @@ class FeedTable:
     def difference(self, old_version: int, new_version: int) -> tuple[DataFrame, DataFrame]:
         """The rows that left and the rows that came between two versions. A corrected row is in both."""
         changes = self.table.changes(old_version, new_version)
-        left = skew_join(self.read(old_version), changes.select(*self.feed.key), self.feed.key, "left_semi")
-        return left, self._present(changes)
+        return self._present(self.table.lookup(changes, old_version)), self._present(changes)
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~self.feed.is_removal()).select(*self.feed.columns, "update_id")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from legwork.folders import Folder
 from legwork.operators.joins import skew_join
+from legwork.scratch import materialize
 from legwork.sources.versions import CHANGE, FULL, Version, VersionedFolder
 
 DELETED = "is_deleted"
@@ -41,7 +42,9 @@ class StoredTable:
 
     def append_new(self, rows: DataFrame, version: int) -> DataFrame:
         """Add those of ``rows`` that the table doesn't hold yet, once each, and return them."""
-        self.append(rows.select(*self.schema.names).distinct().subtract(self.read(as_of=version - 1)), version)
+        offered = materialize(rows.select(*self.schema.names).distinct())
+        # Few rows can be broadcast to find their copies. Subtracting the table itself would shuffle all of it.
+        self.append(offered.subtract(self.read(as_of=version - 1).intersect(offered)), version)
         return self.added_by(version)
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -120,6 +123,10 @@ class KeyedTable(StoredTable):
         untouched = skew_join(base, changes.select(*self.key), self.key, "left_anti")
         return changes.where(~F.col(DELETED)).drop(DELETED).unionByName(untouched)
 
+    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows for the distinct ``keys``. If those are a small stored table, this one isn't shuffled."""
+        return skew_join(self.read(as_of), keys.select(*self.key), self.key, "left_semi").select(*self.schema.names)
+
     def changes(self, after: int, through: int) -> DataFrame:
         """The last change to each key, with ``is_deleted``, among the merges in a range of versions."""
         merges = [v for v in self.folder.versions() if v.kind == CHANGE and after < v.number <= through]
