@@ -1,8 +1,9 @@
 """Which passenger ids belong to one person.
 
 Ids with nearly the same name are linked by the traces they share. How much each kind of trace says
-is learned without labels, by the method of Fellegi and Sunter ("A Theory for Record Linkage", 1969)
-with weights from expectation maximisation.
+is learned without labels, by the method of Fellegi and Sunter ("A Theory for Record Linkage", 1969):
+random pairs show how often strangers share it, and expectation maximisation finds how often two ids
+of one person do.
 """
 
 import numpy as np
@@ -20,16 +21,13 @@ from legwork.sources.tables import read_table
 
 # Each piece of evidence, as the kind of trace and how many of them two ids must have in common.
 EVIDENCE = {
-    "rare_name": ("name", 1),
     "same_flight": ("flight", 1),
     "common_companion": ("companion", 1),
     "same_start": ("start", 1),
     "continued_itinerary": ("handover", 1),
     "continued_often": ("handover", 2),
 }
-# A trace that more ids of one name have in common says nothing about any two of them.
-TELLING_HOLDERS = 3
-# Neither does a companion of very many people, such as a block-booking account.
+# A companion of more people than this, such as a block-booking account, says nothing about any two of them.
 TELLING_DEGREE = 100
 # Nobody has more names than this. Such an id is a shared account, which would fuse everyone it was ever named after.
 NAMES_OF_A_PERSON = 8
@@ -37,98 +35,109 @@ NAMES_OF_A_PERSON = 8
 HANDOVER_DAYS = 14
 
 
-def travel_traces(legs: DataFrame, edges: DataFrame) -> DataFrame:
-    """(passenger_id, kind, trace, is_left, is_sought): what an id leaves behind, and what it looks for in others.
+def personal_names(passengers: DataFrame) -> DataFrame:
+    """The distinct (passenger_id, name) of the ids that can stand for one person."""
+    name = F.concat_ws("\t", "first_key", "last_key").alias("name")
+    names = keyed_profiles(passengers).select("passenger_id", name)
+    shared_accounts = names.groupBy("passenger_id").count().where(F.col("count") > NAMES_OF_A_PERSON)
+    return materialize(skew_join(names, shared_accounts, "passenger_id", "left_anti"))
+
+
+def travel_traces(legs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(passenger_id, kind, trace, is_left, is_sought): what each of the ``ids`` leaves behind and looks for in others.
 
     Most traces are both. For a continued itinerary one id leaves an arrival, and the other looks
-    for one before a departure that its own legs don't lead to.
+    for one before a departure that its own legs don't lead to. All ids share the trace "name", so
+    those with nothing else in common are linked too.
     """
 
     def trace(kind: str, condition: Column, *parts: Column | str, left: bool = True, sought: bool = True) -> Column:
         fields = {"kind": F.lit(kind), "trace": F.xxhash64(*parts), "is_left": F.lit(left), "is_sought": F.lit(sought)}
         return F.when(condition, F.struct(*[value.alias(name) for name, value in fields.items()]))
 
+    always, has_origin = F.lit(True), F.isnotnull("from_country")
     period = F.floor(F.unix_date("flight_day") / HANDOVER_DAYS)
-    has_origin = F.isnotnull("from_country")
     is_loose_start = has_origin & ~F.col("previous.to_country").eqNullSafe(F.col("from_country"))
     of_a_leg = F.array(
-        trace("flight", F.lit(True), "flight_id"),
+        trace("flight", always, "flight_id"),
         trace("start", has_origin & F.isnull("previous"), "from_country"),
         trace("handover", F.isnotnull("to_country"), "to_country", period, sought=False),
         trace("handover", is_loose_start, "from_country", period, left=False),
         trace("handover", is_loose_start, "from_country", period - 1, left=False),
     )
-    steps = with_earlier_legs(legs, "previous").rows
+    steps = with_earlier_legs(legs_of_passengers(legs, ids), "previous").rows
     flown = steps.select("passenger_id", F.inline(of_a_leg)).where(F.isnotnull("kind"))
-    telling = graphs.degrees(edges).where(F.col("degree") <= TELLING_DEGREE)
-    accompanied = skew_join(edges, telling, "node", "left_semi").select(
-        "neighbour", F.inline(F.array(trace("companion", F.lit(True), "node")))
-    )
-    return flown.union(accompanied)
 
-
-def personal_names(passengers: DataFrame) -> DataFrame:
-    """The distinct (passenger_id, name) of the ids that can stand for one person."""
-    name = F.concat_ws("\t", "first_key", "last_key").alias("name")
-    names = keyed_profiles(passengers).select("passenger_id", name)
-    shared_accounts = names.groupBy("passenger_id").count().where(F.col("count") > NAMES_OF_A_PERSON)
-    return materialize(skew_join(names, shared_accounts, "passenger_id", "left_anti"))
+    # A person's flights are split between their ids, so the threshold for a companion is lower here.
+    edges = companion_edges(legs, more_than=2)
+    telling = skew_join(edges, graphs.degrees(edges).where(F.col("degree") <= TELLING_DEGREE), "node", "left_semi")
+    company = skew_join(telling.withColumnRenamed("neighbour", "passenger_id"), ids, "passenger_id", "left_semi")
+    accompanied = company.select("passenger_id", F.inline(F.array(trace("companion", always, "node"))))
+    named = ids.select("passenger_id", F.inline(F.array(trace("name", always, always))))
+    return materialize(flown.union(accompanied).union(named).distinct())
 
 
-def candidate_links(legs: DataFrame, passengers: DataFrame) -> DataFrame:
-    """(id1, id2) with nearly the same name, and one boolean column per kind of ``EVIDENCE``.
+def linked_ids(traces: DataFrame, names: DataFrame, spellings: DataFrame) -> DataFrame:
+    """(id1, id2, n_rivals) whose ``names`` match by ``spellings``, and a boolean column per kind of ``EVIDENCE``.
 
     An id is linked to the smallest id that left the same trace under a like name, not to all of
-    them. Links therefore grow with the traces, even for a name that a third of all profiles hold,
-    and the ids of one person still end up connected.
+    them. Links therefore grow with the traces, even for a name that a third of all profiles hold.
+    ``n_rivals`` is the number of ids that the name alone would fit as well.
     """
-    names = personal_names(passengers)
-    spellings = confusable_spellings(names, "name")
-    suspects = materialize(skew_join(names, spellings, "name", "left_semi"))
+    n_holders = names.groupBy("name").agg(F.count("*").alias("n_holders"))
+    named = skew_join(traces, materialize(skew_join(names, n_holders, "name")), "passenger_id")
+    by_trace = named.where("is_left").groupBy(F.col("name").alias("variant"), "kind", "trace")
+    holders = by_trace.agg(F.min("passenger_id").alias("holder_id"), F.min("n_holders").alias("n_variant_holders"))
+    matches = skew_join(skew_join(named.where("is_sought"), spellings, "name"), holders, ["variant", "kind", "trace"])
 
-    their_legs = legs_of_passengers(legs, suspects.select("passenger_id").distinct())
-    travelled = travel_traces(their_legs, companion_edges(legs, more_than=2))
-    named = suspects.select("passenger_id", F.lit("name"), F.lit(0), F.lit(True), F.lit(True))
-    traces = materialize(skew_join(travelled.union(named).distinct(), suspects, "passenger_id"))
-    holders = traces.where("is_left").groupBy(F.col("name").alias("variant"), "kind", "trace")
-    is_telling = F.count("*") <= TELLING_HOLDERS
-    holders = holders.agg(F.min("passenger_id").alias("holder_id"), is_telling.alias("is_telling"))
-    matches = skew_join(skew_join(traces.where("is_sought"), spellings, "name"), holders, ["variant", "kind", "trace"])
-    evidence = [
-        (F.count_if(F.col("is_telling") & (F.col("kind") == kind)) >= needed).alias(name)
-        for name, (kind, needed) in EVIDENCE.items()
-    ]
     link = [F.least("passenger_id", "holder_id").alias("id1"), F.greatest("passenger_id", "holder_id").alias("id2")]
-    return matches.where(F.col("passenger_id") != F.col("holder_id")).groupBy(*link).agg(*evidence)
+    n_rivals = F.greatest("n_holders", "n_variant_holders") - (F.col("name") == F.col("variant")).cast("int")
+    evidence = [(F.count_if(F.col("kind") == kind) >= needed).alias(name) for name, (kind, needed) in EVIDENCE.items()]
+    by_link = matches.where(F.col("passenger_id") != F.col("holder_id")).groupBy(*link)
+    return by_link.agg(F.min(n_rivals).alias("n_rivals"), *evidence)
+
+
+def random_links(traces: DataFrame, ids: DataFrame) -> DataFrame:
+    """``linked_ids`` between strangers: the ``ids`` are dealt about two to a number, which serves as their name."""
+    numbers = ids.withColumn("name", F.pmod(F.xxhash64("passenger_id"), ids.count() // 2 + 1))
+    return linked_ids(traces, numbers, numbers.select("name", F.col("name").alias("variant")).distinct())
 
 
-def fit_match_probability(links: DataFrame, n_iterations: int = 200) -> Column:
-    """The chance that a link joins two ids of one person, as an expression of its ``EVIDENCE`` columns.
+def fit_match_probability(links: DataFrame, strangers: DataFrame, n_iterations: int = 200) -> Column:
+    """The chance that a row of ``linked_ids`` joins two ids of one person, as an expression of its columns.
 
-    Links are a mix of true matches and namesakes, each showing every kind of evidence at a rate of
-    its own. Spark counts the at most 64 patterns of evidence, and the rates are fitted to those counts.
+    The links without a rival are a mix of true matches and namesakes, and namesakes show evidence
+    as often as ``strangers`` do. Spark counts the at most 32 patterns of evidence, and the mix is
+    fitted to those counts. Rivals then divide a link's odds between them.
     """
-    patterns = np.array(links.groupBy(*EVIDENCE).count().collect(), dtype=float).reshape(-1, len(EVIDENCE) + 1)
-    shown, counts = patterns[:, :-1], patterns[:, -1]
+    by_chance, n_strangers = _evidence_patterns(strangers)
+    namesake_rates = (n_strangers @ by_chance + 1) / (n_strangers.sum() + 2)
+    shown, counts = _evidence_patterns(links.where(F.col("n_rivals") == 1))
     is_match = shown.mean(axis=1)
     for _ in range(n_iterations):
-        matches, namesakes = counts * is_match, counts * (1 - is_match)
-        namesake_rates = (namesakes @ shown + 1) / (namesakes.sum() + 2)
+        matches = counts * is_match
         # Evidence may prove worthless, but it never speaks against a match.
         match_rates = np.maximum((matches @ shown + 1) / (matches.sum() + 2), namesake_rates)
         if_absent = np.log((1 - match_rates) / (1 - namesake_rates))
         weights = np.log(match_rates / namesake_rates) - if_absent
-        base = np.log((matches.sum() + 1) / (namesakes.sum() + 1)) + if_absent.sum()
+        base = np.log((matches.sum() + 1) / (counts.sum() - matches.sum() + 1)) + if_absent.sum()
         is_match = 1 / (1 + np.exp(-(base + shown @ weights)))
     margin = float(base) + sum(float(weight) * F.col(kind).cast("int") for kind, weight in zip(EVIDENCE, weights))
-    return 1 / (1 + F.exp(-margin))
+    return 1 / (1 + F.col("n_rivals") * F.exp(-margin))
 
 
 def resolve_people(legs: DataFrame, passengers: DataFrame, min_probability: float) -> DataFrame:
     """One row per id that shares its person with another: person_id (the smallest), n_ids, and its best link."""
-    links = materialize(candidate_links(legs, passengers))
+    names = personal_names(passengers)
+    spellings = confusable_spellings(names, "name")
+    suspects = materialize(skew_join(names, spellings, "name", "left_semi"))
+    ids = materialize(suspects.select("passenger_id").distinct())
+    traces = travel_traces(legs, ids)
+    links = materialize(linked_ids(traces, suspects, spellings))
+
+    probability = fit_match_probability(links, random_links(traces, ids))
     evidence = F.concat_ws(",", *[F.when(F.col(kind), kind) for kind in EVIDENCE])
-    scored = links.select("id1", "id2", fit_match_probability(links).alias("probability"), evidence.alias("evidence"))
+    scored = links.select("id1", "id2", probability.alias("probability"), evidence.alias("evidence"))
     accepted = scored.where((F.col("probability") >= min_probability) & (F.col("evidence") != ""))
     people = graphs.connected_components(graphs.both_ways(accepted.drop("evidence")))
     ends = accepted.selectExpr("stack(2, id1, id2, id2, id1) AS (passenger_id, matched_id)", "probability", "evidence")
@@ -137,6 +146,12 @@ def resolve_people(legs: DataFrame, passengers: DataFrame, min_probability: floa
     return resolved.select("passenger_id", "person_id", "n_ids", "link.matched_id", "link.probability", "link.evidence")
 
 
+def _evidence_patterns(links: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each combination of evidence that occurs, as a row of 0 and 1, and its number of links."""
+    counted = np.array(links.groupBy(*EVIDENCE).count().collect(), dtype=float).reshape(-1, len(EVIDENCE) + 1)
+    return counted[:, :-1], counted[:, -1]
+
+
 def same_person_resolution(spark: SparkSession, data_dir: str, min_probability: float = 0.8) -> DataFrame:
     """Learn which ids belong to one person, from like names, common companions and itineraries that continue."""
     return resolve_people(read_legs(spark, data_dir), read_table(spark, data_dir, "passengers"), min_probability)

@@ -181,6 +181,8 @@ def earliest_arrivals(legs: DataFrame, countries: DataFrame, since: date) -> Dat
 
 def flights_by_date_bucket(spark: SparkSession, data_dir: str, grain: str | None = None) -> DataFrame:
     """Count legs, flights and passengers by year, quarter, month, week, day and weekday, or by one named grain."""
+    if grain and grain not in DATE_GRAINS:
+        raise ValueError(f"grain must be one of {', '.join(DATE_GRAINS)}, not {grain}")
     return counts_by_date_bucket(read_legs(spark, data_dir), {grain: DATE_GRAINS[grain]} if grain else DATE_GRAINS)
 
 

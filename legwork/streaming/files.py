@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.plans.loading import LEG_FILE, accepted_lines, parse_lines, read_headers, rejected_lines
-from legwork.scratch import new_folder
 from legwork.sources.line_files import number_lines, scan_text, source_label, source_of, write_lines
 from legwork.sources.stored import StoredTable
 from legwork.sources.tables import read_table
@@ -55,10 +54,10 @@ def stream_leg_files(
 ) -> DataFrame:
     """Let the archived leg files arrive in a watched folder, load each exactly once, and return the totals per file."""
     lines = read_table(spark, data_dir, "leg_file_lines")
-    staging = new_folder(spark, "deliveries")
-    write_lines(lines.withColumn("delivery", F.pmod(F.crc32("file_name"), n_deliveries)), staging, "delivery")
+    dealt = lines.withColumn("delivery", F.pmod(F.crc32("file_name"), n_deliveries))
     loader = LegFileLoader(spark, output_dir)
-    parts = deliver(staging, loader, loader.watch).withColumn("source", source_of(F.col("file_name"))).drop("file_name")
+    loaded = deliver(loader, lambda path: write_lines(dealt, path, "delivery"), loader.watch)
+    parts = loaded.withColumn("source", source_of(F.col("file_name"))).drop("file_name")
     names = lines.select("file_name").distinct().withColumn("source", source_label(F.col("file_name")))
     return (
         parts.join(names, "source")

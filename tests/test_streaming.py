@@ -1,5 +1,7 @@
 """A stream that is stopped in the middle of a batch resumes with nothing lost and nothing counted twice."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -24,62 +26,69 @@ STREAMS = {
 }
 
 
-def stopping_once(job_class):
-    """The job, but it fails once after storing its second batch, before Spark has noted that, and starts again."""
+def stopping(job_class):
+    """The job, but it fails after storing its second batch, before Spark has noted that the batch is done."""
 
     class Stopping(job_class):
-        n_stops = 0
-
         def store(self, rows, batch_no):
             super().store(rows, batch_no)
-            if batch_no == 1 and not self.n_stops:
-                self.n_stops += 1
+            if batch_no == 1:
                 raise RuntimeError("stopped for the test")
 
-        def start(self, stream, **trigger):
-            query = super().start(stream, **trigger)
-            try:
-                query.awaitTermination()
-            except StreamingQueryException:
-                return super().start(stream, **trigger)
-            return query
-
     return Stopping
 
 
+def is_stopped():
+    return pytest.raises(StreamingQueryException, match="stopped for the test")
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_comes_again_counts_once(spark, odd_tables, name):
+def test_a_batch_that_comes_again_counts_once(spark, odd_tables, tmp_path, name):
     job_class, arriving, fixed = STREAMS[name]
-    job = stopping_once(job_class)(spark, *[read_table(spark, odd_tables, table) for table in fixed])
-    result = replay(read_table(spark, odd_tables, arriving), job)
-    assert job.n_stops == 1
-    assert_matches_sql(result, statements()[name], odd_tables)
+    arguments = [spark, *[read_table(spark, odd_tables, table) for table in fixed], str(tmp_path)]
+    rows = read_table(spark, odd_tables, arriving)
+    with is_stopped():
+        replay(rows, stopping(job_class)(*arguments))
+    assert_matches_sql(replay(rows, job_class(*arguments)), statements()[name], odd_tables)
 
 
 def test_each_file_is_loaded_once_across_a_stop(spark, tmp_path):
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / "arrivals"
     inbox.mkdir()
-    loader = stopping_once(files.LegFileLoader)(spark)
-    for number in range(2):
+
+    def load(number, job_class=files.LegFileLoader):
         (inbox / f"{number}.csv").write_text(f"passengerId,flightId,from,to,date\n{number},2,uk,fr,2017-1-5\nshort\n")
+        loader = job_class(spark, str(tmp_path))
         loader.start(loader.watch(str(inbox))).awaitTermination()
-    assert loader.n_stops == 1
-    assert rows_of(loader.legs.read().select("passenger_id", "line_no")) == [(0, 2), (1, 2)]
-    assert rows_of(loader.quarantine.read().select("reason", "line_text")) == [("field_count", "short")] * 2
+        return loader
+
+    load(0)
+    with is_stopped():
+        load(1, stopping(files.LegFileLoader))
+    loader = load(2)
+    assert rows_of(loader.legs.read().select("passenger_id", "line_no")) == [(0, 2), (1, 2), (2, 2)]
+    assert rows_of(loader.quarantine.read().select("reason", "line_text")) == [("field_count", "short")] * 3
 
 
 def test_a_pair_is_announced_in_the_batch_that_takes_it_over_the_threshold(spark, tmp_path):
-    job, inbox = stopping_once(histories.Companions)(spark, more_than=1), str(tmp_path / "inbox")
-    for seats in [[(1, 10), (2, 10), (1, 11)], [(2, 11), (1, 10)], [(1, 12), (2, 12)]]:
+    inbox = str(tmp_path / "arrivals")
+
+    def board(seats, job_class=histories.Companions):
         legs = legs_of(spark, [(*seat, None, None, None) for seat in seats])
         legs.write.parquet(inbox, mode="append")
+        job = job_class(spark, str(tmp_path), more_than=1)
         job.start(spark.readStream.schema(legs.schema).parquet(inbox)).awaitTermination()
+        return job
+
+    board([(1, 10), (2, 10), (1, 11)])
+    with is_stopped():
+        board([(2, 11), (1, 10)], stopping(histories.Companions))
+    job = board([(1, 12), (2, 12)])
     assert rows_of(job.announcements.read()) == [(1, 1, 2, 2)]
     assert rows_of(job.result()) == [(1, 2, 3)]
 
 
-def test_a_table_cannot_be_replayed_into_a_job_twice(spark):
+def test_a_second_replay_into_the_same_folder_counts_nothing_twice(spark):
     job, legs = counts.MonthlyCounts(spark), legs_of(spark, [(1, 1, "uk", "fr", "2017-1-5")])
-    replay(legs, job)
-    with pytest.raises(FileExistsError):
-        replay(legs, job)
+    for _ in range(2):
+        assert rows_of(replay(legs, job)) == [(date(2017, 1, 1), 1, 1)]
