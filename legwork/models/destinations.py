@@ -69,7 +69,7 @@ def recommendations(legs: DataFrame, countries: DataFrame, cutoff: date, top: in
     @F.pandas_udf("country_code array<string>, score array<double>")
     def best_unvisited(visits: pd.Series) -> pd.DataFrame:
         days = pd.DataFrame(visits.tolist(), columns=codes).fillna(0).to_numpy(dtype=float)
-        scores = np.where(days > 0, -1, days @ onward / days.sum(axis=1, keepdims=True))
+        scores = np.where(days > 0, -1, days @ onward / days.sum(axis=1, keepdims=True)).round(12)
         best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
         return pd.DataFrame({"country_code": list(codes[best]), "score": list(np.take_along_axis(scores, best, 1))})
 

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,9 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
     n_by_label = dict(training.groupBy("label").sum("count").collect())
     if len(n_by_label) < 2:
         return F.lit((n_by_label.get(1.0, 0) + 1) / (sum(n_by_label.values()) + 2))
-    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=40, tol=1e-5).fit(training)
+    # Newton steps reach the optimum in a few passes, so the fit doesn't depend on how the rows are laid
+    # out. With weights that add up to 1 they start from even odds, where they are stable.
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="share", regParam=1e-4)
+    model = regression.fit(training.withColumn("share", F.col("count") / sum(n_by_label.values())))
     margin = sum((float(weight) * value for weight, value in zip(model.coefficients, values)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-margin))

@@ -31,12 +31,12 @@ def return_chances(legs: DataFrame, cutoff: date, horizon_days: int) -> DataFram
         )
     )
     known = F.col("age") > 0
-    known_day = F.when(known, F.col("flight_day"))
+    position = F.when(known, F.struct("flight_day", "flight_id"))
     snapshots = _seen_from(flights, [cutoff - timedelta(days=steps * horizon_days) for steps in range(4)])
     passengers = snapshots.groupBy("passenger_id", "seen_on").agg(
         *_activity("n_flights", horizon_days),
         F.max(F.when(known, F.col("last_day"))).alias("last_day"),
-        (F.min_by("origin", known_day) != F.max_by("destination", known_day)).cast("int").alias("is_away"),
+        (F.min_by("origin", position) != F.max_by("destination", position)).cast("int").alias("is_away"),
     )
     passengers = materialize(passengers.where(F.col("n_flights") > 0))
     features = [

@@ -57,7 +57,7 @@ def _companies(rows: DataFrame, member: str, group: str, more_than: int) -> tupl
     company are one row.
     """
     shared = materialize(shared_groups(rows, member, group, more_than).select(*PAIR, "group"))
-    upward = checkpoint(upward_edges(both_ways(shared.groupBy(*PAIR).count().where(F.col("count") > more_than))))
+    upward = materialize(upward_edges(both_ways(shared.groupBy(*PAIR).count().where(F.col("count") > more_than))))
     pairs = upward.withColumns({"member1": F.least("node", "neighbour"), "member2": F.greatest("node", "neighbour")})
     companies = (
         skew_join(shared, pairs, PAIR)

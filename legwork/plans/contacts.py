@@ -47,7 +47,7 @@ def reached_by_chains(legs: DataFrame, watched: DataFrame, watch_days: int, max_
     steps = [reached.withColumn("n_steps", F.lit(0))]
     for step_no in range(1, max_steps + 1):
         open_days = reached.withColumn("flight_day", each_day(F.date_add("reached_on", 1), F.col("ends_on")))
-        open_days = open_days.groupBy("passenger_id", "flight_day").agg(latest_end)
+        open_days = materialize(open_days.groupBy("passenger_id", "flight_day").agg(latest_end))
         departures = skew_join(used, open_days, ["passenger_id", "flight_day"]).groupBy(*_DEPARTURE).agg(latest_end)
         # This reaches the carriers again as well, but later and with no more time left, which changes nothing.
         aboard = skew_join(used, departures, _DEPARTURE)

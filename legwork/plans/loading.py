@@ -119,8 +119,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame, file_format: FileFormat) -
         if column.reject_reason:
             reason = reason.when(F.col(column.name).isNull(), column.reject_reason)
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
-    judged = typed.withColumn("reason", reason)
-    return materialize(judged.select("file_name", "line_no", *texts, "reason", rejected_text))
+    tested = typed.withColumn("reason", reason)
+    return materialize(tested.select("file_name", "line_no", *texts, "reason", rejected_text))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -1 +1 @@
-SELECT file_name, line_no, reason, line_text FROM judged_leg_lines WHERE reason IS NOT NULL
+SELECT file_name, line_no, reason, line_text FROM tested_leg_lines WHERE reason IS NOT NULL

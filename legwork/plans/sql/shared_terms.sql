@@ -153,7 +153,7 @@ split_lines AS (
     WINDOW in_file AS (PARTITION BY file_kind, file_name ORDER BY line_no)
 ),
 
-judged_leg_lines AS (
+tested_leg_lines AS (
     SELECT file_name, line_no, line_text,
            try_cast(passenger AS BIGINT) AS passenger_id, try_cast(flight AS BIGINT) AS flight_id,
            nullif(fields[list_position(headings, 'from')], '') AS from_country,
@@ -175,7 +175,7 @@ judged_leg_lines AS (
     )
 ),
 
-judged_passenger_lines AS (
+tested_passenger_lines AS (
     SELECT file_name, line_no, line_text, try_cast(passenger AS BIGINT) AS passenger_id,
            nullif(fields[list_position(headings, 'firstName')], '') AS first_name,
            nullif(fields[list_position(headings, 'lastName')], '') AS last_name,

@@ -1,7 +1,7 @@
 WITH legs AS (
     SELECT passenger_id, flight_id, from_country, to_country, flight_date AS flight_day,
            coalesce('uk' IN (from_country, to_country), false) AS is_home
-    FROM judged_leg_lines
+    FROM tested_leg_lines
     WHERE reason IS NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (is_home) OVER (
@@ -24,7 +24,7 @@ GROUP BY id1
 UNION ALL
 SELECT 'flyers', passenger_id, NULL, n, first_name, last_name
 FROM (SELECT passenger_id, count(*) AS n FROM legs GROUP BY ALL ORDER BY n DESC, passenger_id LIMIT 100)
-JOIN judged_passenger_lines USING (passenger_id)
+JOIN tested_passenger_lines USING (passenger_id)
 WHERE reason IS NULL
 UNION ALL
 SELECT 'runs', passenger_id, NULL, max(size), NULL, NULL FROM runs GROUP BY passenger_id

@@ -184,9 +184,9 @@ def test_recommendations_are_new_places_and_hit_as_well_as_popular_ones(spark, m
 def test_legs_after_the_cutoff_have_no_influence(spark, small_tables, predict):
     legs, countries = read_legs(spark, small_tables), read_table(spark, small_tables, "countries")
     with_future = rows_of(predict(legs, countries))
-    without_future = rows_of(predict(dated(legs, [], until=date(2017, 12, 31)), countries))
+    without_future = rows_of(predict(dated(legs, [], until=date(2017, 12, 31)).repartition(3), countries))
     assert [row[:-1] for row in with_future] == [row[:-1] for row in without_future]
-    assert [row[-1] for row in with_future] == pytest.approx([row[-1] for row in without_future], abs=1e-3)
+    assert [row[-1] for row in with_future] == pytest.approx([row[-1] for row in without_future], abs=1e-9)
 
 
 def test_next_destination_does_not_peek_at_its_own_day(spark, small_tables):
@@ -208,6 +208,22 @@ def test_one_outcome_gives_its_smoothed_rate(spark):
     assert examples.select(probability).first()[0] == pytest.approx(0.9)
 
 
+def test_constant_repeated_and_perfectly_telling_features_can_be_fitted(spark):
+    examples = spark.range(100_000).select((F.col("id") < 10).alias("outcome"))
+    probability = fit_probability(examples, [F.lit(0), F.lit(0.3), *[F.col("outcome")] * 2], F.col("outcome"))
+    chances = dict(examples.select("outcome", probability).distinct().collect())
+    assert chances == pytest.approx({False: 0, True: 1}, abs=0.01)
+
+
+@pytest.mark.parametrize(
+    "job", [loyalty.returning_flyer_model, loyalty.repeat_pair_model, destinations.next_destination_model]
+)
+def test_odd_rows_get_proper_probabilities(spark, odd_tables, job):
+    probabilities = [row.probability for row in job(spark, odd_tables).collect()]
+    assert probabilities
+    assert all(0 <= probability <= 1 for probability in probabilities)
+
+
 def test_a_planted_oddity_is_flagged_and_few_others_are(spark, medium_tables):
     # Made up for the test: one passenger with forty unconnected legs in four days.
     odd = legs_of(spark, [(-1, -n, f"x{n}", f"y{n}", f"2017-03-{1 + n % 4}") for n in range(1, 41)])
