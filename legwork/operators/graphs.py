@@ -15,6 +15,8 @@ from legwork.operators.joins import skew_join
 from legwork.scratch import checkpoint, materialize
 
 PASSES_PER_WRITE = 5
+# Two communities are close if the links between them hold this share of the weight of each.
+CLOSE_SHARE = 0.05
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -117,7 +119,8 @@ def communities(edges: DataFrame, min_gain: float) -> DataFrame:
     """(node, label, size) of connected communities, where the label is the community's smallest node.
 
     Every node first joins its heaviest neighbour. Then communities that are each other's best match
-    merge, until no merger would raise the weighted modularity by more than ``min_gain``.
+    merge, until no merger would raise the weighted modularity by more than ``min_gain``. In a large
+    network the two halves of a team gain far less than that, so close communities merge at any gain.
     """
     labels = renames = _join_heaviest_neighbours(edges)
     total_weight = edges.agg(F.sum("weight")).first()[0] or 1
@@ -146,7 +149,8 @@ def _best_mergers(between: DataFrame, min_gain: float) -> DataFrame:
     sides = _with_both_ends(between, _strengths(between))
     gain = 2 * (F.col("weight") - F.col("strength") * F.col("neighbour_strength"))
     pair = F.struct(F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("label"))
-    worthwhile = sides.where((F.col("node") != F.col("neighbour")) & (gain > min_gain))
+    are_close = F.col("weight") >= CLOSE_SHARE * F.greatest("strength", "neighbour_strength")
+    worthwhile = sides.where((F.col("node") != F.col("neighbour")) & (gain > F.when(are_close, 0).otherwise(min_gain)))
     wishes = worthwhile.groupBy("node").agg(F.max_by(pair, F.struct(gain, pair)).alias("pair"))
     return wishes.groupBy("pair").count().where(F.col("count") == 2).select("pair.*")
 

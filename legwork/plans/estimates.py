@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from legwork.functions.dates import month_start
 from legwork.operators.joins import skew_join
 from legwork.operators.similarity import similar_sets
+from legwork.plans.circles import FullestFlight
 from legwork.plans.legs import IDS, ROUTE, as_passengers, dated, having, read_legs, seats
-from legwork.scratch import new_folder
+from legwork.scratch import materialize, new_folder
 from legwork.sources.stored import store_table
 
 # HyperLogLog with 2^13 buckets: at most 4 KB per sketch and a standard error of about 1.2%.
@@ -74,11 +75,26 @@ def gap_percentiles(legs: DataFrame) -> DataFrame:
 
 
 def people_met(legs: DataFrame) -> DataFrame:
-    """Per passenger, the estimated other people on their flights: the union of one sketch per flight, less one."""
-    flights = having(legs, IDS).groupBy("flight_id").agg(F.hll_sketch_agg("passenger_id", SKETCH_BITS).alias("aboard"))
-    others = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("aboard")) - 1, F.lit(0))
-    by_passenger = skew_join(seats(legs), flights, "flight_id").groupBy("passenger_id")
-    return by_passenger.agg(F.count("*").alias("n_flights"), others.alias("approx_people_met"))
+    """Per passenger, the estimated other people on their flights: the union of one sketch per flight, less one.
+
+    The sketch of the fullest flight is added last, so that it isn't shuffled once for everyone aboard.
+    """
+    aboard = materialize(seats(legs))
+    is_fullest, sketch = FullestFlight(aboard).matches, F.hll_sketch_agg("passenger_id", SKETCH_BITS)
+    crowd = aboard.where(is_fullest).agg(sketch).scalar()
+    flights = aboard.where(~is_fullest).groupBy("flight_id").agg(sketch.alias("people"))
+    passengers = (
+        skew_join(aboard, flights, "flight_id", "left")
+        .groupBy("passenger_id")
+        .agg(
+            F.count("*").alias("n_flights"),
+            F.hll_union_agg("people").alias("elsewhere"),
+            F.max(is_fullest).alias("in_crowd"),
+        )
+    )
+    with_crowd = F.when(F.col("n_flights") == 1, crowd).otherwise(F.hll_union("elsewhere", crowd))
+    n_people = F.hll_sketch_estimate(F.when(F.col("in_crowd"), with_crowd).otherwise(F.col("elsewhere")))
+    return passengers.select("passenger_id", "n_flights", (n_people - 1).alias("approx_people_met"))
 
 
 def approx_route_passengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

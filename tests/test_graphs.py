@@ -125,6 +125,14 @@ def test_communities_are_connected_and_no_merger_is_worth_it(spark, small_tables
     assert all(2 * gain <= 0.001 for (a, b), gain in merger_gains(label_of).items() if a != b)
 
 
+def test_the_halves_of_a_team_merge_in_a_large_network_and_a_hub_fuses_no_teams(spark):
+    team = [(0, 1, 9), (2, 3, 9), (0, 2, 4), (0, 3, 4), (1, 2, 4), (1, 3, 4)]
+    links = [(first + a, first + b, weight) for first in range(0, 4000, 4) for a, b, weight in team]
+    hub = [(9999, first, 4) for first in range(0, 4000, 4)]
+    found = graphs.communities(edges_of(spark, links + hub), min_gain=0.001).where("node BETWEEN 4 AND 3999")
+    assert rows_of(found) == [(node, node - node % 4, 4) for node in range(4, 4000)]
+
+
 @pytest.mark.parametrize(
     "algorithm",
     [graphs.connected_components, graphs.core_numbers, lambda edges: graphs.communities(edges, 0.001)],

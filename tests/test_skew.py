@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from legwork.models.identity import resolve_people
-from legwork.plans.pairs import closest_partners, joint_runs
+from legwork.plans.circles import closest_partners, flyer_circles
+from legwork.plans.estimates import people_met
+from legwork.plans.pairs import joint_runs
 from legwork.plans.profiles import likely_double_bookings
 from legwork.plans.updates import name_history, with_names_in_force
 from tests.support import legs_of, rows_of, table_of
@@ -23,6 +25,11 @@ def account_on_many_flights(spark):
     return spark.range(MANY).selectExpr("-1L", "id", "'fr'", "'de'", "'2017-01-05'")
 
 
+def everybody_on_one_flight(spark, also):
+    everybody = spark.range(MANY).selectExpr("id", "-9L", "'fr'", "'de'", "'2017-01-05'")
+    return legs_of(spark, [(*seat, None, None, None) for seat in also]).union(everybody)
+
+
 def account_with_many_names(spark):
     return spark.range(MANY).selectExpr("-1L", "'Ann'", "md5(string(id))")
 
@@ -57,12 +64,24 @@ def test_joint_runs_on_a_flight_id_that_an_account_has_on_many_routes(spark):
 
 
 def test_closest_companions_on_a_flight_with_everybody(spark):
-    everybody = spark.range(MANY).selectExpr("id", "-9L", "'fr'", "'de'", "'2017-01-05'")
-    legs = legs_of(spark, [(who, 1, None, None, None) for who in (70, 80)]).union(everybody)
+    legs = everybody_on_one_flight(spark, also=[(70, 1), (80, 1)])
     closest = closest_partners(legs, top=2).where(F.col("passenger_id").isin(0, 70))
     assert rows_of(closest) == [(0, 1, 1, 1), (0, 2, 2, 1), (70, 1, 80, 2), (70, 2, 0, 1)]
 
 
+def test_circles_on_a_flight_with_everybody(spark):
+    legs = everybody_on_one_flight(spark, also=[(70, 1), (80, 1), (-1, 1), (70, 2)])
+    circles = flyer_circles(legs, top=MANY, more_than=1).where(F.col("passenger_id").isin(0, 70))
+    assert rows_of(circles) == [(0, 4, 1, 1, MANY - 1, 0, 0), (70, 1, 3, 3, MANY, 1, 2)]
+
+
+def test_people_met_on_a_flight_with_everybody(spark):
+    legs = everybody_on_one_flight(spark, also=[(-2, 2), (-1, 1), (1, 1)])
+    about_all = pytest.approx(MANY, rel=0.05)
+    estimates = people_met(legs).where(F.col("passenger_id") < 2)
+    assert rows_of(estimates) == [(-2, 1, 0), (-1, 1, 1), (0, 1, about_all), (1, 2, about_all)]
+
+
 def test_names_in_force_of_an_account_with_many_versions_and_flights(spark):
     minute = "TIMESTAMP_NTZ '2017-01-04' + id * INTERVAL 1 MINUTE"
     renamings = spark.range(MANY).selectExpr("id", minute, "'put'", "-1L", "'Ann'", "string(id)")
