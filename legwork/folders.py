@@ -15,6 +15,10 @@ class Folder:
         self._location = self._path_class(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address of the folder, with its scheme, for tasks that open it without Spark."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The relative paths of what matches the glob ``pattern``; none if the folder is absent."""
         depth = pattern.count("/") + 1

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -71,6 +72,20 @@ def temporary_steps() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection.
+
+    A series of ``materialize`` steps then needs the disk of its largest shuffle instead of that of all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 class _StepFolder(Folder):
     """A new folder for one intermediate table. It takes no path, so it can only ever remove what it made."""
 
