@@ -74,10 +74,9 @@ def encode(
     Null and empty texts have no ids. Null ids and repeated rows pass through, and other columns are
     ignored. ``block_bytes`` of text are replayed together; no result depends on it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_block(block: pa.RecordBatch) -> list:
-        ids = encode_texts(block["text"], shared.value, pattern)
+        ids = encode_texts(block["text"], vocabulary, pattern)
         return [block["doc_id"], binary_array(ids.values.to_numpy(), ids.offsets.to_numpy())]
 
     return map_blocks(ids_and_texts(docs), encode_block, "doc_id long, ids binary", block_bytes)
