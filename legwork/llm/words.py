@@ -69,11 +69,10 @@ def unsplit(texts: pa.Array) -> Words:
     return Words.of(texts, np.arange(len(texts) + 1))
 
 
-def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` adjoining ``values``, by its start."""
-    n_windows = max(len(values) - length + 1, 0)
-    hashes = np.zeros(n_windows, np.uint64)
+def window_hashes(values: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of the ``length`` values from each of ``starts``, or from every position that has so many."""
+    hashes = np.zeros(max(len(values) - length + 1, 0) if starts is None else len(starts), np.uint64)
     for shift in range(length):
-        hashes += values[shift : shift + n_windows]
+        hashes += values[shift : shift + len(hashes)] if starts is None else values[starts + shift]
         hashes *= _MIXER
     return hashes
