@@ -112,25 +112,28 @@ def _subtries(leaves: DataFrame, max_distance: int, subtrie_leaves: int) -> Data
     """(read, path, fingerprint), where a subtrie is named by the mask of the bits read above it and their values."""
 
     def descend(block: pa.RecordBatch) -> list:
-        masks, which = np.unique(block["read"].to_numpy(), return_inverse=True)
+        masks, which = np.unique(block["agreed"].to_numpy(), return_inverse=True)
         read = np.array([_longer_masks(mask, max_distance + 1) for mask in masks.view(np.uint64)])[which]
         return [read.ravel().view(np.int64), np.repeat(block["fingerprint"].to_numpy(), max_distance + 1)]
 
     path = F.col("fingerprint").bitwiseAND(F.col("read"))
-    # With no more unread bits than the budget, all leaves of a node are linked and it can't be cut further.
-    can_be_cut = BITS - F.bit_count("read") > max_distance
+    # Bits on which all leaves of a node agree would part nothing, so they count as read.
+    agreed = F.bitwise_not(F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))).alias("agreed")
+    # With no more other bits than the budget, all leaves of a node are linked and it can't be cut further.
+    is_crowded = (F.col("n_leaves") > subtrie_leaves) & (BITS - F.bit_count("agreed") > max_distance)
     level, fitting = leaves.withColumn("read", F.lit(0).cast("long")), []
     while True:
         level = level.withColumn("path", path)
-        sizes = level.groupBy("read", "path").count()
-        crowded = materialize(sizes.where((F.col("count") > subtrie_leaves) & can_be_cut).drop("count"))
+        nodes = level.groupBy("read", "path").agg(F.count("*").alias("n_leaves"), agreed)
+        crowded = materialize(nodes.where(is_crowded))
         n_crowded = crowded.count()
         if not n_crowded:
             return reduce(DataFrame.unionByName, fitting, level)
         crowded = broadcast_if_few(crowded, n_crowded)
         fitting.append(skew_join(level, crowded, ["read", "path"], "left_anti"))
-        members = skew_join(level, crowded, ["read", "path"], "left_semi")
-        level = materialize(map_blocks(members, descend, "read long, fingerprint long"))
+        below = map_blocks(skew_join(level, crowded, ["read", "path"]), descend, "read long, fingerprint long")
+        # Several crowded nodes can lead to the same one.
+        level = materialize(below if n_crowded == 1 else below.distinct())
 
 
 def _longer_masks(read: np.uint64, n_groups: int) -> list[np.uint64]:
@@ -144,7 +147,9 @@ def _spanning_links(blocks: Iterator[pa.RecordBatch], max_distance: int) -> Iter
     for read, path, leaves in _whole_subtries(blocks):
         is_first = starts_of_runs(read, path)
         leaves = leaves[np.lexsort((leaves.view(np.uint64), is_first.cumsum()))]
-        roots = np.append(np.flatnonzero(is_first), len(leaves))
+        # A subtrie that was reached at several depths has its leaves more than once.
+        is_new = is_first | starts_of_runs(leaves)
+        leaves, roots = leaves[is_new], np.flatnonzero(np.append(is_first[is_new], True))
         reached = leaves[smallest_reachable(len(leaves), close_pairs(leaves.view(np.uint64), roots, max_distance))]
         yield [leaves[leaves != reached], reached[leaves != reached]]
 
