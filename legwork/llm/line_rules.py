@@ -5,8 +5,10 @@ costs it too much of its text, or if it was too short or too repetitive to begin
 computed within its row, so nothing is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +16,14 @@ from pyspark.sql import functions as F
 from legwork.llm.corpus import ids_and_texts, let
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
 PUNCTUATION, NAVIGATION, BOILERPLATE = RULE_NAMES = ("punctuation", "navigation", "boilerplate")
 
 _SENTENCE_END = r"[.!?…][\"'”’»)\]]?(?:\s|$)|[。！？।؟]|[:;]\s*+$"
-_NOISE = r"[#*$%&<>=~^{}!?]{2,}+|[#*<>{}]"
-_SEPARATOR = r"[|•·›]|\s[>»/]\s"
+# These two begin with one character class, which lets the matcher pass over ordinary text quickly.
+_NOISE = r"[#*$%&<>=~^{}!?](?:[#*$%&<>=~^{}!?]++|(?<=[#*<>{}]))"
+_SEPARATOR = r"[|•·›>»/](?:(?<![>»/])|(?<=\s.)\s)"
 # What menus and buttons say, and what notices around an article say.
 NAVIGATION_PHRASES = (
     "home", "menu", "search", "next", "previous", "back to top", "skip to content", "read more", "click here",
@@ -71,13 +73,20 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     A null text counts as empty and isn't kept. A null id passes through, and other columns are ignored.
     """
     text, lines = F.col("text"), F.col("lines")
-    parts = F.struct(
-        F.transform(F.split(text, "\n"), lambda line: _judge_line(line, rules)).alias("lines"),
-        let(F.regexp_extract_all(text, F.lit(WORD), 0), _count_repeated_words).alias("n_repeat_words"),
-        F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
-    )
+
+    def with_words(line: Column) -> Column:
+        return F.struct(line.alias("text"), F.regexp_extract_all(line, F.lit(WORD), 0).alias("words"))
+
+    def parts(split: Column) -> Column:
+        return F.struct(
+            F.transform(split, lambda line: _judge_line(line.text, line.words, rules)).alias("lines"),
+            let(F.flatten(split.words), _count_repeated_words).alias("n_repeat_words"),
+            F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
+        )
+
     # As a generator's output the parts are computed once, whatever is selected or filtered from them later.
-    parsed = ids_and_texts(docs).select("doc_id", F.inline(F.array(parts)))
+    once = F.inline(F.array(let(F.transform(F.split(text, "\n"), with_words), parts)))
+    parsed = ids_and_texts(docs).select("doc_id", once)
 
     worded = F.filter(lines, lambda line: line.n_words > 0)["text"]
     counts = {
@@ -105,7 +114,8 @@ def broken_rule(line: Column, n_words: Column, rules: LineRules = LineRules()) -
     """The name of the first rule that a line of ``n_words`` breaks, or null."""
     is_label = line.rlike(rf"(?iu)^\W*+(?:{_any_of(rules.navigation_phrases)})\W*+$")
     is_menu = F.regexp_count(line, F.lit(_SEPARATOR)) > rules.max_separator_share * n_words
-    is_notice = (n_words <= rules.notice_words) & line.rlike(f"(?iu){_any_of(rules.boilerplate_phrases)}")
+    has_phrase = let(F.lower(line), lambda lower: _contains_any(lower, rules.boilerplate_phrases))
+    is_notice = (n_words <= rules.notice_words) & has_phrase
     is_fragment = (n_words < rules.fragment_words) & ~line.rlike(_SENTENCE_END)
     is_noisy = F.regexp_count(line, F.lit(_NOISE)) > rules.max_noise_share * n_words
     return (
@@ -116,37 +126,52 @@ def broken_rule(line: Column, n_words: Column, rules: LineRules = LineRules()) -
     )
 
 
-def _judge_line(line: Column, rules: LineRules) -> Column:
-    def judged(n_words: Column) -> Column:
-        return F.struct(
-            line.alias("text"),
-            n_words.alias("n_words"),
-            (F.length(line) - F.regexp_count(line, F.lit(SPACE))).alias("word_chars"),
-            broken_rule(line, n_words, rules).alias("broken_rule"),
-        )
-
-    return let(F.regexp_count(line, F.lit(WORD)), judged)
+def _judge_line(line: Column, words: Column, rules: LineRules) -> Column:
+    return F.struct(
+        line.alias("text"),
+        F.size(words).alias("n_words"),
+        F.length(F.concat_ws("", words)).alias("word_chars"),
+        broken_rule(line, F.size(words), rules).alias("broken_rule"),
+    )
 
 
 def _count_repeated_words(words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, then add up the words that those cover."""
+    """Sort the windows so that equal ones are neighbours, then add up the words that those cover.
 
-    def window(start: Column) -> Column:
-        members = [words[start + shift].alias(f"word_{shift}") for shift in range(WINDOW_WORDS)]
-        return F.struct(*members, start.alias("start"))
+    They are first sorted as numbers, each a hash above its start. Only windows whose hash repeats are
+    then sorted and compared by their words.
+    """
+    members = [f"word_{shift}" for shift in range(WINDOW_WORDS)]
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def equals(one: Column, at: Column) -> Column:
-            other = F.get(ordered, at)
-            return (one.word_2 == other.word_2) & (one.word_1 == other.word_1) & (one.word_0 == other.word_0)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(F.slice(words, start + 1, WINDOW_WORDS)).cast("long"), 32) + start
 
-        return F.sort_array(F.filter(ordered, lambda one, at: equals(one, at - 1) | equals(one, at + 1))["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << 31) - 1).cast("int")
+        return F.struct(*[words[start + shift].alias(name) for shift, name in enumerate(members)], start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return _sum(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    return F.when(F.size(words) > WINDOW_WORDS, let(let(F.sort_array(windows), starts_of_repeats), covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hashed)
+    suspects = F.transform(_with_twin(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0), spelled)
+    repeats = _with_twin(suspects, lambda one, other: reduce(and_, [one[name] == other[name] for name in members]))
+    return F.when(F.size(words) > WINDOW_WORDS, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
+
+
+def _with_twin(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The ``values`` that have a twin as a neighbour in sorted order."""
+
+    def search(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda value, at: are_twins(value, F.get(ordered, at - 1)) | are_twins(value, F.get(ordered, at + 1))
+        )
+
+    return let(F.sort_array(values), search)
+
+
+def _contains_any(text: Column, phrases: Sequence[str]) -> Column:
+    return reduce(or_, [text.contains(phrase.lower()) for phrase in phrases], F.lit(False))
 
 
 def _any_of(phrases: Sequence[str]) -> str:
