@@ -5,10 +5,12 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from legwork.jobs import all_jobs
+from pyspark.sql import SparkSession
+
+from legwork.jobs import Job, all_jobs
 from legwork.plans.report_runs import LEG_FILES, PASSENGER_FILES, reports_from_files
 from legwork.plans.reports import ReportSettings
 from legwork.scratch import temporary_steps
@@ -19,7 +21,7 @@ FIVE_REPORTS = "reports"
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with an option for each of its parameters, and one for the five reports on raw files."""
+    """One command per job, and one for the five reports on raw files."""
     parser = argparse.ArgumentParser(prog="legwork", description="Travel-record analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
 
@@ -32,14 +34,28 @@ def build_parser() -> argparse.ArgumentParser:
     for field in dataclasses.fields(ReportSettings):
         _add_option(reports, field.name, field.type, field.default)
 
-    for name, job in all_jobs().items():
+    add_job_commands(commands.add_parser, all_jobs())
+    return parser
+
+
+def add_job_commands(add_command: Callable[..., argparse.ArgumentParser], jobs: Mapping[str, Job]) -> None:
+    """Make a command of each job, with an option for each of its parameters."""
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = add_command(name, help=summary, description=summary)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
-    return parser
+
+
+def run_job(spark: SparkSession, job: Job, save: str | None, **parameters: object) -> None:
+    """Write the job's result to the folder ``save``, or else show its first rows."""
+    result = job(spark, **parameters)
+    if save:
+        result.write.parquet(save)
+    else:
+        result.show(PREVIEW_ROWS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,10 +69,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         if command == FIVE_REPORTS:
             chosen = {field.name: options.pop(field.name) for field in dataclasses.fields(ReportSettings)}
             reports_from_files(spark, settings=ReportSettings(**chosen), **options)
-        elif save_to := options.pop("save"):
-            all_jobs()[command](spark, **options).write.parquet(save_to)
         else:
-            all_jobs()[command](spark, **options).show(PREVIEW_ROWS)
+            run_job(spark, all_jobs()[command], **options)
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:

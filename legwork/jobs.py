@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs.update({name: value for name, value in vars(module).items() if _is_job(value, found.name)})
+            jobs.update(jobs_of(importlib.import_module(found.name)))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    return {name: value for name, value in vars(module).items() if _is_job(value, module.__name__)}
+
+
 def _is_job(value: object, module_name: str) -> bool:
     return (
         inspect.isfunction(value)
