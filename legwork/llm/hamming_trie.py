@@ -33,7 +33,8 @@ def close_pairs(fingerprints: np.ndarray, roots: np.ndarray, max_distance: int)
         # Below two single fingerprints lie two plain paths, which are compared in one step.
         is_settled = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
         first, second = leaves = pairs[[0, 2]][:, is_settled]
-        yield leaves[:, (first != second) & (np.bitwise_count(fingerprints[first] ^ fingerprints[second]) <= max_distance)]
+        distance = np.bitwise_count(fingerprints[first] ^ fingerprints[second])
+        yield leaves[:, (first != second) & (distance <= max_distance)]
         if not is_settled.all():
             waiting.append((bit - 1, pairs[:, ~is_settled]))
 

@@ -131,7 +131,8 @@ class _PageReader:
             block_depth = len(self._open)
         self._depths[tag].append(len(self._open))
         is_unread = is_unread or is_hidden or tag in UNREAD_TAGS
-        self._open.append(_Element(tag, path, block_depth, in_link or (tag == "a" and "href" in attributes.lower()), is_unread))
+        in_link = in_link or (tag == "a" and "href" in attributes.lower())
+        self._open.append(_Element(tag, path, block_depth, in_link, is_unread))
 
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -155,6 +156,7 @@ def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
     """The words by which an element names itself, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-    words = frozenset(word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))) if names else frozenset()
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
+    words = frozenset(word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names)))
+    style = values.get("style", "")
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
     return words, bool(is_hidden)

@@ -154,7 +154,8 @@ def _count_repeated_words(words: Column) -> Column:
         return _sum(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))))
 
     numbers = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hashed)
-    suspects = F.transform(_with_twin(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0), spelled)
+    alike = _with_twin(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    suspects = F.transform(alike, spelled)
     repeats = _with_twin(suspects, lambda one, other: reduce(and_, [one[name] == other[name] for name in members]))
     return F.when(F.size(words) > WINDOW_WORDS, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
 
@@ -164,7 +165,7 @@ def _with_twin(values: Column, are_twins: Callable[[Column, Column], Column]) ->
 
     def search(ordered: Column) -> Column:
         return F.filter(
-            ordered, lambda value, at: are_twins(value, F.get(ordered, at - 1)) | are_twins(value, F.get(ordered, at + 1))
+            ordered, lambda one, at: are_twins(one, F.get(ordered, at - 1)) | are_twins(one, F.get(ordered, at + 1))
         )
 
     return let(F.sort_array(values), search)

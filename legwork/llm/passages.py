@@ -182,14 +182,16 @@ def _seed_columns(block: pa.RecordBatch, offsets: np.ndarray, places: np.ndarray
     group = leads.cumsum() - 1
     first, last = np.flatnonzero(leads)[group], np.flatnonzero(np.roll(leads, -1))[group]
     starts = (places[order] - offsets[text]).astype(np.int32)
-    return [seeds.view(np.int64), doc_ids[order], variants[order], starts, leads, first != last, text[first] != text[last]]
+    flags = [leads, first != last, text[first] != text[last]]
+    return [seeds.view(np.int64), doc_ids[order], variants[order], starts, *flags]
 
 
 def _anchors(seeds: DataFrame, length: int) -> DataFrame:
     """The stored runs of shared seeds that adjoin both in their document and at their first occurrence."""
     by_start = Window.partitionBy(*_DOC).orderBy("start")
     diagonal = F.struct(*_SOURCE, F.col("source_start") - F.col("start"))
-    continues = (F.lag(diagonal).over(by_start) == diagonal) & (F.col("start") <= F.lag("start").over(by_start) + length)
+    adjoins = F.col("start") <= F.lag("start").over(by_start) + length
+    continues = adjoins & (F.lag(diagonal).over(by_start) == diagonal)
     hits = _with_first_occurrence(seeds).withColumn("opens", F.when(continues, 0).otherwise(1))
     runs = hits.withColumn("run", F.sum("opens").over(by_start)).groupBy(*_DOC, *_SOURCE, "run")
     extent = [F.min("start").alias("start"), (F.max("start") + length).alias("end")]
@@ -265,9 +267,11 @@ def _alignments(block: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
     for *pair, offset, source_offset, _, numbers, words, source_words in rows_of(block):
         chain = [Match(*numbers[at : at + n_fields]) for at in range(0, len(numbers), n_fields)]
         text, source = (memoryview(codes).cast(_CODE.char) for codes in (words, source_words))
-        for start, end, source_start, source_end, n_edits in align_chain(chain, text, source, edit_cost, rules.max_drop):
+        alignments = align_chain(chain, text, source, edit_cost, rules.max_drop)
+        for start, end, source_start, source_end, n_edits in alignments:
             if end - start >= rules.min_words:
-                yield *pair, offset + start, offset + end, source_offset + source_start, source_offset + source_end, n_edits
+                in_source = source_offset + source_start, source_offset + source_end
+                yield *pair, offset + start, offset + end, *in_source, n_edits
 
 
 def _outermost(aligned: DataFrame) -> DataFrame:

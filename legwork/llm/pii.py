@@ -145,7 +145,12 @@ LIKELY = (
         _CARD_WORDS,
     ),
     Recognizer(
-        "ipv6", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?!:?\w)", _DIGIT, _is_ipv6, 0.6, _ADDRESS_WORDS
+        "ipv6",
+        r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?!:?\w)",
+        _DIGIT,
+        _is_ipv6,
+        0.6,
+        _ADDRESS_WORDS,
     ),
     Recognizer(
         "ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?\w)", _DIGIT, _is_issued_ssn, 0.55, ("ssn", "social security")
@@ -186,7 +191,8 @@ def personal_spans(
 
     def drop_inner(spans: Column) -> Column:
         return let(
-            _reach(spans), lambda reach: F.filter(spans, lambda span, at: (span.rank < len(certain)) | (span.end > reach[at]))
+            _reach(spans),
+            lambda reach: F.filter(spans, lambda span, at: (span.rank < len(certain)) | (span.end > reach[at])),
         )
 
     return let(let(text, search), drop_inner)
@@ -278,7 +284,11 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
             scanned, lambda value, at: F.when(at >= distance, combine(value, scanned[at - distance])).otherwise(value)
         )
 
-    return let(values, lambda first: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(first))) - 1), first, double))
+    def scan(first: Column) -> Column:
+        n_bits = F.length(F.bin(F.size(first)))
+        return F.aggregate(F.sequence(F.lit(0), n_bits - 1), first, double)
+
+    return let(values, scan)
 
 
 def _sum(values: Column) -> Column:

@@ -89,7 +89,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the pages as WARC files, with each payload stored once, and list the records that are read back."""
     folder = output_dir or new_folder(spark, "archive")
     warc.write_archive(read_pages(spark, data_dir), folder)
-    return warc.read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = warc.read_archive(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -67,7 +67,8 @@ def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lines = Words.of(pc.ascii_trim_whitespace(split.values), split.offsets.to_numpy())
     has_word = pc.binary_length(lines.distinct).to_numpy()[lines.index] > 0
     text_of = lines.text_numbers()[has_word]
-    return np.bincount(text_of, minlength=len(texts)), _count_repeats(text_of, lines.hashes()[has_word], 1, len(texts))[0]
+    n_repeated, _ = _count_repeats(text_of, lines.hashes()[has_word], 1, len(texts))
+    return np.bincount(text_of, minlength=len(texts)), n_repeated
 
 
 def _count_repeats(text_of: np.ndarray, hashes: np.ndarray, length: int, n_texts: int) -> tuple[np.ndarray, np.ndarray]:

@@ -136,7 +136,8 @@ def _records(blocks: Iterator[pa.RecordBatch], date: str) -> Iterator[tuple[int,
             copy_no = copy_no + 1 if (page, content) == previous else 0
             previous = page, content
             original = first and Page(first["page_id"], first["url"])
-            yield shard, page_record(page, copy_no, payload, None if original == page and not copy_no else original, date)
+            is_original = original == page and copy_no == 0
+            yield shard, page_record(page, copy_no, payload, None if is_original else original, date)
 
 
 class _OpenFile:

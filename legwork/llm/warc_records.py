@@ -15,6 +15,7 @@ HTTP_RESPONSE = "application/http; msgtype=response"
 BLANK_LINE = b"\r\n\r\n"
 # A record must name a target. This one stands for a page without a url.
 NO_URL = "urn:x-legwork:no-url"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f<>\s]")
 
 
@@ -58,7 +59,7 @@ def info_record(file_stem: str, date: str) -> bytes:
 def page_record(page: Page, copy_no: int, payload: bytes, original: Page | None, date: str) -> bytes:
     """A response, or a revisit of ``original``. Record ids follow from the content; ``copy_no`` parts equal rows."""
     digest = digest_of(payload)
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": _record_id(*page, digest, copy_no),

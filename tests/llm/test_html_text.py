@@ -21,7 +21,8 @@ NOTICE = "We store some data, as everyone does. Please agree, or leave."
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{ARTICLE}</article>
-        <aside><p>{prose(4, 300)}</p></aside><section id=comments>{REMARKS}</section></main><footer>{NOTICE}</footer>""",
+        <aside><p>{prose(4, 300)}</p></aside><section id=comments>{REMARKS}</section></main>
+        <footer>{NOTICE}</footer>""",
     "named divisions": f"""<div id="siteHeader">{NOTICE}</div><div class="page has-sidebar"><div class=post>{ARTICLE}
         </div><div class="comment-list">{REMARKS}</div><div class=sidebar>{prose(4, 300)}</div></div>""",
     "nameless divisions": f"""<div class=a><ul>{LINKS}</ul></div><div class=b>{NOTICE}</div><div class=c>{ARTICLE}</div>
@@ -47,7 +48,7 @@ def test_layout(layout):
     ("html", "text"),
     [
         ("<p> a \n\t b<br>c </p>", "a b c"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a>, &amp;lt; &#x1F600; &eacute;&nbsp;1 < 2", "unbroken link, &lt; 😀 é 1 < 2"),
+        ("<p>un<b>cu</b>t <a href=x>link</a>, &amp;lt; &#x1F600; &eacute;&nbsp;1 < 2", "uncut link, &lt; 😀 é 1 < 2"),
         ("<P TITLE='a>b'>one<P>two", "one\ntwo"),
         ("<b><p>crossed</b> tags</p></div></i>", "crossed tags"),
         ("<script>'</p><p>no'</script><!-- <p>no --><style>p{}</style><p>yes<span hidden>no</span><svg/>!", "yes!"),
@@ -69,7 +70,8 @@ def test_deep_long_and_broken_pages():
     assert main_text("<article>" + "<p><b>Line." * 30_000) == "\n".join(["Line."] * 30_000)
     assert main_text("<a b='" * 100_000) == ""
     draw = random.Random(0)
-    parts = "< > / = ' \" <p <li <td <tr> </ul> <a </a> <article> <form> <h1> <header> <!-- --> <![ &# text. hidden".split()
+    parts = "< > / = ' \" <p <li <td <tr> </ul> <a </a> <article> <form> <h1> <header> <!-- --> <![ &# text. hidden"
+    parts = parts.split()
     for _ in range(3000):
         text = main_text(draw.choice(["", " "]).join(draw.choices(parts, k=20)))
         assert all(line == " ".join(line.split()) for line in text.split("\n"))

@@ -72,7 +72,8 @@ def test_cuts_fall_between_documents_or_else_between_sentences(spark, tokenizer_
     docs = docs_of(spark, [(1, "one two three"), (2, "a b c d e. f g h i j. k l")])
     pieces = pack(docs, tokenizer_dir / TOKENIZER_FILE, PackingRules(max_tokens=9, end_id=0))
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
-    padded = [(n, tokenizer.decode(np.frombuffer(ids, "<u4"))) for _, n, ids in rows_of(sequences(pieces, 9, pad_id=62))]
+    joined = rows_of(sequences(pieces, 9, pad_id=62))
+    padded = [(n_tokens, tokenizer.decode(np.frombuffer(ids, "<u4"))) for _, n_tokens, ids in joined]
     assert padded == [(4, "one two three!_____"), (6, "a b c d e.___"), (9, " f g h i j. k l!")]
 
 
@@ -89,7 +90,7 @@ def test_no_choice_of_cuts_is_cheaper():
         penalty = {place: draw.choice([0, 3, 12]) for place in places}
 
         def cost(cuts):
-            return sum(12 - (end - start) + penalty[end] if end - start <= 12 else 10**6 for start, end in pairwise(cuts))
+            return sum(12 - (to - start) + penalty[to] if to - start <= 12 else 10**6 for start, to in pairwise(cuts))
 
         choices = [[0, *inner, places[-1]] for size in range(9) for inner in combinations(places[1:-1], size)]
         chosen = cheapest_cuts(places, list(penalty.values()), 12)

@@ -47,10 +47,11 @@ def assert_whole_and_real(passages, rows, min_words):
 
 
 def test_the_sample_corpus(spark, small_tables):
-    assert_whole_and_real(fuzzy_passages(spark, small_tables), stored_rows(small_tables, "documents", "doc_id", "text"), 50)
+    rows = stored_rows(small_tables, "documents", "doc_id", "text")
+    assert_whole_and_real(fuzzy_passages(spark, small_tables), rows, 50)
 
 
-@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(min_words=12, seed_words=3, flank_words=4)], ids=["long", "short"])
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(min_words=12, seed_words=3, flank_words=4)])
 def test_a_patchwork_of_overlapping_fragments_and_loops(spark, rules):
     draw, stock = random.Random(0), random_words("stock", 12 * rules.min_words)
     rows = []
@@ -93,7 +94,8 @@ def test_a_passage_whose_seeds_all_lead_to_shorter_fragments(spark):
 
 def test_a_passage_in_many_documents_is_one_row_for_each(spark):
     text = F.concat_ws(" ", "id", F.lit(" ".join(random_words("passage", 55))), "id")
-    found = repeated_passages(spark.range(6000, numPartitions=3).select(F.col("id").alias("doc_id"), text.alias("text")))
+    docs = spark.range(6000, numPartitions=3).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = repeated_passages(docs)
     assert rows_of(found.groupBy(EXTENT[1:]).count()) == [(1, 56, 0, 1, 56, 0, 5999)]
 
 

@@ -48,7 +48,7 @@ def plain_spans(text):
 
 def found_in(spark, texts):
     spans = dict(find_personal_data(docs_of(spark, enumerate(texts))).collect())
-    return [[(span.kind, text[span.start : span.end], span.score) for span in spans[at]] for at, text in enumerate(texts)]
+    return [[(one.kind, text[one.start : one.end], one.score) for one in spans[at]] for at, text in enumerate(texts)]
 
 
 def test_certain_kinds_equal_the_plain_patterns(spark, small_tables, tmp_path):

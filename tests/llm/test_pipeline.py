@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from legwork.llm.__main__ import main
 from legwork.llm.queries import read_documents
 from legwork.scratch import materialize
 from tests.llm.support import ODD_ROWS, prose, stored_rows, write_corpus
@@ -19,7 +20,8 @@ def test_each_stage_removes_its_own_case(spark, medium_tables, tmp_path):
     one, other = "\n".join(good[:8]), "\n".join(good[8:12])
     planted = {-5: one.replace(" ", "### "), -4: one.replace("T", "t", 1), -3: one, -2: f"{one} End."}
     planted[-1] = f"{other} Write to someone@example.org."
-    data_dir = write_corpus(tmp_path, [*planted.items(), *((doc_id, texts[doc_id]) for doc_id, _ in labels)], labels=labels)
+    labelled = [(doc_id, texts[doc_id]) for doc_id, _ in labels]
+    data_dir = write_corpus(tmp_path, [*planted.items(), *labelled], labels=labels)
 
     docs, left = read_documents(spark, data_dir).selectExpr("*", "bigint(length(text)) AS n_chars"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -40,3 +42,9 @@ def test_odd_rows_without_labels(spark, tmp_path):
 
 def test_an_empty_table(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir = write_corpus(tmp_path / "in", pages=[(1, "u", "<p>Text.")])
+    main(["page_texts", data_dir, "--save", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, "u", "Text.", 5)]

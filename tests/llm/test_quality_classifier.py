@@ -25,7 +25,8 @@ def test_held_out_accuracy(spark, medium_tables):
     rows = quality_scores(spark, medium_tables).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and quality.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in rows if row.held_out and quality.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_held_out_and_odd_labels_have_no_influence_and_odd_rows_are_scored(spark, small_tables, tmp_path):

@@ -73,7 +73,8 @@ def test_the_trie_yields_each_close_pair_of_a_subtrie_once(max_distance):
 def test_cutting_the_trie_into_subtries_loses_no_link(spark, max_distance, subtrie_leaves):
     values = random_walks(0, 20, 25)
     rows = frame(spark, "fingerprint bigint", zip(np.array(values, np.uint64).view(np.int64).tolist()))
-    classes = fingerprint_classes(rows, max_distance, subtrie_leaves).groupBy("label").agg(F.collect_list("fingerprint"))
+    classes = fingerprint_classes(rows, max_distance, subtrie_leaves)
+    classes = classes.groupBy("label").agg(F.collect_list("fingerprint"))
     found = {frozenset(value % 2**64 for value in members) for _, members in classes.collect()}
     assert found == {group for group in groups_by_brute_force(values, max_distance) if len(group) > 1}
 
@@ -86,7 +87,8 @@ def test_a_dense_cloud_is_one_class(spark):
 
 def test_dropping_leaves_one_row_of_each_group_with_all_columns(spark):
     text, other = prose(1, 3000), prose(2, 100)
-    docs = docs_of(spark, [(2, text), (2, text), (3, text + " More."), (None, text), (None, other), (5, None), (6, " ")])
+    rows = [(2, text), (2, text), (3, text + " More."), (None, text), (None, other), (5, None), (6, " ")]
+    docs = docs_of(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept.select("doc_id", "text")) == [(None, other), (2, text), (5, None)]

@@ -52,7 +52,8 @@ def test_the_smallest_id_of_equal_payloads_is_the_response(spark, small_tables,
 
 def test_odd_rows_come_back(spark, tmp_path):
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\x00😀"
-    pages = [(1, "ü", lookalike)] * 3 + [(None, "a", lookalike), (1, None, "x"), (1, "", "x"), (2, "c", "y" * 3_000_000)]
+    pages = [(1, "ü", lookalike)] * 3 + [(None, "a", lookalike), (1, None, "x"), (1, "", "x")]
+    pages += [(2, "c", "y" * 3_000_000)]
     pages += [(None, None, "no id")] * 2
     folder = str(tmp_path / "a folder 100%ü")
     write_archive(pages_of(spark, [*pages, (3, "a b\r\nWARC-Type: x", None)]), folder, SMALL_FILES)
@@ -108,7 +109,8 @@ def test_damage_is_noticed(spark, tmp_path):
     [(name, data)] = archive_files(tmp_path).items()
     records = list(members(data))
     # Corrupted for the test: a changed payload, and a missing record.
-    for damaged, message in [(b"".join(records).replace(b"first", b"f1rst"), "altered"), (b"".join(records[:2]), "lists 2")]:
+    faults = {"altered": b"".join(records).replace(b"first", b"f1rst"), "lists 2": b"".join(records[:2])}
+    for message, damaged in faults.items():
         (tmp_path / name).write_bytes(gzip.compress(damaged))
         with pytest.raises(PythonException, match=message):
             read_archive(spark, str(tmp_path)).collect()
