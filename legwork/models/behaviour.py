@@ -1,8 +1,10 @@
 """Kinds of travel behaviour, learned without labels: the common segments and the passengers who fit none."""
 
+from statistics import NormalDist
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators.joins import skew_join
@@ -15,6 +17,10 @@ SEGMENT_FEATURES = ["n_flights", "n_destinations", "span_days"]
 N_STARTS = 3
 # Each passenger's averages start from this many ordinary legs, so that one odd leg makes nobody unusual.
 PRIOR_LEGS = 3
+# The spread of a measure is read off between its median and this quantile, which a few oddities can't move.
+UPPER_QUANTILE = 0.8
+# The least spread that each measure is given, so that a small step is no oddity where most passengers are alike.
+LEAST_SPREAD = {"n_legs": 0.5, "route_rarity": 0.25, "break_share": 0.12, "same_day_share": 0.12, "n_companions": 0.75}
 
 
 def segments(legs: DataFrame, n_segments: int) -> DataFrame:
@@ -65,31 +71,23 @@ def behaviour_measures(legs: DataFrame) -> DataFrame:
     return own.join(companion_counts(steps), "passenger_id", "left").fillna(0, ["n_companions"])
 
 
-def outliers(measures: DataFrame, flag_share: float) -> DataFrame:
-    """Add to per-passenger ``measures`` a ``score``, the ``main_reason`` for it, and ``is_flagged``.
+def outliers(measures: DataFrame, min_distance: float) -> DataFrame:
+    """Add to ``behaviour_measures`` a ``score``, the ``main_reason`` for it, and ``is_flagged``.
 
-    What is normal is the distribution of each measure over all passengers. The score adds up
-    -log10 of the share of passengers who reach each of one's values (Li et al., "ECOD", 2022).
-    A passenger is flagged if for any one measure that share is at most ``flag_share``.
+    What is normal is the median and the spread of each measure on a near-logarithmic scale. The score
+    is the number of spreads by which a passenger's most remarkable measure lies above its median, and
+    it is flagged from ``min_distance`` on. So any number of passengers can be flagged, also none.
     """
     measures = materialize(measures)
-    values = measures.select("passenger_id", *[F.col(name).cast("double") for name in measures.columns[1:]])
-    # Steps of 1% on a near-logarithmic scale keep each measure's histogram to a few thousand rows at most.
-    level = F.floor(100 * F.asinh("value"))
-    levels = values.unpivot("passenger_id", None, "measure", "value").withColumn("level", level)
-    measure = Window.partitionBy("measure")
-    share_reaching = F.sum("count").over(measure.orderBy(F.desc("level"))) / F.sum("count").over(measure)
-    tails = levels.groupBy("measure", "level").count().select("measure", "level", share_reaching.alias("share"))
-    verdicts = (
-        skew_join(levels, materialize(tails), ["measure", "level"])
-        .groupBy("passenger_id")
-        .agg(
-            F.sum(-F.log10("share")).alias("score"),
-            F.min(F.struct("share", "measure"))["measure"].alias("main_reason"),
-            (F.min("share") <= flag_share).alias("is_flagged"),
-        )
-    )
-    return measures.join(verdicts, "passenger_id")
+    quantiles = measures.agg(*[F.percentile_approx(F.asinh(name), [0.5, UPPER_QUANTILE]) for name in LEAST_SPREAD])
+    distances = []
+    for (name, least_spread), found in zip(LEAST_SPREAD.items(), quantiles.first()):
+        median, upper = found or (0, 0)
+        spread = max((upper - median) / NormalDist().inv_cdf(UPPER_QUANTILE), least_spread)
+        distances.append(F.struct(((F.asinh(name) - median) / spread).alias("distance"), F.lit(name).alias("name")))
+    furthest = F.greatest(*distances)
+    score = F.greatest(furthest["distance"], F.lit(0.0))
+    return measures.withColumns({"score": score, "main_reason": furthest["name"], "is_flagged": score >= min_distance})
 
 
 def traveller_segments(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
@@ -97,6 +95,6 @@ def traveller_segments(spark: SparkSession, data_dir: str, n_segments: int = 5)
     return segments(read_legs(spark, data_dir), n_segments)
 
 
-def unusual_travellers(spark: SparkSession, data_dir: str, flag_share: float = 0.002) -> DataFrame:
+def unusual_travellers(spark: SparkSession, data_dir: str, min_distance: float = 4.0) -> DataFrame:
     """Learn normal travel behaviour, score every passenger, and flag those whose routes, pace or company stand out."""
-    return outliers(behaviour_measures(read_legs(spark, data_dir)), flag_share)
+    return outliers(behaviour_measures(read_legs(spark, data_dir)), min_distance)

@@ -2,22 +2,18 @@
 
 from datetime import date, timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.models.logistic import CUTOFF, fit_probability
 from legwork.operators.joins import skew_join
 from legwork.operators.ranking import top_per_key
-from legwork.plans.legs import ROUTE, dated, on_known_routes, read_legs
+from legwork.plans.legs import IDS, ROUTE, dated, on_known_routes, read_legs
 from legwork.scratch import materialize
 from legwork.sources.tables import read_table
 
 # A departure after more days than this without flying is taken to start from where the passenger lives.
 REST_DAYS = 30
-# The recommender's parameters are a country-by-country matrix that every task holds; this bounds it to 8 MB.
-MAX_COUNTRIES = 1000
 # Each origin starts out with this many travellers who fly where people fly overall.
 PRIOR_TRAVELLERS = 500
 _PERSONAL_PLACES = ["first_origin", "rested_origin", "previous_origin"]
@@ -30,7 +26,7 @@ def next_destinations(legs: DataFrame, countries: DataFrame, cutoff: date) -> Da
     passenger set out from on earlier days. All other countries differ only in that share, so the
     origin's most common destination is the only one of them that can win.
     """
-    flown = on_known_routes(dated(legs), countries).select("passenger_id", "flight_day", *ROUTE).distinct()
+    flown = on_known_routes(dated(legs), countries).select(*IDS, "flight_day", *ROUTE).distinct()
     flown = materialize(_with_personal_places(flown))
     is_training = F.col("flight_day") < cutoff
     route_counts = flown.where(is_training).groupBy("from_country", F.col("to_country").alias("candidate")).count()
@@ -58,45 +54,54 @@ def recommendations(legs: DataFrame, countries: DataFrame, cutoff: date, top: in
     """Each passenger's ``top`` unvisited countries, by where those who have been in the same countries flew on to.
 
     The score is the chance that a walk from one of the passenger's countries, picked by how often
-    they were there, follows another visitor to that destination. Spark counts the routes and the
-    visits; each task then scores its passengers with one matrix product.
+    they were there, follows another visitor to that destination. From a country that has had few
+    travellers the walk rather goes where people fly overall, so one touring group can't swing it, and
+    countries that no route reaches yet have an order too.
     """
     known = on_known_routes(dated(legs, until=cutoff - timedelta(days=1)), countries)
     # From here on a passenger has at most one row per route, however many legs they have.
     taken = materialize(known.groupBy("passenger_id", *ROUTE).agg(F.count_distinct("flight_day").alias("n_days")))
-    codes, onward = _onward_chances(taken, countries)
-
-    @F.pandas_udf("country_code array<string>, score array<double>")
-    def best_unvisited(visits: pd.Series) -> pd.DataFrame:
-        days = pd.DataFrame(visits.tolist(), columns=codes).fillna(0).to_numpy(dtype=float)
-        scores = np.where(days > 0, -1, days @ onward / days.sum(axis=1, keepdims=True)).round(12)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-        return pd.DataFrame({"country_code": list(codes[best]), "score": list(np.take_along_axis(scores, best, 1))})
-
-    ends = taken.select("passenger_id", F.explode(F.array(*ROUTE)).alias("country"), "n_days")
-    stays = ends.repartition("passenger_id").groupBy("passenger_id", "country").agg(F.sum("n_days").alias("n_days"))
-    visits = F.map_from_entries(F.collect_list(F.struct("country", "n_days")))
-    scored = stays.groupBy("passenger_id").agg(best_unvisited(visits).alias("best")).select("passenger_id", "best.*")
-    placed = scored.select("passenger_id", F.posexplode(F.arrays_zip("country_code", "score")))
-    return placed.select("passenger_id", (F.col("pos") + 1).alias("place"), "col.*").where(F.col("score") >= 0)
-
-
-def _onward_chances(taken: DataFrame, countries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The country codes in order, and for each the shares of its visitors' routes that lead to every other.
-
-    The shares lean on overall popularity as long as an origin has had few travellers, so one touring
-    group can't swing them, and countries that no route reaches yet have an order too.
+    steps, jumps = _walk(materialize(taken.groupBy(*ROUTE).count()), countries)
+
+    ends = taken.select("passenger_id", F.explode(F.array(*ROUTE)).alias("from_country"), "n_days")
+    stays = ends.repartition("passenger_id").groupBy("passenger_id", "from_country")
+    stays = stays.agg(F.sum("n_days").alias("n_days"))
+    share = F.col("n_days") / F.sum("n_days").over(Window.partitionBy("passenger_id"))
+    stays = skew_join(stays.withColumn("share", share), jumps, "from_country", "left")
+    stays = materialize(stays.fillna(1.0, ["jump"]))
+    jumping = stays.groupBy("passenger_id").agg(F.sum(F.col("share") * F.col("jump")).alias("share"))
+    starts = stays.select("passenger_id", "share", F.array("from_country").alias("origin"))
+    starts = starts.union(jumping.withColumn("origin", _anywhere())).repartition("passenger_id")
+
+    score = F.round(F.sum(F.col("share") * F.col("chance")), 12)
+    reached = skew_join(starts, steps, "origin").groupBy("passenger_id", "country_code")
+    unvisited = reached.agg(score.alias("score"), F.max("is_origin").alias("is_visited")).where("NOT is_visited")
+    best = top_per_key(unvisited, ["passenger_id"], [F.desc("score"), "country_code"], top)
+    return best.select("passenger_id", "place", "country_code", "score")
+
+
+def _walk(routes: DataFrame, countries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The steps (origin, country_code, chance, is_origin) of the walk, and each from_country's chance to ``jump``.
+
+    An origin is a list of one country, or ``_anywhere``, where a jump leads. Each country also has a
+    step to itself, which marks it as visited.
     """
-    codes = sorted(row.country_code for row in countries.take(MAX_COUNTRIES + 1))
-    if len(codes) > MAX_COUNTRIES:
-        raise ValueError(f"the recommender takes at most {MAX_COUNTRIES} countries")
-    position = {code: index for index, code in enumerate(codes)}
-    counts = np.zeros((len(codes), len(codes)))
-    for origin, destination, n_passengers in taken.groupBy(*ROUTE).count().collect():
-        counts[position[origin], position[destination]] = n_passengers
-    popularity = counts.sum(axis=0) + 1
-    counts += PRIOR_TRAVELLERS * popularity / popularity.sum()
-    return np.array(codes, dtype=object), counts / counts.sum(axis=1, keepdims=True)
+    totals = routes.groupBy("from_country").agg((F.sum("count") + PRIOR_TRAVELLERS).alias("total"))
+    onward = skew_join(routes, totals, "from_country")
+    onward = onward.select(F.array("from_country"), "to_country", F.col("count") / F.col("total"), F.lit(False))
+
+    codes = countries.select("country_code").dropna().distinct()
+    arrivals = codes.withColumn("count", F.lit(1)).union(routes.select("to_country", "count"))
+    popularity = F.sum("count") / arrivals.agg(F.sum("count")).first()[0]
+    overall = arrivals.groupBy("country_code").agg(popularity.alias("chance")).select(_anywhere(), "*", F.lit(False))
+    in_place = codes.select(F.array("country_code"), "country_code", F.lit(0.0), F.lit(True))
+    steps = onward.union(overall).union(in_place).toDF("origin", "country_code", "chance", "is_origin")
+    jumps = totals.select("from_country", (PRIOR_TRAVELLERS / F.col("total")).alias("jump"))
+    return materialize(steps), materialize(jumps)
+
+
+def _anywhere() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _with_personal_places(flown: DataFrame) -> DataFrame:

@@ -12,8 +12,11 @@ from legwork.sources.tables import read_table
 
 # The weight of a day in a country's level halves with this many days of age.
 HALF_LIFE_DAYS = 240
-# A day with more than this many times the median traffic is a one-off and counts only up to that.
-SPIKE_FACTOR = 5
+# Seasons change more slowly than levels, so in them a day keeps its weight for longer.
+SEASON_HALF_LIFE_DAYS = 1460
+# Days without any leg count as 0 for this long. Beyond that they are a hole in the records, such as
+# the centuries between a mistyped year and the rest, and say nothing about traffic.
+QUIET_DAYS = 28
 # A weekday or month starts out with this many days of average traffic, so thin data can't swing it.
 PRIOR_DAYS = 10
 
@@ -23,7 +26,8 @@ def forecast_departures(legs: DataFrame, countries: DataFrame, last_known_day: d
 
     The forecast is a country's level times a factor for the weekday and one for the month. One
     country's days are too noisy to show a season, so the factors are learned from all countries
-    together. The level is a mean that favours recent days, with the season taken out.
+    together. The level is a mean that favours recent days, with the season taken out. Every
+    leg counts, and a stray year only weighs little because it is old.
     """
     departures = dated(legs, ["flight_id"], until=last_known_day).groupBy("from_country", "flight_day").count()
     departures = departures.toDF("country_code", "calendar_day", "n_legs").join(countries, "country_code", "left_semi")
@@ -33,7 +37,7 @@ def forecast_departures(legs: DataFrame, countries: DataFrame, last_known_day: d
 
     exposure = calendar.agg(F.sum(F.col("weight") * F.col("season"))).scalar()
     weighted = departures.join(calendar, "calendar_day").groupBy("country_code")
-    weighted = weighted.agg(F.sum(F.col("weight") * F.col("damping") * F.col("n_legs")).alias("weighted_legs"))
+    weighted = weighted.agg(F.sum(F.col("weight") * F.col("n_legs")).alias("weighted_legs"))
     forecast = F.coalesce(F.try_divide("weighted_legs", exposure) * F.col("season"), F.lit(0.0))
     return (
         countries.join(weighted, "country_code", "left")
@@ -44,33 +48,24 @@ def forecast_departures(legs: DataFrame, countries: DataFrame, last_known_day: d
 
 
 def _seasonal_calendar(departures: DataFrame, last_known_day: date, last_day: date) -> DataFrame:
-    """Each day through ``last_day`` with its ``season`` factor; known days also have a ``weight`` and a ``damping``."""
-    totals = departures.groupBy("calendar_day").agg(F.sum("n_legs").alias("total"))
-    # The calendar starts at the 1st percentile of the days, so that a mistyped year adds no empty centuries.
-    span = totals.agg(
-        F.percentile_approx("calendar_day", 0.01).alias("first_day"),
-        (SPIKE_FACTOR * F.median("total")).alias("ceiling"),
-    )
-    is_known = F.col("calendar_day") <= last_known_day
-    days = (
-        span.select(each_day(F.col("first_day"), last_day).alias("calendar_day"), "ceiling")
-        .join(totals, "calendar_day", "left")
-        .withColumn("usual", F.when(is_known, F.least(F.coalesce("total", F.lit(0)), "ceiling")))
-    )
-    days = days.withColumn("relative", F.col("usual") / days.agg(F.avg("usual")).scalar())
+    """The recorded days and those to forecast, with their ``season`` factor; known days also have a ``weight``."""
+    day = F.col("calendar_day")
+    totals = departures.groupBy(day).agg(F.sum("n_legs").alias("total"))
+    recorded = totals.select(each_day(day, F.least(day + QUIET_DAYS, F.lit(last_known_day))).alias("calendar_day"))
+    ahead = departures.sparkSession.range(1).select(each_day(last_known_day + timedelta(days=1), last_day))
+    age = F.when(day <= last_known_day, F.datediff(F.lit(last_known_day), day))
+    days = recorded.distinct().union(ahead).join(totals, "calendar_day", "left").fillna(0, ["total"])
+    days = days.withColumn("say", F.pow(0.5, age / SEASON_HALF_LIFE_DAYS))
+    usual = days.agg(F.try_divide(F.sum(F.col("say") * F.col("total")), F.sum("say"))).scalar()
+    days = days.withColumn("relative", F.try_divide("total", usual))
 
     def factor(period: Column) -> Column:
         alike = Window.partitionBy(period)
-        total = F.coalesce(F.sum("relative").over(alike), F.lit(0))
-        return (total + PRIOR_DAYS) / (F.count("relative").over(alike) + PRIOR_DAYS)
+        traffic, n_days = (F.sum(value).over(alike) for value in (F.col("say") * F.col("relative"), "say"))
+        return F.coalesce((traffic + PRIOR_DAYS) / (n_days + PRIOR_DAYS), F.lit(1.0))
 
-    age = F.datediff(F.lit(last_known_day), "calendar_day")
-    return days.select(
-        "calendar_day",
-        (factor(F.weekday("calendar_day")) * factor(F.month("calendar_day"))).alias("season"),
-        F.when(is_known, F.pow(0.5, age / HALF_LIFE_DAYS)).alias("weight"),
-        (F.col("usual") / F.col("total")).alias("damping"),
-    )
+    season = factor(F.weekday(day)) * factor(F.month(day))
+    return days.select(day, season.alias("season"), F.pow(0.5, age / HALF_LIFE_DAYS).alias("weight"))
 
 
 def departure_forecast(

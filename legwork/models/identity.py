@@ -6,17 +6,23 @@ random pairs show how often strangers share it, and expectation maximisation fin
 of one person do.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators import graphs
+from legwork.operators.cooccurrence import PAIR, with_walker
 from legwork.operators.joins import skew_join
 from legwork.plans.itineraries import with_earlier_legs
 from legwork.plans.legs import legs_of_passengers, read_legs
 from legwork.plans.network import companion_edges
 from legwork.plans.profiles import confusable_spellings, keyed_profiles
 from legwork.scratch import materialize
+from legwork.session import NAMES_PER_ID
 from legwork.sources.tables import read_table
 
 # Each piece of evidence, as the kind of trace and how many of them two ids must have in common.
@@ -27,92 +33,174 @@ EVIDENCE = {
     "continued_itinerary": ("handover", 1),
     "continued_often": ("handover", 2),
 }
-# A companion of more people than this, such as a block-booking account, says nothing about any two of them.
-TELLING_DEGREE = 100
-# Nobody has more names than this. Such an id is a shared account, which would fuse everyone it was ever named after.
-NAMES_OF_A_PERSON = 8
 # An itinerary is continued if another id leaves from its loose end in the same or the next such period.
 HANDOVER_DAYS = 14
+# Long histories cross by chance, so shared flights and handovers count in full only if there is one per so many traces.
+TRACES_PER_HIT = 24
+_TRACE = ["kind", "trace"]
+
+
+@dataclass(frozen=True)
+class MatchModel:
+    """The log-odds that two ids with like names and no rival are one person: ``base`` plus weighted evidence."""
 
+    base: float
+    weights: np.ndarray
 
-def personal_names(passengers: DataFrame) -> DataFrame:
-    """The distinct (passenger_id, name) of the ids that can stand for one person."""
-    name = F.concat_ws("\t", "first_key", "last_key").alias("name")
-    names = keyed_profiles(passengers).select("passenger_id", name)
-    shared_accounts = names.groupBy("passenger_id").count().where(F.col("count") > NAMES_OF_A_PERSON)
-    return materialize(skew_join(names, shared_accounts, "passenger_id", "left_anti"))
+    def probability(self) -> Column:
+        """The chance for a row of ``with_evidence``. Rivals and further names divide the odds between them."""
+        margin = self.base + sum(float(weight) * F.col(kind) for kind, weight in zip(EVIDENCE, self.weights))
+        return 1 / (1 + F.col("n_rivals") * F.col("n_name_pairs") * F.exp(-margin))
+
+    def most_sharers(self, min_probability: float) -> int:
+        """A pair can't reach ``min_probability`` if each trace that it shares has more sharers than this.
+
+        So many sharers are at least as many rivals, and they weaken the trace by their square root.
+        """
+        needed = np.log(min_probability / (1 - min_probability))
+        return next(n for n in count(1) if self.base + self.weights.sum() / np.sqrt(n + 1) - np.log(n + 1) < needed)
 
 
 def travel_traces(legs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(passenger_id, kind, trace, is_left, is_sought): what each of the ``ids`` leaves behind and looks for in others.
+    """(passenger_id, kind, trace, rarity, is_left, is_sought): what each id leaves behind and looks for in others.
 
     Most traces are both. For a continued itinerary one id leaves an arrival, and the other looks
-    for one before a departure that its own legs don't lead to. All ids share the trace "name", so
-    those with nothing else in common are linked too.
+    for one before a departure that its own legs don't lead to. ``rarity`` is 1, but for a companion
+    it falls towards 0 with the share of all linked passengers who have that companion too.
     """
+    has_origin, whole = F.isnotnull("from_country"), F.lit(1.0)
 
-    def trace(kind: str, condition: Column, *parts: Column | str, left: bool = True, sought: bool = True) -> Column:
-        fields = {"kind": F.lit(kind), "trace": F.xxhash64(*parts), "is_left": F.lit(left), "is_sought": F.lit(sought)}
-        return F.when(condition, F.struct(*[value.alias(name) for name, value in fields.items()]))
+    def trace(
+        kind: str, *parts: Column | str, rarity: Column = whole, left: bool = True, sought: bool = True
+    ) -> Column:
+        fields = {"kind": kind, "trace": F.xxhash64(*parts), "rarity": rarity, "is_left": left, "is_sought": sought}
+        return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
-    always, has_origin = F.lit(True), F.isnotnull("from_country")
     period = F.floor(F.unix_date("flight_day") / HANDOVER_DAYS)
     is_loose_start = has_origin & ~F.col("previous.to_country").eqNullSafe(F.col("from_country"))
     of_a_leg = F.array(
-        trace("flight", always, "flight_id"),
-        trace("start", has_origin & F.isnull("previous"), "from_country"),
-        trace("handover", F.isnotnull("to_country"), "to_country", period, sought=False),
-        trace("handover", is_loose_start, "from_country", period, left=False),
-        trace("handover", is_loose_start, "from_country", period - 1, left=False),
+        trace("flight", "flight_id"),
+        F.when(has_origin & F.isnull("previous"), trace("start", "from_country")),
+        F.when(F.isnotnull("to_country"), trace("handover", "to_country", period, sought=False)),
+        F.when(is_loose_start, trace("handover", "from_country", period, left=False)),
+        F.when(is_loose_start, trace("handover", "from_country", period - 1, left=False)),
     )
     steps = with_earlier_legs(legs_of_passengers(legs, ids), "previous").rows
     flown = steps.select("passenger_id", F.inline(of_a_leg)).where(F.isnotnull("kind"))
 
     # A person's flights are split between their ids, so the threshold for a companion is lower here.
     edges = companion_edges(legs, more_than=2)
-    telling = skew_join(edges, graphs.degrees(edges).where(F.col("degree") <= TELLING_DEGREE), "node", "left_semi")
-    company = skew_join(telling.withColumnRenamed("neighbour", "passenger_id"), ids, "passenger_id", "left_semi")
-    accompanied = company.select("passenger_id", F.inline(F.array(trace("companion", always, "node"))))
-    named = ids.select("passenger_id", F.inline(F.array(trace("name", always, always))))
-    return materialize(flown.union(accompanied).union(named).distinct())
+    degrees = materialize(graphs.degrees(edges))
+    rarity = 1 - F.log(F.greatest(F.col("degree") - 1, F.lit(1))) / float(np.log(max(degrees.count(), 2)))
+    company = skew_join(edges.withColumnRenamed("neighbour", "passenger_id"), ids, "passenger_id", "left_semi")
+    company = skew_join(company, degrees, "node")
+    accompanied = company.select("passenger_id", F.inline(F.array(trace("companion", "node", rarity=rarity))))
+    by_trace = flown.union(accompanied).groupBy("passenger_id", *_TRACE, "rarity")
+    return materialize(by_trace.agg(F.max("is_left").alias("is_left"), F.max("is_sought").alias("is_sought")))
 
 
-def linked_ids(traces: DataFrame, names: DataFrame, spellings: DataFrame) -> DataFrame:
-    """(id1, id2, n_rivals) whose ``names`` match by ``spellings``, and a boolean column per kind of ``EVIDENCE``.
+class Suspects:
+    """The ids whose name another id has too, or nearly, with their traces.
 
-    An id is linked to the smallest id that left the same trace under a like name, not to all of
-    them. Links therefore grow with the traces, even for a name that a third of all profiles hold.
-    ``n_rivals`` is the number of ids that the name alone would fit as well.
+    ``ids`` has each one's ``n_names`` and ``n_rivals``: the other holders of its commonest name, 1 at
+    least. Each of the ``traces`` has ``n_sharers``: those of them who left it too, 1 at least.
     """
-    n_holders = names.groupBy("name").agg(F.count("*").alias("n_holders"))
-    named = skew_join(traces, materialize(skew_join(names, n_holders, "name")), "passenger_id")
-    by_trace = named.where("is_left").groupBy(F.col("name").alias("variant"), "kind", "trace")
-    holders = by_trace.agg(F.min("passenger_id").alias("holder_id"), F.min("n_holders").alias("n_variant_holders"))
-    matches = skew_join(skew_join(named.where("is_sought"), spellings, "name"), holders, ["variant", "kind", "trace"])
-
-    link = [F.least("passenger_id", "holder_id").alias("id1"), F.greatest("passenger_id", "holder_id").alias("id2")]
-    n_rivals = F.greatest("n_holders", "n_variant_holders") - (F.col("name") == F.col("variant")).cast("int")
-    evidence = [(F.count_if(F.col("kind") == kind) >= needed).alias(name) for name, (kind, needed) in EVIDENCE.items()]
-    by_link = matches.where(F.col("passenger_id") != F.col("holder_id")).groupBy(*link)
-    return by_link.agg(F.min(n_rivals).alias("n_rivals"), *evidence)
 
-
-def random_links(traces: DataFrame, ids: DataFrame) -> DataFrame:
-    """``linked_ids`` between strangers: the ``ids`` are dealt about two to a number, which serves as their name."""
-    numbers = ids.withColumn("name", F.pmod(F.xxhash64("passenger_id"), ids.count() // 2 + 1))
-    return linked_ids(traces, numbers, numbers.select("name", F.col("name").alias("variant")).distinct())
-
-
-def fit_match_probability(links: DataFrame, strangers: DataFrame, n_iterations: int = 200) -> Column:
-    """The chance that a row of ``linked_ids`` joins two ids of one person, as an expression of its columns.
-
-    The links without a rival are a mix of true matches and namesakes, and namesakes show evidence
-    as often as ``strangers`` do. Spark counts the at most 32 patterns of evidence, and the mix is
-    fitted to those counts. Rivals then divide a link's odds between them.
+    def __init__(self, legs: DataFrame, passengers: DataFrame):
+        name = F.concat_ws("\t", "first_key", "last_key")
+        names = keyed_profiles(passengers).select("passenger_id", name.alias("name"))
+        self.spellings = confusable_spellings(names, "name").select("name", "variant")
+        names = skew_join(names, names.groupBy("passenger_id").agg(F.count("*").alias("n_names")), "passenger_id")
+        names = skew_join(names, self.spellings, "name", "left_semi")
+        names = materialize(skew_join(names, names.groupBy("name").count(), "name"))
+        others = F.greatest(F.max("count") - 1, F.lit(1))
+        self.ids = materialize(names.groupBy("passenger_id", "n_names").agg(others.alias("n_rivals")))
+        self.names = materialize(skew_join(names.drop("count", "n_names"), self.ids, "passenger_id"))
+
+        traces = travel_traces(legs, self.ids.select("passenger_id"))
+        commonest = names.groupBy("passenger_id").agg(F.max(F.struct("count", "name"))["name"].alias("name"))
+        traces = skew_join(traces, commonest, "passenger_id")
+        n_sharers = F.greatest(F.count_if("is_left") - 1, F.lit(1))
+        sharers = traces.groupBy("name", *_TRACE).agg(n_sharers.alias("n_sharers"))
+        self.traces = materialize(skew_join(traces, sharers, ["name", *_TRACE]).drop("name"))
+
+    def without_rivals(self) -> DataFrame:
+        """The pairs of like-named ids that have one name each and nobody else to be mistaken for."""
+        alone = self.names.where((F.col("n_rivals") == 1) & (F.col("n_names") == 1))
+        return self._like_named(alone, alone)
+
+    def strangers(self) -> DataFrame:
+        """Random pairs: the ids are dealt about two to a number, and the outer two of each number are paired."""
+        lots = self.ids.groupBy(F.pmod(F.xxhash64("passenger_id"), self.ids.count() // 2 + 1))
+        pairs = lots.agg(F.min("passenger_id").alias("member1"), F.max("passenger_id").alias("member2"))
+        return pairs.select(*PAIR).where(F.col("member1") < F.col("member2"))
+
+    def candidates(self, most_sharers: int) -> DataFrame:
+        """All pairs of like-named ids that share a trace with at most so many sharers, and some more.
+
+        The traces of an id with many names aren't repeated for each. It is paired by name alone instead.
+        """
+        has_many_names = F.col("n_names") > NAMES_PER_ID.value(self.ids.sparkSession)
+        named = skew_join(self.traces, self.names.where(~has_many_names), "passenger_id")
+        telling = named.where(F.col("is_left") & (F.col("n_sharers") <= most_sharers))
+        by_trace = self._like_named(named.where("is_sought"), telling, also_on=_TRACE)
+        return by_trace.union(self._like_named(self.names.where(has_many_names), self.names))
+
+    def with_evidence(self, pairs: DataFrame) -> DataFrame:
+        """Add to distinct ``pairs`` each kind of ``EVIDENCE``, from 0 to 1, and ``n_rivals`` and ``n_name_pairs``.
+
+        Every trace of the id that has fewer is looked up in the other. A kind counts with its most
+        telling shared trace: its rarity over the square root of its sharers.
+        """
+        strength = F.when(F.col("is_left"), F.col("rarity") / F.sqrt("n_sharers"))
+        traces = self.traces.select("passenger_id", *_TRACE, strength, "is_sought")
+        walking = with_walker(pairs, traces.groupBy("passenger_id").count())
+        walked = skew_join(traces.toDF("member", *_TRACE, "left", "seeks"), walking, "member")
+        of_partners = traces.toDF("partner", *_TRACE, "partner_left", "partner_seeks")
+        shared = skew_join(walked, of_partners, ["partner", *_TRACE])
+
+        both_ways = [F.when(F.col("seeks"), F.col("partner_left")), F.when(F.col("partner_seeks"), F.col("left"))]
+        n_traces = F.sqrt(F.col("n_groups1")) * F.sqrt(F.col("n_groups2"))
+        hits_wanted = F.when(F.col("kind").isin("flight", "handover"), n_traces / TRACES_PER_HIT)
+        hit = F.explode(F.array_compact(F.array(*both_ways)))
+        found = shared.select(*pairs.columns, "kind", hits_wanted.alias("hits_wanted"), hit.alias("strength"))
+        evidence = []
+        for name, (kind, needed) in EVIDENCE.items():
+            of_kind = F.when(F.col("kind") == kind, F.col("strength"))
+            wanted = needed * F.max(F.when(F.col("kind") == kind, F.col("hits_wanted")))
+            worth = F.max(of_kind) * F.least(F.count(of_kind) / wanted, F.lit(1))
+            evidence.append(F.when(F.count(of_kind) >= needed, worth).otherwise(0.0).alias(name))
+        found = found.unionByName(walking.select(*pairs.columns), allowMissingColumns=True)
+        links = found.groupBy(*pairs.columns).agg(*evidence)
+        for side in "12":
+            of_side = self.ids.toDF(f"member{side}", f"n_names{side}", f"n_rivals{side}")
+            links = skew_join(links, of_side, f"member{side}")
+        odds = {"n_rivals": F.greatest("n_rivals1", "n_rivals2"), "n_name_pairs": F.col("n_names1") * F.col("n_names2")}
+        return links.withColumns(odds).select(*pairs.columns, *EVIDENCE, *odds)
+
+    def _like_named(self, seeking: DataFrame, sought: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+        variants = skew_join(seeking.select("passenger_id", "name", *also_on), self.spellings, "name")
+        holders = sought.select("passenger_id", "name", *also_on).toDF("holder_id", "variant", *also_on)
+        ends = ["passenger_id", "holder_id"]
+        matches = skew_join(variants, holders, ["variant", *also_on])
+        pairs = matches.select(F.least(*ends), F.greatest(*ends)).toDF(*PAIR)
+        return pairs.where(F.col("member1") < F.col("member2")).distinct()
+
+
+def fit_match_model(suspects: Suspects, n_iterations: int = 200) -> MatchModel:
+    """Learn what each kind of evidence is worth.
+
+    The pairs without a rival are a mix of true matches and namesakes, and namesakes show evidence as
+    often as strangers do. Spark counts the patterns of evidence, in tenths, and the mix is fitted to
+    those counts.
     """
-    by_chance, n_strangers = _evidence_patterns(strangers)
-    namesake_rates = (n_strangers @ by_chance + 1) / (n_strangers.sum() + 2)
-    shown, counts = _evidence_patterns(links.where(F.col("n_rivals") == 1))
+    strangers = suspects.strangers().withColumn("by_chance", F.lit(1))
+    examples = strangers.union(suspects.without_rivals().withColumn("by_chance", F.lit(0)))
+    patterns = suspects.with_evidence(examples).groupBy("by_chance", *[F.round(kind, 1) for kind in EVIDENCE]).count()
+    counted = np.array(sorted(patterns.collect()), dtype=float).reshape(-1, len(EVIDENCE) + 2)
+    of_strangers, of_links = counted[counted[:, 0] == 1, 1:], counted[counted[:, 0] == 0, 1:]
+    namesake_rates = (of_strangers[:, -1] @ of_strangers[:, :-1] + 1) / (of_strangers[:, -1].sum() + 2)
+    shown, counts = of_links[:, :-1], of_links[:, -1]
     is_match = shown.mean(axis=1)
     for _ in range(n_iterations):
         matches = counts * is_match
@@ -122,36 +210,27 @@ def fit_match_probability(links: DataFrame, strangers: DataFrame, n_iterations:
         weights = np.log(match_rates / namesake_rates) - if_absent
         base = np.log((matches.sum() + 1) / (counts.sum() - matches.sum() + 1)) + if_absent.sum()
         is_match = 1 / (1 + np.exp(-(base + shown @ weights)))
-    margin = float(base) + sum(float(weight) * F.col(kind).cast("int") for kind, weight in zip(EVIDENCE, weights))
-    return 1 / (1 + F.col("n_rivals") * F.exp(-margin))
+    return MatchModel(float(base), weights)
 
 
 def resolve_people(legs: DataFrame, passengers: DataFrame, min_probability: float) -> DataFrame:
     """One row per id that shares its person with another: person_id (the smallest), n_ids, and its best link."""
-    names = personal_names(passengers)
-    spellings = confusable_spellings(names, "name")
-    suspects = materialize(skew_join(names, spellings, "name", "left_semi"))
-    ids = materialize(suspects.select("passenger_id").distinct())
-    traces = travel_traces(legs, ids)
-    links = materialize(linked_ids(traces, suspects, spellings))
-
-    probability = fit_match_probability(links, random_links(traces, ids))
-    evidence = F.concat_ws(",", *[F.when(F.col(kind), kind) for kind in EVIDENCE])
-    scored = links.select("id1", "id2", probability.alias("probability"), evidence.alias("evidence"))
-    accepted = scored.where((F.col("probability") >= min_probability) & (F.col("evidence") != ""))
+    if not 0 < min_probability < 1:
+        raise ValueError("min_probability must be between 0 and 1")
+    suspects = Suspects(legs, passengers)
+    model = fit_match_model(suspects)
+    links = suspects.with_evidence(suspects.candidates(model.most_sharers(min_probability)))
+
+    evidence = F.concat_ws(",", *[F.when(F.col(kind) > 0, kind) for kind in EVIDENCE])
+    scored = links.select(*PAIR, model.probability().alias("probability"), evidence.alias("evidence"))
+    accepted = materialize(scored.where((F.col("probability") >= min_probability) & (F.col("evidence") != "")))
     people = graphs.connected_components(graphs.both_ways(accepted.drop("evidence")))
-    ends = accepted.selectExpr("stack(2, id1, id2, id2, id1) AS (passenger_id, matched_id)", "probability", "evidence")
+    ends = accepted.select(F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias("passenger_id", "matched_id"), "*")
     best = ends.groupBy("passenger_id").agg(F.max(F.struct("probability", "matched_id", "evidence")).alias("link"))
     resolved = people.toDF("passenger_id", "person_id", "n_ids").join(best, "passenger_id")
     return resolved.select("passenger_id", "person_id", "n_ids", "link.matched_id", "link.probability", "link.evidence")
 
 
-def _evidence_patterns(links: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Each combination of evidence that occurs, as a row of 0 and 1, and its number of links."""
-    counted = np.array(links.groupBy(*EVIDENCE).count().collect(), dtype=float).reshape(-1, len(EVIDENCE) + 1)
-    return counted[:, :-1], counted[:, -1]
-
-
 def same_person_resolution(spark: SparkSession, data_dir: str, min_probability: float = 0.8) -> DataFrame:
     """Learn which ids belong to one person, from like names, common companions and itineraries that continue."""
     return resolve_people(read_legs(spark, data_dir), read_table(spark, data_dir, "passengers"), min_probability)

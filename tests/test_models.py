@@ -1,6 +1,7 @@
 """The models beat simple baselines on held-out days, and never see those days."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -228,12 +229,97 @@ def test_a_planted_oddity_is_flagged_and_few_others_are(spark, medium_tables):
     # Made up for the test: one passenger with forty unconnected legs in four days.
     odd = legs_of(spark, [(-1, -n, f"x{n}", f"y{n}", f"2017-03-{1 + n % 4}") for n in range(1, 41)])
     measures = behaviour.behaviour_measures(read_legs(spark, medium_tables).union(odd))
-    result = behaviour.outliers(measures, 0.002).toPandas().set_index("passenger_id")
+    result = behaviour.outliers(measures, 4).toPandas().set_index("passenger_id")
     assert result.loc[-1, "is_flagged"]
     assert result["score"].rank(ascending=False)[-1] <= 3
     assert result["is_flagged"].mean() <= 0.01
 
 
+def ordinary_legs(n_passengers):
+    """Made up for the tests: one to three round trips for each passenger, alone and a week apart."""
+    draw, legs = random.Random(0), []
+    for who in range(n_passengers):
+        stops = ["uk", *(stop for _ in range(draw.randint(1, 3)) for stop in (draw.choice(["fr", "de", "it"]), "uk"))]
+        legs += trip(who, stops)
+    return legs
+
+
+def trip(who, stops, days_apart=7, first_flight=None):
+    first_flight = 1000 * who if first_flight is None else first_flight
+    days = (str(date(2017, 1, 1) + timedelta(days=step * days_apart)) for step in range(len(stops)))
+    return [(who, first_flight + step, *leg) for step, leg in enumerate(zip(stops, stops[1:], days))]
+
+
+def flagged(spark, legs):
+    result = behaviour.outliers(behaviour.behaviour_measures(legs_of(spark, legs)), 4)
+    return dict(result.where("is_flagged").select("passenger_id", "main_reason").collect())
+
+
+def test_each_kind_of_oddity_is_flagged_for_its_reason(spark):
+    crew = range(-40, -20)
+    oddities = [
+        *trip(-1, ["uk", "fr"] * 60),
+        *trip(-2, [f"x{number}" for number in range(6)]),
+        *[(*leg[:2], "uk", "fr", leg[4]) for leg in trip(-3, range(10))],
+        *trip(-4, ["uk", "fr"] * 5, days_apart=0),
+        *[leg for who in crew for leg in trip(who, ["uk", "de"] * 3, first_flight=-900)],
+    ]
+    reasons = {-1: "n_legs", -2: "route_rarity", -3: "break_share", -4: "same_day_share"}
+    assert flagged(spark, ordinary_legs(400) + oddities) == reasons | dict.fromkeys(crew, "n_companions")
+
+
+def test_an_oddity_stands_out_among_few_and_nobody_need_be_flagged(spark):
+    assert flagged(spark, ordinary_legs(8) + trip(-1, ["uk", "fr"] * 5, days_apart=0)) == {-1: "same_day_share"}
+    assert flagged(spark, ordinary_legs(2000)) == {}
+
+
+def test_every_day_counts_in_full_and_a_stray_year_does_no_harm(spark):
+    countries = table_of(spark, "countries", [("uk", "U", "A"), ("fr", "F", "A")])
+    daily = [(1, day, "uk", "fr", str(date(2017, 1, 1) + timedelta(days=day))) for day in range(365)]
+
+    def totals(*extra):
+        days = forecast.forecast_departures(legs_of(spark, [*daily, *extra]), countries, date(2017, 12, 31), 7)
+        return dict(days.groupBy("country_code").sum("forecast_legs").collect())
+
+    assert totals((1, 1, "fr", "uk", "0217-01-01")) == pytest.approx({"uk": 7, "fr": 0})
+    assert totals((1, 1, "fr", "uk", "2017-01-01"))["fr"] > 0.005
+    spike = (1, 1, "fr", "uk", "2017-12-01")
+    assert totals(*[spike] * 40)["fr"] > 1.8 * totals(*[spike] * 20)["fr"]
+
+
+def twice_registered(n_people):
+    """Made up for the tests: people with two ids on one flight, and as many pairs of namesakes who never meet."""
+    profiles, legs = [], []
+    for number in range(2 * n_people):
+        for who in (1000 + 2 * number, 1001 + 2 * number):
+            flight = number if number < n_people else who
+            profiles.append((who, "Ann", str(number) * 4))
+            legs.append((who, 10_000 + flight, f"c{flight}", "zz", "2017-01-05"))
+    return profiles, legs
+
+
+def test_neither_many_names_nor_a_smaller_namesake_hide_a_pair(spark):
+    profiles, legs = twice_registered(100)
+    profiles += [(1, "Bea", letter * 5) for letter in "abcdefghi"] + [(2, "Bea", "aaaaa")]
+    legs += [(who, 1, "fr", "de", "2017-01-05") for who in (1, 2)]
+    profiles += [(who, "Cy", "Long") for who in (3, 4, 5, 6)]
+    legs += [(3, 2, "es", "de", "2017-01-05"), (4, 3, "it", "de", "2017-01-05")]
+    legs += [(who, 2, "it", "de", "2017-01-05") for who in (5, 6)]
+    people = identity.resolve_people(legs_of(spark, legs), table_of(spark, "passengers", profiles), 0.8)
+    assert rows_of(people.where("passenger_id < 1000").select("passenger_id", "person_id", "evidence")) == [
+        (who, person, "same_flight,same_start") for who, person in [(1, 1), (2, 1), (5, 5), (6, 5)]
+    ]
+
+
+def test_a_companion_of_many_counts_for_less_but_counts(spark):
+    escorts = {**dict.fromkeys(range(101), -1), 200: -2, 201: -2, **{who: -who for who in range(300, 500)}}
+    seats = [(one, 10 * who + n) for who, escort in escorts.items() for one in (who, escort) for n in range(3)]
+    profiles = table_of(spark, "passengers", [(0, "Al", "Ho"), (1, "Al", "Ho"), (200, "Bo", "Yi"), (201, "Bo", "Yi")])
+    suspects = identity.Suspects(legs_of(spark, [(*seat, None, None, "2017-01-05") for seat in seats]), profiles)
+    links = dict(suspects.with_evidence(suspects.candidates(1)).select("member1", "common_companion").collect())
+    assert 0.2 < links[0] < links[200] == 1
+
+
 def test_a_traveller_split_over_two_ids_is_put_together_again(spark, medium_tables):
     legs, passengers = read_legs(spark, medium_tables), read_table(spark, medium_tables, "passengers")
     chosen = ask(
@@ -257,4 +343,4 @@ def test_a_traveller_split_over_two_ids_is_put_together_again(spark, medium_tabl
         return np.mean([person_of.get(one, one) == person_of.get(other, other) for one, other in pairs])
 
     assert share_joined([(row[0], -row[0]) for row in split]) >= 0.8
-    assert share_joined([(one[0], other[0]) for one, other in zip(strangers[:30], strangers[30:])]) <= 0.2
+    assert share_joined([(one[0], other[0]) for one, other in zip(strangers[:30], strangers[30:])]) <= 0.04
