@@ -7,6 +7,8 @@ Similarity Joins with Theoretical Guarantees" (SIGMOD 2018):
 * Most members *sign*. Groups are dealt into N classes, so two members with more than N groups in
   common share two of one class. Members meet only under such a signature of two groups, and the few
   who do are checked against each other's full lists. A member's groups of one class are its *hand*.
+  A party would meet again under every two of its groups, so where the counted buckets that begin with
+  one group would make more pairs than their members together, those members are paired once instead.
 * A member whose hands would be too large *probes*: it is joined to the members of its groups row by
   row, and is never gathered into a list.
 
@@ -20,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.operators.joins import broadcast_if_few, skew_join
+from legwork.operators.joins import broadcast_if_few, n_partitions, skew_join
 from legwork.operators.ranking import top_per_key
 from legwork.scratch import checkpoint, materialize
 from legwork.session import CROWD_SIZE, HAND_SIZE
@@ -69,21 +71,32 @@ def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     than its partner does.
     """
     memberships = memberships.toDF("member", "group")
-    sizes = memberships.groupBy("member").count()
+    sized = with_walker(pairs, memberships.groupBy("member").count())
+    walked = skew_join(memberships, sized, "member")
+    shared = skew_join(walked, memberships.toDF("partner", "group"), ["partner", "group"], "left_semi")
+    return count_per_pair(sized.drop("member", "partner"), shared)
+
+
+def with_walker(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The stored ``pairs`` with ``n_groups1`` and ``n_groups2`` from the (member, size) table ``sizes``.
+
+    ``member`` is the one of the two with fewer groups, and ``partner`` the other.
+    """
     sized = skew_join(pairs, sizes.toDF("member1", "n_groups1"), "member1", "left")
     sized = skew_join(sized, sizes.toDF("member2", "n_groups2"), "member2", "left")
     size_columns = ["n_groups1", "n_groups2"]
-    sized = materialize(sized.fillna(0, size_columns).select(*pairs.columns, *size_columns))
-
     first_walks = F.col("n_groups1") <= F.col("n_groups2")
     roles = {
         "member": F.when(first_walks, F.col("member1")).otherwise(F.col("member2")),
         "partner": F.when(first_walks, F.col("member2")).otherwise(F.col("member1")),
     }
-    walked = skew_join(memberships, sized.withColumns(roles), "member")
-    shared = skew_join(walked, memberships.toDF("partner", "group"), ["partner", "group"], "left_semi")
-    terms = sized.withColumn("n_together", F.lit(0)).union(shared.select(*sized.columns, F.lit(1)))
-    return terms.groupBy(*sized.columns).agg(F.sum("n_together").alias("n_together"))
+    return materialize(sized.fillna(0, size_columns).select(*pairs.columns, *size_columns).withColumns(roles))
+
+
+def count_per_pair(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add to the distinct ``pairs`` ``n_together``: the number of their copies in ``shared``, which may be 0."""
+    terms = pairs.withColumn("n_together", F.lit(0)).union(shared.select(*pairs.columns, F.lit(1)))
+    return terms.groupBy(*pairs.columns).agg(F.sum("n_together").alias("n_together"))
 
 
 def _meet(
@@ -146,10 +159,11 @@ def _group_lists(memberships: DataFrame, crowds: DataFrame | None, scope: list[s
 
 
 def _signatures(lists: DataFrame, scope: list[str]) -> DataFrame:
-    """(signature, list_no) for each list and choice of two groups from one of its hands.
+    """(lead, second, list_no) for each list and choice of two groups from one of its hands.
 
     Each class of ordinary groups is a hand, which finds every pair that shares no crowded group.
     Members of a crowded group get one more hand: all their groups but the ``more_than - 1`` largest.
+    The lead stands for the hand and the first group, and for the second too if the first is crowded.
     """
     n_classes, n_groups, hand_no = F.col("more_than"), F.size("groups"), F.col("hand_no")
     has_crowd = F.col("n_ordinary") < n_groups
@@ -158,25 +172,40 @@ def _signatures(lists: DataFrame, scope: list[str]) -> DataFrame:
     hand = F.when(hand_no < n_classes, one_class).otherwise(F.slice("groups", 1, n_groups - n_classes + 1))
     hand_numbers = F.sequence(F.lit(0), n_classes - 1 + has_crowd.cast("int"))
     later_groups = F.slice("hand", F.col("index") + 2, F.size("hand"))
+    lead = F.xxhash64("hand_key", "first", F.when(F.col("index") >= F.col("n_ordinary"), F.col("second")))
     return (
         lists.withColumn("hand_no", F.explode(hand_numbers))
-        .select("list_no", F.xxhash64(*scope, hand_no).alias("hand_key"), hand.alias("hand"))
+        .select("list_no", "n_ordinary", F.xxhash64(*scope, hand_no).alias("hand_key"), hand.alias("hand"))
         .select("*", F.posexplode("hand").alias("index", "first"))
         .withColumn("second", F.explode(later_groups))
-        .select(F.xxhash64("hand_key", "first", "second").alias("signature"), "list_no")
+        .select(lead.alias("lead"), "second", "list_no")
     )
 
 
-def _meet_signers(lists: DataFrame, scope: list[str]) -> DataFrame:
-    # Spark doesn't count exploded rows when it estimates sizes, and would broadcast the signatures.
-    signatures = _signatures(lists, scope).hint("merge")
-    candidates = (
-        signatures.toDF("signature", "list1")
-        .join(signatures.toDF("signature", "list2"), "signature")
+def _candidates(signatures: DataFrame) -> DataFrame:
+    """The distinct ``list1 < list2`` that have a signature in common, and some that only have a lead in common."""
+    by_second, second = Window.partitionBy("lead").orderBy("second"), F.col("second")
+    is_shared = (F.lag(second).over(by_second) == second) | (F.lead(second).over(by_second) == second)
+    shared = signatures.repartition(n_partitions(signatures), "lead").withColumn("is_shared", is_shared)
+    buckets = shared.where("is_shared").groupBy("lead", "second").agg(F.collect_list("list_no").alias("bucket"))
+    leads = buckets.groupBy("lead").agg(F.collect_set(F.sort_array("bucket")).alias("buckets"))
+
+    everyone = F.sort_array(F.array_distinct(F.flatten("buckets")))
+    n_pairs_apart = F.aggregate("buckets", F.lit(0.0), lambda total, bucket: total + F.size(bucket) ** 2)
+    parties = F.when(n_pairs_apart > F.size(everyone) ** 2, F.array(everyone)).otherwise(F.col("buckets"))
+    return (
+        leads.select(F.explode(parties).alias("party"))
+        .repartition(n_partitions(signatures), "party")
+        .distinct()
+        .select("party", F.posexplode("party").alias("index", "list1"))
+        .select("list1", F.explode(F.slice("party", F.col("index") + 2, F.size("party"))).alias("list2"))
         .where(F.col("list1") < F.col("list2"))
-        .select("list1", "list2")
         .distinct()
     )
+
+
+def _meet_signers(lists: DataFrame, scope: list[str]) -> DataFrame:
+    candidates = _candidates(_signatures(lists, scope))
     side = lists.select("list_no", "member", "groups", *scope)
     return (
         candidates.join(side.toDF("list1", "member", "groups", *scope), "list1")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from legwork.operators.cooccurrence import PAIR, shared_groups
 from legwork.operators.graphs import both_ways, upward_edges
-from legwork.operators.joins import skew_join
-from legwork.scratch import checkpoint, materialize
+from legwork.operators.joins import skew_join, spread_join
+from legwork.scratch import materialize
 
 
 def frequent_trios(rows: DataFrame, member: str, group: str, more_than: int) -> DataFrame:
     """(members, n_together) for every three members, ascending, that more than ``more_than`` groups all hold."""
-    upward, companies = _companies(rows, member, group, more_than)
+    shared, upward = _frequent_pairs(rows, member, group, more_than)
+    companies = materialize(_companies(shared, upward).groupBy("anchor", "company").agg(F.count("*").alias("n_groups")))
     above = upward.groupBy(F.col("node").alias("second")).agg(F.collect_list("neighbour").alias("above"))
     with_second = companies.where(F.size("company") > 1).withColumn("second", F.explode("company"))
     return (
@@ -36,57 +37,61 @@ def maximal_sets(rows: DataFrame, member: str, group: str, more_than: int) -> Da
 
     Growing sets member by member would visit all 2^k subsets of a set of k. But a maximal set is
     exactly what any ``more_than + 1`` of its groups have in common, so it is reached by intersecting
-    groups instead, in ``more_than`` steps whatever its size.
+    groups instead, in ``more_than`` steps whatever its size. Such a set is maximal unless an outsider
+    is in over ``more_than`` of its groups, and only a frequent partner of its anchor can be.
     """
-    _, companies = _companies(rows, member, group, more_than)
-    members = F.sort_array(F.array_append("common", F.col("anchor"))).alias("members")
-    candidates = checkpoint(_frequent_intersections(companies, more_than).select("anchor", "common", members))
-
-    rivals = candidates.select(F.explode("members").alias("anchor"), F.col("members").alias("rival"))
-    is_outdone = (F.size("rival") > F.size("members")) & _is_subset("members", "rival")
-    outdone = skew_join(rivals.where(F.size("rival") > 2), candidates, "anchor").where(is_outdone)
-    maximal = candidates.join(outdone.select("members").distinct(), "members", "left_anti")
-    supporting = skew_join(companies, maximal, "anchor").where(_is_subset("common", "company"))
-    return supporting.groupBy("members").agg(F.sum("n_groups").alias("n_together"))
-
+    shared, upward = _frequent_pairs(rows, member, group, more_than)
+    by_group = materialize(_companies(shared, upward))
+    # Groups with the same company are one row, which the smallest of them names.
+    figures = [F.min("group").alias("company_id"), F.count("*").alias("n_groups")]
+    companies = materialize(by_group.groupBy("anchor", "company").agg(*figures))
+    sets = _frequent_intersections(companies, more_than)
+    sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
+
+    held = spread_join(sets, companies, "anchor").where(_is_subset("common", "company"))
+    held = materialize(held.select("set_no", "anchor", "company_id", "n_groups"))
+    partners = shared.select(F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias("anchor", "partner"), "group")
+    named = skew_join(by_group, companies, ["anchor", "company"]).select("anchor", "group", "company_id")
+    attendance = skew_join(partners, named, ["anchor", "group"]).groupBy("anchor", "company_id", "partner").count()
+    along = spread_join(held, materialize(attendance), ["anchor", "company_id"]).groupBy("set_no", "partner")
+    regulars = along.agg(F.sum("count").alias("n_along")).where(F.col("n_along") > more_than).groupBy("set_no").count()
+
+    maximal = sets.join(regulars, "set_no").where(F.col("count") == F.size("common"))
+    supported = maximal.join(held.groupBy("set_no").agg(F.sum("n_groups").alias("n_together")), "set_no")
+    return supported.select(F.sort_array(F.array_append("common", F.col("anchor"))).alias("members"), "n_together")
+
+
+def _frequent_pairs(rows: DataFrame, member: str, group: str, more_than: int) -> tuple[DataFrame, DataFrame]:
+    """The (member1, member2, group) of the frequent pairs, and those pairs as upward edges."""
+    shared = materialize(shared_groups(rows, member, group, more_than).select(*PAIR, "group"))
+    edges = both_ways(shared.groupBy(*PAIR).count().where(F.col("count") > more_than))
+    frequent = skew_join(shared, edges.toDF(*PAIR, "weight"), PAIR, "left_semi")
+    return frequent, materialize(upward_edges(edges))
 
-def _companies(rows: DataFrame, member: str, group: str, more_than: int) -> tuple[DataFrame, DataFrame]:
-    """The frequent pairs as upward edges, and the companies (anchor, company, n_groups).
 
-    A company is the sorted list of an anchor's upward partners in one group. Groups with the same
-    company are one row.
-    """
-    shared = materialize(shared_groups(rows, member, group, more_than).select(*PAIR, "group"))
-    upward = materialize(upward_edges(both_ways(shared.groupBy(*PAIR).count().where(F.col("count") > more_than))))
+def _companies(shared: DataFrame, upward: DataFrame) -> DataFrame:
+    """(anchor, group, company), where the company is the sorted list of the anchor's upward partners in the group."""
     pairs = upward.withColumns({"member1": F.least("node", "neighbour"), "member2": F.greatest("node", "neighbour")})
-    companies = (
-        skew_join(shared, pairs, PAIR)
-        .groupBy(F.col("node").alias("anchor"), "group")
-        .agg(F.sort_array(F.collect_list("neighbour")).alias("company"))
-        .groupBy("anchor", "company")
-        .agg(F.count("*").alias("n_groups"))
-    )
-    return upward, materialize(companies)
+    by_group = skew_join(shared, pairs, PAIR).groupBy(F.col("node").alias("anchor"), "group")
+    return by_group.agg(F.sort_array(F.collect_list("neighbour")).alias("company"))
 
 
 def _frequent_intersections(companies: DataFrame, more_than: int) -> DataFrame:
     """The distinct (anchor, common): what some of an anchor's companies with enough groups have in common."""
-    reached = companies.select(
-        "anchor", F.col("company").alias("common"), F.col("n_groups").alias("support"), F.col("company").alias("last")
-    )
+    reached = companies.selectExpr("anchor", "company AS common", "n_groups AS support", "company_id AS last")
     is_frequent = F.col("support") > more_than
     levels = [reached]
     for _ in range(more_than):
         # Companies are taken in ascending order, so none counts twice. Of several ways to the same
         # state, the one that ends earliest can go on wherever the others can.
         extended = (
-            skew_join(reached.where(~is_frequent), companies, "anchor")
-            .where(F.col("company") > F.col("last"))
+            spread_join(reached.where(~is_frequent), companies, "anchor")
+            .where(F.col("company_id") > F.col("last"))
             .withColumn("common", F.array_intersect("common", "company"))
             .withColumn("support", F.least(F.col("support") + F.col("n_groups"), F.lit(more_than + 1)))
             .where(F.size("common") > 0)
         )
-        reached = checkpoint(extended.groupBy("anchor", "common", "support").agg(F.min("company").alias("last")))
+        reached = materialize(extended.groupBy("anchor", "common", "support").agg(F.min("company_id").alias("last")))
         levels.append(reached)
     return reduce(DataFrame.union, levels).where(is_frequent).select("anchor", "common").distinct()
 

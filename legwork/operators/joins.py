@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from legwork.session import BROADCAST_ROWS
 
+ROWS_PER_PIECE = 256
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, keys, how)`` for a ``left`` in which one key may hold any share of the rows.
@@ -27,6 +29,25 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     return joined.drop("_key_hash")
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """The inner join of two stored tables, for when a key's rows are few but multiply to very many.
+
+    Adaptive execution goes by the size of the input, so it would leave such a key to one task. Here
+    each key's rows of ``left`` are dealt into pieces, and those of ``right`` are copied to each piece.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    pieces = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("_n_pieces"))
+    dealt = skew_join(left, pieces, keys).withColumn("_piece", F.pmod(F.xxhash64(*left.columns), "_n_pieces"))
+    copied = skew_join(right, pieces, keys).withColumn("_piece", F.explode(F.expr("sequence(0, _n_pieces - 1)")))
+    by_piece = [*keys, "_piece"]
+    return dealt.repartition(n_partitions(left), *by_piece).join(copied, by_piece).drop("_piece", "_n_pieces")
+
+
+def n_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. A shuffle that names it isn't merged into fewer tasks."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a narrow table of at most ``n_rows`` for broadcast if that is few; otherwise it is joined by shuffle."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.value(rows.sparkSession) else rows

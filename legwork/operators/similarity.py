@@ -1,15 +1,16 @@
 """Members with equal or similar sets of groups, and texts that are one edit apart."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.operators.cooccurrence import PAIR, count_shared
+from legwork.operators.cooccurrence import PAIR, count_shared, frequent_pairs
+from legwork.operators.crowds import FINGERPRINT, Crowds, set_fingerprints
 from legwork.operators.joins import skew_join
-from legwork.scratch import checkpoint, materialize
+from legwork.scratch import materialize
 
-N_BANDS = 20
 N_STRETCHES = 12
 
 
@@ -20,12 +21,9 @@ def equal_sets(rows: DataFrame, member: str, group: str, min_groups: int) -> Dat
     then compared in full with that of their ``leader``, the smallest member.
     """
     memberships = _memberships(rows, member, group)
-    fingerprint = ["n_groups", "print1", "print2"]
-    halves = [F.bit_xor(F.xxhash64(F.lit(name), "group")).alias(name) for name in fingerprint[1:]]
-    prints = memberships.groupBy("member").agg(F.count("*").alias("n_groups"), *halves)
-    prints = prints.where(F.col("n_groups") >= min_groups)
-    classes = prints.groupBy(*fingerprint).agg(F.min("member").alias("member1"), F.count("*").alias("n_members"))
-    matched = skew_join(prints, classes.where(F.col("n_members") > 1), fingerprint)
+    prints = set_fingerprints(memberships).where(F.col("n_groups") >= min_groups)
+    classes = prints.groupBy(*FINGERPRINT).agg(F.min("member").alias("member1"), F.count("*").alias("n_members"))
+    matched = skew_join(prints, classes.where(F.col("n_members") > 1), FINGERPRINT)
     pairs = matched.select("member1", F.col("member").alias("member2"), "n_members")
     n_groups = F.when(F.col("n_together") == F.col("n_groups2"), F.col("n_together")).otherwise(
         F.raise_error("two different sets have the same 128-bit fingerprint")
@@ -35,32 +33,61 @@ def equal_sets(rows: DataFrame, member: str, group: str, min_groups: int) -> Dat
     )
 
 
-def similar_sets(
-    rows: DataFrame, member: str, group: str, min_jaccard: float, min_groups: int, n_bands: int = N_BANDS
-) -> DataFrame:
-    """(member1, member2, n_together, jaccard) for nearly all pairs whose sets of groups are that similar.
+def similar_sets(rows: DataFrame, member: str, group: str, min_jaccard: float, min_groups: int) -> DataFrame:
+    """(member1, member2, n_together, jaccard) for all pairs whose sets of ``min_groups`` or more are that similar.
 
-    Candidates come from MinHash. Each band deals the groups into two halves and keeps the lowest
-    hash of each, so a match means two different groups in common and no single crowded group can
-    bring its members together. A pair at 0.6 agrees on a band with a chance of at least 0.28, which
-    20 bands turn into 99.8%; equal sets always match. The figures of every reported pair are exact.
+    Pairs that share two ordinary groups come from the pair operator, which never lists those that
+    share one. Any other similar pair owes its overlap to crowds; see ``_similar_through_crowds``.
     """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError("min_jaccard must be above 0 and at most 1")
     memberships = _memberships(rows, member, group)
-    bands = [F.bit_xor(F.xxhash64("group"))]
-    for band_no in range(n_bands):
-        draw = F.xxhash64(F.lit(band_no), "group")
-        even, odd = (F.min(F.when(draw.bitwiseAND(1) == half, draw)) for half in (0, 1))
-        bands.append(even.bitwiseXOR(odd))
-    sketches = memberships.groupBy("member").agg(F.array(*bands).alias("bands"), F.count("*").alias("n_groups"))
-    sketches = checkpoint(sketches.where(F.col("n_groups") >= min_groups))
-    buckets = sketches.select(F.explode("bands").alias("bucket"), "member").hint("merge")
-    candidates = buckets.toDF("bucket", "member1").join(buckets.toDF("bucket", "member2"), "bucket")
-    candidates = candidates.where(F.col("member1") < F.col("member2")).select(*PAIR).distinct()
-    jaccard = F.col("n_together") / (F.col("n_groups1") + F.col("n_groups2") - F.col("n_together"))
-    scored = count_shared(candidates, memberships).select(*PAIR, "n_together", jaccard.alias("jaccard"))
+    sizes = materialize(memberships.groupBy("member").count().where(F.col("count") >= min_groups))
+    crowds = Crowds(memberships)
+    fewest_shared = math.ceil(round(min_jaccard * min_groups, 9))
+    relies_on_one = crowds.exist or fewest_shared < 2
+
+    pairs = frequent_pairs(crowds.ordinary, "member", "group", 1 if relies_on_one else fewest_shared - 1)
+    for side in "12":
+        pairs = skew_join(pairs, sizes.toDF(f"member{side}", f"n_groups{side}"), f"member{side}")
+    if relies_on_one:
+        of_like_size = pairs.where(_jaccard(F.least("n_groups1", "n_groups2")) >= min_jaccard).select(*PAIR)
+        candidates = of_like_size.union(_similar_through_crowds(crowds, sizes, min_jaccard))
+        pairs = count_shared(candidates.distinct(), memberships)
+    scored = pairs.select(*PAIR, "n_together", _jaccard(F.col("n_together")).alias("jaccard"))
     return scored.where(F.col("jaccard") >= min_jaccard)
 
 
+def _similar_through_crowds(crowds: Crowds, sizes: DataFrame, min_jaccard: float) -> DataFrame:
+    """Candidates that include every similar pair with at most one ordinary group in common.
+
+    With groups in order of size, such a pair shares no more than its first common group and the
+    crowds after it, which is each member's *reach* from there. These are the prefix, length and
+    position filters of Xiao, Wang, Lin and Yu (2008). They are applied to each combination of size and
+    reach in a group, before any members are paired.
+    """
+    largest_first = Window.partitionBy("member").orderBy(F.desc("crowd"), "group")
+    n_crowds = crowds.crowded.groupBy("member").agg(F.count("*").alias("n_crowds"))
+    members = sizes.toDF("member", "n_groups").join(n_crowds, "member", "left").fillna(0, ["n_crowds"])
+    members = materialize(members.where((F.col("n_crowds") + 1) / F.col("n_groups") >= min_jaccard))
+    in_crowds = skew_join(skew_join(crowds.crowded, members, "member"), crowds.sizes, "group")
+    seats = skew_join(crowds.ordinary, members, "member").select("group", "n_groups", F.col("n_crowds") + 1, "member")
+    seats = seats.union(in_crowds.select("group", "n_groups", F.row_number().over(largest_first), "member"))
+    seats = materialize(seats.toDF("group", "n_groups", "reach", "member"))
+
+    first, second = (["group", f"n_groups{side}", f"reach{side}"] for side in "12")
+    kinds = seats.drop("member").distinct()
+    may_match = skew_join(kinds.toDF(*first), kinds.toDF(*second), "group")
+    may_match = may_match.where(_jaccard(F.least("reach1", "reach2")) >= min_jaccard)
+    seeking = skew_join(seats.toDF(*first, "member1"), may_match, first)
+    pairs = skew_join(seeking, seats.toDF(*second, "member2"), second)
+    return pairs.where(F.col("member1") < F.col("member2")).select(*PAIR)
+
+
+def _jaccard(n_together: Column) -> Column:
+    return n_together / (F.col("n_groups1") + F.col("n_groups2") - n_together)
+
+
 def within_one_edit(rows: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
     """(block, text, variant, distance) for all non-empty texts of a block at edit distance 0 or 1, both ways.
 

@@ -1,115 +1,26 @@
 """Everyone a passenger has flown with, even once: their closest companions, and the circles of the top flyers."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from legwork.operators.joins import broadcast_if_few, skew_join
-from legwork.operators.ranking import top_per_key
-from legwork.plans.legs import (
-    COMPANION_FLIGHTS,
-    IDS,
-    PASSENGER_PAIR,
-    companions,
-    having,
-    read_legs,
-    seats,
-    with_each_passenger,
-)
+from legwork.operators.joins import broadcast_if_few
+from legwork.operators.partners import circles, closest_members
+from legwork.plans.legs import COMPANION_FLIGHTS, IDS, having, read_legs, seats
 from legwork.plans.reports import DEFAULTS, flight_counts, top_flyers
 from legwork.scratch import checkpoint, materialize
 
 
-class FullestFlight:
-    """The flight with the most rows among distinct ``seats``.
-
-    A placeholder id can put most passengers on one flight. Jobs whose work per passenger grows with
-    the size of their flights leave that one out and add what it contributes afterwards.
-    """
-
-    def __init__(self, aboard: DataFrame):
-        sizes = aboard.groupBy("flight_id").count()
-        flight_id, self.n_passengers = sizes.orderBy(F.desc("count"), "flight_id").first() or (None, 0)
-        self.matches = F.col("flight_id") == flight_id
-        self._aboard = aboard
-
-    @cached_property
-    def passengers(self) -> DataFrame:
-        """(passenger_id, on_fullest) of those aboard, where the latter is always true."""
-        return materialize(self._aboard.where(self.matches).select("passenger_id", F.lit(True).alias("on_fullest")))
-
-    def add_to(self, pairs: DataFrame) -> DataFrame:
-        """Add this flight to the ``n_together`` of the ``pairs`` who share it, and mark them in ``share_fullest``."""
-        share = (F.col("on_fullest1") & F.col("on_fullest2")).eqNullSafe(True)
-        completed = {"share_fullest": share, "n_together": F.col("n_together") + share.cast("int")}
-        return with_each_passenger(pairs, self.passengers, how="left").withColumns(completed)
-
-
 def closest_partners(legs: DataFrame, top: int) -> DataFrame:
-    """Each passenger's ``top`` fellow travellers by shared flights; ties go to the smaller id.
-
-    Those met twice or more come from the pair operator. Among those met once only the smallest ids
-    can get a place, and they are among the ``top + 1`` smallest on one of the passenger's flights.
-    Since the fullest flight is counted last, these are taken both from its passengers and from the rest.
-    """
-    aboard = materialize(seats(legs))
-    fullest = FullestFlight(aboard)
-    both_ways = F.stack(F.lit(2), *PASSENGER_PAIR, *reversed(PASSENGER_PAIR)).alias(*PASSENGER_PAIR)
-    repeated = companions(aboard.where(~fullest.matches), more_than=1).select(both_ways, "n_together")
-
-    marked = skew_join(aboard, fullest.passengers, "passenger_id", "left")
-    smallest = top_per_key(marked, ["flight_id", "on_fullest"], ["passenger_id"], top + 1)
-    met = _meetings(aboard, smallest).select(*PASSENGER_PAIR, F.when(fullest.matches, 0).otherwise(1))
-
-    partners = repeated.union(met).groupBy(*PASSENGER_PAIR).agg(F.max("n_together").alias("n_together"))
-    ranked = top_per_key(fullest.add_to(partners), ["passenger1_id"], [F.desc("n_together"), "passenger2_id"], top)
-    named = ranked.withColumnsRenamed({"passenger1_id": "passenger_id", "passenger2_id": "companion_id"})
-    return named.select("passenger_id", "place", "companion_id", "n_together")
+    """Each passenger's ``top`` fellow travellers by shared flights; ties go to the smaller id."""
+    return closest_members(materialize(seats(legs)), top).toDF("passenger_id", "place", "companion_id", "n_together")
 
 
 def flyer_circles(legs: DataFrame, top: int, more_than: int) -> DataFrame:
     """For the ``top`` flyers: flights, people met, companions, and flights with a companion aboard."""
-    if more_than < 1:
-        raise ValueError("companions are met more than once, so more_than must be 1 or more")
     flyers = checkpoint(top_flyers(flight_counts(having(legs, IDS)), top).withColumnRenamed("n_flights", "n_legs"))
-    aboard = materialize(seats(legs))
-    fullest = FullestFlight(aboard)
-    own_flights = materialize(skew_join(aboard, broadcast_if_few(flyers, top), "passenger_id", "left_semi"))
-    meetings = _meetings(own_flights.where(~fullest.matches), aboard)
-    people = materialize(fullest.add_to(meetings.groupBy(*PASSENGER_PAIR).agg(F.count("*").alias("n_together"))))
-    is_companion, flyer = F.col("n_together") > more_than, F.col("passenger1_id").alias("passenger_id")
-    accompanied = skew_join(meetings, people.where(is_companion), PASSENGER_PAIR, "left_semi")
-
-    circles = flyers
-    for figures in [
-        own_flights.groupBy("passenger_id").agg(
-            F.count("*").alias("n_flights"),
-            (F.count_if(fullest.matches) * (fullest.n_passengers - 1)).alias("met_on_fullest"),
-        ),
-        people.groupBy(flyer).agg(
-            F.count_if(~F.col("share_fullest")).alias("met_elsewhere"),
-            F.count_if(is_companion).alias("n_companions"),
-            F.max(is_companion & F.col("share_fullest")).cast("int").alias("accompanied_on_fullest"),
-        ),
-        accompanied.groupBy(flyer).agg(F.count_distinct("flight_id").alias("accompanied_elsewhere")),
-    ]:
-        circles = circles.join(figures, "passenger_id", "left")
-    return circles.fillna(0).select(
-        "passenger_id",
-        "place",
-        "n_legs",
-        "n_flights",
-        (F.col("met_on_fullest") + F.col("met_elsewhere")).alias("n_people_met"),
-        "n_companions",
-        (F.col("accompanied_on_fullest") + F.col("accompanied_elsewhere")).alias("n_accompanied"),
-    )
-
-
-def _meetings(first: DataFrame, second: DataFrame) -> DataFrame:
-    """(pair, flight_id) of different passengers from two tables of seats, one of which has few seats per flight."""
-    sides = [side.select(*IDS).toDF(name, "flight_id") for side, name in zip([first, second], PASSENGER_PAIR)]
-    return skew_join(*sides, "flight_id").where(F.col("passenger1_id") != F.col("passenger2_id"))
+    chosen = broadcast_if_few(flyers.select("passenger_id").toDF("member"), top)
+    figures = circles(materialize(seats(legs)), chosen, more_than)
+    figures = figures.toDF("passenger_id", "n_flights", "n_people_met", "n_companions", "n_accompanied")
+    return flyers.select("passenger_id", "place", "n_legs").join(figures, "passenger_id")
 
 
 def closest_companions(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import month_start
+from legwork.operators.crowds import Crowds
 from legwork.operators.joins import skew_join
 from legwork.operators.similarity import similar_sets
-from legwork.plans.circles import FullestFlight
 from legwork.plans.legs import IDS, ROUTE, as_passengers, dated, having, read_legs, seats
 from legwork.scratch import materialize, new_folder
 from legwork.sources.stored import store_table
@@ -77,24 +77,24 @@ def gap_percentiles(legs: DataFrame) -> DataFrame:
 def people_met(legs: DataFrame) -> DataFrame:
     """Per passenger, the estimated other people on their flights: the union of one sketch per flight, less one.
 
-    The sketch of the fullest flight is added last, so that it isn't shuffled once for everyone aboard.
+    Crowded flights are merged once per class of passengers and added last, so that their sketches
+    aren't shuffled once for everyone aboard.
     """
     aboard = materialize(seats(legs))
-    is_fullest, sketch = FullestFlight(aboard).matches, F.hll_sketch_agg("passenger_id", SKETCH_BITS)
-    crowd = aboard.where(is_fullest).agg(sketch).scalar()
-    flights = aboard.where(~is_fullest).groupBy("flight_id").agg(sketch.alias("people"))
-    passengers = (
-        skew_join(aboard, flights, "flight_id", "left")
-        .groupBy("passenger_id")
-        .agg(
-            F.count("*").alias("n_flights"),
-            F.hll_union_agg("people").alias("elsewhere"),
-            F.max(is_fullest).alias("in_crowd"),
-        )
-    )
-    with_crowd = F.when(F.col("n_flights") == 1, crowd).otherwise(F.hll_union("elsewhere", crowd))
-    n_people = F.hll_sketch_estimate(F.when(F.col("in_crowd"), with_crowd).otherwise(F.col("elsewhere")))
-    return passengers.select("passenger_id", "n_flights", (n_people - 1).alias("approx_people_met"))
+    crowds = Crowds(aboard)
+
+    def merged(own_seats: DataFrame, all_seats: DataFrame) -> DataFrame:
+        flights = all_seats.groupBy("group").agg(F.hll_sketch_agg("member", SKETCH_BITS).alias("people"))
+        return skew_join(own_seats, flights, "group").groupBy("member").agg(F.hll_union_agg("people").alias("people"))
+
+    passengers, people = aboard.groupBy(F.col("passenger_id").alias("member")).count(), F.col("people")
+    passengers = passengers.join(merged(crowds.ordinary, crowds.ordinary), "member", "left")
+    if crowds.exist:
+        of_classes = materialize(merged(crowds.of_leaders, crowds.crowded).toDF("leader", "in_crowds"))
+        passengers = skew_join(passengers.join(crowds.classes, "member", "left"), of_classes, "leader", "left")
+        people = F.coalesce(F.hll_union("people", "in_crowds"), "people", "in_crowds")
+    estimates = passengers.select("member", "count", F.hll_sketch_estimate(people) - 1)
+    return estimates.toDF("passenger_id", "n_flights", "approx_people_met")
 
 
 def approx_route_passengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.models.identity import resolve_people
+from legwork.models.identity import Suspects
+from legwork.operators.similarity import similar_sets
 from legwork.plans.circles import closest_partners, flyer_circles
 from legwork.plans.estimates import people_met
 from legwork.plans.pairs import joint_runs
@@ -25,8 +26,10 @@ def account_on_many_flights(spark):
     return spark.range(MANY).selectExpr("-1L", "id", "'fr'", "'de'", "'2017-01-05'")
 
 
-def everybody_on_one_flight(spark, also):
-    everybody = spark.range(MANY).selectExpr("id", "-9L", "'fr'", "'de'", "'2017-01-05'")
+def everybody_together(spark, also, n_flights=1, n_alone=0):
+    alone = [f"{(number + 1) * MANY} + id" for number in range(n_alone)]
+    flights = ", ".join([*(f"{-9 - number}L" for number in range(n_flights)), *alone])
+    everybody = spark.range(MANY).selectExpr("id", f"explode(array({flights}))", "'fr'", "'de'", "'2017-01-05'")
     return legs_of(spark, [(*seat, None, None, None) for seat in also]).union(everybody)
 
 
@@ -48,11 +51,14 @@ def test_double_bookings_among_the_holders_of_a_common_name(spark):
     assert rows_of(likely_double_bookings(legs, profiles)) == [(7, 8, 0, 1)]
 
 
-def test_a_shared_account_is_nobody_s_second_id(spark):
+def test_an_account_with_many_names_and_flights_is_weighed_like_any_id(spark):
     namesakes = spark.range(MANY).selectExpr("id", "'Ann'", "md5(string(id))")
     profiles = table_of(spark, "passengers", []).union(account_with_many_names(spark)).union(namesakes)
     legs = legs_of(spark, [(7, flight, "fr", "de", "2017-01-05") for flight in range(5)])
-    assert rows_of(resolve_people(legs.union(account_on_many_flights(spark)), profiles, min_probability=0.0)) == []
+    suspects = Suspects(legs.union(account_on_many_flights(spark)), profiles)
+    links = suspects.with_evidence(suspects.candidates(most_sharers=1))
+    counts = links.groupBy(F.col("same_flight") > 0, "n_name_pairs").count()
+    assert rows_of(counts) == [(False, MANY, MANY - 1), (True, MANY, 1)]
 
 
 def test_joint_runs_on_a_flight_id_that_an_account_has_on_many_routes(spark):
@@ -63,20 +69,27 @@ def test_joint_runs_on_a_flight_id_that_an_account_has_on_many_routes(spark):
     assert rows_of(joint_runs(legs, more_than=1, home="uk")) == [(-1, 7, 2, 3)]
 
 
-def test_closest_companions_on_a_flight_with_everybody(spark):
-    legs = everybody_on_one_flight(spark, also=[(70, 1), (80, 1)])
+@pytest.mark.parametrize("n", [1, 2, 3, 5])
+def test_closest_companions_on_flights_with_everybody(spark, n):
+    legs = everybody_together(spark, also=[(70, 1), (80, 1)], n_flights=n, n_alone=1)
     closest = closest_partners(legs, top=2).where(F.col("passenger_id").isin(0, 70))
-    assert rows_of(closest) == [(0, 1, 1, 1), (0, 2, 2, 1), (70, 1, 80, 2), (70, 2, 0, 1)]
+    assert rows_of(closest) == [(0, 1, 1, n), (0, 2, 2, n), (70, 1, 80, n + 1), (70, 2, 0, n)]
+
+
+@pytest.mark.parametrize("n", [2, 3, 5])
+def test_similar_travellers_on_flights_with_everybody(spark, n):
+    legs = everybody_together(spark, [(who, flight) for who in (70, 80) for flight in range(4)], n_flights=n, n_alone=2)
+    assert rows_of(similar_sets(legs, "passenger_id", "flight_id", 0.6, 4)) == [(70, 80, n + 4, (n + 4) / (n + 8))]
 
 
 def test_circles_on_a_flight_with_everybody(spark):
-    legs = everybody_on_one_flight(spark, also=[(70, 1), (80, 1), (-1, 1), (70, 2)])
+    legs = everybody_together(spark, also=[(70, 1), (80, 1), (-1, 1), (70, 2)])
     circles = flyer_circles(legs, top=MANY, more_than=1).where(F.col("passenger_id").isin(0, 70))
     assert rows_of(circles) == [(0, 4, 1, 1, MANY - 1, 0, 0), (70, 1, 3, 3, MANY, 1, 2)]
 
 
 def test_people_met_on_a_flight_with_everybody(spark):
-    legs = everybody_on_one_flight(spark, also=[(-2, 2), (-1, 1), (1, 1)])
+    legs = everybody_together(spark, also=[(-2, 2), (-1, 1), (1, 1)])
     about_all = pytest.approx(MANY, rel=0.05)
     estimates = people_met(legs).where(F.col("passenger_id") < 2)
     assert rows_of(estimates) == [(-2, 1, 0), (-1, 1, 1), (0, 1, about_all), (1, 2, about_all)]
