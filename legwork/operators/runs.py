@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.operators.histories import History
@@ -34,3 +34,35 @@ def run_summary(history: History, values: Sequence[str], reset: Column, keep: Se
         )
 
     return history.running_count("run_no", is_reset).summarize(measure)
+
+
+def stretch_summaries(history: History, values: Sequence[str], reset: Column) -> DataFrame:
+    """What ``join_stretches`` needs to know of a stretch of history, such as one day of a key.
+
+    One row per key of ``history``: the distinct values before its first reset (``head``) and after its
+    last (``tail``, null without a reset), and the size of its ``best`` run.
+    """
+    is_reset = reset.eqNullSafe(True)
+
+    def summarize(numbered: DataFrame) -> DataFrame:
+        value = F.explode_outer(F.when(~is_reset, F.array(*values)))
+        runs = numbered.select(*history.key, "run_no", value.alias("value")).groupBy(*history.key, "run_no")
+        runs = runs.agg(F.collect_set("value").alias("seen"))
+        return runs.groupBy(*history.key).agg(
+            F.coalesce(F.max(F.when(F.col("run_no") == 0, F.col("seen"))), F.array()).alias("head"),
+            F.when(F.max("run_no") > 0, F.max_by("seen", "run_no")).alias("tail"),
+            F.max(F.size("seen")).alias("best"),
+        )
+
+    return history.running_count("run_no", is_reset).summarize(summarize)
+
+
+def join_stretches(summaries: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Each key's ``longest_run`` and ``current_run`` from its ``stretch_summaries``, taken in ``order``."""
+    n_resets = F.count("tail").over(Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    ends = F.posexplode(F.array_compact(F.array("head", "tail"))).alias("is_tail", "seen")
+    runs = summaries.withColumn("n_resets", n_resets).select("*", ends).withColumn("value", F.explode_outer("seen"))
+    runs = runs.groupBy(*key, (F.col("n_resets") + F.col("is_tail")).alias("run_no"))
+    sizes = runs.agg(F.count_distinct("value").alias("size"), F.max("best").alias("best"))
+    longest, current = F.max(F.greatest("size", "best")), F.max_by("size", "run_no")
+    return sizes.groupBy(*key).agg(longest.alias("longest_run"), current.alias("current_run"))

@@ -95,12 +95,6 @@ def legs_of_passengers(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     return materialize(skew_join(legs, passengers, "passenger_id", "left_semi"))
 
 
-def legs_of_everyone_aboard(legs: DataFrame, flights: DataFrame) -> DataFrame:
-    """All legs of the passengers who are on a ``flight_id`` of ``flights``, as a stored table."""
-    aboard = skew_join(legs, materialize(flights.select("flight_id").distinct()), "flight_id", "left_semi")
-    return legs_of_passengers(legs, materialize(aboard.select("passenger_id").distinct()))
-
-
 def flight_days(dated_legs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each flight's one ``flight_day``: the earliest on any of its legs."""
     return dated_legs.groupBy(*scope, "flight_id").agg(F.min("flight_day").alias("flight_day"))

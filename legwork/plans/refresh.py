@@ -18,7 +18,6 @@ from legwork.plans.legs import (
     PASSENGER_PAIR,
     companions,
     having,
-    legs_of_everyone_aboard,
     legs_of_passengers,
     read_legs,
     seats,
@@ -26,6 +25,7 @@ from legwork.plans.legs import (
     with_each_passenger,
 )
 from legwork.plans.reports import DEFAULTS, PAIRS, RUNS, count_by_date, flight_counts, runs_away_from_home, top_flyers
+from legwork.plans.seat_index import SeatIndex
 from legwork.plans.updates import stored_legs
 from legwork.scratch import materialize, new_folder
 from legwork.sources.feeds import FeedTable
@@ -52,13 +52,17 @@ class RefreshedReport(ABC):
     def is_listed(self, figure: Column) -> Column:
         """Whether a key with this figure belongs in the report."""
 
+    def start(self, legs: FeedTable) -> None:
+        """Store the report of the legs as they are."""
+        self.table.replace(self.compute(legs.read()), legs.version())
+
     def refresh(self, legs: FeedTable, updates: DataFrame) -> DataFrame:
         """Apply ``updates`` to the legs and to the report, and return the changes as (key, n_before, n_after).
 
         The first refresh starts by storing the report of the legs as they are.
         """
         if self.table.version() < 0:
-            self.table.replace(self.compute(legs.read()), legs.version())
+            self.start(legs)
         legs.apply(updates)
         before, after = F.col("n_before"), F.col("n_after")
         matters = ~before.eqNullSafe(after) & (self.is_listed(before) | self.is_listed(after))
@@ -132,24 +136,33 @@ class RefreshedRuns(RefreshedReport):
 class RefreshedPairs(RefreshedReport):
     """The pairs with over ``more_than`` shared flights.
 
-    Only people aboard a flight that someone joined or left can be affected, so only their legs are
-    paired. That is done once, on the legs of both versions together, which gives both true counts.
+    Only pairs with a changed seat are counted again; see ``SeatIndex``. After very many changes, the legs
+    of both versions are paired together instead, which also gives both true counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, more_than: int = COMPANION_FLIGHTS):
         path = f"{folder}/{folder_name('current_pairs', more_than=more_than)}"
         super().__init__(spark, path, PAIRS.schema, PASSENGER_PAIR)
         self.more_than = more_than
+        self.seats = SeatIndex(spark, f"{path}_seats")
+
+    def start(self, legs: FeedTable) -> None:
+        held, version = materialize(seats(legs.read()).withColumn("change", F.lit(1))), legs.version()
+        self.seats.catch_up(lambda reached: held if reached < 0 else _moves(legs, reached, version), version)
+        super().start(legs)
 
     def compute(self, legs: DataFrame) -> DataFrame:
         return companions(legs, self.more_than)
 
     def revise(self, legs: FeedTable, old: int, new: int) -> DataFrame:
-        left, came = legs.difference(old, new)
-        steps = seats(left).withColumn("change", F.lit(-1)).union(seats(came).withColumn("change", F.lit(1)))
-        moves = materialize(steps.groupBy(*IDS).agg(F.sum("change").alias("change")).where(F.col("change") != 0))
-        ever_aboard = having(legs.read(old), IDS).select(*IDS).union(moves.where(F.col("change") > 0).select(*IDS))
-        ever_shared = shared_flights(legs_of_everyone_aboard(ever_aboard, moves), self.more_than)
+        moves = _moves(legs, old, new)
+        changes = self.seats.changed_pairs(moves, old, self.more_than)
+        self.seats.catch_up(lambda reached: moves if reached == old else _moves(legs, reached, new), new)
+        return self._pair_again(legs.read(old), moves) if changes is None else changes
+
+    def _pair_again(self, old_legs: DataFrame, moves: DataFrame) -> DataFrame:
+        ever_aboard = old_legs.select(*IDS).union(moves.where(F.col("change") > 0).select(*IDS))
+        ever_shared = shared_flights(materialize(ever_aboard), self.more_than)
 
         def neither_moved(change: int) -> Column:
             return ~F.col("change1").eqNullSafe(change) & ~F.col("change2").eqNullSafe(change)
@@ -164,6 +177,13 @@ class RefreshedPairs(RefreshedReport):
         return figure > self.more_than
 
 
+def _moves(legs: FeedTable, old: int, new: int) -> DataFrame:
+    """The seats that were taken (``change`` 1) or given up (-1) between two versions, as a stored table."""
+    left, came = legs.difference(old, new)
+    steps = seats(left).withColumn("change", F.lit(-1)).union(seats(came).withColumn("change", F.lit(1)))
+    return materialize(steps.groupBy(*IDS).agg(F.sum("change").alias("change")).where(F.col("change") != 0))
+
+
 def _refresh(report: RefreshedReport, data_dir: str, folder: str) -> DataFrame:
     spark = report.table.spark
     return report.refresh(stored_legs(read_legs(spark, data_dir), folder), read_table(spark, data_dir, "leg_updates"))

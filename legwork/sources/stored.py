@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork.folders import Folder
 from legwork.operators.joins import skew_join
-from legwork.scratch import materialize
+from legwork.sources.sorted_files import near_keys, sorted_writer
 from legwork.sources.versions import CHANGE, FULL, Version, VersionedFolder
 
 DELETED = "is_deleted"
@@ -40,13 +40,6 @@ class StoredTable:
         """Add ``rows`` to the table."""
         self._write(rows.select(*self.schema.names), CHANGE, version)
 
-    def append_new(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add those of ``rows`` that the table doesn't hold yet, once each, and return them."""
-        offered = materialize(rows.select(*self.schema.names).distinct())
-        # Few rows can be broadcast to find their copies. Subtracting the table itself would shuffle all of it.
-        self.append(offered.subtract(self.read(as_of=version - 1).intersect(offered)), version)
-        return self.added_by(version)
-
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
         return self._scan(self._live_versions(as_of), self.schema)
@@ -62,7 +55,10 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         if version is None or version > self.version():
-            self.folder.commit(rows.write.parquet, kind, version)
+            self.folder.commit(self._writer(rows, kind).parquet, kind, version)
+
+    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+        return rows.write
 
     def _live_versions(self, as_of: int | None) -> list[Version]:
         versions = [v for v in self.folder.versions() if as_of is None or v.number <= as_of]
@@ -71,7 +67,7 @@ class StoredTable:
 
     def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
         if not versions:
-            return _no_rows(self.spark, schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
 
 
@@ -79,7 +75,7 @@ class KeyedTable(StoredTable):
     """A stored table that takes upserts and deletions by key.
 
     A merge writes only its changes, so it costs the same however large the table is; readers lay
-    the changes over the last full version. Once ``compact_after`` merges have piled up they are
+    the changes over the last full version, which is sorted by key. Once ``compact_after`` merges have piled up they are
     folded into a new full version.
     """
 
@@ -110,7 +106,7 @@ class KeyedTable(StoredTable):
         """Store the current version in full, so that readers need none of the changes before it."""
         versions = self.folder.versions()
         if versions and versions[-1].kind == CHANGE:
-            self.folder.commit(self.read().write.parquet, FULL, versions[-1].number)
+            self.folder.commit(self._writer(self.read(), FULL).parquet, FULL, versions[-1].number)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
@@ -124,14 +120,19 @@ class KeyedTable(StoredTable):
         return changes.where(~F.col(DELETED)).drop(DELETED).unionByName(untouched)
 
     def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows for the distinct ``keys``. If those are a small stored table, this one isn't shuffled."""
-        return skew_join(self.read(as_of), keys.select(*self.key), self.key, "left_semi").select(*self.schema.names)
+        """The rows for the distinct ``keys``. If those are a small stored table, little of this one is read."""
+        keys = keys.select(*self.key)
+        nearby = self.read(as_of).where(near_keys(keys))
+        return skew_join(nearby, keys, self.key, "left_semi").select(*self.schema.names)
 
     def changes(self, after: int, through: int) -> DataFrame:
         """The last change to each key, with ``is_deleted``, among the merges in a range of versions."""
         merges = [v for v in self.folder.versions() if v.kind == CHANGE and after < v.number <= through]
         return self._net_changes(merges)
 
+    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+        return sorted_writer(rows, self.key) if kind == FULL else rows.write
+
     def _net_changes(self, merges: Sequence[Version]) -> DataFrame:
         schema = StructType(list(self.schema)).add(DELETED, "boolean").add(_VERSION, "long")
         changes = self._scan(merges, schema)
@@ -149,6 +150,10 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self._writes = StoredTable(spark, path, schema)
 
+    def is_stored(self) -> bool:
+        """Whether a write has finished."""
+        return self._writes.version() >= 0
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the partitions they fall in; the other partitions stay."""
         # Rebalancing brings each partition's rows together but spreads a large partition over many tasks.
@@ -176,6 +181,7 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

@@ -7,11 +7,13 @@ from legwork.functions.dates import hour_start, parse_day
 from legwork.operators.joins import skew_join
 from legwork.plans.legs import IDS, dated
 from legwork.sources.feeds import LEG_FEED, PUT
+from legwork.sources.logs import SortedLog
 from legwork.sources.stored import DELETED, KeyedTable, StoredTable
 from legwork.sources.tables import LEG_COLUMNS, read_table, schema_text
 from legwork.streaming.job import N_DELIVERIES, StreamJob, replay, sightings
 
 LATE_AFTER_DAYS = 3
+ABOARD, WATCHED = 0, 1
 
 
 class CurrentLegs(StreamJob):
@@ -74,14 +76,16 @@ class FeedMonitor(StreamJob):
 class WatchAlerts(StreamJob):
     """Appends an alert for everyone who is put on a flight with a watched passenger, whoever came first.
 
-    A passenger takes the role "aboard" on a flight once, and the role "watched" at most once. An
-    alert is raised by whichever of its two roles comes later, and so exactly once.
+    A passenger takes the role ``ABOARD`` on a flight once, and the role ``WATCHED`` at most once. An
+    alert is raised by whichever of its two roles comes later, and so exactly once. A batch looks up
+    only the other role on the flights of its new ones.
     """
 
     def __init__(self, spark: SparkSession, watched: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         self.watch_starts = watched.dropna().groupBy("passenger_id").agg(F.min("watch_date").alias("watched_from"))
-        self.roles = StoredTable(spark, f"{self.folder}/roles", "flight_id bigint, passenger_id bigint, role string")
+        roles = "role int, flight_id bigint, passenger_id bigint"
+        self.roles = SortedLog(spark, f"{self.folder}/roles", roles, ["role", "flight_id", "passenger_id"])
         schema = "flight_id bigint, watched_id bigint, contact_id bigint"
         self.alerts = StoredTable(spark, f"{self.folder}/alerts", schema)
 
@@ -90,18 +94,24 @@ class WatchAlerts(StreamJob):
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
         is_watched = F.col("flight_day") >= F.col("watched_from")
-        role = F.explode(F.array_compact(F.array(F.lit("aboard"), F.when(is_watched, "watched"))))
+        role = F.explode(F.array_compact(F.array(F.lit(ABOARD), F.when(is_watched, WATCHED))))
         taken = skew_join(rows, self.watch_starts, "passenger_id", "left").withColumn("role", role)
-        new, earlier = self.roles.append_new(taken, batch_no), self.roles.read(as_of=batch_no - 1)
-        self.alerts.append(self._alerts(new, earlier.union(new)).union(self._alerts(earlier, new)), batch_no)
+        new = self.roles.append_new(taken, batch_no)
+
+        def earlier(role: int) -> DataFrame:
+            flights = new.where(F.col("role") != role).select(F.lit(role).alias("role"), "flight_id")
+            return self.roles.lookup(flights, as_of=batch_no - 1)
+
+        alerts = self._alerts(new, earlier(ABOARD).union(new)).union(self._alerts(earlier(WATCHED), new))
+        self.alerts.append(alerts, batch_no)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     @staticmethod
     def _alerts(watched_among: DataFrame, aboard_among: DataFrame) -> DataFrame:
-        watched = watched_among.where(F.col("role") == "watched").select(*IDS).toDF("watched_id", "flight_id")
-        aboard = aboard_among.where(F.col("role") == "aboard").select(*IDS).toDF("contact_id", "flight_id")
+        watched = watched_among.where(F.col("role") == WATCHED).select(*IDS).toDF("watched_id", "flight_id")
+        aboard = aboard_among.where(F.col("role") == ABOARD).select(*IDS).toDF("contact_id", "flight_id")
         return skew_join(aboard, watched, "flight_id").where(F.col("watched_id") != F.col("contact_id"))
 
 

@@ -1,7 +1,11 @@
 """Helpers for comparing Spark results with expected rows and with SQL."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -99,6 +103,35 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return session
 
 
+@contextmanager
+def counting_rows(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
+    """Count the rows that the jobs of the block have ``read`` from files and ``shuffled``, by Spark's event log."""
+    context, jvm, group, counts = spark.sparkContext, spark._jvm, uuid.uuid4().hex, Counter()
+    core = context._jsc.sc()
+    conf = core.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = [group, jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri())]
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, conf)
+    logger.start()
+    core.addSparkListener(logger)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        core.listenerBus().waitUntilEmpty(300_000)
+        core.removeSparkListener(logger)
+        logger.stop()
+
+    stages = set()
+    with open(log_folder / group, encoding="utf-8") as log:
+        for event in map(json.loads, log):
+            if event["Event"] == "SparkListenerJobStart" and event["Properties"].get("spark.jobGroup.id") == group:
+                stages.update(event["Stage IDs"])
+            elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages:
+                counts["read"] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+                counts["shuffled"] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def stored_lines(location: str) -> list[str]:
     """The header and then the rows of a stored report, in the order of its files."""
     files = [path.read_text(encoding="utf-8").splitlines() for path in sorted(Path(location).glob("*.csv"))]

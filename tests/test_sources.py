@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from legwork.plans.loading import load_legs
 from legwork.sources.delimited import ReportLayout, StoredReport
 from legwork.sources.line_files import read_lines, write_lines
+from legwork.sources.logs import SortedLog
 from legwork.sources.stored import KeyedTable, PartitionedTable, StoredTable
 from legwork.sources.tables import PASSENGER_COLUMNS, require_columns
 from tests.odd_tables import NAMES, ODD_NAMES
@@ -26,7 +27,7 @@ def test_extra_columns_and_any_order_are_tolerated(spark):
 
 
 def test_any_text_survives_a_report_and_a_second_write_replaces_the_first(spark, tmp_path):
-    texts = [*NAMES, *ODD_NAMES, "\r", "\n", ";", '""', '\\"', "\0", "a\0b", "\t", " ", "\\N"]
+    texts = [*NAMES, *ODD_NAMES, "\r", "\n", ";", '""', '\\"', "\0", "a\0b", "\t", "\u2028", "\\N"]
     rows = [(first, second) for first in texts for second in texts]
     layout = ReportLayout("texts", [("first", "string", "First Text"), ("second", "string", "Second Text")])
     report = StoredReport(spark, str(tmp_path), layout)
@@ -90,7 +91,7 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
 
 
 def test_a_version_takes_effect_once(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table = SortedLog(spark, str(tmp_path), SCHEMA, ["key"])
     table.append(frame(spark, SCHEMA, [(1, None)]), version=0)
     for _ in range(2):
         new = table.append_new(frame(spark, SCHEMA, [(1, None), (2, "b"), (2, "b")]), version=1)
@@ -99,6 +100,21 @@ def test_a_version_takes_effect_once(spark, tmp_path):
     assert rows_of(table.read(as_of=0)) == [(1, None)]
 
 
+def test_a_log_folds_its_versions_and_reads_as_of_any_of_them(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    log = SortedLog(spark, str(tmp_path), "key int, n bigint", ["key"], add_up)
+    for version in range(10):
+        log.append(frame(spark, "key int, n bigint", [(-1, 1), (version, 1)]), version)
+    assert len({Path(name).parent for name in log.read().inputFiles()}) == 3
+    assert log.n_entries() == 9 + 2 + 2
+    keys = frame(spark, "key int", [(-1,), (7,), (7,)])
+    expected = {-1: [], 6: [(-1, 7)], 7: [(-1, 8), (7, 1)], 9: [(-1, 10), (7, 1)]}
+    assert {as_of: rows_of(log.lookup(keys, as_of)) for as_of in expected} == expected
+    assert rows_of(log.lookup(spark.range(-999_991, 10, 1000).toDF("key"))) == [(9, 1)]
+
+
 def test_merges_upsert_and_delete_before_and_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
     table.replace(frame(spark, SCHEMA, [(None, "no key"), (1, "a"), (1, "a"), (2, "b"), (3, "c")]))
