@@ -12,14 +12,18 @@ from legwork.functions.fields import parse_id, parse_text, split_fields, unquote
 from legwork.operators.joins import skew_join
 from legwork.scratch import materialize, new_folder
 from legwork.sources.line_files import first_lines, read_lines
-from legwork.sources.stored import store_table
-from legwork.sources.tables import read_table
+from legwork.sources.stored import StoredTable, store_table
+from legwork.sources.tables import ACCEPTED, read_table
 
 log = logging.getLogger(__name__)
 
 REFUSALS_LOGGED = 20
 
 
+class NoUsableFile(ValueError):
+    """No file of a kind has the required columns."""
+
+
 @dataclass(frozen=True)
 class FileColumn:
     """A required column. With a ``reject_reason``, a line is rejected when ``parse`` gives null."""
@@ -89,8 +93,8 @@ def header_findings(headers: DataFrame, file_format: FileFormat) -> DataFrame:
 def parse_lines(lines: DataFrame, headers: DataFrame, file_format: FileFormat) -> DataFrame:
     """Every data line with its typed columns and a ``reason``: the first test it fails, or null.
 
-    Each file may order its columns differently. ``line_text`` is kept for rejected lines only. The
-    result is stored, so that each line is parsed once however often it is filtered afterwards.
+    Each file may order its columns differently. ``line_text`` is kept for rejected lines only. Store
+    the result before filtering it, or Spark parses each line again for the filter.
     """
     positions = [F.array_position("headings", heading).cast("int") - 1 for heading in file_format.headings]
     layouts = headers.select(
@@ -120,7 +124,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, file_format: FileFormat) -
             reason = reason.when(F.col(column.name).isNull(), column.reject_reason)
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
     tested = typed.withColumn("reason", reason)
-    return materialize(tested.select("file_name", "line_no", *texts, "reason", rejected_text))
+    return tested.select("file_name", "line_no", *texts, "reason", rejected_text)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -133,35 +137,44 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
 
 
-def load_lines(lines: DataFrame, file_format: FileFormat, output_dir: str) -> DataFrame:
-    """Store three tables below ``output_dir`` and return the first as read back.
+def load_lines(lines: DataFrame, file_format: FileFormat, output_dir: str, needs_a_file: bool = False) -> DataFrame:
+    """Store three tables below ``output_dir`` and return the accepted rows of the first as read back.
 
-    ``<kind>`` holds the typed rows, ``quarantine/<kind>_lines`` the rejected lines with their
-    reasons, and ``quarantine/<kind>_files`` the refused files with the columns they lack.
+    ``<kind>`` holds the typed rows, written once and partitioned by whether they are accepted.
+    ``quarantine/<kind>_lines`` lists the rejected lines with their reasons, and ``quarantine/<kind>_files``
+    the refused files with the columns they lack. If the load ``needs_a_file`` and none is accepted,
+    only the last table is stored and ``NoUsableFile`` is raised.
     """
-    quarantine = f"{output_dir}/quarantine/{file_format.kind}"
+    spark, quarantine = lines.sparkSession, f"{output_dir}/quarantine/{file_format.kind}"
     headers = read_headers(lines, file_format)
-    refused = store_table(header_findings(headers, file_format).where("NOT accepted"), f"{quarantine}_files")
-    for file in refused.take(REFUSALS_LOGGED):
-        log.warning("%s is refused: it lacks %s", file.file_name, ", ".join(file.missing_columns))
-    parsed = parse_lines(lines, headers, file_format)
-    store_table(rejected_lines(parsed), f"{quarantine}_lines")
-    return store_table(accepted_lines(parsed), f"{output_dir}/{file_format.kind}")
-
-
-def load_legs(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    findings = header_findings(headers, file_format)
+    refused = store_table(findings.where("NOT accepted"), f"{quarantine}_files").take(REFUSALS_LOGGED)
+    faults = [f"{file.file_name} lacks {', '.join(file.missing_columns)}" for file in refused]
+    if needs_a_file and findings.where("accepted").isEmpty():
+        raise NoUsableFile(f"no file of {file_format.kind} is usable: {'; '.join(faults) or 'none has a header'}")
+    for fault in faults:
+        log.warning("a file is refused: %s", fault)
+
+    parsed = parse_lines(lines, headers, file_format).withColumn(ACCEPTED, F.isnull("reason").cast("string"))
+    table = StoredTable(spark, f"{output_dir}/{file_format.kind}", parsed.schema)
+    table.folder.commit(parsed.write.partitionBy(ACCEPTED).parquet)
+    store_table(rejected_lines(table.read().where(F.col(ACCEPTED) == "false")), f"{quarantine}_lines")
+    return table.read().where(F.col(ACCEPTED) == "true").drop("reason", "line_text", ACCEPTED)
+
+
+def load_legs(spark: SparkSession, path: str, output_dir: str, needs_a_file: bool = True) -> DataFrame:
     """``load_lines`` for the leg file at ``path``, or for all files below it."""
-    return load_lines(read_lines(spark, path), LEG_FILE, output_dir)
+    return load_lines(read_lines(spark, path), LEG_FILE, output_dir, needs_a_file)
 
 
-def load_passengers(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+def load_passengers(spark: SparkSession, path: str, output_dir: str, needs_a_file: bool = True) -> DataFrame:
     """``load_lines`` for the passenger file at ``path``, or for all files below it."""
-    return load_lines(read_lines(spark, path), PASSENGER_FILE, output_dir)
+    return load_lines(read_lines(spark, path), PASSENGER_FILE, output_dir, needs_a_file)
 
 
 def _store_rejects(lines: DataFrame, file_format: FileFormat, output_dir: str | None) -> DataFrame:
     folder = output_dir or new_folder(lines.sparkSession, "rejects")
-    parsed = parse_lines(lines, read_headers(lines, file_format), file_format)
+    parsed = materialize(parse_lines(lines, read_headers(lines, file_format), file_format))
     return store_table(rejected_lines(parsed), f"{folder}/quarantine/{file_format.kind}_lines")
 
 

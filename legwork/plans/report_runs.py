@@ -1,14 +1,16 @@
 """Whole runs of the five reports: from raw files to stored results, and resumed after a stop."""
 
+from collections.abc import Callable
 from contextlib import suppress
-from functools import cache, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.parallel import side_by_side
 from legwork.plans.legs import dated, read_legs
 from legwork.plans.loading import load_legs, load_passengers
-from legwork.plans.reports import DEFAULTS, RUNS, ReportSettings, TravelReports
+from legwork.plans.reports import DEFAULTS, FLYERS, RUNS, ReportSettings, TravelReports
 from legwork.scratch import new_folder
 from legwork.sources.line_files import write_lines
 from legwork.sources.tables import read_table
@@ -41,11 +43,29 @@ def reports_from_files(
 
     ``leg_files`` and ``passenger_files`` each name a file, a folder or a glob pattern in ``input_dir``.
     The typed tables and the quarantine go to ``output_dir`` too. Reports that are already there are
-    kept, and files that no missing report needs are not read.
+    kept, and files that no missing report needs are not read. If no file of a needed kind has the
+    required columns, ``NoUsableFile`` names them and no report is stored.
     """
-    legs = cache(lambda: load_legs(spark, f"{input_dir}/{leg_files}", output_dir))
-    passengers = cache(lambda: load_passengers(spark, f"{input_dir}/{passenger_files}", output_dir))
-    return TravelReports(spark, legs, passengers, output_dir, settings).run()
+    legs = partial(load_legs, spark, f"{input_dir}/{leg_files}", output_dir)
+    passengers = partial(load_passengers, spark, f"{input_dir}/{passenger_files}", output_dir)
+    return _load_and_report(spark, legs, passengers, output_dir, settings)
+
+
+def _load_and_report(
+    spark: SparkSession,
+    legs: Callable[[], DataFrame],
+    passengers: Callable[[], DataFrame],
+    output_dir: str,
+    settings: ReportSettings = DEFAULTS,
+) -> dict[str, DataFrame]:
+    """Run the loads that the missing reports need side by side, and then the reports."""
+    loaded: dict[Callable, DataFrame] = {}
+    reports = TravelReports(spark, lambda: loaded[legs], lambda: loaded[passengers], output_dir, settings)
+    missing = reports.missing_names()
+    loads = [load for load, is_needed in [(legs, missing), (passengers, FLYERS.name in missing)] if is_needed]
+    loaded.update(zip(loads, side_by_side(spark, loads)))
+    computed = dict(zip(missing, side_by_side(spark, [partial(reports.get, name) for name in missing])))
+    return {name: computed[name] if name in computed else reports.get(name) for name in reports.stored_names()}
 
 
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
@@ -63,10 +83,16 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
 
 def travel_reports_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived leg and passenger files, run the five reports on them, and return all their rows."""
-    input_dir = new_folder(spark, "files")
-    write_lines(read_table(spark, data_dir, "leg_file_lines"), f"{input_dir}/{LEG_FILES}")
-    write_lines(read_table(spark, data_dir, "passenger_file_lines"), f"{input_dir}/{PASSENGER_FILES}")
-    return stack_reports(reports_from_files(spark, input_dir, output_dir or new_folder(spark, "reports")))
+    output_dir = output_dir or new_folder(spark, "reports")
+
+    def restore_and_load(table_name: str, load: Callable[..., DataFrame]) -> DataFrame:
+        folder = new_folder(spark, "files")
+        write_lines(read_table(spark, data_dir, table_name), folder)
+        return load(spark, folder, output_dir, needs_a_file=False)
+
+    legs = partial(restore_and_load, "leg_file_lines", load_legs)
+    passengers = partial(restore_and_load, "passenger_file_lines", load_passengers)
+    return stack_reports(_load_and_report(spark, legs, passengers, output_dir))
 
 
 def travel_reports_resume(spark: SparkSession, data_dir: str, stop_at: str = RUNS.name) -> DataFrame:

@@ -187,6 +187,10 @@ class TravelReports:
         """The names of the reports that are finished."""
         return [name for name, (stored, _) in self._reports.items() if stored.is_stored()]
 
+    def missing_names(self) -> list[str]:
+        """The names of the reports that have yet to be computed."""
+        return [name for name, (stored, _) in self._reports.items() if not stored.is_stored()]
+
     def get(self, name: str, audit: Audit | None = None) -> DataFrame:
         """The stored rows of one report, which is first computed if missing and previewed if not."""
         stored, compute = self._reports[name]

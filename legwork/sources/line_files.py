@@ -8,6 +8,7 @@ from legwork.operators.joins import skew_join
 from legwork.scratch import materialize
 
 LINES_PER_PART = 500_000
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -46,12 +47,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """Per file: its header line (header_no, header_text) and ``n_lines``, the number of its other lines."""
-    return lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"),
-        F.min_by("line_text", "line_no").alias("header_text"),
-        (F.count("*") - 1).alias("n_lines"),
-    )
+    """Per file: its header line (header_no, header_text) and ``n_lines``, the number of its other lines.
+
+    The header is found by its number and joined back, because an aggregate over texts would sort all lines.
+    """
+    files = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), (F.count("*") - 1).alias("n_lines"))
+    headers = skew_join(lines, materialize(files), ["file_name", "line_no"]).withColumnRenamed("line_no", "header_no")
+    return headers.groupBy("file_name", "header_no", "n_lines").agg(F.min("line_text").alias("header_text"))
 
 
 def source_label(file_name: Column) -> Column:
@@ -69,20 +71,20 @@ def write_lines(lines: DataFrame, path: str, *subfolders: str, lines_per_part: i
     """Turn a table of lines back into text files below ``path``, in ``source=<label>/part=<n>/``.
 
     A long file is cut into parts, so that no task has to write all of it, and each part starts with
-    the header. The columns named in ``subfolders`` add folder levels above.
+    the header. Every line reads back as it was. The columns named in ``subfolders`` add folder levels above.
     """
     folders = [*subfolders, "source", "part"]
     placed = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    repeated_headers = (
-        placed.select(*subfolders, "file_name", "part")
-        .distinct()
-        .join(first_lines(lines), "file_name")
-        .where(F.col("part") != F.floor(F.col("header_no") / lines_per_part))
-        .withColumnsRenamed({"header_no": "line_no", "header_text": "line_text"})
-        .select(*placed.columns)
-    )
+    parts = placed.groupBy(*subfolders, "file_name", "part").agg(F.min("line_no").alias("line_no"))
+    files = parts.groupBy(*subfolders, "file_name")
+    files = files.agg(F.min("line_no").alias("line_no"), F.collect_list("part").alias("parts"))
+    text, is_header = F.col("line_text"), F.col("parts").isNotNull()
+    # Readers drop one byte order mark at the start of a file, so a header that has its own gets another.
+    guarded = F.concat(F.when(is_header & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise(""), text)
     (
-        placed.union(repeated_headers)
+        skew_join(placed, materialize(files), [*subfolders, "file_name", "line_no"], "left")
+        .withColumn("line_text", guarded)
+        .withColumn("part", F.explode(F.coalesce("parts", F.array("part"))))
         .withColumn("source", source_label(F.col("file_name")))
         .repartition(*folders)
         .sortWithinPartitions(*folders, "line_no")

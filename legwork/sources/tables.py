@@ -3,6 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from legwork.folders import Folder
+from legwork.sources.versions import VersionedFolder
 
 LEG_COLUMNS = {
     "passenger_id": "bigint",
@@ -34,6 +38,9 @@ TABLE_COLUMNS = {
     "orders": {"o_orderkey": "bigint", "o_orderdate": "timestamp_ntz"},
     "events": {"event_id": "bigint", "ts": "timestamp_ntz", "user_id": "bigint", "event_type": "string"},
 }
+# Where a load of comma-separated files stores these tables in its output folder, and their partition column.
+LOADED_TABLES = {"flight_legs": "legs", "passengers": "passengers"}
+ACCEPTED = "accepted"
 
 
 class SchemaError(ValueError):
@@ -54,8 +61,19 @@ def require_columns(rows: DataFrame, required: Mapping[str, str], table_name: st
 
 
 def read_table(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
-    """Read and check ``<data_dir>/<table_name>.parquet``, which may be one file or a folder of them."""
-    rows = spark.read.parquet(f"{data_dir}/{table_name}.parquet")
+    """Read and check ``<data_dir>/<table_name>.parquet``, which may be one file or a folder of them.
+
+    Without it, ``data_dir`` may be the output folder of a load. A ``flight_date`` may be a date or text.
+    """
+    file_name, loads = f"{table_name}.parquet", []
+    if table_name in LOADED_TABLES and not Folder(spark, data_dir).names(file_name):
+        loads = VersionedFolder(spark, f"{data_dir}/{LOADED_TABLES[table_name]}").versions()
+    if loads:
+        rows = spark.read.parquet(loads[-1].path).where(F.col(ACCEPTED) == "true")
+    else:
+        rows = spark.read.parquet(f"{data_dir}/{file_name}")
+    if ("flight_date", "date") in rows.dtypes:
+        rows = rows.withColumn("flight_date", F.col("flight_date").cast("string"))
     return require_columns(rows, TABLE_COLUMNS[table_name], table_name)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.plans.loading import LEG_FILE, accepted_lines, parse_lines, read_headers, rejected_lines
+from legwork.scratch import materialize
 from legwork.sources.line_files import number_lines, scan_text, source_label, source_of, write_lines
 from legwork.sources.stored import StoredTable
 from legwork.sources.tables import read_table
@@ -33,7 +34,7 @@ class LegFileLoader(StreamJob):
     def store(self, rows: DataFrame, batch_no: int) -> None:
         lines = number_lines(rows)
         headers = read_headers(lines, LEG_FILE)
-        parsed = parse_lines(lines, headers, LEG_FILE)
+        parsed = materialize(parse_lines(lines, headers, LEG_FILE))
         self.legs.append(accepted_lines(parsed), batch_no)
         self.quarantine.append(rejected_lines(parsed), batch_no)
         accepted_day = F.when(F.isnull("reason"), F.col("flight_date"))
