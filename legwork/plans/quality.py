@@ -148,9 +148,10 @@ def _total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def _loaded_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> CleanLegStore:
+def _loaded_store(spark: SparkSession, data_dir: str, output_dir: str | None, renew: bool) -> CleanLegStore:
     store = CleanLegStore(spark, output_dir or new_folder(spark, "clean"))
-    store.load(read_legs(spark, data_dir), read_table(spark, data_dir, "countries"))
+    if renew or not store.table.is_stored():
+        store.load(read_legs(spark, data_dir), read_table(spark, data_dir, "countries"))
     return store
 
 
@@ -172,7 +173,7 @@ def flight_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_legs_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the legs, fill gaps from the same flight, drop repeats, store them by month and return the store."""
-    return _loaded_store(spark, data_dir, output_dir).read()
+    return _loaded_store(spark, data_dir, output_dir, renew=True).read()
 
 
 def flown_together_on_clean_legs(
@@ -183,5 +184,9 @@ def flown_together_on_clean_legs(
     since: date = DEFAULTS.since,
     until: date = DEFAULTS.until,
 ) -> DataFrame:
-    """Run the date-range pair report on the cleaned store, where legs with a repaired date count too."""
-    return companions_in_range(_loaded_store(spark, data_dir, output_dir).read(since, until), more_than, since, until)
+    """Run the date-range pair report on the cleaned store, where legs with a repaired date count too.
+
+    The store in ``output_dir`` is built only if it is absent; ``clean_legs_store`` renews it.
+    """
+    store = _loaded_store(spark, data_dir, output_dir, renew=False)
+    return companions_in_range(store.read(since, until), more_than, since, until)

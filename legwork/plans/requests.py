@@ -1,21 +1,15 @@
 """Many requests for the date-range pair report, answered together and served from a store."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators.joins import skew_join
 from legwork.plans.legs import IDS, PASSENGER_PAIR, dated, read_legs
-from legwork.plans.reports import DEFAULTS, RANGE_PAIRS, companions_with_days, range_report
-from legwork.scratch import checkpoint, materialize, new_folder
-from legwork.sources.delimited import StoredReport, read_delimited
+from legwork.plans.reports import DEFAULTS, RANGE_PAIRS, companions_with_days
+from legwork.scratch import materialize, new_folder
+from legwork.sources.delimited import ReportShelf
 from legwork.sources.tables import read_table
 
-# Every stored report is a folder that this process has to look up, so one call handles this many at most.
-MAX_REPORTS_PER_CALL = 100_000
-CONCURRENT_WRITES = 8
-
 
 def answer_requests(requests: DataFrame, legs: DataFrame) -> DataFrame:
     """The rows of the date-range pair report for each request, under its ``request_id``.
@@ -52,55 +46,27 @@ def serve_requests(requests: DataFrame, legs: DataFrame, store_dir: str) -> Data
     Requests with equal parameters share a report, ``computed_by`` the one with the smallest id.
     A request has ``reused`` it if it is another one, or if the store held the report beforehand.
     """
-    spark = requests.sparkSession
-    threshold = F.coalesce("more_than", F.lit(DEFAULTS.range_more_than)).alias("more_than")
-    requests = requests.select("request_id", F.struct(threshold, "date_from", "date_to").alias("choice"))
-    choices = checkpoint(
-        requests.groupBy("choice").agg(F.min("request_id").alias("computed_by"), F.count("*").alias("n_requests"))
-    )
-    listed = choices.orderBy("computed_by").take(MAX_REPORTS_PER_CALL + 1)
-    if len(listed) > MAX_REPORTS_PER_CALL:
-        raise ValueError(f"more than {MAX_REPORTS_PER_CALL} reports are requested; serve them in several calls")
-
-    reports = {row.computed_by: range_report(spark, store_dir, *row.choice) for row in listed}
-    missing = {request_id: report for request_id, report in reports.items() if not report.is_stored()}
-    if missing:
-        new_requests = choices.select(F.col("computed_by").alias("request_id"), "choice.*")
-        _store_answers(answer_requests(new_requests.where(F.col("request_id").isin(list(missing))), legs), missing)
-    for row in listed:
-        if row.n_requests > 1 or row.computed_by not in missing:
-            reports[row.computed_by].preview()
-
-    served = skew_join(requests, choices.join(_stored_figures(spark, reports), "computed_by", "left"), "choice")
-    reused = ~F.col("request_id").isin(list(missing))
+    shelf = ReportShelf(requests.sparkSession, store_dir, RANGE_PAIRS)
+    threshold = F.coalesce("more_than", F.lit(DEFAULTS.range_more_than))
+    bounds = [F.coalesce(F.col(bound).cast("string"), F.lit("open")) for bound in ("date_from", "date_to")]
+    requests = requests.withColumn("report", F.concat_ws("_", threshold, *bounds)).withColumn("more_than", threshold)
+    choices = requests.groupBy("report", "more_than", "date_from", "date_to")
+    choices = choices.agg(F.min("request_id").alias("computed_by"), F.count("*").alias("n_requests"))
+    choices = materialize(choices.join(shelf.names().withColumn("was_stored", F.lit(True)), "report", "left"))
+    was_stored = F.col("was_stored").isNotNull()
+
+    missing = choices.where(~was_stored).withColumnRenamed("computed_by", "request_id")
+    if not missing.isEmpty():
+        shelf.add(missing, skew_join(answer_requests(missing, legs), missing, "request_id"))
+    shelf.preview(choices.where(was_stored | (F.col("n_requests") > 1)))
+
+    totals = [F.count("*").alias("n_pairs"), F.sum("n_together").alias("total_together")]
+    figures = choices.join(shelf.read(choices).groupBy("report").agg(*totals), "report", "left")
+    reused = was_stored | (F.col("request_id") != F.col("computed_by"))
+    served = skew_join(requests.select("request_id", "report"), figures, "report")
     return served.select("request_id", "computed_by", reused.alias("reused"), "n_pairs", "total_together").fillna(0)
 
 
-def _store_answers(answers: DataFrame, reports: dict[int, StoredReport]) -> None:
-    """Compute all ``answers`` in one job, then write each request's rows as its report."""
-    answers = materialize(answers.sortWithinPartitions("request_id"))
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        writes = [
-            pool.submit(report.write, answers.where(F.col("request_id") == request_id))
-            for request_id, report in reports.items()
-        ]
-        for write in writes:
-            write.result()
-
-
-def _stored_figures(spark: SparkSession, reports: dict[int, StoredReport]) -> DataFrame:
-    """(computed_by, n_pairs, total_together) of the non-empty ``reports``, from one scan of their files."""
-    locations = {request_id: report.location() for request_id, report in reports.items()}
-    owners = spark.createDataFrame(
-        [(request_id, location.split("/")[-2]) for request_id, location in locations.items()],
-        "computed_by bigint, folder string",
-    )
-    rows = read_delimited(spark, list(locations.values()), RANGE_PAIRS.schema)
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("folder")
-    figures = rows.groupBy(folder).agg(F.count("*").alias("n_pairs"), F.sum("n_together").alias("total_together"))
-    return figures.join(owners, "folder").drop("folder")
-
-
 def flown_together_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all pair requests, with their different thresholds and overlapping date ranges, in one job."""
     return answer_requests(read_table(spark, data_dir, "pair_requests"), read_legs(spark, data_dir))

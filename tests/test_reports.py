@@ -38,7 +38,6 @@ def test_flights_per_month(spark, tmp_path):
 
 def test_frequent_flyers_leave_out_a_passenger_without_a_profile(spark, tmp_path):
     legs = THREE_LEGS + together([1], "2021-02-15", "2021-03-15", "2021-04-15", first_flight=4)
-    # The names are made up for the test.
     profiles = [(1, "John", "Doe"), (2, "Jane", "Smith")]
     lines = report_lines(reports.frequent_flyers_report, spark, tmp_path, legs, profiles)
     assert lines == ["passengerId;Number of Flights;firstName;lastName", "1;4;John;Doe", "2;1;Jane;Smith"]
@@ -155,6 +154,10 @@ def test_a_later_request_is_served_from_the_store_without_a_write(spark, tmp_pat
     first = table_of(spark, "pair_requests", [(1, 1, None, None), (2, 1, None, None), (3, None, None, None)])
     served = serve_requests(first, legs, str(tmp_path))
     assert rows_of(served) == [(1, 1, False, 1, 2), (2, 1, True, 1, 2), (3, 3, False, 0, 0)]
+    [version] = tmp_path.glob("range_pairs_by_request/v*/reports")
+    header = "Passenger1 ID;Passenger2 ID;Number of flights together;From;To"
+    assert stored_lines(version / "report=1_open_open") == [header, "1;2;2;2017-01-01;2017-01-02"]
+    assert stored_lines(version / "report=5_open_open") == [header]
     before = file_times(tmp_path)
     later = table_of(spark, "pair_requests", [(4, 1, None, None), (5, 5, None, None)])
     assert rows_of(serve_requests(later, legs.limit(0), str(tmp_path))) == [(4, 4, True, 1, 2), (5, 5, True, 0, 0)]

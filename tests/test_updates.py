@@ -6,7 +6,7 @@ import pytest
 
 from legwork.plans import quality, refresh, updates
 from legwork.sources.feeds import LEG_FEED, FeedTable
-from tests.support import ask, in_order, legs_of, rows_of, table_of
+from tests.support import ask, file_times, in_order, legs_of, rows_of, table_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -80,3 +80,14 @@ def test_cleaning_fills_gaps_quarantines_the_rest_and_stores_by_month(spark, tmp
     quarantined = spark.read.parquet(str(tmp_path / "quarantine/unusable_legs/v*"))
     reasons = ["no_passenger_id", "no_flight_id", "no_day"]
     assert rows_of(quarantined) == [(*leg, reason) for leg, reason in zip(unusable, reasons)]
+
+
+def test_the_pair_report_reads_its_months_of_a_store_that_is_there(spark, small_tables, tmp_path):
+    first = rows_of(quality.flown_together_on_clean_legs(spark, small_tables, str(tmp_path), more_than=2))
+    # Corrupted for the test: every month but the two of the report.
+    for path in tmp_path.glob("clean_legs/v*/*/*/*.parquet"):
+        if path.parts[-3:-1] not in [("year=2017", "month=1"), ("year=2017", "month=2")]:
+            path.write_text("unreadable")
+    before = file_times(tmp_path)
+    assert rows_of(quality.flown_together_on_clean_legs(spark, "absent", str(tmp_path), more_than=2)) == first != []
+    assert file_times(tmp_path) == before
