@@ -46,12 +46,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` once into a Parquet table in the shared storage and return that table.
 
     Each use then reads only its own columns, and Spark picks join strategies from the table's true
-    size. ``reader`` is the session to read it with, if that isn't the one of ``rows``.
+    size. ``reader`` is the session to read it with, if that isn't the one of ``rows``. The table is removed
+    at the end of the enclosing ``temporary_steps``, or else when the application ends.
     """
     spark = reader or rows.sparkSession
-    path = _StepFolder(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _StepFolder(spark)
+    folder.write(rows)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -91,5 +92,10 @@ class _StepFolder(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_folder(spark, "step"))
+
+    def write(self, rows: DataFrame) -> None:
         if (cleanup := _cleanup.get()) is not None:
             cleanup.callback(self._files.delete, self._location, True)
+        rows.write.parquet(self.path)
+        if cleanup is None:
+            self._files.deleteOnExit(self._location)
