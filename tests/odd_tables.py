@@ -11,7 +11,7 @@ ODD_COUNTRIES = [None, "", "UK", "uk ", " Fr ", "zz", "?", "ünï", "\U0001f30d"
 ODD_DATES = [None, "", "2017-02-30", "05/01/2017", " 2017-01-05", "2017-01-05\n", "2017", "0000-01-01", "２０１７-01-05"]
 FAR_DATES = ["1500-3-1", "2016-06-20", "2031-1-1"]
 NAMES = ["Ann", "Anna", "ann ", "Zoë", "Zoë", "ZOË", "İz", "ΟΔΥΣ", "A  B", "a\tb", "x" * 5000, "x" * 4999]
-ODD_NAMES = [None, "", " ", "NULL", 'say "hi"; ok', '"', "a,b", "back\\", "two\nlines", "cr\r\nlf", "#1", "﻿mark"]
+ODD_NAMES = [None, "", " ", "NULL", 'say "hi"; ok', '"', "a,b", "back\\", "two\nlines", "cr\r\nlf", "#1", "\ufeffmark"]
 BUSY_ACCOUNT, FULL_FLIGHT = 500, 2**40
 PASSENGERS = [*range(45), -7, 2**62]
 LEG_HEADER = "passengerId,flightId,from,to,date"
