@@ -69,7 +69,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         figures[path].link_chars += link_chars
         figures[path].n_marks += len(_PUNCTUATION.findall(text))
 
-    containers, weights = _containers(paths, _wrappers(paths, figures))
+    containers, weights = _containers(paths, figures)
     scored = {
         path: totals.fused()
         for path, totals in figures.items()
@@ -104,22 +104,25 @@ def _wrappers(paths: Sequence[TagPath], figures: dict[TagPath, _Figures]) -> set
     return with_main | {path for path in with_title if n_chars[path] > most_of_page}
 
 
-def _containers(paths: Sequence[TagPath], wrappers: set[TagPath]) -> tuple[dict[TagPath, TagPath], dict[TagPath, int]]:
+def _containers(
+    paths: Sequence[TagPath], figures: dict[TagPath, _Figures]
+) -> tuple[dict[TagPath, TagPath], dict[TagPath, int]]:
     """For each path outside furniture, the container with whose paths it is smoothed; and the containers' weights."""
-    root = paths[0]
+    root, wrappers, parents = paths[0], _wrappers(paths, figures), {path.parent for path in paths}
     containers, weights = {root: root}, {root: 1}
     for path in paths[1:]:
         if (outer := containers.get(path.parent)) is None:
             continue
-        in_article = outer.tag == "article"
-        is_header = path.tag == "header" or FURNITURE_WORDS & path.words == {"header"}
+        is_named = path.tag == "main" or not CONTENT_WORDS.isdisjoint(path.words)
+        is_header = FURNITURE_WORDS & {path.tag, *path.words} == {"header"} and path not in wrappers
         if path.is_furniture and path not in wrappers and not (is_header and weights[outer] > 1):
             continue
-        is_chapter = path.tag == "section" and not path.words and outer is not root
-        if in_article or is_header or is_chapter or path.tag not in CONTAINERS:
+        is_chapter = path.tag == "section" and not path.words
+        is_paragraph = path.tag == "div" and path not in parents and path in figures and figures[path].n_blocks > 1
+        is_part = outer.tag == "article" or is_header or (outer is not root and (is_chapter or is_paragraph))
+        if is_part or path.tag not in CONTAINERS:
             containers[path] = outer
         else:
-            is_named = path.tag == "main" or not CONTENT_WORDS.isdisjoint(path.words)
             containers[path] = path
             weights[path] = ARTICLE_WEIGHT if path.tag == "article" else CONTENT_WEIGHT if is_named else weights[outer]
     return containers, weights

@@ -14,6 +14,7 @@ from tests.support import in_order, rows_of
 TITLE, FIRST, SECOND, THIRD = "A title", prose(1, 36), prose(2, 27), prose(3, 18)
 BODY = f"<p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p><ul><li>one<li>two</ul><p class=last>{THIRD}</p><p>End</p>"
 ARTICLE = f"<h1>{TITLE}</h1>{BODY}"
+WITH_DIVISIONS = re.sub("<p>(.*?)</p>", r"<div>\1</div>", ARTICLE)
 EXPECTED = "\n".join([TITLE, FIRST, "Part two", SECOND, "one", "two", THIRD, "End"])
 LINKS = "".join(f'<li><a href="/{number}">Section {number}, with news</a></li>' for number in range(30))
 REMARKS = "".join(f"<article><p>{prose(number, 36)}</p></article>" for number in range(10, 30))
@@ -35,6 +36,7 @@ LAYOUTS = {
     "form around the page": f"<form><div class=menu>{NOTICE}</div><div>{ARTICLE}</div><p>{NOTICE}</p></form>",
     "bare body": f"<html><head><title>Site</title></head><body><div>{NOTICE}</div>{ARTICLE}<div>{NOTICE}</div>",
     "sections": f"<main><section><h1>{TITLE}</h1></section><section>{BODY}</section></main><div>{NOTICE}</div>",
+    "divisions as paragraphs": f"<div class=a>{WITH_DIVISIONS}</div><div>{NOTICE}</div>",
     "teasers": f"<article class=x><p>{NOTICE}</p></article><article>{ARTICLE}</article>",
 }
 
