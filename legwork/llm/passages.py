@@ -17,7 +17,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +135,7 @@ def _minimizers(block: pa.RecordBatch, rules: PassageRules) -> list:
     if len(codes) < span:
         return []
     hashes = window_hashes(codes, rules.seed_words)
-    least = sliding_window_view(hashes, rules.seed_words).argmin(axis=1)
+    least = _least_within(hashes, rules.seed_words)
     text_ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
     starts = np.flatnonzero(np.arange(span, span + len(least)) <= text_ends)
     places = starts + least[starts]
@@ -144,6 +143,17 @@ def _minimizers(block: pa.RecordBatch, rules: PassageRules) -> list:
     return _seed_columns(block, offsets, places, hashes[places])
 
 
+def _least_within(values: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` adjoining values, how far from their start the first least one is."""
+    least = values[: len(values) - width + 1].copy()
+    found = np.zeros(len(least), np.int32)
+    for shift in range(1, width):
+        shifted = values[shift : shift + len(least)]
+        found[shifted < least] = shift
+        np.minimum(least, shifted, out=least)
+    return found
+
+
 def _unexplained_windows(block: pa.RecordBatch, rules: PassageRules) -> list:
     """As seeds, the windows of ``min_words`` whose minimizers may all be shared, but which no one anchor holds."""
     codes, offsets = _codes(block)
