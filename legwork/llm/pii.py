@@ -90,6 +90,7 @@ class Recognizer:
 
 
 _DIGIT = "[0-9]"
+_LOCAL_NUMBER = r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}"
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "cell", "call", "fax", "telefon", "téléphone", "teléfono")
 _ADDRESS_WORDS = ("ip", "ipv4", "ipv6", "address", "host", "client", "login")
@@ -134,16 +135,20 @@ CERTAIN = (
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _DIGIT, _has_digits(10, 15), 0.75, _PHONE_WORDS),
 )
 # These depend on their context: those below MIN_SCORE need a supporting word, the others no doubting one.
+# card_number and phone_number find what the certain kinds lose when another number follows directly.
 LIKELY = (
     Recognizer("iban", rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN_FORMS})\b", _DIGIT, passes_mod97, 0.9, ("iban", "account")),
     Recognizer(
         "card_number",
-        r"(?<![\w.])[2-6][0-9]{3}(?:[0-9]{9,12}|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|([ -])[0-9]{6}\2[0-9]{5})\b",
+        r"(?<![\w.])(?:4[0-9]{12}|[0-9]{14,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))\b",
         _DIGIT,
-        _is_card(13, 16),
+        _is_card(13, 19),
         0.55,
         _CARD_WORDS,
     ),
+    Recognizer(
+        "phone_number", rf"\+[0-9]{{1,3}}[ .-]?{_LOCAL_NUMBER}\b", _DIGIT, _has_digits(10, 15), 0.55, _PHONE_WORDS
+    ),
     Recognizer(
         "ipv6",
         r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?!:?\w)",
@@ -157,12 +162,7 @@ LIKELY = (
     ),
     Recognizer("routing_number", r"(?<!\w)[0-9]{9}\b", _DIGIT, passes_routing_check, 0.3, ("routing", "aba")),
     Recognizer(
-        "local_phone",
-        r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![.-]?\w)",
-        _DIGIT,
-        _has_digits(9, 12),
-        0.3,
-        _PHONE_WORDS,
+        "local_phone", rf"(?<![\w+.-]){_LOCAL_NUMBER}(?![.-]?\w)", _DIGIT, _has_digits(9, 12), 0.3, _PHONE_WORDS
     ),
 )
 RECOGNIZERS = CERTAIN + LIKELY

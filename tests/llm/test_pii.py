@@ -80,6 +80,7 @@ def test_checksums_and_context_decide_the_likely_kinds(spark):
         "recall (555) 010-0199 today": [],
         "call" + " " * 60 + "555-010-0199": [],
         "tel +1 (555) 010-0199": [("phone", "+1 (555) 010-0199", 1.0)],
+        "+1 (555) 010-0199 10.20.30.40": [("phone_number", "+1 (555) 010-0199", 0.55), ("ip", "10.20.30.40", 0.75)],
         "078-05-1120 is the SSN": [("ssn", "078-05-1120", 0.9)],
         "part 078-05-1120": [],
         "ssn 000-05-1120": [],
