@@ -162,7 +162,13 @@ class _OpenFile:
         self._stream.close()
         sha256 = self._checksum.hexdigest()
         name = f"{self._stem}-{sha256[:16]}.warc.gz"
-        self._files.move(self._hidden, f"{self._folder}/{name}")
+        try:
+            self._files.move(self._hidden, f"{self._folder}/{name}")
+        except OSError:
+            # HDFS renames onto no existing file. One of this name is the same file, from an earlier attempt.
+            if not self._files.get_file_info(f"{self._folder}/{name}").is_file:
+                raise
+            self._files.delete_file(self._hidden)
         return name, self._shard, self._n_records, self.n_bytes, sha256
 
     def _write(self, member: bytes) -> None:

@@ -71,14 +71,14 @@ def page_record(page: Page, copy_no: int, payload: bytes, original: Page | None,
     }
     if original is None:
         return _record(fields, http_head + payload)
-    reference = {
+    of_revisit = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(*original, digest, 0),
         "WARC-Refers-To-Target-URI": _target(original.url),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original.page_id,
     }
-    return _record(fields | reference, http_head)
+    return _record(fields | of_revisit, http_head)
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
