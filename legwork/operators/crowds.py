@@ -26,13 +26,15 @@ def set_fingerprints(memberships: DataFrame) -> DataFrame:
 class Crowds:
     """Stored, distinct (member, group) rows, split into ``ordinary`` and ``crowded`` by the size of the group.
 
-    ``sizes`` has the (group, crowd) of the crowded groups, and ``exist`` tells whether there are any.
+    A group is crowded above ``crowd_size`` rows, which is the session's setting unless it is given.
+    ``sizes`` has the (group, crowd) of those groups, and ``exist`` tells whether there are any.
     """
 
-    def __init__(self, memberships: DataFrame):
+    def __init__(self, memberships: DataFrame, crowd_size: int | None = None):
+        self.crowd_size = CROWD_SIZE.value(memberships.sparkSession) if crowd_size is None else crowd_size
         memberships = memberships.toDF("member", "group")
         sizes = memberships.groupBy("group").agg(F.count("*").alias("crowd"))
-        sizes = materialize(sizes.where(F.col("crowd") > CROWD_SIZE.value(memberships.sparkSession)))
+        sizes = materialize(sizes.where(F.col("crowd") > self.crowd_size))
         n_crowds = sizes.count()
         self.exist, self.sizes = n_crowds > 0, broadcast_if_few(sizes, n_crowds)
         self.ordinary, self.crowded = memberships, memberships.limit(0)

@@ -5,21 +5,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.operators.cooccurrence import PAIR, count_shared, frequent_pairs
+from legwork.operators.cooccurrence import PAIR, frequent_pairs
 from legwork.operators.crowds import Crowds
 from legwork.operators.joins import skew_join
 from legwork.operators.ranking import top_per_key
 from legwork.scratch import materialize
 
+CROWD_GROWTH = 8
 
-def closest_members(memberships: DataFrame, top: int) -> DataFrame:
+
+def closest_members(memberships: DataFrame, top: int, crowd_size: int | None = None) -> DataFrame:
     """(member1, place, member2, n_together): each member's ``top`` others by shared groups; ties go to the smaller.
 
     ``memberships`` are stored, distinct (member, group) rows. Those met in two ordinary groups or more
     come from the pair operator. Those met in one differ only in their id and their crowds, so only the
     ``top + 1`` smallest of each class in a group can get a place. Those met in none are ranked per class.
     """
-    crowds = Crowds(memberships)
+    crowds = Crowds(memberships, crowd_size)
     ordinary = crowds.ordinary
     candidates = [
         _both_ways(frequent_pairs(ordinary, "member", "group", 1)),
@@ -28,7 +30,7 @@ def closest_members(memberships: DataFrame, top: int) -> DataFrame:
     if crowds.exist:
         classed = materialize(skew_join(ordinary, crowds.classes, "member"))
         candidates.append(_meetings(classed, _smallest(classed, ["group", "leader"], top + 1)).select(*PAIR, F.lit(1)))
-        by_class = skew_join(crowds.classes, _closest_in_crowds(crowds, top + 1), "leader")
+        by_class = skew_join(crowds.classes, _closest_in_crowds(crowds, top), "leader")
         candidates.append(by_class.select("member", "member2", F.lit(0)))
 
     others = reduce(DataFrame.union, candidates).where(F.col("member1") != F.col("member2"))
@@ -72,13 +74,14 @@ def circles(memberships: DataFrame, chosen: DataFrame, more_than: int) -> DataFr
 
 
 def _closest_in_crowds(crowds: Crowds, top: int) -> DataFrame:
-    """(leader, member2): for each class, the ``top`` members by shared crowds alone, its own included."""
-    seats = crowds.of_leaders
-    related = _both_ways(frequent_pairs(seats, "member", "group", 1)).select(*PAIR)
-    related = related.union(seats.select("member", "member").distinct()).toDF("member1", "leader")
-    of_related = skew_join(related, _smallest(crowds.classes, ["leader"], top), "leader").select("member1", "member")
-    candidates = _meetings(seats, _smallest(crowds.crowded, ["group"], top)).select(*PAIR).union(of_related)
-    return _closest(count_shared(candidates.distinct(), crowds.crowded), top).select(*PAIR).toDF("leader", "member2")
+    """(leader, member2): for each class, its leader and the ``top`` others by shared crowds alone.
+
+    That is the same question for the first few members of each class, in which only far larger groups
+    count as crowds. So a few huge crowds are never paired up, however many lesser ones cut across them.
+    """
+    firsts = skew_join(crowds.crowded, _smallest(crowds.classes, ["leader"], top + 1), "member", "left_semi")
+    closest = closest_members(materialize(firsts), top, CROWD_GROWTH * (crowds.crowd_size + 1))
+    return crowds.classes.select("leader", F.col("leader").alias("member2")).distinct().union(closest.select(*PAIR))
 
 
 def _circles_in_crowds(crowds: Crowds, chosen: DataFrame, more_than: int) -> tuple[DataFrame, DataFrame]:

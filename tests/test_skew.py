@@ -15,7 +15,8 @@ from legwork.plans.estimates import people_met
 from legwork.plans.pairs import joint_runs
 from legwork.plans.profiles import likely_double_bookings
 from legwork.plans.updates import name_history, with_names_in_force
-from tests.support import legs_of, rows_of, table_of
+from legwork.session import CROWD_SIZE
+from tests.support import legs_of, rows_of, session_with, table_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -76,6 +77,13 @@ def test_closest_companions_on_flights_with_everybody(spark, n):
     assert rows_of(closest) == [(0, 1, 1, n), (0, 2, 2, n), (70, 1, 80, n + 1), (70, 2, 0, n)]
 
 
+def test_closest_companions_where_lesser_crowds_part_everybody_into_classes(spark):
+    crossing = spark.range(MANY).selectExpr("id", "explode(array(id % 250, 250 + id DIV 250))", "'fr'", "'de'", "''")
+    legs = everybody_together(session_with(spark, {CROWD_SIZE.setting: 100}), also=[], n_flights=2).union(crossing)
+    closest = closest_partners(legs, top=2).where(F.col("passenger_id").isin(0, 777))
+    assert rows_of(closest) == [(0, 1, 1, 3), (0, 2, 2, 3), (777, 1, 27, 3), (777, 2, 277, 3)]
+
+
 @pytest.mark.parametrize("n", [2, 3, 5])
 def test_similar_travellers_on_flights_with_everybody(spark, n):
     legs = everybody_together(spark, [(who, flight) for who in (70, 80) for flight in range(4)], n_flights=n, n_alone=2)
