@@ -69,7 +69,8 @@ def read_table(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame
     if table_name in LOADED_TABLES and not Folder(spark, data_dir).names(file_name):
         loads = VersionedFolder(spark, f"{data_dir}/{LOADED_TABLES[table_name]}").versions()
     if loads:
-        rows = spark.read.parquet(loads[-1].path).where(F.col(ACCEPTED) == "true")
+        schema = schema_text({**TABLE_COLUMNS[table_name], "flight_date": "date", ACCEPTED: "string"})
+        rows = spark.read.schema(schema).parquet(loads[-1].path).where(F.col(ACCEPTED) == "true")
     else:
         rows = spark.read.parquet(f"{data_dir}/{file_name}")
     if ("flight_date", "date") in rows.dtypes:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from legwork.plans.loading import load_legs
-from legwork.sources.delimited import ReportLayout, StoredReport
+from legwork.sources.delimited import ReportLayout, ReportShelf, StoredReport
 from legwork.sources.line_files import read_lines, write_lines
 from legwork.sources.logs import SortedLog
 from legwork.sources.stored import KeyedTable, PartitionedTable, StoredTable
@@ -46,6 +46,20 @@ def test_a_report_in_several_files_is_in_order_across_them(spark, tmp_path):
     assert stored_lines(report.location()) == ["Id;N", *expected]
 
 
+def test_a_shelf_keeps_each_report_in_order_under_one_header(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    layout = ReportLayout("counts", [("id", "bigint", "Id"), ("n", "bigint", "N")], descending=["n"], ascending=["id"])
+    shelf, names = ReportShelf(session, str(tmp_path), layout), frame(session, "report string", zip("012"))
+    shelf.add(names, session.range(3000).selectExpr("string(id % 2) AS report", "id", "id % 3 AS n"))
+    [version] = tmp_path.glob("*/v*/reports")
+    assert len(list(version.glob("report=0/*.csv"))) > 1
+    in_stored_order = sorted(range(0, 3000, 2), key=lambda key: -(key % 3))
+    lines = [line for path in sorted(version.glob("report=0/*.csv")) for line in path.read_text().splitlines()]
+    assert lines == ["Id;N", *(f"{key};{key % 3}" for key in in_stored_order)]
+    assert rows_of(shelf.names()) == rows_of(names)
+    assert rows_of(shelf.read(names.where("report > '0'")).groupBy("report").count()) == [("1", 1500)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
     (tmp_path / "long.txt").write_bytes("\r\n".join(lines).encode())
