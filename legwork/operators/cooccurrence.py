@@ -159,11 +159,12 @@ def _group_lists(memberships: DataFrame, crowds: DataFrame | None, scope: list[s
 
 
 def _signatures(lists: DataFrame, scope: list[str]) -> DataFrame:
-    """(lead, second, list_no) for each list and choice of two groups from one of its hands.
+    """(lead, list_no, seconds): each list's choices of two groups from one of its hands, gathered by the first.
 
     Each class of ordinary groups is a hand, which finds every pair that shares no crowded group.
     Members of a crowded group get one more hand: all their groups but the ``more_than - 1`` largest.
-    The lead stands for the hand and the first group, and for the second too if the first is crowded.
+    The lead stands for the hand and the first group. If that is crowded it stands for the second too,
+    so that no lead gathers a crowd.
     """
     n_classes, n_groups, hand_no = F.col("more_than"), F.size("groups"), F.col("hand_no")
     has_crowd = F.col("n_ordinary") < n_groups
@@ -172,38 +173,52 @@ def _signatures(lists: DataFrame, scope: list[str]) -> DataFrame:
     hand = F.when(hand_no < n_classes, one_class).otherwise(F.slice("groups", 1, n_groups - n_classes + 1))
     hand_numbers = F.sequence(F.lit(0), n_classes - 1 + has_crowd.cast("int"))
     later_groups = F.slice("hand", F.col("index") + 2, F.size("hand"))
-    lead = F.xxhash64("hand_key", "first", F.when(F.col("index") >= F.col("n_ordinary"), F.col("second")))
+    is_crowded = F.col("index") >= F.col("n_ordinary")
+    second = F.explode_outer(F.when(is_crowded, later_groups)).alias("second")
+    seconds = F.when(is_crowded, F.array("second")).otherwise(later_groups)
     return (
         lists.withColumn("hand_no", F.explode(hand_numbers))
         .select("list_no", "n_ordinary", F.xxhash64(*scope, hand_no).alias("hand_key"), hand.alias("hand"))
         .select("*", F.posexplode("hand").alias("index", "first"))
-        .withColumn("second", F.explode(later_groups))
-        .select(lead.alias("lead"), "second", "list_no")
+        .where(F.col("index") < F.size("hand") - 1)
+        .select("*", second)
+        .select(F.xxhash64("hand_key", "first", "second").alias("lead"), "list_no", seconds.alias("seconds"))
     )
 
 
-def _candidates(signatures: DataFrame) -> DataFrame:
-    """The distinct ``list1 < list2`` that have a signature in common, and some that only have a lead in common."""
-    by_second, second = Window.partitionBy("lead").orderBy("second"), F.col("second")
-    is_shared = (F.lag(second).over(by_second) == second) | (F.lead(second).over(by_second) == second)
-    shared = signatures.repartition(n_partitions(signatures), "lead").withColumn("is_shared", is_shared)
-    buckets = shared.where("is_shared").groupBy("lead", "second").agg(F.collect_list("list_no").alias("bucket"))
-    leads = buckets.groupBy("lead").agg(F.collect_set(F.sort_array("bucket")).alias("buckets"))
-
-    everyone = F.sort_array(F.array_distinct(F.flatten("buckets")))
-    n_pairs_apart = F.aggregate("buckets", F.lit(0.0), lambda total, bucket: total + F.size(bucket) ** 2)
-    parties = F.when(n_pairs_apart > F.size(everyone) ** 2, F.array(everyone)).otherwise(F.col("buckets"))
+def _shared_signatures(signatures: DataFrame) -> DataFrame:
+    """(signature, list_no) for the signatures that several lists have. The others never become rows.
+
+    Where those of one lead would make more pairs than all its lists do, their holders get a single
+    signature instead, which is the same wherever just they meet again.
+    """
+    gathered, seconds = F.collect_list(F.struct("list_no", "seconds")), F.col("all_seconds")
+    leads = signatures.repartition(n_partitions(signatures), "lead").groupBy("lead")
+    leads = leads.agg(gathered.alias("entries"), F.sort_array(F.flatten(gathered["seconds"])).alias("all_seconds"))
+    again = F.filter(seconds, lambda second, at: second == F.get(seconds, at + 1))
+    leads = leads.select("lead", "entries", again.alias("again")).withColumn("repeated", F.array_distinct("again"))
+
+    # Buckets with this many rows in all make the fewest pairs if they are of one size.
+    n_buckets = F.size("repeated")
+    is_party = (F.size("again") + n_buckets) ** 2 > n_buckets * F.size("entries") ** 2
+    holders = F.filter("entries", lambda entry: F.arrays_overlap(entry.seconds, "repeated"))["list_no"]
+    common = F.array_intersect("repeated", "seconds")
     return (
-        leads.select(F.explode(parties).alias("party"))
-        .repartition(n_partitions(signatures), "party")
-        .distinct()
-        .select("party", F.posexplode("party").alias("index", "list1"))
-        .select("list1", F.explode(F.slice("party", F.col("index") + 2, F.size("party"))).alias("list2"))
-        .where(F.col("list1") < F.col("list2"))
-        .distinct()
+        leads.withColumn("party", F.when(is_party, F.xxhash64(F.sort_array(holders))))
+        .select("lead", "party", "repeated", F.inline(F.when(n_buckets > 0, F.col("entries"))))
+        .withColumn("second", F.explode(F.when(F.isnull("party"), common).otherwise(F.slice(common, 1, 1))))
+        .select(F.coalesce("party", F.xxhash64("lead", "second")).alias("signature"), "list_no")
     )
 
 
+def _candidates(signatures: DataFrame) -> DataFrame:
+    """The distinct ``list1 < list2`` that have a signature in common."""
+    shared = _shared_signatures(signatures).repartition(n_partitions(signatures), "signature").distinct()
+    # Spark doesn't count exploded rows when it estimates sizes, and would broadcast the signatures.
+    first, second = (shared.hint("merge").toDF("signature", name) for name in ("list1", "list2"))
+    return first.join(second, "signature").where(F.col("list1") < F.col("list2")).select("list1", "list2").distinct()
+
+
 def _meet_signers(lists: DataFrame, scope: list[str]) -> DataFrame:
     candidates = _candidates(_signatures(lists, scope))
     side = lists.select("list_no", "member", "groups", *scope)
