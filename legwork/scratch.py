@@ -4,10 +4,12 @@ import atexit
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_blocks_lock = threading.Lock()
+_settings_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -79,12 +83,18 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
     A series of ``materialize`` steps then needs the disk of its largest shuffle instead of that of all.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    # Blocks in several threads may overlap, so each remembers what the first of them found.
+    with _blocks_lock:
+        open_blocks = _settings_before.setdefault(spark, [])
+        open_blocks.append(open_blocks[0] if open_blocks else spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false"))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _blocks_lock:
+            before = open_blocks.pop()
+            if not open_blocks:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 class _StepFolder(Folder):

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from legwork import cli
 from legwork.jobs import all_jobs
 from legwork.operators.joins import skew_join
+from legwork.parallel import side_by_side
 from legwork.plans import itineraries, reports
 from legwork.plans.legs import dated, read_legs
-from legwork.scratch import SHARED_FOLDER_SETTING, materialize, shared_root, temporary_steps
+from legwork.scratch import SHARED_FOLDER_SETTING, materialize, shared_root, short_lived_shuffles, temporary_steps
 from tests.support import rows_of, session_with, stored_lines, write_tables
 
 
@@ -55,9 +56,22 @@ def test_steps_lie_in_the_shared_folder_and_a_block_removes_only_its_own(spark):
     kept = folder_of(materialize(spark.range(3)))
     with temporary_steps():
         temporary = folder_of(materialize(spark.range(3)))
+        [of_a_thread] = side_by_side(spark, [lambda: folder_of(materialize(spark.range(3)))])
     assert kept.parent == temporary.parent == Path(spark.conf.get(SHARED_FOLDER_SETTING))
     assert kept.exists()
     assert not temporary.exists()
+    assert not of_a_thread.exists()
+
+
+def test_overlapping_blocks_of_short_lived_shuffles_leave_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    blocks, seen = [short_lived_shuffles(session), short_lived_shuffles(session)], []
+    for block in blocks:
+        block.__enter__()
+    for block in blocks:
+        block.__exit__(None, None, None)
+        seen.append(session.conf.get(setting))
+    assert seen == ["true", "false"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
