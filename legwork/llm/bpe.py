@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from legwork.llm.blocks import MEGABYTE, binary_array, flat_bytes, map_blocks, offsets_of, starts_of_runs
 from legwork.llm.corpus import ids_and_texts
-from legwork.llm.words import Words, split_before_spaces, unsplit
+from legwork.llm.words import Words, split_between_matches, unsplit
 
 # The pattern whose matches the public 50k rank files encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,7 +95,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
     """The ids of each text of one block."""
-    parts = split_before_spaces(texts) if pattern == SPLIT_PATTERN else unsplit(texts)
+    parts = split_between_matches(texts) if pattern == SPLIT_PATTERN else unsplit(texts)
     matches = pa.array(map(regex.compile(pattern).findall, parts.distinct.to_pylist()), pa.list_(pa.string()))
     words = Words.of(matches.values, matches.offsets.to_numpy())
     return parts.replace(words.replace(_Replay(words.distinct, vocabulary).run()))

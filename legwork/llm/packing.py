@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.blocks import MEGABYTE, binary_array, map_partitions, offsets_of
+from legwork.llm.blocks import BLOCK_BYTES, MEGABYTE, binary_array, in_blocks, map_partitions, offsets_of
 from legwork.llm.bpe import ID_TYPE
 from legwork.llm.corpus import ids_and_texts, text_key
 from legwork.llm.shards import sort_into_shards
@@ -63,8 +63,8 @@ def pack(
     def pack_shard(stretches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         n_sequences = 0
         for stretch in stretches:
-            ids, doc_bounds = _token_stream(tokenizer.encode(stretch["text"]), rules.end_id)
-            places, penalties = allowed_cuts(doc_bounds, tokenizer.sentence_ends(ids), rules)
+            ids, doc_bounds, sentence_ends = _token_stream(stretch, tokenizer, rules.end_id)
+            places, penalties = allowed_cuts(doc_bounds, sentence_ends, rules)
             cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), rules.max_tokens))
             first_id = stretch["shard"][0].as_py() * SEQUENCES_PER_SHARD + n_sequences
             n_sequences += len(cuts) - 1
@@ -121,11 +121,18 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], max_tokens: i
     return [places[number] for number in reversed(chosen)]
 
 
-def _token_stream(encoded: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ids with ``end_id`` after each document, and the offsets of the documents in them."""
-    offsets = encoded.offsets.to_numpy()
-    ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
-    return ids.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
+def _token_stream(stretch: pa.RecordBatch, tokenizer: BlockTokenizer, end_id: int) -> tuple[np.ndarray, ...]:
+    """All ids with ``end_id`` after each document, and the offsets in them of the documents and after sentences."""
+    parts, doc_tokens, sentence_ends, n_before = [], [], [], 0
+    for block in in_blocks([stretch], BLOCK_BYTES):
+        encoded = tokenizer.encode(block["text"])
+        offsets, last_tokens = encoded.offsets.to_numpy(), tokenizer.sentence_ends(encoded)
+        parts.append(np.insert(encoded.values.to_numpy(), offsets[1:], end_id))
+        doc_tokens.append(np.diff(offsets) + 1)
+        sentence_ends.append(n_before + last_tokens + offsets.searchsorted(last_tokens, "right"))
+        n_before += len(parts[-1])
+        pa.default_memory_pool().release_unused()
+    return np.concatenate(parts, dtype=ID_TYPE), offsets_of(np.concatenate(doc_tokens)), np.concatenate(sentence_ends)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_bounds: np.ndarray, cuts: np.ndarray, first_id: int) -> list:

@@ -3,16 +3,21 @@
 import json
 import os
 import re
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from legwork.llm.blocks import flat_bytes, offsets_of
-from legwork.llm.words import split_before_spaces
+from legwork.llm.blocks import MEGABYTE, flat_bytes, offsets_of
+from legwork.llm.words import MARKS, split_between_matches
 
 WORDS_PER_CALL = 256
+# A task remembers the ids of this many bytes of words, and then starts afresh.
+MAX_KNOWN_BYTES = 16 * MEGABYTE
+_IDS = pa.list_(pa.uint32())
 _ENDS_SENTENCE = re.compile(r"[.!?…][\"'”’»)\]]*\s*$")
 _ENDS_WITHOUT_SPACE = re.compile(r"[\n。！？]$")
 
@@ -30,31 +35,42 @@ class BlockTokenizer:
         # A byte-level token is spelled with one character for each of its bytes.
         self._n_bytes = np.array([len(self._tokenizer.id_to_token(number) or "") for number in all_ids], np.int32)
         spelled = [self._tokenizer.decode([number]) for number in all_ids]
-        self._has_mark = np.array([bool(_ENDS_SENTENCE.search(token)) for token in spelled])
-        self._always_ends = np.array([bool(_ENDS_WITHOUT_SPACE.search(token)) for token in spelled])
-        self._opens_word = np.array([token[:1].isspace() or not self._by_word for token in spelled])
+        self._has_mark = pa.array([bool(_ENDS_SENTENCE.search(token)) for token in spelled])
+        self._always_ends = pa.array([bool(_ENDS_WITHOUT_SPACE.search(token)) for token in spelled])
+        self._opens_word = pa.array([token[:1].isspace() or not self._by_word for token in spelled])
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Where no token can span two words, each distinct word is encoded only once."""
+        """The ids of each text. Where no token can span two words, a word that was met before isn't encoded again."""
         if not self._by_word:
             ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-            return pa.array(ids, pa.list_(pa.uint32()))
-        # Spark gives a task one core, so the library must not start a thread for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        words = split_before_spaces(texts)
-        calls = (words.distinct[at : at + WORDS_PER_CALL] for at in range(0, len(words.distinct), WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._encode_words, calls)), np.uint32)
-        word_offsets = offsets_of(self._n_bytes[ids]).searchsorted(flat_bytes(words.distinct)[1])
-        return words.replace(pa.ListArray.from_arrays(word_offsets, ids))
+            return pa.array(ids, _IDS)
+        if self._known_words.nbytes > MAX_KNOWN_BYTES:
+            self._forget_words()
+        words = split_between_matches(texts)
+        places = pc.index_in(words.distinct, self._known_words)
+        new = words.distinct.filter(places.is_null())
+        new_places = pa.array(len(self._known_words) + np.arange(len(new)), places.type)
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        return words.replace(self._known_ids.take(pc.replace_with_mask(places, places.is_null(), new_places)))
 
-    def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
-        """The positions in ``ids`` before which a sentence or a line ends."""
-        last, following = ids[:-1], ids[1:]
-        return np.flatnonzero(self._always_ends[last] | (self._has_mark[last] & self._opens_word[following])) + 1
+    def sentence_ends(self, encoded: pa.ListArray) -> np.ndarray:
+        """The positions, among all ids of ``encoded``, of the tokens with which a sentence or a line ends."""
+        last, following = encoded.values[:-1], encoded.values[1:]
+        ends_at_mark = pc.and_(self._has_mark.take(last), self._opens_word.take(following))
+        return np.flatnonzero(pc.or_(self._always_ends.take(last), ends_at_mark))
 
-    def _encode_words(self, words: pa.Array) -> list[int]:
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        return self._tokenizer.encode_batch_fast([words.to_pylist()], **options)[0].ids
+    def _forget_words(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        # Spark gives a task one core, so the library must not start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        calls = (words[at : at + WORDS_PER_CALL].to_pylist() for at in range(0, len(words), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(encode([some])[0].ids for some in calls), np.uint32)
+        return pa.ListArray.from_arrays(offsets_of(self._n_bytes[ids]).searchsorted(flat_bytes(words)[1]), ids)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -67,8 +83,10 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not any(map(model.get, ["dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"]))
-        and all(
-            re.fullmatch("[!-~]+", added["content"]) and not any(map(added.get, ["lstrip", "rstrip", "single_word"]))
-            for added in definition["added_tokens"]
-        )
+        and all(map(_is_never_cut, definition["added_tokens"]))
     )
+
+
+def _is_never_cut(added_token: dict) -> bool:
+    looks_around = any(map(added_token.get, ["lstrip", "rstrip", "single_word"]))
+    return not looks_around and all("!" <= letter <= "~" and letter not in MARKS for letter in added_token["content"])

@@ -9,6 +9,8 @@ from xxhash import xxh3_64_intdigest
 
 from legwork.llm.blocks import binary_array, flat_bytes, offsets_of
 
+MARKS = ".,!?"
+_BYTES_PER_STEP = 1 << 18
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,19 +51,23 @@ def split_words(texts: pa.Array) -> Words:
     return Words.of(split.values.filter(is_word), offsets_of(is_word)[split.offsets.to_numpy()])
 
 
-def split_before_spaces(texts: pa.Array) -> Words:
-    """Cut the texts, losing nothing, before each space that has a visible ASCII character next to it.
+def split_between_matches(texts: pa.Array) -> Words:
+    """Cut the texts, losing nothing, where the usual split pattern of byte-level BPE always starts a new match.
 
-    The usual split pattern of byte-level BPE always starts a new match there, whatever else stands
-    around, so the parts can be encoded one by one.
+    That is before a space that has a visible ASCII character next to it, and before one of ``MARKS``
+    that follows an ASCII letter. Whatever else stands around, the parts can be encoded one by one.
     """
     data, offsets = flat_bytes(texts)
-    is_visible = (data > 0x20) & (data < 0x7F)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
+    for start in range(1, len(data) - 1, _BYTES_PER_STEP):
+        near = data[start - 1 : start + _BYTES_PER_STEP + 1]
+        is_visible, folded, here = (near > 0x20) & (near < 0x7F), near[:-2] | 0x20, near[1:-1]
+        is_mark = np.logical_or.reduce([here == mark for mark in MARKS.encode()])
+        after_letter = is_mark & (folded >= ord("a")) & (folded <= ord("z"))
+        is_cut[start : start + len(here)] = after_letter | ((here == 0x20) & (is_visible[:-2] | is_visible[2:]))
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return Words.of(binary_array(data, cuts), np.searchsorted(cuts, offsets))
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    return Words.of(binary_array(data, cuts), cuts.searchsorted(offsets.astype(np.int32)))
 
 
 def unsplit(texts: pa.Array) -> Words:

@@ -49,7 +49,7 @@ def test_the_sample_is_packed_whole_in_order_and_with_little_padding(spark, smal
 
 def test_odd_rows_in_many_shards_pack_alike_however_they_are_partitioned(spark, tokenizer_dir):
     rows = ODD_ROWS + [(100 + number, prose(number, 60)) for number in range(120)]
-    rules = PackingRules(max_tokens=50, end_id=7)
+    rules = PackingRules(max_tokens=50, end_id=70_000)
     pieces, again = (
         pack(docs_of(spark, order, n), tokenizer_dir / TOKENIZER_FILE, rules, 30_000, 9000).collect()
         for order, n in [(rows, 1), (rows[::-1], 3)]
@@ -63,7 +63,8 @@ def test_odd_rows_in_many_shards_pack_alike_however_they_are_partitioned(spark,
         if piece.start == 0:
             documents.append((piece.doc_id, []))
         documents[-1][1].extend(np.frombuffer(piece.ids, "<u4").tolist())
-    expected = [(row[0], [*ids, 7]) for row, ids in zip(rows, library_ids(tokenizer_dir, [text for _, text in rows]))]
+    doc_ids, texts = zip(*rows)
+    expected = [(doc_id, [*ids, rules.end_id]) for doc_id, ids in zip(doc_ids, library_ids(tokenizer_dir, texts))]
     assert in_order(documents) == in_order(expected)
     assert [doc_id for doc_id, _ in documents] == [doc_id for doc_id, _ in in_order(expected)]
 
