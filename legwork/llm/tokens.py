@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from legwork.llm.blocks import MEGABYTE, flat_bytes, offsets_of
-from legwork.llm.words import MARKS, split_between_matches
+from legwork.llm.blocks import MEGABYTE, binary_array, flat_bytes, offsets_of
+from legwork.llm.words import MARKS, match_starts, split_between_matches
 
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 64
 # A task remembers the ids of this many bytes of words, and then starts afresh.
 MAX_KNOWN_BYTES = 16 * MEGABYTE
 _IDS = pa.list_(pa.uint32())
@@ -67,10 +67,16 @@ class BlockTokenizer:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         # Spark gives a task one core, so the library must not start a thread for every core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        calls = (words[at : at + WORDS_PER_CALL].to_pylist() for at in range(0, len(words), WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(encode([some])[0].ids for some in calls), np.uint32)
-        return pa.ListArray.from_arrays(offsets_of(self._n_bytes[ids]).searchsorted(flat_bytes(words)[1]), ids)
+        # No word comes twice, so the library's own cache would only cost time.
+        self._tokenizer.model._resize_cache(0)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+
+        data, offsets = flat_bytes(words)
+        begins_call = ~match_starts(data)[offsets]
+        begins_call[::WORDS_PER_CALL] = True
+        calls = binary_array(data, offsets[begins_call]).cast(pa.string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(encode([joined])[0].ids for joined in calls), np.uint32)
+        return pa.ListArray.from_arrays(offsets_of(self._n_bytes[ids]).searchsorted(offsets), ids)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -51,20 +51,26 @@ def split_words(texts: pa.Array) -> Words:
     return Words.of(split.values.filter(is_word), offsets_of(is_word)[split.offsets.to_numpy()])
 
 
-def split_between_matches(texts: pa.Array) -> Words:
-    """Cut the texts, losing nothing, where the usual split pattern of byte-level BPE always starts a new match.
+def match_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset in UTF-8 ``data``, whether the usual split pattern of byte-level BPE must start a match there.
 
-    That is before a space that has a visible ASCII character next to it, and before one of ``MARKS``
-    that follows an ASCII letter. Whatever else stands around, the parts can be encoded one by one.
+    It must before a space that has a visible ASCII character next to it, and before one of ``MARKS``
+    that follows an ASCII letter, whatever else stands around. Text may be cut or joined at such a place.
     """
-    data, offsets = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
+    starts = np.zeros(len(data) + 1, bool)
     for start in range(1, len(data) - 1, _BYTES_PER_STEP):
         near = data[start - 1 : start + _BYTES_PER_STEP + 1]
         is_visible, folded, here = (near > 0x20) & (near < 0x7F), near[:-2] | 0x20, near[1:-1]
         is_mark = np.logical_or.reduce([here == mark for mark in MARKS.encode()])
         after_letter = is_mark & (folded >= ord("a")) & (folded <= ord("z"))
-        is_cut[start : start + len(here)] = after_letter | ((here == 0x20) & (is_visible[:-2] | is_visible[2:]))
+        starts[start : start + len(here)] = after_letter | ((here == 0x20) & (is_visible[:-2] | is_visible[2:]))
+    return starts
+
+
+def split_between_matches(texts: pa.Array) -> Words:
+    """Cut the texts at their ``match_starts``, losing nothing, so that the parts can be encoded one by one."""
+    data, offsets = flat_bytes(texts)
+    is_cut = match_starts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     return Words.of(binary_array(data, cuts), cuts.searchsorted(offsets.astype(np.int32)))
