@@ -77,9 +77,11 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     foreign = anchors.where(F.struct(*_DOC) != F.struct(*_SOURCE))
     chains = map_blocks(_by_document(foreign, words), lambda block: columns_of(_chains(block, rules)), _CHAINS)
     # Both sides come straight from a shuffle, so adaptive execution splits a source that many documents repeat.
-    paired = chains.join(words.toDF(*_SOURCE, "source_words"), _SOURCE)
+    # The words keep their column names, which lets Spark shuffle them once for this join and the one before.
+    is_source = [F.col(f"chain.{theirs}") == F.col(f"source.{own}") for theirs, own in zip(_SOURCE, _DOC)]
     first_byte, n_bytes = (F.col(name) * _CODE.itemsize for name in ("source_offset", "source_length"))
-    paired = paired.select(*chains.columns, F.substring("source_words", first_byte + 1, n_bytes).alias("source_words"))
+    excerpt = F.substring("source.words", first_byte + 1, n_bytes).alias("source_words")
+    paired = chains.alias("chain").join(words.alias("source"), is_source).select("chain.*", excerpt)
     return _outermost(map_blocks(paired, lambda block: columns_of(_alignments(block, rules)), _ALIGNED))
 
 
