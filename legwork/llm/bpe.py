@@ -10,7 +10,7 @@ Token ids are stored as binary, four little-endian bytes each: ``numpy.frombuffe
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from legwork.llm.blocks import MEGABYTE, binary_array, flat_bytes, map_blocks, offsets_of, starts_of_runs
 from legwork.llm.corpus import ids_and_texts
@@ -28,6 +29,7 @@ from legwork.llm.words import Words, split_between_matches, unsplit
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 _NONE = -1
+_NEVER_ASSIGNED = "\uffff"
 
 
 class Vocabulary:
@@ -96,11 +98,25 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
     """The ids of each text of one block."""
     parts = split_between_matches(texts) if pattern == SPLIT_PATTERN else unsplit(texts)
-    matches = pa.array(map(regex.compile(pattern).findall, parts.distinct.to_pylist()), pa.list_(pa.string()))
+    matches = pa.array(_find_matches(parts.distinct.to_pylist(), pattern), pa.list_(pa.string()))
     words = Words.of(matches.values, matches.offsets.to_numpy())
     return parts.replace(words.replace(_Replay(words.distinct, vocabulary).run()))
 
 
+def _find_matches(parts: Sequence[str], pattern: str) -> Iterator[list[str]]:
+    """The matches in each part, by the Unicode tables of the tokenizer libraries.
+
+    Those lag behind the tables of ``regex``. A character that they don't know yet is neither a letter
+    nor a number to them, so one that no Unicode version will assign stands in for it during the search.
+    """
+    splitter = regex.compile(pattern)
+    unknown = normalizers.Replace(Regex(r"\P{Cn}+"), "").normalize_str("".join(set("".join(parts))))
+    if not unknown:
+        return map(splitter.findall, parts)
+    stand_ins = dict.fromkeys(map(ord, unknown), _NEVER_ASSIGNED)
+    return ([part[slice(*match.span())] for match in splitter.finditer(part.translate(stand_ins))] for part in parts)
+
+
 def _decode_ids(packed: pa.Array, tokens: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(packed)
     ids = data.view(ID_TYPE)

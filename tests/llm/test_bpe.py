@@ -2,12 +2,14 @@
 
 import base64
 import random
+import sys
 from hashlib import sha256
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PythonException
 
@@ -48,6 +50,18 @@ def test_random_mixtures_of_spaces_quotes_and_scripts(tokenizer_dir, rank_file):
     assert bpe.encode_texts(pa.array(texts), vocabulary).to_pylist() == list(map(encode, texts))
 
 
+def test_every_character_is_split_off_or_joined_as_in_the_library():
+    # Here a match that goes on after a letter, a digit or a sign shows as a merged token.
+    pairs = [bytes(pair) for pair in product(b"a1#", range(256))]
+    ranks = BYTES | {token: rank for rank, token in enumerate(pairs, start=256)}
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    in_use = regex.findall(r"[^\p{Cn}\p{Co}]", "".join(characters)) + characters[::997]
+    texts = [f"a{character}1{character}#{character}" for character in in_use]
+    encoded = bpe.encode_texts(pa.array(texts), bpe.Vocabulary(ranks)).to_pylist()
+    encode = library_encoder(ranks)
+    assert [text for text, ids in zip(texts, encoded) if ids != encode(text)] == []
+
+
 def test_ranks_in_any_order_where_a_merge_allows_an_earlier_one():
     words = ["".join(letters).encode() for length in range(2, 6) for letters in product("ab", repeat=length)]
     for seed in range(60):
