@@ -17,13 +17,15 @@ from legwork.llm.blocks import ROW_BYTES
 MAX_SHARDS = 50_000
 SAMPLES_PER_SHARD = 32
 _DRAWS = 1 << 40
+_COPIES_PER_STEP = 64
 
 
 def sort_into_shards(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], shard_bytes: int) -> DataFrame:
     """``rows`` in the order of ``keys``, with a ``shard`` number and one shard of about ``shard_bytes`` per partition.
 
     ``sizes`` is a stored narrow table of the same rows: their ``keys`` and ``n_bytes``. Nulls sort
-    first, and rows that agree in all keys share a shard.
+    first. Only copies of one row may agree in all keys. Where they fill several shards they are dealt
+    evenly over those, and ``copies_before`` tells how many of them lie in earlier shards.
     """
     cuts = _cuts(sizes, keys, shard_bytes)
     cut_keys = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sizes.select(*keys).schema))
@@ -33,28 +35,53 @@ def sort_into_shards(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], sha
 
     halving_steps = [1 << power for power in range(len(cuts).bit_length(), -1, -1)]
     sharded = rows.withColumn("shard", F.aggregate(F.lit(halving_steps), F.lit(0), advance))
-    return sharded.repartitionById(len(cuts) + 1, "shard").sortWithinPartitions(*keys)
+    sharded = sharded.withColumn("copies_before", F.lit(0).cast("long"))
+    if len(set(cuts)) == len(cuts):
+        return sharded.repartitionById(len(cuts) + 1, "shard").sortWithinPartitions(*keys)
+    dealt = _deal_copies(sharded, F.struct(*keys), cut_keys)
+    return _spell_out_copies(dealt.repartitionById(len(cuts) + 1, "shard").sortWithinPartitions(*keys))
+
+
+def _deal_copies(sharded: DataFrame, key: Column, cut_keys: Column) -> DataFrame:
+    """Add ``n_copies``. Rows whose key begins several shards are counted, and become one row for each of those."""
+    is_crowded = F.get(cut_keys, F.col("shard") - 2).eqNullSafe(key)
+    counted = sharded.where(is_crowded).groupBy(*sharded.columns).count()
+    counted = counted.withColumn("n_parts", F.size(F.filter(cut_keys, lambda cut: cut == key)))
+    parts = counted.withColumn("part", F.explode(F.expr("sequence(0, n_parts - 1)")))
+    start, end = F.expr("count * part DIV n_parts"), F.expr("count * (part + 1) DIV n_parts")
+    placed = {"shard": F.expr("shard - n_parts + part + 1"), "copies_before": start, "n_copies": end - start}
+    others = sharded.where(~is_crowded).withColumn("n_copies", F.lit(1))
+    return others.union(parts.withColumns(placed).select(others.columns))
+
+
+def _spell_out_copies(dealt: DataFrame) -> DataFrame:
+    """Each row ``n_copies`` times, in place. They are made a few at a time, so that they never pile up in memory."""
+    n_copies, step = F.col("n_copies"), F.lit(_COPIES_PER_STEP)
+    steps = F.transform(F.sequence(F.lit(0), n_copies - 1, step), lambda made: F.least(n_copies - made, step))
+    copies = F.array_repeat(F.lit(True), n_copies.cast("int"))
+    return dealt.withColumn("n_copies", F.explode(steps)).withColumn("n_copies", F.explode(copies)).drop("n_copies")
 
 
 def _cuts(sizes: DataFrame, keys: Sequence[str], shard_bytes: int) -> list[str]:
-    """The first key of every shard but the first, as JSON. Rows are sampled by their hash, in proportion to size."""
+    """The first key of every shard but the first, as JSON. Keys are sampled by their hash, in proportion to size."""
     weight = F.col("n_bytes").cast("long") + ROW_BYTES
     total = sizes.agg(F.sum(weight)).first()[0] or 0
     n_shards = min(math.ceil(total / shard_bytes), MAX_SHARDS)
     if n_shards <= 1:
         return []
 
+    # Copies share their draw, so they are weighed together: one by one, all would be drawn or none.
     draw = F.pmod(F.xxhash64(*keys), F.lit(_DRAWS)) / _DRAWS
-    times_drawn = F.floor(weight * (n_shards * SAMPLES_PER_SHARD / total) + draw)
-    drawn = sizes.select(F.struct(*keys).alias("key"), times_drawn.alias("times")).where(F.col("times") > 0)
-    sample = drawn.groupBy("key").agg(F.sum("times").alias("times")).orderBy("key")
-    sample = sample.select(F.to_json("key").alias("key"), "times").collect()
+    times_drawn = F.floor(F.sum(weight) * (n_shards * SAMPLES_PER_SHARD / total) + draw)
+    drawn = sizes.groupBy(*keys).agg(times_drawn.alias("times"), F.count("*").alias("n_rows")).where("times > 0")
+    sample = drawn.orderBy(*keys).select(F.to_json(F.struct(*keys)), "times", "n_rows").collect()
 
     per_shard = sum(row.times for row in sample) / n_shards
     cuts, passed, shard = [], 0, 0
-    for key, times in sample:
-        if passed // per_shard > shard:
-            cuts.append(key)
+    for key, times, n_rows in sample:
+        n_filled = min(int(times // per_shard), n_rows)
+        if n_filled > 1 or passed // per_shard > shard:
+            cuts += [key] * max(n_filled, 1)
             shard = passed // per_shard
         passed += times
     return cuts

@@ -131,9 +131,9 @@ def _records(blocks: Iterator[pa.RecordBatch], date: str) -> Iterator[tuple[int,
     """The shard and record of each sorted row. Repeated rows are neighbours, so they can be numbered here."""
     previous, copy_no = None, 0
     for block in blocks:
-        for url, page_id, content, payload, first, shard in rows_of(block):
+        for url, page_id, content, payload, first, shard, copies_before in rows_of(block):
             page = Page(page_id, url)
-            copy_no = copy_no + 1 if (page, content) == previous else 0
+            copy_no = copy_no + 1 if (page, content) == previous else copies_before
             previous = page, content
             original = first and Page(first["page_id"], first["url"])
             is_original = original == page and copy_no == 0

@@ -23,3 +23,14 @@ def test_shards_hold_like_bytes_even_where_one_key_has_a_third_of_the_rows(spark
     assert len(keys) == 30_000 and keys == sorted(keys)
     assert (placed["shard"] == placed["partition"]).all()
     assert placed.groupby("shard")["n_bytes"].sum().between(2_000_000, 8_000_000).all()
+
+
+@pytest.mark.parametrize("copied", ["NULL", "15000", "99999"], ids=["first", "in the middle", "last"])
+def test_copies_of_one_row_are_dealt_over_shards_and_numbered(spark, copied):
+    rows = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {copied}, id) AS id", "100 AS n_bytes")
+    placed = sort_into_shards(rows, rows, ["id"], shard_bytes=2000 * (100 + ROW_BYTES)).toPandas().fillna(-1)
+    assert list(placed["id"]) == sorted(rows.toPandas().fillna(-1)["id"])
+    assert placed["shard"].is_monotonic_increasing and placed["shard"].value_counts().max() <= 3000
+
+    copies = placed[placed["id"] == placed["id"].mode()[0]].groupby("shard")["copies_before"]
+    assert list(copies.min()) == list(copies.max()) == list(copies.size().cumsum() - copies.size())

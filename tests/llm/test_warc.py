@@ -64,6 +64,17 @@ def test_odd_rows_come_back(spark, tmp_path):
     assert records.select("record_id").distinct().count() == len(pages) + 1
 
 
+def test_a_row_that_fills_several_shards_has_one_response_and_distinct_records(spark, tmp_path):
+    pages = PAGES + [PAGES[50]] * 300
+    write_archive(pages_of(spark, pages, 1), str(tmp_path / "one"), SMALL_FILES)
+    write_archive(pages_of(spark, pages[::-1], 3), str(tmp_path / "two"), SMALL_FILES)
+    assert archive_files(tmp_path / "one") == archive_files(tmp_path / "two")
+    copies = read_archive(spark, str(tmp_path / "one")).where("page_id = 50").collect()
+    assert sorted(copy.record_type for copy in copies) == ["response"] + ["revisit"] * 300
+    assert len({copy.record_id for copy in copies}) == 301
+    assert len({copy.file_name.split("-")[1] for copy in copies}) > 5
+
+
 def test_files_are_sorted_rolled_well_formed_and_the_same_every_time(spark, tmp_path):
     manifest = write_archive(pages_of(spark, PAGES, 1), str(tmp_path / "one"), SMALL_FILES).collect()
     write_archive(pages_of(spark, PAGES[::-1], 3), str(tmp_path / "two"), SMALL_FILES)
