@@ -6,7 +6,7 @@ inside a document. Stretches don't depend on each other, at the price of one par
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -23,7 +23,9 @@ from legwork.llm.tokens import BlockTokenizer
 from legwork.scratch import materialize
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+SEQUENCES = "sequence_id long, n_tokens long, ids binary, doc_ids array<long>, offsets array<long>"
 SEQUENCES_PER_SHARD = 1 << 32
+SHARD_BYTES, STRETCH_BYTES = 48 * MEGABYTE, 16 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,8 @@ def pack(
     docs: DataFrame,
     tokenizer_file: str | Path,
     rules: PackingRules = PackingRules(),
-    shard_bytes: int = 48 * MEGABYTE,
-    stretch_bytes: int = 16 * MEGABYTE,
+    shard_bytes: int = SHARD_BYTES,
+    stretch_bytes: int = STRETCH_BYTES,
 ) -> DataFrame:
     """One row per piece of a document, with the columns of ``PIECES``.
 
@@ -58,22 +60,27 @@ def pack(
     A null or empty text is the end id alone. Rows with a null id come first, repeated rows are all
     packed, and other columns are ignored. The result doesn't depend on how ``docs`` is partitioned.
     """
-    tokenizer = BlockTokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
+    return _pack_as(_CutStretch.pieces, PIECES, docs, tokenizer_file, rules, shard_bytes, stretch_bytes)
 
-    def pack_shard(stretches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        n_sequences = 0
-        for stretch in stretches:
-            ids, doc_bounds, sentence_ends = _token_stream(stretch, tokenizer, rules.end_id)
-            places, penalties = allowed_cuts(doc_bounds, sentence_ends, rules)
-            cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), rules.max_tokens))
-            first_id = stretch["shard"][0].as_py() * SEQUENCES_PER_SHARD + n_sequences
-            n_sequences += len(cuts) - 1
-            yield _pieces(stretch["doc_id"], ids, doc_bounds, cuts, first_id)
 
-    order = ["doc_id", "text_key"]
-    rows = ids_and_texts(docs).withColumn("text_key", text_key())
-    sizes = materialize(rows.select(*order, F.octet_length("text").alias("n_bytes")))
-    return map_partitions(sort_into_shards(rows, sizes, order, shard_bytes), pack_shard, PIECES, stretch_bytes)
+def pack_and_pad(
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    rules: PackingRules = PackingRules(),
+    shard_bytes: int = SHARD_BYTES,
+    stretch_bytes: int = STRETCH_BYTES,
+    pad_id: int = 0,
+) -> DataFrame:
+    """What ``pack`` decides, as one row of ``SEQUENCES`` per sequence. No token id is shuffled.
+
+    ``ids`` holds ``n_tokens`` ids and then ``pad_id`` up to ``rules.max_tokens``. Piece i of a sequence is
+    from ``doc_ids[i]`` and begins at ``offsets[i]``, so that a trainer can mask attention between documents.
+    """
+
+    def padded(stretch: _CutStretch) -> list:
+        return stretch.sequences(rules.max_tokens, pad_id)
+
+    return _pack_as(padded, SEQUENCES, docs, tokenizer_file, rules, shard_bytes, stretch_bytes)
 
 
 def sequences(pieces: DataFrame, max_tokens: int = PackingRules.max_tokens, pad_id: int = 0) -> DataFrame:
@@ -121,6 +128,75 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], max_tokens: i
     return [places[number] for number in reversed(chosen)]
 
 
+@dataclass(frozen=True)
+class _CutStretch:
+    """The ids of a stretch, and the offsets in them at which its documents and its sequences begin and end."""
+
+    doc_ids: pa.Array
+    ids: np.ndarray
+    doc_bounds: np.ndarray
+    cuts: np.ndarray
+    first_sequence_id: int
+
+    def pieces(self) -> list:
+        """The columns of ``PIECES``."""
+        bounds = np.union1d(self.doc_bounds, self.cuts)
+        starts = bounds[:-1]
+        doc = self.doc_bounds.searchsorted(starts, "right") - 1
+        sequence = self.cuts.searchsorted(starts, "right") - 1
+        return [
+            self.doc_ids.take(doc),
+            starts - self.doc_bounds[doc],
+            np.diff(bounds),
+            np.diff(self.doc_bounds)[doc],
+            self.first_sequence_id + sequence,
+            starts - self.cuts[sequence],
+            binary_array(self.ids, bounds),
+        ]
+
+    def sequences(self, max_tokens: int, pad_id: int) -> list:
+        """The columns of ``SEQUENCES``."""
+        n_tokens = np.diff(self.cuts)
+        padded = np.full((len(n_tokens), max_tokens), pad_id, ID_TYPE)
+        padded[np.arange(max_tokens) < n_tokens[:, None]] = self.ids
+        doc_ids, *_, offsets, _ = self.pieces()
+        first_pieces = np.append(np.flatnonzero(offsets == 0), len(offsets))
+        return [
+            self.first_sequence_id + np.arange(len(n_tokens)),
+            n_tokens,
+            binary_array(padded.ravel(), np.arange(len(self.cuts)) * max_tokens),
+            pa.ListArray.from_arrays(first_pieces, doc_ids),
+            pa.ListArray.from_arrays(first_pieces, offsets),
+        ]
+
+
+def _pack_as(
+    columns_for: Callable[[_CutStretch], list],
+    schema: str,
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    rules: PackingRules,
+    shard_bytes: int,
+    stretch_bytes: int,
+) -> DataFrame:
+    tokenizer = BlockTokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    def pack_shard(stretches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        n_sequences = 0
+        for stretch in stretches:
+            ids, doc_bounds, sentence_ends = _token_stream(stretch, tokenizer, rules.end_id)
+            places, penalties = allowed_cuts(doc_bounds, sentence_ends, rules)
+            cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), rules.max_tokens))
+            first_id = stretch["shard"][0].as_py() * SEQUENCES_PER_SHARD + n_sequences
+            n_sequences += len(cuts) - 1
+            yield columns_for(_CutStretch(stretch["doc_id"], ids, doc_bounds, cuts, first_id))
+
+    order = ["doc_id", "text_key"]
+    rows = ids_and_texts(docs).withColumn("text_key", text_key())
+    sizes = materialize(rows.select(*order, F.octet_length("text").alias("n_bytes")))
+    return map_partitions(sort_into_shards(rows, sizes, order, shard_bytes), pack_shard, schema, stretch_bytes)
+
+
 def _token_stream(stretch: pa.RecordBatch, tokenizer: BlockTokenizer, end_id: int) -> tuple[np.ndarray, ...]:
     """All ids with ``end_id`` after each document, and the offsets in them of the documents and after sentences."""
     parts, doc_tokens, sentence_ends, n_before = [], [], [], 0
@@ -133,19 +209,3 @@ def _token_stream(stretch: pa.RecordBatch, tokenizer: BlockTokenizer, end_id: in
         n_before += len(parts[-1])
         pa.default_memory_pool().release_unused()
     return np.concatenate(parts, dtype=ID_TYPE), offsets_of(np.concatenate(doc_tokens)), np.concatenate(sentence_ends)
-
-
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_bounds: np.ndarray, cuts: np.ndarray, first_id: int) -> list:
-    bounds = np.union1d(doc_bounds, cuts)
-    starts = bounds[:-1]
-    doc = doc_bounds.searchsorted(starts, "right") - 1
-    sequence = cuts.searchsorted(starts, "right") - 1
-    return [
-        doc_ids.take(doc),
-        starts - doc_bounds[doc],
-        np.diff(bounds),
-        np.diff(doc_bounds)[doc],
-        first_id + sequence,
-        starts - cuts[sequence],
-        binary_array(ids, bounds),
-    ]

@@ -17,7 +17,7 @@ from legwork.llm.corpus import fold_case, text_or_empty
 from legwork.llm.exact_dedup import exact_duplicates
 from legwork.llm.html_text import extract_main_text
 from legwork.llm.line_rules import clean_lines
-from legwork.llm.packing import PackingRules, pack
+from legwork.llm.packing import PackingRules, pack, pack_and_pad
 from legwork.llm.passages import PassageRules, repeated_passages
 from legwork.llm.quality_classifier import MIN_SCORE, fit_quality_model, score_quality
 from legwork.scratch import new_folder
@@ -137,6 +137,11 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pieces.select("doc_id", "start", "length", ids_crc32, "doc_tokens", "sequence_id", "offset")
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded token ids of the sequences that ``packing_report`` describes."""
+    return pack_and_pad(docs, _tokenizer_path(tokenizer_dir, TOKENIZER_FILE), PackingRules())
+
+
 def _tokenizer_path(tokenizer_dir: str | None, file_name: str) -> Path:
     if not (folder := tokenizer_dir or os.environ.get(TOKENIZER_FOLDER_VARIABLE)):
         raise ValueError(f"pass tokenizer_dir or set {TOKENIZER_FOLDER_VARIABLE} to the folder with {file_name}")

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
@@ -9,10 +10,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from legwork.llm.packing import PackingRules, cheapest_cuts, pack, sequences
+from legwork.llm.packing import PackingRules, cheapest_cuts, pack, pack_and_pad, sequences
 from legwork.llm.queries import TOKENIZER_FILE, packed_pieces
 from legwork.llm.tokens import BlockTokenizer
-from tests.llm.support import ODD_ROWS, docs_of, prose, stored_rows
+from tests.llm.support import ODD_ROWS, docs_of, plan_text, prose, stored_rows
 from tests.support import in_order, rows_of
 
 pytestmark = pytest.mark.side_by_side
@@ -78,6 +79,22 @@ def test_cuts_fall_between_documents_or_else_between_sentences(spark, tokenizer_
     assert padded == [(4, "one two three!_____"), (6, "a b c d e.___"), (9, " f g h i j. k l!")]
 
 
+def test_padded_sequences_hold_the_same_pieces_after_one_shuffle(spark, tokenizer_dir):
+    arguments = docs_of(spark, ODD_ROWS), tokenizer_dir / TOKENIZER_FILE, PackingRules(max_tokens=50), 30_000, 9000
+    pieces, padded = pack(*arguments).cache(), pack_and_pad(*arguments, pad_id=7)
+    assert plan_text(padded).count("Exchange") == plan_text(arguments[0]).count("Exchange") + 1
+    assert rows_of(padded.drop("doc_ids", "offsets")) == rows_of(sequences(pieces, 50, pad_id=7))
+    listed = padded.selectExpr("sequence_id", "inline(arrays_zip(doc_ids, offsets))")
+    assert rows_of(listed) == rows_of(pieces.select("sequence_id", "doc_id", "offset"))
+
+
+def test_a_row_that_fills_the_table_is_packed_in_many_shards(spark, tokenizer_dir):
+    rows = [(None, None)] * 3000 + [(number, prose(number, 20)) for number in range(100)]
+    pieces = pack(docs_of(spark, rows), tokenizer_dir / TOKENIZER_FILE, shard_bytes=20_000).where("start = 0").collect()
+    assert [piece.doc_id for piece in pieces] == [doc_id for doc_id, _ in rows]
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 500
+
+
 def test_an_empty_table_has_no_pieces_and_an_empty_text_has_one(spark, tokenizer_dir):
     docs = docs_of(spark, [(5, None)])
     assert rows_of(pack(docs.limit(0), tokenizer_dir / TOKENIZER_FILE)) == []
