@@ -2,6 +2,8 @@
 
     python corpus_pipeline.py <data_dir> <output_dir>
 
+This saves the cleaned texts as ``documents.parquet`` and their padded token ids as ``sequences.parquet``.
+
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is stored as Parquet, so a lost executor never sets the pipeline back by more than one stage.
 All stages but the last return the columns that they were given, whatever those are called. A null
@@ -9,6 +11,7 @@ text counts as empty, null ids are kept, and an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from legwork.llm.exact_dedup import drop_exact_duplicates
 from legwork.llm.pii import redact_personal_data
 from legwork.llm.quality_classifier import drop_low_quality
-from legwork.llm.queries import packing_report, quality_model, read_documents
+from legwork.llm.queries import packing_report, quality_model, read_documents, training_sequences
 from legwork.llm.simhash import drop_near_duplicates
 from legwork.scratch import materialize, temporary_steps
 from legwork.session import build_session
@@ -59,20 +62,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the data folder, and return the stored result of the last."""
+    return run_stages(spark, sf_dir, STAGES)
+
+
+def run_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
+    """Like ``run``, for some of the ``STAGES``."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
-def main() -> None:
-    """Run the pipeline, save its result, and remove the tables between the stages."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean and pack the documents, save texts and token ids, and remove the tables between the stages."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="new Parquet folder for the packed pieces")
-    options = parser.parse_args()
+    parser.add_argument("output_dir", help="new folder for the cleaned documents and the packed sequences")
+    options = parser.parse_args(argv)
+    spark, output_dir = build_session("corpus pipeline"), options.output_dir
+    with temporary_steps():
+        run_stages(spark, options.data_dir, STAGES[:-1]).write.parquet(f"{output_dir}/documents.parquet")
     with temporary_steps():
-        run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output_dir)
+        training_sequences(read_documents(spark, output_dir)).write.parquet(f"{output_dir}/sequences.parquet")
 
 
 if __name__ == "__main__":
