@@ -1,10 +1,12 @@
 """Each stage's decisions take effect, clean documents get through, and odd tables stop no stage."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from legwork.llm.__main__ import main
-from legwork.llm.queries import read_documents
+from legwork.llm.queries import TOKENIZER_FILE, read_documents
 from legwork.scratch import materialize
 from tests.llm.support import ODD_ROWS, prose, stored_rows, write_corpus
 from tests.support import rows_of
@@ -44,6 +46,20 @@ def test_an_empty_table(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
 
 
+def test_the_command_saves_cleaned_texts_and_their_token_ids(spark, tokenizer_dir, tmp_path):
+    # The address is made up for the test.
+    rows = [(1, "Write to someone@example.org today."), (2, "the same text."), (3, "The same text.")]
+    corpus_pipeline.main([write_corpus(tmp_path / "in", rows), str(tmp_path / "out")])
+    cleaned = [(1, "Write to [EMAIL] today."), (3, "The same text.")]
+    assert rows_of(read_documents(spark, str(tmp_path / "out")).select("doc_id", "text")) == cleaned
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
+    first, second = ([*tokenizer.encode(text).ids, 1] for _, text in cleaned)
+    (sequence,) = spark.read.parquet(str(tmp_path / "out" / "sequences.parquet")).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == first + second + [0] * (2048 - sequence.n_tokens)
+    assert (sequence.doc_ids, sequence.offsets) == ([1, 3], [0, len(first)])
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
     data_dir = write_corpus(tmp_path / "in", pages=[(1, "u", "<p>Text.")])
     main(["page_texts", data_dir, "--save", str(tmp_path / "out")])
