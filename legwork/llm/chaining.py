@@ -120,6 +120,23 @@ def edit_distance(text: Sequence[int], source: Sequence[int], limit: int) -> int
     return None
 
 
+def extension_reaches(
+    text: Sequence[int], source: Sequence[int], n_words: int, edit_cost: float, max_drop: float
+) -> bool:
+    """Whether aligning two prefixes gets ``n_words`` into either before the score has dropped by ``max_drop``."""
+    if max(len(text), len(source)) < n_words:
+        return False
+    best_score = 0
+    for n_edits, wave in enumerate(_waves(text, source)):
+        reached = max(wave.values())
+        if reached + n_edits >= n_words and any(at + max(shift, 0) >= n_words for shift, at in wave.items()):
+            return True
+        score = reached - edit_cost * n_edits
+        best_score = max(best_score, score)
+        if score < best_score - max_drop:
+            return False
+
+
 def _best_extension(text: Sequence[int], source: Sequence[int], edit_cost: float, max_drop: float) -> Match:
     """The best alignment of two prefixes, searched until the score has dropped by ``max_drop``."""
     best_score, best = 0, Match(0, 0, 0, 0)

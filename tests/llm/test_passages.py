@@ -46,6 +46,11 @@ def assert_whole_and_real(passages, rows, min_words):
     assert n_repeated
 
 
+def changed(words, places):
+    # The edits are made up for the tests.
+    return [f"changed{at}" if at in places else word for at, word in enumerate(words)]
+
+
 def test_the_sample_corpus(spark, small_tables):
     rows = stored_rows(small_tables, "documents", "doc_id", "text")
     assert_whole_and_real(fuzzy_passages(spark, small_tables), rows, 50)
@@ -92,6 +97,16 @@ def test_a_passage_whose_seeds_all_lead_to_shorter_fragments(spark):
     assert rows_of(found.select(EXTENT)) == [(3, 0, 52, 2, 0, 52, 0)]
 
 
+def test_an_alignment_runs_on_however_far_its_anchors_are(spark):
+    edits = [range(60, 253, 8), range(7, 200, 8), range(60, 200, 8), range(20, 253, 8)]
+    passages = [random_words(number, 260) for number in range(4)]
+    texts = list(map(" ".join, [*passages, *map(changed, passages, edits)]))
+    docs = docs_of(spark, enumerate(texts))
+    found = repeated_passages(docs)
+    assert rows_of(found.select(EXTENT)) == [(4 + at, 0, 260, at, 0, 260, len(edits[at])) for at in range(4)]
+    assert rows_of(remove_passages(docs, found).select("doc_id", "text")) == list(enumerate(texts[:4] + [""] * 4))
+
+
 def test_a_passage_in_many_documents_is_one_row_for_each(spark):
     text = F.concat_ws(" ", "id", F.lit(" ".join(random_words("passage", 55))), "id")
     docs = spark.range(6000, numPartitions=3).select(F.col("id").alias("doc_id"), text.alias("text"))
