@@ -6,7 +6,8 @@
 3. Earlier fragments of a passage can draw off all its seeds. So wherever shared seeds are dense but no
    single anchor explains them, every window of the least passage length is joined as a further seed.
 4. The anchors of a document and a source are chained, and each chain is aligned; see ``chaining``.
-   That is done on excerpts first, and again on the whole texts if an alignment reaches the edge of one.
+   That is done on excerpts. A chain whose alignment reaches the edge of one is left to the next step.
+5. That explains most repeated text cheaply. What is left is searched with every short seed; see ``stretches``.
 
 Words are compared by a 32-bit hash and seeds by a 64-bit one.
 """
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from legwork.llm.blocks import binary_array, columns_of, flat_bytes, map_blocks, offsets_of, rows_of, starts_of_runs
 from legwork.llm.chaining import Match, align_chain, collinear_chains, extension_reaches
 from legwork.llm.corpus import ids_and_texts, let, text_key
+from legwork.llm.seeded_alignment import Shape
+from legwork.llm.stretches import with_remaining_passages
 from legwork.llm.words import split_words, window_hashes
 from legwork.operators.joins import broadcast_if_few, skew_join
 from legwork.scratch import materialize, short_lived_shuffles
@@ -35,8 +38,6 @@ _SEEDS = "seed long, doc_id long, variant long, start int, leads boolean, repeat
 _PAIR = "doc_id long, variant long, source_doc_id long, source_variant long"
 _CHAINS = f"{_PAIR}, offset int, source_offset int, source_length int, anchors array<int>, words binary"
 _ALIGNED = f"{_PAIR}, start_word long, end_word long, source_start_word long, source_end_word long, n_edits long"
-# A flank that holds any text.
-_WHOLE_TEXT = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,21 @@ class PassageRules:
         """At this cost per edit, a score of 0 or more means at least ``min_identity``."""
         return round(1 / (1 - self.min_identity), 9)
 
+    @property
+    def shape(self) -> Shape:
+        """These rules with seeds so short that edits at ``min_identity`` can't spoil them all: 4 words at 0.8."""
+        short_seed = min(max(int(self.edit_cost) - 1, 1), self.seed_words)
+        return Shape(self.min_words, short_seed, self.edit_cost, self.max_drop)
+
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row for each passage of a document that repeats a document with a smaller id.
 
     The words [start_word, end_word) of ``doc_id`` turn into [source_start_word, source_end_word) of
     ``source_doc_id`` by ``n_edits`` edits of one word, and ``identity`` is 1 less the edits per word.
-    Words are split at ASCII white space, with A-Z in lower case. Any ``min_words`` words in a row that
-    an earlier document has too lie within reported passages; a passage with edits is found if it has kept
-    a seed. A passage that lies within another is left out.
+    Words are split at ASCII white space, with A-Z in lower case. Every word of every passage that an
+    earlier document has too, word for word or with edits, lies within a reported one; ``Shape`` says
+    where a passage begins and ends. A passage that lies within another is left out.
 
     Null and empty texts have no passages, and rows with a null id are ignored. Repeated rows count once.
     Different texts under one id are different documents, told apart and ordered by ``variant``, their
@@ -82,12 +89,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
         windows = map_blocks(_by_document(anchors, words), lambda block: _unexplained_windows(block, rules), _SEEDS)
         anchors = anchors.union(_anchors(windows, rules.min_words))
         foreign = anchors.where(F.struct(*_DOC) != F.struct(*_SOURCE))
-        tried = _aligned(foreign, words, rules, rules.flank_words)
-        cut = materialize(tried.where("is_cut").select(*_DOC, *_SOURCE).distinct())
-        found = tried.join(cut, cut.columns, "left_anti")
-        if not cut.isEmpty():
-            found = found.union(_aligned(foreign.join(cut, cut.columns, "left_semi"), words, rules, _WHOLE_TEXT))
-        found = found.drop("is_cut")
+        found = with_remaining_passages(_aligned(foreign, words, rules), words, rules.shape)
     return _outermost(found)
 
 
@@ -242,20 +244,19 @@ def _by_document(anchors: DataFrame, words: DataFrame) -> DataFrame:
     return anchors.repartition(*_DOC).groupBy(*_DOC).agg(listed.alias("anchors")).join(words, _DOC)
 
 
-def _aligned(anchors: DataFrame, words: DataFrame, rules: PassageRules, flank: int) -> DataFrame:
-    """The stored ``_alignments`` of the chains of ``anchors``, within ``flank`` words around each."""
-    chains = map_blocks(_by_document(anchors, words), lambda block: columns_of(_chains(block, rules, flank)), _CHAINS)
+def _aligned(anchors: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stored ``_alignments`` of the chains of ``anchors``."""
+    chains = map_blocks(_by_document(anchors, words), lambda block: columns_of(_chains(block, rules)), _CHAINS)
     # Both sides come straight from a shuffle, so adaptive execution splits a source that many documents repeat.
     # The words keep their column names, which lets Spark shuffle them once for this join and the one before.
     is_source = [F.col(f"chain.{theirs}") == F.col(f"source.{own}") for theirs, own in zip(_SOURCE, _DOC)]
     first_byte, n_bytes = (F.col(name) * _CODE.itemsize for name in ("source_offset", "source_length"))
     excerpt = F.substring("source.words", first_byte + 1, n_bytes).alias("source_words")
     paired = chains.alias("chain").join(words.alias("source"), is_source).select("chain.*", excerpt)
-    schema = f"{_ALIGNED}, is_cut boolean"
-    return materialize(map_blocks(paired, lambda block: columns_of(_alignments(block, rules, flank)), schema))
+    return materialize(map_blocks(paired, lambda block: columns_of(_alignments(block, rules)), _ALIGNED))
 
 
-def _chains(block: pa.RecordBatch, rules: PassageRules, flank: int) -> Iterator[tuple]:
+def _chains(block: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
     """Rows of ``_CHAINS``: each chain with the words around it, and its anchors as counted from those."""
     for doc_id, variant, anchors, words in rows_of(block):
         by_source = defaultdict(list)
@@ -263,12 +264,12 @@ def _chains(block: pa.RecordBatch, rules: PassageRules, flank: int) -> Iterator[
             by_source[tuple(source)].append(Match(start, end, source_start, source_start + end - start))
         for source, matches in by_source.items():
             chains = collinear_chains(_without_echoes(matches, rules.flank_words), rules.gap_cost)
-            for chain in _cut_at_gaps(chains, 2 * flank):
-                offset = max(chain[0].start - flank, 0)
-                source_offset = max(chain[0].source_start - flank, 0)
-                source_length = chain[-1].source_end + flank - source_offset
+            for chain in _cut_at_gaps(chains, 2 * rules.flank_words):
+                offset = max(chain[0].start - rules.flank_words, 0)
+                source_offset = max(chain[0].source_start - rules.flank_words, 0)
+                source_length = chain[-1].source_end + rules.flank_words - source_offset
                 numbers = np.subtract(chain, (offset, offset, source_offset, source_offset, 0)).ravel().tolist()
-                excerpt = words[offset * _CODE.itemsize : (chain[-1].end + flank) * _CODE.itemsize]
+                excerpt = words[offset * _CODE.itemsize : (chain[-1].end + rules.flank_words) * _CODE.itemsize]
                 yield doc_id, variant, *source, offset, source_offset, source_length, numbers, excerpt
 
 
@@ -291,19 +292,20 @@ def _cut_at_gaps(chains: Iterable[list[Match]], max_gap: int) -> Iterator[list[M
         yield part
 
 
-def _alignments(block: pa.RecordBatch, rules: PassageRules, flank: int) -> Iterator[tuple]:
-    """Rows of ``_ALIGNED``, each with whether its excerpts may have cut it short. If so, it can be of any length."""
+def _alignments(block: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple]:
+    """Rows of ``_ALIGNED``, for the chains whose alignments end by themselves within their excerpts."""
     n_fields, costs = len(Match._fields), (rules.edit_cost, rules.max_drop)
     for *pair, offset, source_offset, _, numbers, words, source_words in rows_of(block):
         chain = [Match(*numbers[at : at + n_fields]) for at in range(0, len(numbers), n_fields)]
         text, source = (memoryview(codes).cast(_CODE.char) for codes in (words, source_words))
         before = text[: chain[0].start][::-1], source[: chain[0].source_start][::-1]
         after = text[chain[-1].end :], source[chain[-1].source_end :]
-        is_cut = any(extension_reaches(*side, flank, *costs) for side in (before, after))
+        if any(extension_reaches(*side, rules.flank_words, *costs) for side in (before, after)):
+            continue
         for start, end, source_start, source_end, n_edits in align_chain(chain, text, source, *costs):
-            if is_cut or end - start >= rules.min_words:
+            if end - start >= rules.min_words:
                 in_source = source_offset + source_start, source_offset + source_end
-                yield *pair, offset + start, offset + end, *in_source, n_edits, is_cut
+                yield *pair, offset + start, offset + end, *in_source, n_edits
 
 
 def _outermost(aligned: DataFrame) -> DataFrame:

@@ -51,6 +51,51 @@ def changed(words, places):
     return [f"changed{at}" if at in places else word for at, word in enumerate(words)]
 
 
+def with_random_edits(words, n_edits, draw):
+    # The edits are made up for the tests.
+    words = list(words)
+    for at in sorted(draw.sample(range(4, len(words) - 4), n_edits), reverse=True):
+        new = f"new{draw.random()}"
+        words[at : at + 1] = draw.choice([[new], [], [new, words[at]]])
+    return words
+
+
+def words_in_passages(text, source):
+    """By brute force: the words in any 50 or more, of identity 0.8, that begin and end with 4 unchanged ones."""
+    places = defaultdict(list)
+    for at in range(len(source) - 3):
+        places[tuple(source[at : at + 4])].append(at)
+    seeds = {at: places[tuple(text[at : at + 4])] for at in range(len(text) - 3)}
+    covered = set()
+    for start, source_start in [(at, theirs) for at in range(len(text) - 49) for theirs in seeds[at]]:
+        rest = np.array(source[source_start:], object)
+        row = steps = np.arange(len(rest) + 1)
+        for end in range(start + 1, len(text) + 1):
+            row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (rest != text[end - 1])))
+            row = np.minimum.accumulate(row - steps) + steps
+            lengths = [at + 4 - source_start for at in seeds.get(end - 4, []) if at >= source_start]
+            if end - start >= 50 and any(5 * row[length] <= end - start for length in lengths):
+                covered.update(range(start, end))
+    return covered
+
+
+def assert_covers_brute_force(spark, families):
+    texts = {100 * number + at: text for number, family in enumerate(families) for at, text in enumerate(family)}
+    found = repeated_passages(docs_of(spark, [(doc_id, " ".join(text)) for doc_id, text in texts.items()], 3))
+    reported = defaultdict(set)
+    for doc_id, start, end, source_id, source_start, source_end, n_edits in found.select(EXTENT).collect():
+        distance = plain_edit_distance(texts[doc_id][start:end], texts[source_id][source_start:source_end])
+        assert source_id < doc_id and end - start >= 50 and distance <= n_edits <= (end - start) / 5
+        reported[doc_id].update(range(start, end))
+    n_repeating = 0
+    for doc_id, text in texts.items():
+        earlier = families[doc_id // 100][: doc_id % 100]
+        expected = set().union(*(words_in_passages(text, source) for source in earlier))
+        assert reported[doc_id] >= expected, doc_id
+        n_repeating += bool(expected)
+    assert n_repeating >= len(families) / 2
+
+
 def test_the_sample_corpus(spark, small_tables):
     rows = stored_rows(small_tables, "documents", "doc_id", "text")
     assert_whole_and_real(fuzzy_passages(spark, small_tables), rows, 50)
@@ -107,6 +152,18 @@ def test_an_alignment_runs_on_however_far_its_anchors_are(spark):
     assert rows_of(remove_passages(docs, found).select("doc_id", "text")) == list(enumerate(texts[:4] + [""] * 4))
 
 
+def test_planted_passages_down_to_the_least_identity(spark):
+    draw, families = random.Random(0), []
+    for period in [5, 6, 7, 8, 10, 20] * 5:
+        passage = random_words(len(families), period * (60 // period) + 4)
+        families.append([passage, changed(passage, range(4, len(passage) - 4, period))])
+    for identity in [0.8, 0.85, 0.9, 0.95] * 25:
+        passage = random_words(len(families), draw.randint(55, 90))
+        copy = with_random_edits(passage, int(len(passage) * (1 - identity)), draw)
+        families.append([[*random_words(draw.random(), draw.randrange(9)), *text] for text in (passage, copy)])
+    assert_covers_brute_force(spark, families)
+
+
 def test_a_passage_in_many_documents_is_one_row_for_each(spark):
     text = F.concat_ws(" ", "id", F.lit(" ".join(random_words("passage", 55))), "id")
     docs = spark.range(6000, numPartitions=3).select(F.col("id").alias("doc_id"), text.alias("text"))
