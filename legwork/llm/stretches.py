@@ -29,7 +29,7 @@ from legwork.llm.blocks import (
 )
 from legwork.llm.seeded_alignment import SeededText, Shape, shared_passages
 from legwork.llm.words import window_hashes
-from legwork.operators.joins import n_partitions, skew_join
+from legwork.operators.joins import n_partitions, skew_join, spread_join
 from legwork.scratch import materialize
 
 _DOC, _SOURCE = ["doc_id", "variant"], ["source_doc_id", "source_variant"]
@@ -50,7 +50,8 @@ def with_remaining_passages(found: DataFrame, words: DataFrame, shape: Shape) ->
     # The first holders explain the members of a large group of copies, which then needn't meet each other.
     first = F.min(F.struct(*_SOURCE_STRETCH, "source_before", "source_after")).alias("first")
     firsts = holders.groupBy("seed").agg(first).select("seed", "first.*")
-    return _with_aligned(found, skew_join(probes, firsts, "seed"), stretches, shape)
+    found = _with_aligned(found, skew_join(probes, firsts, "seed"), stretches, shape)
+    return _with_aligned(found, spread_join(_probes(stretches, found, shape), holders, "seed"), stretches, shape)
 
 
 def _stretches(words: DataFrame, shape: Shape) -> DataFrame:

@@ -164,6 +164,24 @@ def test_planted_passages_down_to_the_least_identity(spark):
     assert_covers_brute_force(spark, families)
 
 
+def test_an_edited_copy_whose_seeds_all_lead_to_shorter_fragments(spark):
+    passage = random_words("passage", 52)
+    texts = [passage[:48], passage[4:], passage, changed(passage, [26])]
+    found = repeated_passages(docs_of(spark, enumerate(map(" ".join, texts))))
+    assert rows_of(found.select(EXTENT)) == [(3, 0, 52, 2, 0, 52, 1)]
+
+
+def test_copies_of_copies_behind_many_fragments(spark):
+    draw, families = random.Random(0), []
+    for number in range(12):
+        passage = random_words(number, 64)
+        family = [*(passage[at : at + 44] for at in range(0, 21, 4)), passage]
+        for _ in range(4):
+            family.append(with_random_edits(family[-1], draw.randint(1, 10), draw))
+        families.append(family)
+    assert_covers_brute_force(spark, families)
+
+
 def test_a_passage_in_many_documents_is_one_row_for_each(spark):
     text = F.concat_ws(" ", "id", F.lit(" ".join(random_words("passage", 55))), "id")
     docs = spark.range(6000, numPartitions=3).select(F.col("id").alias("doc_id"), text.alias("text"))
