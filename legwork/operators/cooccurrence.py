@@ -4,25 +4,25 @@ Nearly all pairs in a group meet only there, so listing them is quadratic work f
 member takes one of two exact routes instead, chosen by its size as in Deng, Tao and Li, "Overlap Set
 Similarity Joins with Theoretical Guarantees" (SIGMOD 2018):
 
-* Most members *sign*. Groups are dealt into N classes, so two members with more than N groups in
-  common share two of one class. Members meet only under such a signature of two groups, and the few
-  who do are checked against each other's full lists. A member's groups of one class are its *hand*.
-  A party would meet again under every two of its groups, so where the counted buckets that begin with
-  one group would make more pairs than their members together, those members are paired once instead.
+* Most members *sign*: each of their groups gets their *hand* there, which is the rest of their sorted
+  list. Two members with more than N groups in common share N in their hands at the first of those, so
+  every group settles its pairs by itself and no candidates are shuffled; see ``overlaps``.
 * A member whose hands would be too large *probes*: it is joined to the members of its groups row by
   row, and is never gathered into a list.
 
-Crowded groups are kept out of both. Whoever shares more than N groups still shares one after
-setting aside their N largest, and two after setting aside N - 1, so the largest are only looked up
-for pairs that were found elsewhere.
+Crowded groups are kept out of both. They come last in a list and get no hands. Whoever shares more
+than N groups still shares one after setting aside their N largest, and two after setting aside N - 1,
+so the largest are only looked up for pairs that were found elsewhere.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from legwork.operators.joins import broadcast_if_few, n_partitions, skew_join
+from legwork.operators.overlaps import overlaps
 from legwork.operators.ranking import top_per_key
 from legwork.scratch import checkpoint, materialize
 from legwork.session import CROWD_SIZE, HAND_SIZE
@@ -42,10 +42,8 @@ def frequent_pairs(
     be a column that depends on them. ``rows`` is read several times, so store it first if it is
     costly to compute.
     """
-    signed, probed = _meet(rows, member, group, more_than, scope)
-    pairs = signed.select(*scope, "more_than", *PAIR, F.size("common").cast("bigint").alias("n_together"))
-    if probed is not None:
-        pairs = pairs.union(probed.groupBy(*scope, "more_than", *PAIR).count())
+    terms = _meet(rows, member, group, more_than, scope, name_groups=False)
+    pairs = terms.groupBy(*scope, "more_than", *PAIR).agg(F.sum("n_groups").alias("n_together"))
     return pairs.where(F.col("n_together") > F.col("more_than")).drop("more_than")
 
 
@@ -57,10 +55,7 @@ def shared_groups(
     The arguments are those of ``frequent_pairs``. Every pair above the threshold comes with all
     its groups. Rows of some pairs below it are included too, so aggregate by pair and then filter.
     """
-    signed, probed = _meet(rows, member, group, more_than, scope)
-    if_frequent = F.when(F.size("common") > F.col("more_than"), F.col("common"))
-    shared = signed.select(*scope, "more_than", *PAIR, F.explode(if_frequent).alias("group"))
-    return shared if probed is None else shared.unionByName(probed)
+    return _meet(rows, member, group, more_than, scope, name_groups=True)
 
 
 def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -100,13 +95,9 @@ def count_per_pair(pairs: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _meet(
-    rows: DataFrame, member: str, group: str, more_than: int | Column, scope: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The candidate pairs of each route.
-
-    Two signers have one row with the array ``common``. A pair with a prober has one row per
-    ``group``, and that table is None if nobody probes.
-    """
+    rows: DataFrame, member: str, group: str, more_than: int | Column, scope: Sequence[str], name_groups: bool
+) -> DataFrame:
+    """The rows of ``shared_groups``. Without ``name_groups``, each stands for ``n_groups`` and names none."""
     memberships = rows.select(
         *scope,
         F.greatest(F.lit(more_than), F.lit(0)).cast("int").alias("more_than"),
@@ -114,16 +105,32 @@ def _meet(
         F.col(group).alias("group"),
     ).where(F.isnotnull("member") & F.isnotnull("group"))
     scope = [*scope, "more_than"]
-    by_member = [*scope, "member"]
+    group_type = memberships.schema["group"].dataType
+    if isinstance(group_type, IntegralType):
+        met = _meet_by_number(memberships, scope, name_groups)
+        return met.withColumn("group", F.col("group").cast(group_type)) if name_groups else met
+
+    named = memberships.withColumnRenamed("group", "_name")
+    numbers = materialize(named.select("_name").distinct().withColumn("group", F.monotonically_increasing_id()))
+    met = _meet_by_number(materialize(skew_join(named, numbers, "_name").drop("_name")), scope, name_groups)
+    return skew_join(met, numbers, "group").select(*scope, *PAIR, F.col("_name").alias("group")) if name_groups else met
 
+
+def _meet_by_number(memberships: DataFrame, scope: list[str], name_groups: bool) -> DataFrame:
+    by_member = [*scope, "member"]
     probers, crowds = _probers_and_crowds(memberships, scope)
     signing = memberships if probers is None else skew_join(memberships, probers, by_member, "left_anti")
-    lists = checkpoint(_group_lists(signing, crowds, scope).withColumn("list_no", F.monotonically_increasing_id()))
-    signed = _meet_signers(lists, scope)
-    if probers is None:
-        return signed, None
-    probing = skew_join(memberships, probers, by_member, "left_semi").distinct()
-    return signed, _meet_probers(probing, lists, crowds, scope)
+    lists = checkpoint(_group_lists(signing, crowds, scope))
+    met = overlaps(lists, scope, name_groups)
+    met = met.select(*scope, *_ordered_pair(), met.columns[-1])
+    if crowds is not None:
+        last_column = F.explode("common") if name_groups else F.size("common")
+        met = met.union(_meet_in_crowds(lists, scope).select(*scope, *PAIR, last_column))
+    if probers is not None:
+        probing = skew_join(memberships, probers, by_member, "left_semi").distinct()
+        last_column = F.col("group") if name_groups else F.lit(1)
+        met = met.union(_meet_probers(probing, lists, crowds, scope).select(*scope, *PAIR, last_column))
+    return met
 
 
 def _probers_and_crowds(memberships: DataFrame, scope: list[str]) -> tuple[DataFrame | None, DataFrame | None]:
@@ -158,75 +165,28 @@ def _group_lists(memberships: DataFrame, crowds: DataFrame | None, scope: list[s
     return lists.where(F.size("groups") > F.col("more_than"))
 
 
-def _signatures(lists: DataFrame, scope: list[str]) -> DataFrame:
-    """(lead, list_no, seconds): each list's choices of two groups from one of its hands, gathered by the first.
+def _meet_in_crowds(lists: DataFrame, scope: list[str]) -> DataFrame:
+    """The pairs of signers that share over ``more_than`` crowded groups, with those as ``common``.
 
-    Each class of ordinary groups is a hand, which finds every pair that shares no crowded group.
-    Members of a crowded group get one more hand: all their groups but the ``more_than - 1`` largest.
-    The lead stands for the hand and the first group. If that is crowded it stands for the second too,
-    so that no lead gathers a crowd.
+    They meet under a signature of two crowds, so that no single crowd is paired up.
     """
-    n_classes, n_groups, hand_no = F.col("more_than"), F.size("groups"), F.col("hand_no")
-    has_crowd = F.col("n_ordinary") < n_groups
-    ordinary = F.slice("groups", 1, F.col("n_ordinary"))
-    one_class = F.filter(ordinary, lambda group: F.pmod(F.xxhash64(group), n_classes) == hand_no)
-    hand = F.when(hand_no < n_classes, one_class).otherwise(F.slice("groups", 1, n_groups - n_classes + 1))
-    hand_numbers = F.sequence(F.lit(0), n_classes - 1 + has_crowd.cast("int"))
-    later_groups = F.slice("hand", F.col("index") + 2, F.size("hand"))
-    is_crowded = F.col("index") >= F.col("n_ordinary")
-    second = F.explode_outer(F.when(is_crowded, later_groups)).alias("second")
-    seconds = F.when(is_crowded, F.array("second")).otherwise(later_groups)
-    return (
-        lists.withColumn("hand_no", F.explode(hand_numbers))
-        .select("list_no", "n_ordinary", F.xxhash64(*scope, hand_no).alias("hand_key"), hand.alias("hand"))
+    n_crowds = F.size("groups") - F.col("n_ordinary")
+    crowded = F.slice("groups", F.col("n_ordinary") + 1, n_crowds).alias("groups")
+    lists = materialize(lists.where(n_crowds > F.col("more_than")).select(*scope, "member", crowded))
+    signatures = (
+        lists.withColumn("hand", F.slice("groups", 1, F.size("groups") - F.col("more_than") + 1))
         .select("*", F.posexplode("hand").alias("index", "first"))
-        .where(F.col("index") < F.size("hand") - 1)
-        .select("*", second)
-        .select(F.xxhash64("hand_key", "first", "second").alias("lead"), "list_no", seconds.alias("seconds"))
-    )
-
-
-def _shared_signatures(signatures: DataFrame) -> DataFrame:
-    """(signature, list_no) for the signatures that several lists have. The others never become rows.
-
-    Where those of one lead would make more pairs than all its lists do, their holders get a single
-    signature instead, which is the same wherever just they meet again.
-    """
-    gathered, seconds = F.collect_list(F.struct("list_no", "seconds")), F.col("all_seconds")
-    leads = signatures.repartition(n_partitions(signatures), "lead").groupBy("lead")
-    leads = leads.agg(gathered.alias("entries"), F.sort_array(F.flatten(gathered["seconds"])).alias("all_seconds"))
-    again = F.filter(seconds, lambda second, at: second == F.get(seconds, at + 1))
-    leads = leads.select("lead", "entries", again.alias("again")).withColumn("repeated", F.array_distinct("again"))
-
-    # Buckets with this many rows in all make the fewest pairs if they are of one size.
-    n_buckets = F.size("repeated")
-    is_party = (F.size("again") + n_buckets) ** 2 > n_buckets * F.size("entries") ** 2
-    holders = F.filter("entries", lambda entry: F.arrays_overlap(entry.seconds, "repeated"))["list_no"]
-    common = F.array_intersect("repeated", "seconds")
-    return (
-        leads.withColumn("party", F.when(is_party, F.xxhash64(F.sort_array(holders))))
-        .select("lead", "party", "repeated", F.inline(F.when(n_buckets > 0, F.col("entries"))))
-        .withColumn("second", F.explode(F.when(F.isnull("party"), common).otherwise(F.slice(common, 1, 1))))
-        .select(F.coalesce("party", F.xxhash64("lead", "second")).alias("signature"), "list_no")
+        .withColumn("second", F.explode(F.slice("hand", F.col("index") + 2, F.size("hand"))))
+        .select(*scope, F.xxhash64("first", "second").alias("signature"), "member")
+        .repartition(n_partitions(lists), *scope, "signature")
     )
-
-
-def _candidates(signatures: DataFrame) -> DataFrame:
-    """The distinct ``list1 < list2`` that have a signature in common."""
-    shared = _shared_signatures(signatures).repartition(n_partitions(signatures), "signature").distinct()
     # Spark doesn't count exploded rows when it estimates sizes, and would broadcast the signatures.
-    first, second = (shared.hint("merge").toDF("signature", name) for name in ("list1", "list2"))
-    return first.join(second, "signature").where(F.col("list1") < F.col("list2")).select("list1", "list2").distinct()
-
-
-def _meet_signers(lists: DataFrame, scope: list[str]) -> DataFrame:
-    candidates = _candidates(_signatures(lists, scope))
-    side = lists.select("list_no", "member", "groups", *scope)
-    return (
-        candidates.join(side.toDF("list1", "member", "groups", *scope), "list1")
-        .join(side.toDF("list2", "partner", "partner_groups", *scope), ["list2", *scope])
-        .select(*scope, *_ordered_pair(), F.array_intersect("groups", "partner_groups").alias("common"))
-    )
+    first, second = (signatures.hint("merge").toDF(*scope, "signature", name) for name in PAIR)
+    pairs = first.join(second, [*scope, "signature"]).where("member1 < member2").select(*scope, *PAIR).distinct()
+    for side in "12":
+        pairs = pairs.join(lists.toDF(*scope, f"member{side}", f"groups{side}"), [*scope, f"member{side}"])
+    pairs = pairs.select(*scope, *PAIR, F.array_intersect("groups1", "groups2").alias("common"))
+    return pairs.where(F.size("common") > F.col("more_than"))
 
 
 def _meet_probers(probing: DataFrame, lists: DataFrame, crowds: DataFrame | None, scope: list[str]) -> DataFrame:

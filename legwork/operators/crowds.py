@@ -23,6 +23,13 @@ def set_fingerprints(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("member").agg(F.count("*").alias("n_groups"), *halves)
 
 
+def of_members(memberships: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The stored (member, group) rows of the ``member`` values in ``chosen``, which are usually few."""
+    members = materialize(chosen.select("member").distinct())
+    own = skew_join(memberships, broadcast_if_few(members, members.count()), "member", "left_semi")
+    return materialize(own.select("member", "group"))
+
+
 class Crowds:
     """Stored, distinct (member, group) rows, split into ``ordinary`` and ``crowded`` by the size of the group.
 

@@ -1,11 +1,12 @@
 """Equi-joins whose hot keys are split over many tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.session import BROADCAST_ROWS
+from legwork.session import BROADCAST_ROWS, TASK_ROWS
 
 ROWS_PER_PIECE = 256
 
@@ -48,6 +49,16 @@ def n_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
+    """Partition about ``n_rows`` by ``keys``, so that a larger table makes more tasks instead of larger ones.
+
+    Adaptive execution goes by compressed bytes and never adds partitions, so it gives a task millions of narrow rows.
+    """
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(n_cores * max(math.ceil(n_rows / TASK_ROWS.value(spark) / n_cores), 1), *keys)
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a narrow table of at most ``n_rows`` for broadcast if that is few; otherwise it is joined by shuffle."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.value(rows.sparkSession) else rows

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.operators.cooccurrence import PAIR, count_shared, frequent_pairs
-from legwork.operators.crowds import FINGERPRINT, Crowds, set_fingerprints
+from legwork.operators.crowds import FINGERPRINT, Crowds, of_members, set_fingerprints
 from legwork.operators.joins import skew_join
 from legwork.scratch import materialize
 
@@ -38,6 +38,7 @@ def similar_sets(rows: DataFrame, member: str, group: str, min_jaccard: float, m
 
     Pairs that share two ordinary groups come from the pair operator, which never lists those that
     share one. Any other similar pair owes its overlap to crowds; see ``_similar_through_crowds``.
+    A pair is counted again in full only if both are in crowds, and enough of them to make it similar.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
@@ -45,20 +46,30 @@ def similar_sets(rows: DataFrame, member: str, group: str, min_jaccard: float, m
     sizes = materialize(memberships.groupBy("member").count().where(F.col("count") >= min_groups))
     crowds = Crowds(memberships)
     fewest_shared = math.ceil(round(min_jaccard * min_groups, 9))
-    relies_on_one = crowds.exist or fewest_shared < 2
+    more_than = max(fewest_shared - 1, 1)
+    n_crowds = crowds.crowded.groupBy("member").agg(F.count("*").alias("n_crowds"))
+    members = sizes.toDF("member", "n_groups").join(n_crowds, "member", "left").fillna(0, ["n_crowds"])
 
-    pairs = frequent_pairs(crowds.ordinary, "member", "group", 1 if relies_on_one else fewest_shared - 1)
+    pairs = frequent_pairs(crowds.ordinary, "member", "group", more_than)
+    if crowds.exist and more_than > 1:
+        # Only members of crowds can do with fewer ordinary groups in common.
+        with_fewer = frequent_pairs(of_members(crowds.ordinary, crowds.crowded), "member", "group", 1)
+        pairs = pairs.union(with_fewer.where(F.col("n_together") <= more_than))
     for side in "12":
-        pairs = skew_join(pairs, sizes.toDF(f"member{side}", f"n_groups{side}"), f"member{side}")
-    if relies_on_one:
-        of_like_size = pairs.where(_jaccard(F.least("n_groups1", "n_groups2")) >= min_jaccard).select(*PAIR)
-        candidates = of_like_size.union(_similar_through_crowds(crowds, sizes, min_jaccard))
-        pairs = count_shared(candidates.distinct(), memberships)
+        pairs = skew_join(pairs, members.toDF(f"member{side}", f"n_groups{side}", f"n_crowds{side}"), f"member{side}")
+    if crowds.exist or fewest_shared < 2:
+        most_crowds = F.least("n_crowds1", "n_crowds2")
+        pairs = materialize(pairs.where(_jaccard(F.col("n_together") + most_crowds) >= min_jaccard))
+        unsure = pairs.where(most_crowds > 0).select(*PAIR).union(_similar_through_crowds(crowds, members, min_jaccard))
+        settled = pairs.where(most_crowds == 0).drop("n_crowds1", "n_crowds2")
+        unsure = materialize(unsure.subtract(settled.select(*PAIR)))
+        involved = unsure.select(F.explode(F.array(*PAIR)).alias("member"))
+        pairs = settled.unionByName(count_shared(unsure, of_members(memberships, involved)))
     scored = pairs.select(*PAIR, "n_together", _jaccard(F.col("n_together")).alias("jaccard"))
     return scored.where(F.col("jaccard") >= min_jaccard)
 
 
-def _similar_through_crowds(crowds: Crowds, sizes: DataFrame, min_jaccard: float) -> DataFrame:
+def _similar_through_crowds(crowds: Crowds, members: DataFrame, min_jaccard: float) -> DataFrame:
     """Candidates that include every similar pair with at most one ordinary group in common.
 
     With groups in order of size, such a pair shares no more than its first common group and the
@@ -67,8 +78,6 @@ def _similar_through_crowds(crowds: Crowds, sizes: DataFrame, min_jaccard: float
     reach in a group, before any members are paired.
     """
     largest_first = Window.partitionBy("member").orderBy(F.desc("crowd"), "group")
-    n_crowds = crowds.crowded.groupBy("member").agg(F.count("*").alias("n_crowds"))
-    members = sizes.toDF("member", "n_groups").join(n_crowds, "member", "left").fillna(0, ["n_crowds"])
     members = materialize(members.where((F.col("n_crowds") + 1) / F.col("n_groups") >= min_jaccard))
     in_crowds = skew_join(skew_join(crowds.crowded, members, "member"), crowds.sizes, "group")
     seats = skew_join(crowds.ordinary, members, "member").select("group", "n_groups", F.col("n_crowds") + 1, "member")

@@ -41,8 +41,11 @@ class Threshold:
 BROADCAST_ROWS = Threshold("spark.legwork.broadcastRows", 500_000)
 # The history of a key with more rows than this is cut into segments; see ``operators.histories``.
 HOT_KEY_ROWS = Threshold("spark.legwork.hotKeyRows", 100_000)
-# A member with more groups per class probes, and a group with more rows is a crowd; see ``operators.cooccurrence``.
-HAND_SIZE = Threshold("spark.legwork.handSize", 64)
+# A step that sorts or groups whole keys gives a task about this many rows; see ``operators.joins``.
+TASK_ROWS = Threshold("spark.legwork.taskRows", 500_000)
+# A member with more groups than this times the pairs' threshold probes, and a group with more rows is a crowd; see
+# ``operators.cooccurrence``.
+HAND_SIZE = Threshold("spark.legwork.handSize", 256)
 CROWD_SIZE = Threshold("spark.legwork.crowdSize", 1024)
 # The flights of an id with more names than this aren't repeated for each; see ``plans.profiles``.
 NAMES_PER_ID = Threshold("spark.legwork.namesPerId", 8)
