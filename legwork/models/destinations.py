@@ -2,14 +2,18 @@
 
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.models.logistic import CUTOFF, fit_probability
-from legwork.operators.joins import skew_join
+from legwork.operators.joins import in_bounded_tasks, skew_join
 from legwork.operators.ranking import top_per_key
 from legwork.plans.legs import IDS, ROUTE, dated, on_known_routes, read_legs
 from legwork.scratch import materialize
+from legwork.session import BROADCAST_ROWS
 from legwork.sources.tables import read_table
 
 # A departure after more days than this without flying is taken to start from where the passenger lives.
@@ -62,7 +66,42 @@ def recommendations(legs: DataFrame, countries: DataFrame, cutoff: date, top: in
     # From here on a passenger has at most one row per route, however many legs they have.
     taken = materialize(known.groupBy("passenger_id", *ROUTE).agg(F.count_distinct("flight_day").alias("n_days")))
     steps, jumps = _walk(materialize(taken.groupBy(*ROUTE).count()), countries)
-
+    fits = steps.where("is_origin").count() ** 2 <= BROADCAST_ROWS.value(legs.sparkSession)
+    return (_best_by_matrix if fits else _best_by_join)(taken, steps, jumps, top)
+
+
+def _best_by_matrix(taken: DataFrame, steps: DataFrame, jumps: DataFrame, top: int) -> DataFrame:
+    """Score with the walk as a broadcast matrix, so that only the ``top`` countries of a passenger become rows."""
+    listed = steps.collect()
+    codes = sorted(step.country_code for step in listed if step.is_origin)
+    number = {code: index for index, code in enumerate(codes)}
+    chances, jump = np.zeros((len(codes) + 1, len(codes))), np.ones((len(codes), 1))
+    for origin, code, chance, _ in listed:
+        chances[number[origin[0]] if origin else -1, number[code]] += chance
+    for code, chance in jumps.collect():
+        jump[number[code]] = chance
+    walk = taken.sparkSession.sparkContext.broadcast(chances[:-1] + jump * chances[-1])
+
+    def best(passengers: pa.RecordBatch) -> pa.RecordBatch:
+        routes, row = passengers["routes"].flatten(), pc.list_parent_indices(passengers["routes"]).to_numpy()
+        names, stays = pa.array(codes, pa.string()), np.zeros((len(passengers), len(codes)))
+        for end in ROUTE:
+            np.add.at(stays, (row, pc.index_in(routes.field(end), names).to_numpy()), routes.field("n_days").to_numpy())
+        scores = np.where(stays > 0, -1, (stays / stays.sum(1, keepdims=True) @ walk.value).round(12))
+        ranked = np.argsort(-scores, kind="stable")[:, : max(top, 0)]
+        row, place = np.nonzero(np.take_along_axis(stays, ranked, 1) == 0)
+        chosen = ranked[row, place]
+        places = {"passenger_id": passengers["passenger_id"].take(row), "place": (place + 1).astype(np.int32)}
+        return pa.RecordBatch.from_pydict(places | {"country_code": names.take(chosen), "score": scores[row, chosen]})
+
+    by_passenger = in_bounded_tasks(taken, ["passenger_id"], taken.count()).groupBy("passenger_id")
+    passengers = by_passenger.agg(F.collect_list(F.struct(*ROUTE, "n_days")).alias("routes"))
+    schema = f"passenger_id {dict(taken.dtypes)['passenger_id']}, place int, country_code string, score double"
+    return passengers.mapInArrow(lambda batches: map(best, batches), schema)
+
+
+def _best_by_join(taken: DataFrame, steps: DataFrame, jumps: DataFrame, top: int) -> DataFrame:
+    """Score with one row per passenger and step, for more countries than a broadcast matrix can hold."""
     ends = taken.select("passenger_id", F.explode(F.array(*ROUTE)).alias("from_country"), "n_days")
     stays = ends.repartition("passenger_id").groupBy("passenger_id", "from_country")
     stays = stays.agg(F.sum("n_days").alias("n_days"))

@@ -2,10 +2,12 @@
 
 import pytest
 
+from legwork.models.destinations import recommendations
+from legwork.models.logistic import CUTOFF
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
 from legwork.operators.similarity import similar_sets
-from legwork.session import CROWD_SIZE
-from tests.support import counting_rows, frame, rows_of, session_with
+from legwork.session import BROADCAST_ROWS, CROWD_SIZE
+from tests.support import counting_rows, frame, legs_of, rows_of, session_with
 
 pytestmark = pytest.mark.side_by_side
 
@@ -33,3 +35,16 @@ def test_members_of_a_hundred_groups_are_not_paired_with_everyone_in_them(spark,
     with counting_rows(spark, tmp_path) as counts:
         assert rows_of(frequent_pairs(rows, "member", "group", 1)) == [(0, 199, 99)]
     assert counts["shuffled"] < 3.5 * 200 * 100
+
+
+def test_recommendations_by_matrix_equal_those_by_join(spark, tmp_path):
+    def recommended(session):
+        route = [f"string(pmod(xxhash64(id, {end}), 12))" for end in (1, 2)]
+        legs = legs_of(session, []).union(session.range(1200).selectExpr("id % 400", "id", *route, "'2017-01-05'"))
+        return rows_of(recommendations(legs, session.range(14).selectExpr("string(id) country_code"), CUTOFF, 9))
+
+    with counting_rows(spark, tmp_path) as counts:
+        by_matrix = recommended(spark)
+    by_join = recommended(session_with(spark, {BROADCAST_ROWS.setting: 0}))
+    assert by_matrix == [(*row[:3], pytest.approx(row[3], abs=2e-12)) for row in by_join]
+    assert counts["shuffled"] < 4 * 1200
