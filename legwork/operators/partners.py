@@ -20,14 +20,22 @@ def closest_members(memberships: DataFrame, top: int, crowd_size: int | None = N
     ``memberships`` are stored, distinct (member, group) rows. Those met in two ordinary groups or more
     come from the pair operator. Those met in one differ only in their id and their crowds, so only the
     ``top + 1`` smallest of each class in a group can get a place. Those met in none are ranked per class.
+    Once a member has ``top`` of the first kind, only someone who is in a crowd too can take a place from them.
     """
     crowds = Crowds(memberships, crowd_size)
     ordinary = crowds.ordinary
+    repeated = _both_ways(materialize(frequent_pairs(ordinary, "member", "group", 1)))
+    regulars = materialize(_closest(repeated, top))
+    served = regulars.where(F.col("place") == top).select(F.col("member1").alias("member"))
+    seeking = skew_join(ordinary, served, "member", "left_anti")
     candidates = [
-        _both_ways(frequent_pairs(ordinary, "member", "group", 1)),
-        _meetings(ordinary, _smallest(ordinary, ["group"], top + 1)).select(*PAIR, F.lit(1)),
+        regulars.drop("place"),
+        _meetings(seeking, _smallest(ordinary, ["group"], top + 1)).select(*PAIR, F.lit(1)),
     ]
     if crowds.exist:
+        for side in PAIR:
+            repeated = skew_join(repeated, crowds.classes.select(F.col("member").alias(side)), side, "left_semi")
+        candidates.append(repeated.select(*PAIR, "n_together"))
         classed = materialize(skew_join(ordinary, crowds.classes, "member"))
         candidates.append(_meetings(classed, _smallest(classed, ["group", "leader"], top + 1)).select(*PAIR, F.lit(1)))
         by_class = skew_join(crowds.classes, _closest_in_crowds(crowds, top), "leader")

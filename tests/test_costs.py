@@ -5,7 +5,9 @@ import pytest
 from legwork.models.destinations import recommendations
 from legwork.models.logistic import CUTOFF
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
+from legwork.operators.partners import closest_members
 from legwork.operators.similarity import similar_sets
+from legwork.scratch import materialize
 from legwork.session import BROADCAST_ROWS, CROWD_SIZE
 from tests.support import counting_rows, frame, legs_of, rows_of, session_with
 
@@ -48,3 +50,12 @@ def test_recommendations_by_matrix_equal_those_by_join(spark, tmp_path):
     by_join = recommended(session_with(spark, {BROADCAST_ROWS.setting: 0}))
     assert by_matrix == [(*row[:3], pytest.approx(row[3], abs=2e-12)) for row in by_join]
     assert counts["shuffled"] < 4 * 1200
+
+
+def test_members_with_enough_regulars_skip_those_they_met_once(spark, tmp_path):
+    couples = spark.range(30 * 60).selectExpr("id % 60 AS seat", "id DIV 60 AS group")
+    couples = couples.selectExpr("if(seat < 2, seat - 2 - 2 * group, seat - 2) AS member", "group")
+    with counting_rows(spark, tmp_path) as counts:
+        closest = rows_of(closest_members(materialize(couples), top=1))
+    assert [row for row in closest if row[0] in (-2, 0, 7)] == [(-2, 1, -1, 1), (0, 1, 1, 30), (7, 1, 0, 30)]
+    assert counts["shuffled"] < 5 * 30 * 60
