@@ -14,16 +14,21 @@ from legwork.scratch import checkpoint
 CUTOFF = date(2018, 1, 1)
 
 
-def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+def fit_probability(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, merge_equal: bool = True
+) -> Column:
     """Learn the chance of the boolean ``outcome`` from non-null ``features``, and return it as an expression of them.
 
     Scoring with the expression stays in generated code. Equal examples are trained on once, with a
     weight. If only one outcome occurs there is nothing to learn, and its smoothed rate is returned.
+    Where few examples are equal, store them and turn off ``merge_equal``: they are then read where they lie.
     """
     values = [feature.cast("double") for feature in features]
     names = [f"x{index}" for index in range(len(values))]
-    distinct = examples.select(*values, outcome.cast("double")).toDF(*names, "label").groupBy(*names, "label").count()
-    training = checkpoint(distinct.select(array_to_vector(F.array(*names)).alias("features"), "label", "count"))
+    rows = examples.select(*values, outcome.cast("double")).toDF(*names, "label")
+    rows = rows.groupBy(*names, "label").count() if merge_equal else rows.withColumn("count", F.lit(1))
+    training = rows.select(array_to_vector(F.array(*names)).alias("features"), "label", "count")
+    training = checkpoint(training) if merge_equal else training
     n_by_label = dict(training.groupBy("label").sum("count").collect())
     if len(n_by_label) < 2:
         return F.lit((n_by_label.get(1.0, 0) + 1) / (sum(n_by_label.values()) + 2))

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.models.logistic import CUTOFF, fit_probability
-from legwork.operators.joins import skew_join
+from legwork.operators.joins import in_bounded_tasks, skew_join
 from legwork.plans.legs import IDS, PASSENGER_PAIR, dated, flight_days, read_legs, shared_flights, with_each_passenger
-from legwork.scratch import materialize
+from legwork.scratch import materialize, short_lived_shuffles
 
 RECENT_SPANS = (30, 90, 180, 365)
 
@@ -52,27 +52,37 @@ def return_chances(legs: DataFrame, cutoff: date, horizon_days: int) -> DataFram
 
 def reunion_chances(legs: DataFrame, cutoff: date, horizon_days: int, min_together: int) -> DataFrame:
     """(pair, n_together, probability) of another shared flight within ``horizon_days`` from the cutoff."""
-    known = materialize(dated(legs, until=cutoff - timedelta(days=1)).select(*IDS, "flight_day"))
-    days = [cutoff, cutoff - timedelta(days=horizon_days)]
-    shared = skew_join(shared_flights(known, min_together - 1), flight_days(known), "flight_id")
-    pairs = _seen_from(shared, days).groupBy(*PASSENGER_PAIR, "seen_on").agg(*_activity("n_together", horizon_days))
-    own_flights = _seen_from(known.distinct(), days).where(F.col("age") > 0).groupBy("passenger_id", "seen_on")
-    own_flights = own_flights.agg(
-        F.count("*").alias("n_own"),
-        F.count_if(F.col("age") <= 180).alias("n_own_recent"),
-        F.min("age").alias("own_idle"),
-    )
-    pairs = materialize(with_each_passenger(pairs.where(F.col("n_together") >= min_together), own_flights, ["seen_on"]))
-
+    with short_lived_shuffles(legs.sparkSession):
+        pairs = _pair_snapshots(legs, cutoff, horizon_days, min_together)
     features = _activity_features("n_together")
     for either in (F.least, F.greatest):
         features += [F.log1p(either(f"{name}1", f"{name}2")) for name in ("n_own", "n_own_recent", "own_idle")]
         features.append(F.col("n_together") / either("n_own1", "n_own2"))
-    probability = fit_probability(pairs.where(F.col("seen_on") < cutoff), features, F.col("flies_again"))
+    earlier = pairs.where(F.col("seen_on") < cutoff)
+    probability = fit_probability(earlier, features, F.col("flies_again"), merge_equal=False)
     current = pairs.where(F.col("seen_on") == cutoff)
     return current.select(*PASSENGER_PAIR, "n_together", probability.alias("probability"))
 
 
+def _pair_snapshots(legs: DataFrame, cutoff: date, horizon_days: int, min_together: int) -> DataFrame:
+    """The stored activity of each pair and of its two passengers, on the cutoff and one horizon before."""
+    known = materialize(dated(legs, until=cutoff - timedelta(days=1)).select(*IDS, "flight_day").distinct())
+    days = [cutoff, cutoff - timedelta(days=horizon_days)]
+    shared = skew_join(shared_flights(known, min_together - 1), materialize(flight_days(known)), "flight_id")
+    shared = materialize(shared.select(*PASSENGER_PAIR, "flight_day"))
+    # Most pairs have two or three of these narrow rows, which weigh far less than partial aggregates would.
+    by_pair = in_bounded_tasks(shared, PASSENGER_PAIR, shared.count())
+    pairs = _seen_from(by_pair, days).groupBy(*PASSENGER_PAIR, "seen_on").agg(*_activity("n_together", horizon_days))
+    own_flights = _seen_from(known, days).where(F.col("age") > 0).groupBy("passenger_id", "seen_on")
+    own_flights = own_flights.agg(
+        F.count("*").alias("n_own"),
+        F.count_if(F.col("age") <= 180).alias("n_own_recent"),
+        F.min("age").alias("own_idle"),
+    )
+    pairs = pairs.where(F.col("n_together") >= min_together)
+    return materialize(with_each_passenger(pairs, materialize(own_flights), ["seen_on"]))
+
+
 def _seen_from(flights: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each row once per day in ``days`` (``seen_on``), with its ``age`` in days then. A positive age is the past."""
     seen = flights.withColumn("seen_on", F.explode(F.array(*map(F.lit, days))))

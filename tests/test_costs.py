@@ -1,9 +1,10 @@
 """Jobs give the right rows without shuffling far more than they need, and large tables make more tasks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from legwork.models.destinations import recommendations
-from legwork.models.logistic import CUTOFF
+from legwork.models.logistic import CUTOFF, fit_probability
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
 from legwork.operators.partners import closest_members
 from legwork.operators.similarity import similar_sets
@@ -39,6 +40,15 @@ def test_members_of_a_hundred_groups_are_not_paired_with_everyone_in_them(spark,
     assert counts["shuffled"] < 3.5 * 200 * 100
 
 
+def test_stored_examples_are_learned_alike_without_a_shuffle(spark, tmp_path):
+    examples = materialize(spark.range(3000).selectExpr("id % 2000 / 2000 AS x", "id % 2000 + id % 7 * 200 > 1500 AS y"))
+    with counting_rows(spark, tmp_path) as counts:
+        direct = fit_probability(examples, [F.col("x")], F.col("y"), merge_equal=False)
+    merged = fit_probability(examples, [F.col("x")], F.col("y"))
+    assert examples.agg(F.max(F.abs(direct - merged))).first()[0] < 1e-8
+    assert counts["shuffled"] < 100
+
+
 def test_recommendations_by_matrix_equal_those_by_join(spark, tmp_path):
     def recommended(session):
         route = [f"string(pmod(xxhash64(id, {end}), 12))" for end in (1, 2)]
