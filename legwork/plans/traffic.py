@@ -161,18 +161,22 @@ def earliest_arrivals(legs: DataFrame, countries: DataFrame, since: date) -> Dat
     """For each two countries, the earliest arrival by legs on strictly later days, and the fewest legs for it.
 
     Pass k extends the routes that pass k - 1 improved, so it knows the best arrival within k legs.
+    The timetable has one row per route and month, with the days as bits, however many legs there are.
     """
     leads_abroad = F.col("from_country") != F.col("to_country")
     flown = on_known_routes(dated(legs, ["flight_id"], since=since).where(leads_abroad), countries)
-    timetable = materialize(flown.select(*ROUTE, "flight_day").distinct())
-    best = improved = timetable.groupBy(*ROUTE).agg(F.min("flight_day").alias("arrival_day"), F.lit(1).alias("n_legs"))
+    by_month = flown.groupBy(*ROUTE, month_start("flight_day").alias("month"))
+    timetable = materialize(by_month.agg(F.expr("bit_or(shiftleft(1L, day(flight_day) - 1))").alias("days")))
+    first_day = F.expr("date_add(month, bit_count((days & -days) - 1))")
+    later_days = F.expr("days & shiftleft(-1L, least(greatest(datediff(arrival_day, month) + 1, 0), 31))")
+    best = improved = timetable.groupBy(*ROUTE).agg(F.min(first_day).alias("arrival_day"), F.lit(1).alias("n_legs"))
     n_legs = 1
     while not improved.isEmpty():
         n_legs += 1
         departures = timetable.withColumnRenamed("from_country", "via")
         connections = skew_join(departures, improved.withColumnRenamed("to_country", "via"), "via")
-        onward = connections.where((F.col("flight_day") > F.col("arrival_day")) & leads_abroad)
-        offers = best.union(onward.select(*ROUTE, "flight_day", F.col("n_legs") + 1))
+        onward = connections.withColumn("days", later_days).where((F.col("days") != 0) & leads_abroad)
+        offers = best.union(onward.select(*ROUTE, first_day, F.col("n_legs") + 1))
         winners = offers.groupBy(*ROUTE).agg(F.min(F.struct("arrival_day", "n_legs")).alias("winner"))
         best = materialize(winners.select(*ROUTE, "winner.*"))
         improved = best.where(F.col("n_legs") == n_legs)

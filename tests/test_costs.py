@@ -1,5 +1,7 @@
 """Jobs give the right rows without shuffling far more than they need, and large tables make more tasks."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from legwork.models.logistic import CUTOFF, fit_probability
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
 from legwork.operators.partners import closest_members
 from legwork.operators.similarity import similar_sets
+from legwork.plans.traffic import earliest_arrivals
 from legwork.scratch import materialize
 from legwork.session import BROADCAST_ROWS, CROWD_SIZE
 from tests.support import counting_rows, frame, legs_of, rows_of, session_with
@@ -69,3 +72,13 @@ def test_members_with_enough_regulars_skip_those_they_met_once(spark, tmp_path):
         closest = rows_of(closest_members(materialize(couples), top=1))
     assert [row for row in closest if row[0] in (-2, 0, 7)] == [(-2, 1, -1, 1), (0, 1, 1, 30), (7, 1, 0, 30)]
     assert counts["shuffled"] < 5 * 30 * 60
+
+
+def test_daily_flights_are_a_short_timetable(spark, tmp_path):
+    first = date(2017, 1, 29)
+    daily = ["id", "id", "string(id % 5)", "string(id % 5 + 1)", f"string(date_add('{first}', int(id DIV 5)))"]
+    legs = legs_of(spark, []).union(spark.range(5 * 700).selectExpr(*daily))
+    with counting_rows(spark, tmp_path) as counts:
+        arrivals = rows_of(earliest_arrivals(legs, spark.range(6).selectExpr("string(id) country_code"), first))
+    assert arrivals == [(str(a), str(b), first + timedelta(b - a - 1), b - a) for a in range(6) for b in range(a + 1, 6)]
+    assert counts["shuffled"] < 700
