@@ -17,17 +17,15 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     Adaptive execution cuts an oversized join partition into pieces and copies the other side to
     each, but only if both sides come straight from a shuffle and no later step relies on the
     join's partitioning. That rules out the usual case of joining rows to an aggregate over the
-    same key. Joining on a hash of the keys as well gives the join a partitioning of its own, so
-    both conditions always hold. A side that proves to be small is still broadcast.
+    same key. Joining on one bit of the keys' hash as well gives the join a partitioning of its own,
+    so both conditions always hold. A whole hash would do the same, but doesn't compress in the shuffle.
+    A side that proves to be small is still broadcast.
 
     Only an inner join can split ``right`` too. For any other kind, its keys should be distinct.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.hash(*keys)
-    joined = left.withColumn("_key_hash", key_hash).join(
-        right.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    left, right = (side.withColumn("_key_bit", F.hash(*keys).bitwiseAND(1)) for side in (left, right))
+    return left.join(right, [*keys, "_key_bit"], how).drop("_key_bit")
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:

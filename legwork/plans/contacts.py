@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import each_day
@@ -37,18 +37,30 @@ def reached_by_chains(legs: DataFrame, watched: DataFrame, watch_days: int, max_
 
     A chain ends ``watch_days`` after its own watch date. Steps go from passengers to departures and
     on to passengers, never from person to person, and of all chains that reach a departure only the
-    one with the latest end goes on, since it reaches whatever the others do.
+    one with the latest end goes on, since it reaches whatever the others do. For the same reason,
+    a departure that an earlier step reached is taken again only with a later end.
     """
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / max(2 * watch_days, 1))
+
     used = materialize(dated(legs).select(*IDS, "flight_day"))
     reached = _cases(watched).select(
         "passenger_id", F.col("watch_date").alias("reached_on"), F.date_add("watch_date", watch_days).alias("ends_on")
     )
     latest_end = F.max("ends_on").alias("ends_on")
     steps = [reached.withColumn("n_steps", F.lit(0))]
+    taken = []
     for step_no in range(1, max_steps + 1):
-        open_days = reached.withColumn("flight_day", each_day(F.date_add("reached_on", 1), F.col("ends_on")))
-        open_days = materialize(open_days.groupBy("passenger_id", "flight_day").agg(latest_end))
-        departures = skew_join(used, open_days, ["passenger_id", "flight_day"]).groupBy(*_DEPARTURE).agg(latest_end)
+        # A span lies in one or two periods, which makes the date range an equi-join without listing its days.
+        spans = reached.where(F.col("reached_on") < F.col("ends_on"))
+        spans = spans.withColumn("period", F.explode(F.sequence(period("reached_on"), period("ends_on"))))
+        carried = skew_join(used.withColumn("period", period("flight_day")), spans, ["passenger_id", "period"])
+        departures = carried.where("flight_day > reached_on AND flight_day <= ends_on").select(*_DEPARTURE, "ends_on")
+        offers = reduce(DataFrame.union, taken, departures.withColumn("is_old", F.lit(False))).groupBy(*_DEPARTURE)
+        departures = offers.agg(latest_end, F.max(F.when(F.col("is_old"), F.col("ends_on"))).alias("old_end"))
+        departures = materialize(departures.where(~F.col("ends_on").eqNullSafe(F.col("old_end"))).drop("old_end"))
+        taken.append(departures.withColumn("is_old", F.lit(True)))
         # This reaches the carriers again as well, but later and with no more time left, which changes nothing.
         aboard = skew_join(used, departures, _DEPARTURE)
         reached = materialize(aboard.groupBy("passenger_id", F.col("flight_day").alias("reached_on")).agg(latest_end))

@@ -10,6 +10,7 @@ from legwork.models.logistic import CUTOFF, fit_probability
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
 from legwork.operators.partners import closest_members
 from legwork.operators.similarity import similar_sets
+from legwork.plans.contacts import reached_by_chains
 from legwork.plans.traffic import earliest_arrivals
 from legwork.scratch import materialize
 from legwork.session import BROADCAST_ROWS, CROWD_SIZE
@@ -82,3 +83,12 @@ def test_daily_flights_are_a_short_timetable(spark, tmp_path):
         arrivals = rows_of(earliest_arrivals(legs, spark.range(6).selectExpr("string(id) country_code"), first))
     assert arrivals == [(str(a), str(b), first + timedelta(b - a - 1), b - a) for a in range(6) for b in range(a + 1, 6)]
     assert counts["shuffled"] < 700
+
+
+def test_long_watches_are_not_listed_day_by_day(spark, tmp_path):
+    legs = legs_of(spark, []).union(spark.range(100).selectExpr("id", "1L", "'fr'", "'de'", "'2017-01-05'"))
+    watched = frame(spark, "passenger_id bigint, watch_date date", [(0, date(2017, 1, 1))])
+    with counting_rows(spark, tmp_path) as counts:
+        reached = rows_of(reached_by_chains(legs, watched, watch_days=300, max_steps=2))
+    assert reached == [(0, date(2017, 1, 1), 0), *[(who, date(2017, 1, 5), 1) for who in range(1, 100)]]
+    assert counts["shuffled"] + counts["read"] < 3000
