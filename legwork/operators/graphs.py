@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.operators.joins import skew_join
+from legwork.operators.joins import broadcast_if_few, skew_join
 from legwork.scratch import checkpoint, materialize
 
 PASSES_PER_WRITE = 5
@@ -93,11 +93,14 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         supported = heard.groupBy("node", "core").count().select("node", F.least("core", at_least).alias("level"))
         h_index = supported.groupBy("node").agg(F.max("level").alias("h_index"))
         cores = materialize(cores.join(h_index, "node", "left").withColumns(lowered).drop("h_index"))
-        fallen = cores.where("fell")
-        if fallen.isEmpty():
+        fallen = cores.where("fell").select("node")
+        n_fallen = fallen.count()
+        if not n_fallen:
             return cores.drop("fell")
-        disturbed = skew_join(edges, fallen, "node", "left_semi").select(F.col("neighbour").alias("node"))
-        asked = skew_join(edges, disturbed.distinct(), "node", "left_semi")
+        # Adaptive execution would learn that these nodes are few only after it has shuffled all edges.
+        disturbed = skew_join(edges, broadcast_if_few(fallen, n_fallen), "node", "left_semi")
+        disturbed = materialize(disturbed.select(F.col("neighbour").alias("node")).distinct())
+        asked = skew_join(edges, broadcast_if_few(disturbed, disturbed.count()), "node", "left_semi")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from legwork.models.destinations import recommendations
 from legwork.models.logistic import CUTOFF, fit_probability
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
+from legwork.operators.graphs import both_ways, core_numbers
 from legwork.operators.partners import closest_members
 from legwork.operators.similarity import similar_sets
 from legwork.plans.contacts import reached_by_chains
@@ -92,3 +93,13 @@ def test_long_watches_are_not_listed_day_by_day(spark, tmp_path):
         reached = rows_of(reached_by_chains(legs, watched, watch_days=300, max_steps=2))
     assert reached == [(0, date(2017, 1, 1), 0), *[(who, date(2017, 1, 5), 1) for who in range(1, 100)]]
     assert counts["shuffled"] + counts["read"] < 3000
+
+
+def test_a_few_falling_cores_do_not_shuffle_all_edges_again(spark, tmp_path):
+    session = session_with(spark, NO_AUTOMATIC_BROADCAST)
+    links = [(a, b, 1) for a in range(100) for b in range(a)] + [(node, node + 1, 1) for node in range(99, 105)]
+    edges = both_ways(frame(session, "a bigint, b bigint, weight bigint", links))
+    with counting_rows(session, tmp_path) as counts:
+        cores = rows_of(core_numbers(edges).select("node", "core"))
+    assert cores == [(node, 99 if node < 100 else 1) for node in range(106)]
+    assert counts["shuffled"] < 3 * edges.count()
