@@ -12,9 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from legwork.operators.joins import in_bounded_tasks
 from legwork.operators.ranking import top_per_key
 from legwork.scratch import checkpoint, materialize
-from legwork.session import HOT_KEY_ROWS
+from legwork.session import HOT_KEY_ROWS, TASK_ROWS
 
 CUTS_PER_PARTITION = 16
 # Bounds all broadcasts here: the cut points, and the carry tables with one row per segment.
@@ -146,11 +147,18 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 def _set_hot_keys_apart(rows: DataFrame, key: list[str], order: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and the distinct rows of hot keys (None without any) with their ``_segment``."""
-    cuts = checkpoint(_cut_points(rows, key, order))
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    sampled = checkpoint(_cut_points(rows, key, order))
+    longest = F.max(F.when(F.col("is_hot"), F.size("_cuts")))
+    most_cuts, n_rows = sampled.agg(longest, F.try_divide(F.sum("n_drawn"), F.max("last_draw"))).first()
+
+    def in_tasks(ordinary: DataFrame) -> DataFrame:
+        is_large = (n_rows or 0) > TASK_ROWS.value(rows.sparkSession)
+        return in_bounded_tasks(ordinary, key, n_rows) if is_large else ordinary
+
     if most_cuts is None:
-        return rows, None
+        return in_tasks(rows), None
 
+    cuts = sampled.where("is_hot").select(*key, "_cuts")
     hot_keys = F.broadcast(cuts.select(*key))
     hot = rows.join(hot_keys, key, "left_semi").distinct().join(F.broadcast(cuts), key).withColumn("_segment", F.lit(0))
     # A binary search for the number of cuts at or before the row, unrolled so that it stays in
@@ -159,14 +167,15 @@ def _set_hot_keys_apart(rows: DataFrame, key: list[str], order: list[str]) -> tu
     for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         is_past = F.get("_cuts", segment + (step - 1)) <= F.struct(*order)
         hot = hot.withColumn("_segment", segment + F.when(is_past, step).otherwise(0))
-    return rows.join(hot_keys, key, "left_anti"), materialize(hot.drop("_cuts"))
+    return in_tasks(rows.join(hot_keys, key, "left_anti")), materialize(hot.drop("_cuts"))
 
 
 def _cut_points(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """The hot keys, each with ``_cuts``: the sorted positions of its rows in a uniform sample of fixed size.
+    """The keys in a uniform sample of fixed size, with ``is_hot`` and ``_cuts``: the sorted positions of their rows.
 
     The sample grows with the number of shuffle partitions, so a segment is a small fraction of an
     average partition at any scale. It only decides where the work is cut, never what it yields.
+    Its ``n_drawn`` rows are those with a draw up to ``last_draw``, which tells the size of the table.
     """
     spark = rows.sparkSession
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -176,5 +185,5 @@ def _cut_points(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     sample = thinned.orderBy("draw").limit(min(CUTS_PER_PARTITION * n_partitions, MAX_CUTS))
     n_drawn = F.count("*")
     is_hot = (n_drawn >= CUTS_PER_PARTITION // 4) & (n_drawn >= F.max("draw") * HOT_KEY_ROWS.value(spark))
-    cuts = sample.groupBy(*key).agg(F.sort_array(F.collect_set("position")).alias("_cuts"), is_hot.alias("is_hot"))
-    return cuts.where("is_hot").drop("is_hot")
+    figures = [is_hot.alias("is_hot"), n_drawn.alias("n_drawn"), F.max("draw").alias("last_draw")]
+    return sample.groupBy(*key).agg(F.sort_array(F.collect_set("position")).alias("_cuts"), *figures)

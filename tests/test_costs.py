@@ -9,12 +9,13 @@ from legwork.models.destinations import recommendations
 from legwork.models.logistic import CUTOFF, fit_probability
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
 from legwork.operators.graphs import both_ways, core_numbers
+from legwork.operators.histories import History
 from legwork.operators.partners import closest_members
 from legwork.operators.similarity import similar_sets
 from legwork.plans.contacts import reached_by_chains
 from legwork.plans.traffic import earliest_arrivals
 from legwork.scratch import materialize
-from legwork.session import BROADCAST_ROWS, CROWD_SIZE
+from legwork.session import BROADCAST_ROWS, CROWD_SIZE, TASK_ROWS
 from tests.support import counting_rows, frame, legs_of, rows_of, session_with
 
 pytestmark = pytest.mark.side_by_side
@@ -103,3 +104,11 @@ def test_a_few_falling_cores_do_not_shuffle_all_edges_again(spark, tmp_path):
         cores = rows_of(core_numbers(edges).select("node", "core"))
     assert cores == [(node, 99 if node < 100 else 1) for node in range(106)]
     assert counts["shuffled"] < 3 * edges.count()
+
+
+def test_a_longer_table_of_histories_makes_more_tasks(spark):
+    rows = session_with(spark, {TASK_ROWS.setting: 2000}).range(40_000).selectExpr("id DIV 4 AS key", "id AS step")
+    numbered = History(rows, ["key"], ["step"]).running_count("n").rows.withColumn("task", F.spark_partition_id())
+    tasks = numbered.groupBy("task").agg(F.count("*"), F.sum("n")).collect()
+    assert sum(total for _, _, total in tasks) == 100_000
+    assert max(size for _, size, _ in tasks) < 4000
