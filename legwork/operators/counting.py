@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legwork.operators.joins import in_bounded_tasks
+
 
 def distinct_counts_by_cell(
     rows: DataFrame,
@@ -21,9 +23,10 @@ def distinct_counts_by_cell(
     to the finest level, which also bounds what one id can have, and are only spread after each id's
     rows are together, where making them distinct needs no shuffle.
     """
+    n_rows = rows.count()
 
     def count_ids(name: str, id_column: str) -> DataFrame:
-        reduced = rows.groupBy(*finest, id_column).count().repartition(id_column)
+        reduced = in_bounded_tasks(rows.groupBy(*finest, id_column).count(), [id_column], n_rows)
         per_id = spread(reduced).groupBy(*cell, id_column).agg(F.sum("count").alias("n_rows"))
         return per_id.groupBy(*cell).agg(F.sum("n_rows").alias("n_rows"), F.count(id_column).alias(name))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from legwork.models.destinations import recommendations
 from legwork.models.logistic import CUTOFF, fit_probability
 from legwork.operators.cooccurrence import frequent_pairs, shared_groups
+from legwork.operators.counting import distinct_counts_by_cell
 from legwork.operators.graphs import both_ways, core_numbers
 from legwork.operators.histories import History
 from legwork.operators.partners import closest_members
@@ -112,3 +113,13 @@ def test_a_longer_table_of_histories_makes_more_tasks(spark):
     tasks = numbered.groupBy("task").agg(F.count("*"), F.sum("n")).collect()
     assert sum(total for _, _, total in tasks) == 100_000
     assert max(size for _, size, _ in tasks) < 4000
+
+
+def test_more_ids_to_count_make_more_tasks(spark):
+    rows = session_with(spark, {TASK_ROWS.setting: 2000}).range(40_000).withColumn("day", F.col("id") % 7)
+    by_task = distinct_counts_by_cell(
+        rows, ["day"], lambda days: days.withColumn("task", F.spark_partition_id()), ["task"], {"n_ids": "id"}
+    )
+    sizes = [n_ids for _, _, n_ids in rows_of(by_task)]
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 4000
