@@ -14,6 +14,7 @@ from legwork.operators.histories import History
 from legwork.operators.partners import closest_members
 from legwork.operators.similarity import similar_sets
 from legwork.plans.contacts import reached_by_chains
+from legwork.plans.seat_index import SeatIndex
 from legwork.plans.traffic import earliest_arrivals
 from legwork.scratch import materialize
 from legwork.session import BROADCAST_ROWS, CROWD_SIZE, TASK_ROWS
@@ -123,3 +124,14 @@ def test_more_ids_to_count_make_more_tasks(spark):
     sizes = [n_ids for _, _, n_ids in rows_of(by_task)]
     assert sum(sizes) == 40_000
     assert max(sizes) < 4000
+
+
+def test_a_large_batch_of_seats_is_turned_down_without_a_lookup(spark, tmp_path):
+    def moves(*span):
+        return materialize(spark.range(*span).selectExpr("id AS passenger_id", "id % 4 AS flight_id", "1 AS change"))
+
+    index, batch = SeatIndex(spark, str(tmp_path / "index")), moves(-400, 0)
+    index.catch_up(lambda _reached: moves(5000), 0)
+    with counting_rows(spark, tmp_path) as counts:
+        assert index.changed_pairs(batch, 0, more_than=3) is None
+    assert counts["read"] < 1000
