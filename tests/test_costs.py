@@ -18,6 +18,7 @@ from legwork.plans.seat_index import SeatIndex
 from legwork.plans.traffic import earliest_arrivals
 from legwork.scratch import materialize
 from legwork.session import BROADCAST_ROWS, CROWD_SIZE, TASK_ROWS
+from legwork.streaming.histories import Journeys
 from tests.support import counting_rows, frame, legs_of, rows_of, session_with
 
 pytestmark = pytest.mark.side_by_side
@@ -135,3 +136,19 @@ def test_a_large_batch_of_seats_is_turned_down_without_a_lookup(spark, tmp_path)
     with counting_rows(spark, tmp_path) as counts:
         assert index.changed_pairs(batch, 0, more_than=3) is None
     assert counts["read"] < 1000
+
+
+def test_a_larger_batch_of_journeys_makes_more_tasks(spark, tmp_path):
+    sizes = []
+
+    class Watched(Journeys):
+        def _journeys(self, days):
+            journeys = super()._journeys(days)
+            sizes.extend(size for _, size in journeys.groupBy(F.spark_partition_id()).count().collect())
+            return journeys
+
+    job = Watched(session_with(spark, {TASK_ROWS.setting: 500}), str(tmp_path))
+    legs = job.spark.range(5000).selectExpr("id", "id", "'fr'", "'de'", "'2017-01-05'")
+    job.store(job.prepare(legs_of(job.spark, []).union(legs)), 0)
+    assert rows_of(job.result().groupBy("n_flights", "n_countries").count()) == [(1, 2, 5000)]
+    assert max(sizes) < 1000
