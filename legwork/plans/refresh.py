@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from legwork.folders import folder_name
 from legwork.functions.dates import month_start
+from legwork.operators.joins import large_keys, skew_join
 from legwork.plans.legs import (
     COMPANION_FLIGHTS,
     HOME,
@@ -147,7 +148,8 @@ class RefreshedPairs(RefreshedReport):
         self.seats = SeatIndex(spark, f"{path}_seats")
 
     def start(self, legs: FeedTable) -> None:
-        held, version = materialize(seats(legs.read()).withColumn("change", F.lit(1))), legs.version()
+        version = legs.version()
+        held = self.seats.first_moves(legs.read(), version)
         self.seats.catch_up(lambda reached: held if reached < 0 else _moves(legs, reached, version), version)
         super().start(legs)
 
@@ -163,15 +165,16 @@ class RefreshedPairs(RefreshedReport):
     def _pair_again(self, old_legs: DataFrame, moves: DataFrame) -> DataFrame:
         ever_aboard = old_legs.select(*IDS).union(moves.where(F.col("change") > 0).select(*IDS))
         ever_shared = shared_flights(materialize(ever_aboard), self.more_than)
+        ever_shared = materialize(ever_shared.select(*PASSENGER_PAIR, "flight_id"))
 
-        def neither_moved(change: int) -> Column:
-            return ~F.col("change1").eqNullSafe(change) & ~F.col("change2").eqNullSafe(change)
+        def without_those_who(change: int) -> Column:
+            return F.when((F.col("change1") == change) | (F.col("change2") == change), -1).otherwise(0)
 
-        return (
-            with_each_passenger(ever_shared, moves, ["flight_id"], "left")
-            .groupBy(*PASSENGER_PAIR)
-            .agg(F.count_if(neither_moved(1)).alias("n_before"), F.count_if(neither_moved(-1)).alias("n_after"))
-        )
+        # Every flight counts in both versions, and the few on which one of the two moved are taken off again.
+        terms = ever_shared.select(*PASSENGER_PAIR, F.lit(1).alias("n_before"), F.lit(1).alias("n_after"))
+        corrections = _with_moves(ever_shared, moves).select(*PASSENGER_PAIR, *map(without_those_who, (1, -1)))
+        sums = [F.sum(name).alias(name) for name in ("n_before", "n_after")]
+        return terms.union(corrections).groupBy(*PASSENGER_PAIR).agg(*sums)
 
     def is_listed(self, figure: Column) -> Column:
         return figure > self.more_than
@@ -184,6 +187,21 @@ def _moves(legs: FeedTable, old: int, new: int) -> DataFrame:
     return materialize(steps.groupBy(*IDS).agg(F.sum("change").alias("change")).where(F.col("change") != 0))
 
 
+def _with_moves(shared: DataFrame, moves: DataFrame) -> DataFrame:
+    """The rows of the stored (pair, flight_id) on which a passenger moved, with ``change1`` and ``change2``.
+
+    A flight's moves form one map, so one join serves both passengers. Only flights with very many take two.
+    """
+    busy = large_keys(moves, ["flight_id"])
+    calm_shared, calm_moves = (skew_join(rows, busy, "flight_id", "left_anti") for rows in (shared, moves))
+    by_passenger = F.map_from_entries(F.collect_list(F.struct("passenger_id", "change"))).alias("changes")
+    calm = skew_join(calm_shared, calm_moves.groupBy("flight_id").agg(by_passenger), "flight_id")
+    calm = calm.withColumns({f"change{side}": F.try_element_at("changes", f"passenger{side}_id") for side in "12"})
+    busy_shared, busy_moves = (skew_join(rows, busy, "flight_id", "left_semi") for rows in (shared, moves))
+    both = with_each_passenger(busy_shared, busy_moves, ["flight_id"], "left").unionByName(calm.drop("changes"))
+    return both.where(F.isnotnull("change1") | F.isnotnull("change2"))
+
+
 def _refresh(report: RefreshedReport, data_dir: str, folder: str) -> DataFrame:
     spark = report.table.spark
     return report.refresh(stored_legs(read_legs(spark, data_dir), folder), read_table(spark, data_dir, "leg_updates"))
