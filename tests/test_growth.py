@@ -5,7 +5,10 @@ from itertools import combinations
 import pytest
 
 from legwork.plans.refresh import RefreshedPairs
+from legwork.plans.reports import runs_away_from_home
 from legwork.plans.updates import stored_legs
+from legwork.session import LONG_HISTORY
+from legwork.streaming.histories import LongestRuns
 from tests.support import counting_rows, legs_of, rows_of, session_with
 
 pytestmark = pytest.mark.side_by_side
@@ -41,3 +44,29 @@ def test_a_large_refresh_shuffles_the_shared_flights_once(spark, tmp_path):
         changes = report.refresh(legs, updates)
     assert rows_of(changes) == [(*pair, 40, 38 if pair == (0, 1) else 37) for pair in pairs_of(10, 20)]
     assert counts["shuffled"] < 2 * n_shared
+
+
+def wanderings(spark, n_legs, passenger):
+    """Legs on scattered days and routes, a few of which touch home. The flight id counts them."""
+    route = [f"replace(string(pmod(xxhash64(id, {end}), 30)), '29', 'uk')" for end in (1, 2)]
+    day = "string(date_add(DATE '2017-01-01', int(pmod(xxhash64(id), 40))))"
+    return legs_of(spark, []).union(spark.range(n_legs).selectExpr(passenger, "id", *route, day))
+
+
+def test_short_histories_are_streamed_without_daily_summaries(spark, tmp_path):
+    job = LongestRuns(session_with(spark, AT_SIZE), str(tmp_path))
+    legs = wanderings(job.spark, 20_000, "id % 2000")
+    job.store(job.prepare(legs.where("flight_id < 10000")), 0)
+    with counting_rows(job.spark, tmp_path) as counts:
+        job.store(job.prepare(legs.where("flight_id >= 10000")), 1)
+    assert rows_of(job.result()) == rows_of(runs_away_from_home(legs).drop("n_runs"))
+    assert counts["shuffled"] < 2.5 * 20_000
+
+
+def test_histories_may_become_long_in_any_batch(spark, tmp_path):
+    job = LongestRuns(session_with(spark, {LONG_HISTORY.setting: 20}), str(tmp_path))
+    legs = wanderings(job.spark, 2000, "floor(sqrt(pmod(xxhash64(id, 0), 3600)))")
+    for batch_no, first, last in [(0, 0, 899), (1, 900, 999), (1, 900, 999), (2, 1000, 1999)]:
+        job.store(job.prepare(legs.where(f"flight_id BETWEEN {first} AND {last}")), batch_no)
+        expected = runs_away_from_home(legs.where(f"flight_id <= {last}")).drop("n_runs")
+        assert rows_of(job.result()) == rows_of(expected)
