@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from legwork.operators.cooccurrence import PAIR, count_shared, frequent_pairs
 from legwork.operators.crowds import FINGERPRINT, Crowds, of_members, set_fingerprints
-from legwork.operators.joins import skew_join
+from legwork.operators.joins import in_bounded_tasks, skew_join
 from legwork.scratch import materialize
 
 N_STRETCHES = 12
+STRETCHES_PER_SECTION = 3
 
 
 def equal_sets(rows: DataFrame, member: str, group: str, min_groups: int) -> DataFrame:
@@ -103,21 +104,36 @@ def within_one_edit(rows: DataFrame, text: str, block: Sequence[str] = ()) -> Da
     The shorter text is cut into stretches, and one edit leaves all but one of them intact. So texts
     meet under the hash of what stands before and after a stretch. That takes a fixed number of rows
     for a text of any length, and texts that merely share a block or a beginning never meet.
+
+    A text is shuffled only once per section of adjoining stretches, by what stands around that section.
+    The texts that it can meet there are then in its task.
     """
-    texts = rows.select(*block, text).where(F.col(text) != "").distinct()
-    length, shorter, stretch = F.length(text), F.col("shorter"), F.col("stretch")
+    texts = materialize(rows.select(*block, text).where(F.col(text) != "").distinct())
+    length, shorter, first, stretch = F.length(text), F.col("shorter"), F.col("first_stretch"), F.col("stretch")
     n_stretches = F.least(shorter, F.lit(N_STRETCHES))
-    before = F.left(text, (stretch * shorter / n_stretches).cast("int"))
-    after = F.right(text, shorter - ((stretch + 1) * shorter / n_stretches).cast("int"))
-    patterns = (
-        texts.withColumn("shorter", F.explode(F.array(length, length - 1)))
+    end = F.least(first + STRETCHES_PER_SECTION, n_stretches)
+
+    def around(start: Column, stop: Column) -> list[Column | str]:
+        before = F.left(text, (start * shorter / n_stretches).cast("int"))
+        after = F.right(text, shorter - (stop * shorter / n_stretches).cast("int"))
+        return [*block, shorter, start, before, after]
+
+    sections = (
+        texts.dropna()
+        .withColumn("shorter", F.explode(F.array(length, length - 1)))
         .where(shorter > 0)
-        .withColumn("stretch", F.explode(F.sequence(F.lit(0), n_stretches - 1)))
-        .withColumn("pattern", F.xxhash64(*block, shorter, stretch, before, after))
+        .withColumn("first_stretch", F.explode(F.sequence(F.lit(0), n_stretches - 1, F.lit(STRETCHES_PER_SECTION))))
+        .withColumn("section", F.hash(*around(first, end)))
+    )
+    patterns = (
+        in_bounded_tasks(sections, ["section"], 2 * N_STRETCHES * texts.count())
+        .withColumn("stretch", F.explode(F.sequence(first, end - 1)))
+        .withColumn("pattern", F.xxhash64(*around(stretch, stretch + 1)))
     )
-    as_shorter = patterns.where(shorter == length).select("pattern", *block, F.col(text).alias("variant"))
+    as_shorter = F.collect_list(F.when(shorter == length, F.col(text)))
     near = (
-        patterns.join(as_shorter.hint("merge"), ["pattern", *block])
+        patterns.withColumn("variants", as_shorter.over(Window.partitionBy("pattern", "section", *block)))
+        .withColumn("variant", F.explode("variants"))
         .where(F.col(text) != F.col("variant"))
         .where(F.levenshtein(text, "variant", 1) == 1)
         .select(*block, F.least(text, "variant").alias("low"), F.greatest(text, "variant").alias("high"))

@@ -4,12 +4,13 @@ from itertools import combinations
 
 import pytest
 
+from legwork.operators.similarity import within_one_edit
 from legwork.plans.refresh import RefreshedPairs
 from legwork.plans.reports import runs_away_from_home
 from legwork.plans.updates import stored_legs
 from legwork.session import LONG_HISTORY
 from legwork.streaming.histories import LongestRuns
-from tests.support import counting_rows, legs_of, rows_of, session_with
+from tests.support import counting_rows, frame, legs_of, rows_of, session_with
 
 pytestmark = pytest.mark.side_by_side
 
@@ -70,3 +71,13 @@ def test_histories_may_become_long_in_any_batch(spark, tmp_path):
         job.store(job.prepare(legs.where(f"flight_id BETWEEN {first} AND {last}")), batch_no)
         expected = runs_away_from_home(legs.where(f"flight_id <= {last}")).drop("n_runs")
         assert rows_of(job.result()) == rows_of(expected)
+
+
+def test_a_spelling_is_not_shuffled_for_each_of_its_stretches(spark, tmp_path):
+    session = session_with(spark, AT_SIZE)
+    alike = frame(session, "text string", [("abcdefghijklmno",), ("abcdefghjklmno",)])
+    with counting_rows(session, tmp_path) as counts:
+        near = within_one_edit(alike.union(session.range(3000).selectExpr("md5(string(id))")), "text")
+        edited = rows_of(near.where("distance = 1"))
+    assert edited == [("abcdefghijklmno", "abcdefghjklmno", 1), ("abcdefghjklmno", "abcdefghijklmno", 1)]
+    assert counts["shuffled"] < 12 * 3000
