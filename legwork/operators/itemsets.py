@@ -7,20 +7,24 @@ partners, which keeps the lists short and a member of very many groups from ever
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.operators.cooccurrence import PAIR, shared_groups
 from legwork.operators.graphs import both_ways, upward_edges
-from legwork.operators.joins import skew_join, spread_join
+from legwork.operators.joins import in_bounded_tasks, skew_join, spread_join
 from legwork.scratch import materialize
+from legwork.session import HOT_KEY_ROWS
+
+_COMPANY = ["anchor", "piece", "company"]
 
 
 def frequent_trios(rows: DataFrame, member: str, group: str, more_than: int) -> DataFrame:
     """(members, n_together) for every three members, ascending, that more than ``more_than`` groups all hold."""
-    shared, upward = _frequent_pairs(rows, member, group, more_than)
-    companies = materialize(_companies(shared, upward).groupBy("anchor", "company").agg(F.count("*").alias("n_groups")))
-    above = upward.groupBy(F.col("node").alias("second")).agg(F.collect_list("neighbour").alias("above"))
+    pairs = _FrequentPairs(rows, member, group, more_than)
+    by_company = pairs.companies(pairs.meetings(pairs.upward)).groupBy(*_COMPANY)
+    companies = materialize(by_company.agg(F.count("*").alias("n_groups")))
+    above = pairs.upward.groupBy(F.col("anchor").alias("second")).agg(F.collect_list("partner").alias("above"))
     with_second = companies.where(F.size("company") > 1).withColumn("second", F.explode("company"))
     return (
         skew_join(with_second, above, "second")
@@ -40,19 +44,22 @@ def maximal_sets(rows: DataFrame, member: str, group: str, more_than: int) -> Da
     groups instead, in ``more_than`` steps whatever its size. Such a set is maximal unless an outsider
     is in over ``more_than`` of its groups, and only a frequent partner of its anchor can be.
     """
-    shared, upward = _frequent_pairs(rows, member, group, more_than)
-    by_group = materialize(_companies(shared, upward))
+    pairs = _FrequentPairs(rows, member, group, more_than)
+    meetings = materialize(pairs.meetings(pairs.upward))
     # Groups with the same company are one row, which the smallest of them names.
-    figures = [F.min("group").alias("company_id"), F.count("*").alias("n_groups")]
-    companies = materialize(by_group.groupBy("anchor", "company").agg(*figures))
+    alike = Window.partitionBy(*_COMPANY)
+    figures = {"company_id": F.min("group").over(alike), "n_groups": F.count("*").over(alike)}
+    details = F.when(F.col("group") == F.col("company_id"), F.struct("company", "n_groups")).alias("details")
+    named = materialize(pairs.companies(meetings).withColumns(figures).select("anchor", "group", "company_id", details))
+    companies = materialize(named.where(F.isnotnull("details")).select("anchor", "company_id", "details.*"))
     sets = _frequent_intersections(companies, more_than)
     sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
     held = spread_join(sets, companies, "anchor").where(_is_subset("common", "company"))
     held = materialize(held.select("set_no", "anchor", "company_id", "n_groups"))
-    partners = shared.select(F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias("anchor", "partner"), "group")
-    named = skew_join(by_group, companies, ["anchor", "company"]).select("anchor", "group", "company_id")
-    attendance = skew_join(partners, named, ["anchor", "group"]).groupBy("anchor", "company_id", "partner").count()
+    from_below = meetings.toDF("partner", "anchor", "group").join(F.broadcast(pairs.hubs()), "anchor", "left_anti")
+    visits = skew_join(from_below, named, ["anchor", "group"]).groupBy("anchor", "company_id", "partner").count()
+    attendance = visits.union(companies.select("anchor", "company_id", F.explode("company"), "n_groups"))
     along = spread_join(held, materialize(attendance), ["anchor", "company_id"]).groupBy("set_no", "partner")
     regulars = along.agg(F.sum("count").alias("n_along")).where(F.col("n_along") > more_than).groupBy("set_no").count()
 
@@ -61,19 +68,36 @@ def maximal_sets(rows: DataFrame, member: str, group: str, more_than: int) -> Da
     return supported.select(F.sort_array(F.array_append("common", F.col("anchor"))).alias("members"), "n_together")
 
 
-def _frequent_pairs(rows: DataFrame, member: str, group: str, more_than: int) -> tuple[DataFrame, DataFrame]:
-    """The (member1, member2, group) of the frequent pairs, and those pairs as upward edges."""
-    shared = materialize(shared_groups(rows, member, group, more_than).select(*PAIR, "group"))
-    edges = both_ways(shared.groupBy(*PAIR).count().where(F.col("count") > more_than))
-    frequent = skew_join(shared, edges.toDF(*PAIR, "weight"), PAIR, "left_semi")
-    return frequent, materialize(upward_edges(edges))
-
-
-def _companies(shared: DataFrame, upward: DataFrame) -> DataFrame:
-    """(anchor, group, company), where the company is the sorted list of the anchor's upward partners in the group."""
-    pairs = upward.withColumns({"member1": F.least("node", "neighbour"), "member2": F.greatest("node", "neighbour")})
-    by_group = skew_join(shared, pairs, PAIR).groupBy(F.col("node").alias("anchor"), "group")
-    return by_group.agg(F.sort_array(F.collect_list("neighbour")).alias("company"))
+class _FrequentPairs:
+    """The frequent pairs with their groups. ``upward`` has each pair once, as (anchor, partner)."""
+
+    def __init__(self, rows: DataFrame, member: str, group: str, more_than: int):
+        self._shared = materialize(shared_groups(rows, member, group, more_than).select(*PAIR, "group"))
+        edges = both_ways(self._shared.groupBy(*PAIR).count().where(F.col("count") > more_than))
+        self.upward = materialize(upward_edges(edges).toDF("anchor", "partner"))
+        n_pieces = F.ceil(F.sum("weight") / max(HOT_KEY_ROWS.value(rows.sparkSession), 1)).alias("n_pieces")
+        self._busy = materialize(edges.groupBy(F.col("node").alias("anchor")).agg(n_pieces).where("n_pieces > 1"))
+
+    def hubs(self) -> DataFrame:
+        """The few members with very many meetings and no upward partner, as ``anchor``."""
+        return self._busy.join(self.upward.join(F.broadcast(self._busy), "anchor", "left_semi"), "anchor", "left_anti")
+
+    def meetings(self, upward: DataFrame) -> DataFrame:
+        """(anchor, partner, group) for all groups of the given ``upward`` pairs."""
+        ends = upward.columns
+        pairs = upward.withColumns({"member1": F.least(*ends), "member2": F.greatest(*ends)})
+        return skew_join(self._shared, pairs, PAIR).select(*ends, "group")
+
+    def companies(self, meetings: DataFrame) -> DataFrame:
+        """(anchor, piece, group, company), where the company is the sorted list of the anchor's partners in the group.
+
+        The groups of a busy anchor are dealt into pieces. Grouping further within a piece needs no shuffle.
+        """
+        piece = F.coalesce(F.pmod(F.xxhash64("group"), "n_pieces"), F.lit(0)).alias("piece")
+        dealt = meetings.join(F.broadcast(self._busy), "anchor", "left").select(*meetings.columns, piece)
+        by_piece = in_bounded_tasks(dealt, ["anchor", "piece"], self._shared.count())
+        company = F.sort_array(F.collect_list("partner")).alias("company")
+        return by_piece.groupBy("anchor", "piece", "group").agg(company)
 
 
 def _frequent_intersections(companies: DataFrame, more_than: int) -> DataFrame:

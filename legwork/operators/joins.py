@@ -36,9 +36,10 @@ def spread_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) ->
     each key's rows of ``left`` are dealt into pieces, and those of ``right`` are copied to each piece.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    pieces = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("_n_pieces"))
-    dealt = skew_join(left, pieces, keys).withColumn("_piece", F.pmod(F.xxhash64(*left.columns), "_n_pieces"))
-    copied = skew_join(right, pieces, keys).withColumn("_piece", F.explode(F.expr("sequence(0, _n_pieces - 1)")))
+    large = large_keys(left, keys)
+    dealt, copied = (skew_join(side, large, keys, "left").fillna(1, ["_n_pieces"]) for side in (left, right))
+    dealt = dealt.withColumn("_piece", F.pmod(F.xxhash64(*left.columns), "_n_pieces"))
+    copied = copied.withColumn("_piece", F.explode(F.expr("sequence(0, _n_pieces - 1)")))
     by_piece = [*keys, "_piece"]
     return dealt.repartition(n_partitions(left), *by_piece).join(copied, by_piece).drop("_piece", "_n_pieces")
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from legwork.operators.itemsets import maximal_sets
 from legwork.operators.similarity import within_one_edit
 from legwork.plans.refresh import RefreshedPairs
 from legwork.plans.reports import runs_away_from_home
@@ -81,3 +82,11 @@ def test_a_spelling_is_not_shuffled_for_each_of_its_stretches(spark, tmp_path):
         edited = rows_of(near.where("distance = 1"))
     assert edited == [("abcdefghijklmno", "abcdefghjklmno", 1), ("abcdefghjklmno", "abcdefghijklmno", 1)]
     assert counts["shuffled"] < 12 * 3000
+
+
+def test_parties_are_found_in_three_shuffles_of_the_shared_flights(spark, tmp_path):
+    legs, n_shared = parties(session_with(spark, AT_SIZE), 3, 20, 100)
+    with counting_rows(spark, tmp_path) as counts:
+        found = rows_of(maximal_sets(legs, "passenger_id", "flight_id", 3))
+    assert found == [(list(range(first, first + 20)), 100) for first in (0, 20, 40)]
+    assert counts["shuffled"] < 4 * n_shared
