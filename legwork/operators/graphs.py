@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.operators.joins import broadcast_if_few, skew_join
+from legwork.operators.joins import ROWS_PER_PIECE, broadcast_if_few, skew_join
 from legwork.scratch import checkpoint, materialize
 
 PASSES_PER_WRITE = 5
@@ -52,13 +52,20 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
 
 def weighted_rank(edges: DataFrame, n_passes: int, damping: float) -> DataFrame:
-    """(node, degree, score) after ``n_passes`` of weighted PageRank in which every node starts at 1."""
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    shares = materialize(skew_join(edges, _strengths(edges), "node").select("node", "neighbour", share))
+    """(node, degree, score) after ``n_passes`` of weighted PageRank in which every node starts at 1.
+
+    A node's links are gathered into lists of bounded length once, so a pass sorts and joins lists instead of links.
+    """
+    totals = materialize(edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
+    piece = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / ROWS_PER_PIECE))
+    link = F.struct("neighbour", (F.col("weight") / F.col("strength")).alias("share"))
+    lists = skew_join(edges, totals, "node").groupBy("node", piece).agg(F.collect_list(link).alias("links"))
+    lists = materialize(lists.select("node", "links"))
     score = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
-    scores = degrees(edges).withColumn("score", F.lit(1.0))
+    scores = totals.select("node", "degree", F.lit(1.0).alias("score"))
     for pass_no in range(1, n_passes + 1):
-        received = skew_join(shares, scores, "node").groupBy(F.col("neighbour").alias("node"))
+        sent = skew_join(lists, scores, "node").select("score", F.inline("links"))
+        received = sent.groupBy(F.col("neighbour").alias("node"))
         scores = received.agg(F.count("*").alias("degree"), score.alias("score"))
         if pass_no % PASSES_PER_WRITE == 0:
             scores = materialize(scores)

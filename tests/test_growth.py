@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from legwork.operators.graphs import both_ways, weighted_rank
 from legwork.operators.itemsets import maximal_sets
 from legwork.operators.similarity import within_one_edit
 from legwork.plans.refresh import RefreshedPairs
@@ -90,3 +91,12 @@ def test_parties_are_found_in_three_shuffles_of_the_shared_flights(spark, tmp_pa
         found = rows_of(maximal_sets(legs, "passenger_id", "flight_id", 3))
     assert found == [(list(range(first, first + 20)), 100) for first in (0, 20, 40)]
     assert counts["shuffled"] < 4 * n_shared
+
+
+def test_ranking_shuffles_single_links_only_once(spark, tmp_path):
+    links = session_with(spark, AT_SIZE).range(300 * 300).selectExpr("id DIV 300 AS a", "id % 300 AS b", "1 AS weight")
+    edges = both_ways(links.where("a < b"))
+    with counting_rows(spark, tmp_path) as counts:
+        ranked = rows_of(weighted_rank(edges, n_passes=6, damping=0.85))
+    assert ranked == [(node, 299, pytest.approx(1)) for node in range(300)]
+    assert counts["shuffled"] < 1.5 * 300 * 299
