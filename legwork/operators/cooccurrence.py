@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from legwork.operators.joins import broadcast_if_few, n_partitions, skew_join
+from legwork.operators.joins import broadcast_if_few, large_keys, n_partitions, skew_join
 from legwork.operators.overlaps import overlaps
 from legwork.operators.ranking import top_per_key
 from legwork.scratch import checkpoint, materialize
@@ -61,11 +61,35 @@ def shared_groups(
 def count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     """Add to the distinct ``pairs`` (member1, member2, ...) ``n_groups1``, ``n_groups2`` and ``n_together``.
 
-    ``memberships`` are distinct (member, group) rows. Each pair walks the groups of whichever member
+    ``memberships`` are (member, group) rows without nulls, which are read several times; repeats count once.
+    Two members with few groups compare their lists. Any other pair walks the groups of whichever member
     has fewer and looks the other up in them, so a member of millions of groups costs a pair no more
     than its partner does.
     """
     memberships = memberships.toDF("member", "group")
+    large, marked = large_keys(memberships, ["member"]), pairs
+    for side in "12":
+        marked = skew_join(marked, large.toDF(f"member{side}", f"_large{side}"), f"member{side}", "left")
+    marked = materialize(marked.select(*pairs.columns, F.coalesce("_large1", "_large2").isNotNull().alias("_walks")))
+    walking, listing = (marked.where(condition).drop("_walks") for condition in ("_walks", "NOT _walks"))
+    counted = _count_in_lists(listing, skew_join(memberships, large, "member", "left_anti"))
+    if not (n_walking := walking.count()):
+        return counted
+    involved = broadcast_if_few(walking.select(F.explode(F.array(*PAIR)).alias("member")).distinct(), 2 * n_walking)
+    theirs = materialize(skew_join(memberships, involved, "member", "left_semi").distinct())
+    return counted.union(_count_by_walking(walking, theirs))
+
+
+def _count_in_lists(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    lists, listed = memberships.repartition("member").groupBy("member").agg(F.collect_set("group")), pairs
+    for side in "12":
+        listed = skew_join(listed, lists.toDF(f"member{side}", f"_groups{side}"), f"member{side}", "left")
+    sets = {"n_groups1": "_groups1", "n_groups2": "_groups2", "n_together": F.array_intersect("_groups1", "_groups2")}
+    sizes = [F.coalesce(F.array_size(groups), F.lit(0)).cast("bigint").alias(name) for name, groups in sets.items()]
+    return listed.select(*pairs.columns, *sizes)
+
+
+def _count_by_walking(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     sized = with_walker(pairs, memberships.groupBy("member").count())
     walked = skew_join(memberships, sized, "member")
     shared = skew_join(walked, memberships.toDF("partner", "group"), ["partner", "group"], "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.operators import graphs
 from legwork.operators.cooccurrence import PAIR, count_shared, frequent_pairs
-from legwork.plans.legs import COMPANION_FLIGHTS, as_passengers, companions, having, read_legs, seats
+from legwork.plans.legs import COMPANION_FLIGHTS, IDS, as_passengers, companions, having, read_legs
 from legwork.sources.tables import read_table
 
 
@@ -22,7 +22,8 @@ def with_common_companions(legs: DataFrame, more_than: int, min_common: int) ->
     edges = companion_edges(legs, more_than)
     close = frequent_pairs(edges, "node", "neighbour", min_common - 1).withColumnRenamed("n_together", "n_common")
     unlinked = close.join(edges.select("node", "neighbour").toDF(*PAIR), PAIR, "left_anti")
-    return as_passengers(count_shared(unlinked, seats(legs)).select(*PAIR, "n_common", "n_together"))
+    counted = count_shared(unlinked, having(legs, IDS).select(*IDS))
+    return as_passengers(counted.select(*PAIR, "n_common", "n_together"))
 
 
 def companion_groups(spark: SparkSession, data_dir: str, more_than: int = COMPANION_FLIGHTS) -> DataFrame:

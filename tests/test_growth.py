@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from legwork.operators.cooccurrence import count_shared
 from legwork.operators.graphs import both_ways, weighted_rank
 from legwork.operators.itemsets import maximal_sets
 from legwork.operators.similarity import within_one_edit
@@ -100,3 +101,14 @@ def test_ranking_shuffles_single_links_only_once(spark, tmp_path):
         ranked = rows_of(weighted_rank(edges, n_passes=6, damping=0.85))
     assert ranked == [(node, 299, pytest.approx(1)) for node in range(300)]
     assert counts["shuffled"] < 1.5 * 300 * 299
+
+
+def test_shared_groups_of_given_pairs_are_counted_without_a_row_for_each(spark, tmp_path):
+    session = session_with(spark, AT_SIZE)
+    groups = {member: set(range(member, member + (400 if member < 2 else 50))) for member in range(100)}
+    memberships = frame(session, "member bigint, group bigint", [(who, one) for who in groups for one in groups[who]])
+    pairs = frame(session, "member1 bigint, member2 bigint", pairs_of(1, 100))
+    with counting_rows(session, tmp_path) as counts:
+        counted = rows_of(count_shared(pairs, memberships))
+    assert counted == [(a, b, len(groups[a]), len(groups[b]), len(groups[a] & groups[b])) for a, b in pairs_of(1, 100)]
+    assert counts["shuffled"] < 15 * len(counted)
