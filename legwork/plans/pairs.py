@@ -121,10 +121,10 @@ def joint_runs(legs: DataFrame, more_than: int, home: str) -> DataFrame:
     numbered = materialize(used.select("leg").distinct().withColumn("group", F.monotonically_increasing_id()))
     aboard = materialize(skew_join(used, numbered, "leg").drop("leg"))
     shared = skew_join(shared_groups(aboard, "passenger_id", "group", more_than), numbered, "group")
-    joint = materialize(shared.select(*PAIR, "leg.*"))
-    counts = joint.groupBy(*PAIR).agg(F.count_distinct("flight_id").alias("n_together"))
-    of_frequent_pairs = materialize(skew_join(joint, counts.where(F.col("n_together") > more_than), PAIR))
-    runs = run_summary(History(of_frequent_pairs, PAIR, TRAVEL_ORDER), ROUTE, touches(home), keep=["n_together"])
+    joint = History(materialize(shared.select(*PAIR, "leg.*")), PAIR, TRAVEL_ORDER)
+    # Both summaries read the same shuffle of the joint legs.
+    counts = joint.summarize(lambda rows: rows.groupBy(*PAIR).agg(F.count_distinct("flight_id").alias("n_together")))
+    runs = run_summary(joint, ROUTE, touches(home)).join(counts.where(F.col("n_together") > more_than), PAIR)
     return as_passengers(runs.select(*PAIR, "n_together", "longest_run"))
 
 

@@ -8,6 +8,7 @@ from legwork.operators.cooccurrence import count_shared
 from legwork.operators.graphs import both_ways, weighted_rank
 from legwork.operators.itemsets import maximal_sets
 from legwork.operators.similarity import within_one_edit
+from legwork.plans.pairs import joint_runs
 from legwork.plans.refresh import RefreshedPairs
 from legwork.plans.reports import runs_away_from_home
 from legwork.plans.updates import stored_legs
@@ -112,3 +113,11 @@ def test_shared_groups_of_given_pairs_are_counted_without_a_row_for_each(spark,
         counted = rows_of(count_shared(pairs, memberships))
     assert counted == [(a, b, len(groups[a]), len(groups[b]), len(groups[a] & groups[b])) for a, b in pairs_of(1, 100)]
     assert counts["shuffled"] < 15 * len(counted)
+
+
+def test_joint_legs_are_counted_and_measured_in_one_shuffle(spark, tmp_path):
+    legs, n_shared = parties(session_with(spark, AT_SIZE), 3, 20, 40)
+    with counting_rows(spark, tmp_path) as counts:
+        runs = rows_of(joint_runs(legs, 3, "uk"))
+    assert runs == [(*pair, 40, 2) for pair in pairs_of(3, 20)]
+    assert counts["shuffled"] < 3 * n_shared
