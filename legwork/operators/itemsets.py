@@ -22,12 +22,13 @@ _COMPANY = ["anchor", "piece", "company"]
 def frequent_trios(rows: DataFrame, member: str, group: str, more_than: int) -> DataFrame:
     """(members, n_together) for every three members, ascending, that more than ``more_than`` groups all hold."""
     pairs = _FrequentPairs(rows, member, group, more_than)
-    by_company = pairs.companies(pairs.meetings(pairs.upward)).groupBy(*_COMPANY)
-    companies = materialize(by_company.agg(F.count("*").alias("n_groups")))
-    above = pairs.upward.groupBy(F.col("anchor").alias("second")).agg(F.collect_list("partner").alias("above"))
-    with_second = companies.where(F.size("company") > 1).withColumn("second", F.explode("company"))
+    above = materialize(pairs.upward.groupBy("anchor").agg(F.collect_list("partner").alias("above")))
+    # A trio takes two upward partners, so the meetings of an anchor with one needn't be gathered.
+    promising = above.where(F.size("above") > 1).select("anchor", F.explode("above").alias("partner"))
+    by_company = pairs.companies(pairs.meetings(promising)).where(F.size("company") > 1).groupBy(*_COMPANY)
+    with_second = materialize(by_company.agg(F.count("*").alias("n_groups"))).withColumn("second", F.explode("company"))
     return (
-        skew_join(with_second, above, "second")
+        skew_join(with_second, above.toDF("second", "above"), "second")
         .withColumn("third", F.explode(F.array_intersect("company", "above")))
         .groupBy("anchor", "second", "third")
         .agg(F.sum("n_groups").alias("n_together"))

@@ -6,7 +6,7 @@ import pytest
 
 from legwork.operators.cooccurrence import count_shared
 from legwork.operators.graphs import both_ways, weighted_rank
-from legwork.operators.itemsets import maximal_sets
+from legwork.operators.itemsets import frequent_trios, maximal_sets
 from legwork.operators.similarity import within_one_edit
 from legwork.plans.pairs import joint_runs
 from legwork.plans.refresh import RefreshedPairs
@@ -121,3 +121,11 @@ def test_joint_legs_are_counted_and_measured_in_one_shuffle(spark, tmp_path):
         runs = rows_of(joint_runs(legs, 3, "uk"))
     assert runs == [(*pair, 40, 2) for pair in pairs_of(3, 20)]
     assert counts["shuffled"] < 3 * n_shared
+
+
+def test_the_flights_of_couples_are_not_searched_for_trios(spark, tmp_path):
+    couples, n_shared = parties(session_with(spark, AT_SIZE), 100, 2, 100)
+    legs = couples.union(legs_of(couples.sparkSession, [(-1, flight, None, None, None) for flight in range(4)]))
+    with counting_rows(spark, tmp_path) as counts:
+        assert rows_of(frequent_trios(legs, "passenger_id", "flight_id", 3)) == [([-1, 0, 1], 4)]
+    assert counts["shuffled"] < 6.75 * n_shared
