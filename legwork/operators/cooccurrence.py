@@ -151,7 +151,7 @@ def _meet_by_number(memberships: DataFrame, scope: list[str], name_groups: bool)
         last_column = F.explode("common") if name_groups else F.size("common")
         met = met.union(_meet_in_crowds(lists, scope).select(*scope, *PAIR, last_column))
     if probers is not None:
-        probing = skew_join(memberships, probers, by_member, "left_semi").distinct()
+        probing = skew_join(memberships, probers, by_member, "left_semi")
         last_column = F.col("group") if name_groups else F.lit(1)
         met = met.union(_meet_probers(probing, lists, crowds, scope).select(*scope, *PAIR, last_column))
     return met
@@ -215,7 +215,8 @@ def _meet_in_crowds(lists: DataFrame, scope: list[str]) -> DataFrame:
 
 def _meet_probers(probing: DataFrame, lists: DataFrame, crowds: DataFrame | None, scope: list[str]) -> DataFrame:
     by_member, by_group = [*scope, "member"], [*scope, "group"]
-    partner = F.col("member").alias("partner")
+    pairs_everyone = crowds is None or _are_crowds_cheap(skew_join(probing, crowds, by_group), lists)
+    probing, partner = probing.distinct(), F.col("member").alias("partner")
     signers = lists.select(*scope, F.explode("groups").alias("group"), partner, F.lit(False).alias("probes"))
     partners = signers.union(probing.select(*by_group, partner, F.lit(True)))
 
@@ -224,7 +225,7 @@ def _meet_probers(probing: DataFrame, lists: DataFrame, crowds: DataFrame | None
         reports = ~F.col("probes") | (F.col("member") < F.col("partner"))
         return skew_join(partners, memberships, by_group).where(reports).select(*by_member, "partner", "group")
 
-    if crowds is None:
+    if pairs_everyone:
         return meet(probing).select(*scope, *_ordered_pair(), "group")
 
     crowded = skew_join(probing, crowds, by_group)
@@ -238,5 +239,14 @@ def _meet_probers(probing: DataFrame, lists: DataFrame, crowds: DataFrame | None
     return elsewhere.union(in_crowds).select(*scope, *_ordered_pair(), "group")
 
 
+def _are_crowds_cheap(crowded: DataFrame, lists: DataFrame) -> bool:
+    """Whether the probers' ``crowded`` rows make no more pairs than ``lists`` has entries.
+
+    Setting crowds aside would shuffle all of those entries once more.
+    """
+    terms = crowded.distinct().select("crowd").union(lists.select(-F.size("groups")))
+    return (terms.agg(F.sum("crowd")).first()[0] or 0) <= 0
+
+
 def _ordered_pair() -> list[Column]:
     return [F.least("member", "partner").alias("member1"), F.greatest("member", "partner").alias("member2")]

@@ -11,7 +11,7 @@ from legwork.parallel import side_by_side
 from legwork.plans.legs import dated, read_legs
 from legwork.plans.loading import load_legs, load_passengers
 from legwork.plans.reports import DEFAULTS, FLYERS, RUNS, ReportSettings, TravelReports
-from legwork.scratch import new_folder
+from legwork.scratch import materialize, new_folder
 from legwork.sources.line_files import write_lines
 from legwork.sources.tables import read_table
 
@@ -97,7 +97,8 @@ def travel_reports_from_files(spark: SparkSession, data_dir: str, output_dir: st
 
 def travel_reports_resume(spark: SparkSession, data_dir: str, stop_at: str = RUNS.name) -> DataFrame:
     """Rehearse a restart: stop a run with one report unfinished, run again, and tell which reports were reused."""
-    legs, passengers = dated(read_legs(spark, data_dir)), read_table(spark, data_dir, "passengers")
+    # The reports scan the legs many times, so their dates are parsed once, as a load from files does.
+    legs, passengers = materialize(dated(read_legs(spark, data_dir))), read_table(spark, data_dir, "passengers")
     reports = TravelReports(spark, lambda: legs, lambda: passengers, new_folder(spark, "reports"))
 
     def stop(name: str, _rows: DataFrame) -> None:

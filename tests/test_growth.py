@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from legwork.operators.cooccurrence import count_shared
+from legwork.operators.cooccurrence import count_shared, frequent_pairs
 from legwork.operators.graphs import both_ways, weighted_rank
 from legwork.operators.itemsets import frequent_trios, maximal_sets
 from legwork.operators.similarity import within_one_edit
@@ -12,7 +12,7 @@ from legwork.plans.pairs import joint_runs
 from legwork.plans.refresh import RefreshedPairs
 from legwork.plans.reports import runs_away_from_home
 from legwork.plans.updates import stored_legs
-from legwork.session import LONG_HISTORY
+from legwork.session import CROWD_SIZE, LONG_HISTORY
 from legwork.streaming.histories import LongestRuns
 from tests.support import counting_rows, frame, legs_of, rows_of, session_with
 
@@ -129,3 +129,15 @@ def test_the_flights_of_couples_are_not_searched_for_trios(spark, tmp_path):
     with counting_rows(spark, tmp_path) as counts:
         assert rows_of(frequent_trios(legs, "passenger_id", "flight_id", 3)) == [([-1, 0, 1], 4)]
     assert counts["shuffled"] < 6.75 * n_shared
+
+
+def test_a_busy_account_in_a_crowd_costs_no_second_shuffle_of_all_seats(spark, tmp_path):
+    def n_shuffled(crowd_size):
+        session = session_with(spark, AT_SIZE | {CROWD_SIZE.setting: crowd_size})
+        seats = session.range(500 * 20).selectExpr("id DIV 20 AS member", "if(id % 20 = 0, 0, id) AS group")
+        with counting_rows(session, tmp_path) as counts:
+            pairs = rows_of(frequent_pairs(seats.union(seats.selectExpr("-1L", "group")), "member", "group", 3))
+        assert pairs == [(-1, member, 20) for member in range(500)]
+        return counts["shuffled"]
+
+    assert n_shuffled(crowd_size=100) < 1.1 * n_shuffled(crowd_size=10_000)
