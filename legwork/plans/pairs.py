@@ -129,15 +129,21 @@ def joint_runs(legs: DataFrame, more_than: int, home: str) -> DataFrame:
 
 
 def turnover(legs: DataFrame, more_than: int, since: date, second_period_from: date, until: date) -> DataFrame:
-    """Pairs that are companions in one of two adjoining periods: both counts, and 'new', 'kept' or 'lost'."""
+    """Pairs that are companions in one of two adjoining periods: both counts, and 'new', 'kept' or 'lost'.
+
+    Passengers are paired by (flight, period), so each shared flight tells its period without a look at the legs.
+    """
     is_second = F.col("flight_day") >= second_period_from
-    periods = dated(legs, since=since, until=until).groupBy(*IDS)
-    periods = materialize(periods.agg(F.max(~is_second).alias("in_first"), F.max(is_second).alias("in_second")))
-    both = with_each_passenger(shared_flights(periods, more_than), periods, also_on=["flight_id"])
-    counts = both.groupBy(*PASSENGER_PAIR).agg(
-        F.count_if(F.col("in_first1") & F.col("in_first2")).alias("n_first"),
-        F.count_if(F.col("in_second1") & F.col("in_second2")).alias("n_second"),
-    )
+    used = materialize(dated(legs, since=since, until=until).select(*IDS, is_second.cast("int").alias("period")))
+    doubled = F.shiftleft("flight_id", 1)
+    # Whole numbers are paired as they are. Ids that leave no bit for the period have to be numbered first.
+    if dict(used.dtypes)["flight_id"] == "bigint" and used.where(F.shiftright(doubled, 1) != used.flight_id).isEmpty():
+        group, period = doubled + F.col("period"), F.col("group").bitwiseAND(1)
+    else:
+        group, period = F.struct("flight_id", "period"), F.col("group.period")
+    shared = shared_groups(used.withColumn("group", group), "passenger_id", "group", more_than)
+    counts = shared.groupBy(*PAIR).agg(F.count_if(period == 0), F.count_if(period == 1))
+    counts = counts.toDF(*PASSENGER_PAIR, "n_first", "n_second")
     before, after = F.col("n_first") > more_than, F.col("n_second") > more_than
     status = F.when(before & after, "kept").when(after, "new").otherwise("lost")
     return counts.where(before | after).withColumn("status", status)

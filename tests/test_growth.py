@@ -1,5 +1,6 @@
 """The largest intermediate tables of a job are shuffled only a few times, also where nothing can be broadcast."""
 
+from datetime import date
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,7 @@ from legwork.operators.cooccurrence import count_shared, frequent_pairs
 from legwork.operators.graphs import both_ways, weighted_rank
 from legwork.operators.itemsets import frequent_trios, maximal_sets
 from legwork.operators.similarity import within_one_edit
-from legwork.plans.pairs import joint_runs
+from legwork.plans.pairs import joint_runs, turnover
 from legwork.plans.refresh import RefreshedPairs
 from legwork.plans.reports import runs_away_from_home
 from legwork.plans.updates import stored_legs
@@ -141,3 +142,22 @@ def test_a_busy_account_in_a_crowd_costs_no_second_shuffle_of_all_seats(spark, t
         return counts["shuffled"]
 
     assert n_shuffled(crowd_size=100) < 1.1 * n_shuffled(crowd_size=10_000)
+
+
+PERIODS = date(2017, 1, 1), date(2017, 7, 1), date(2017, 12, 31)
+
+
+def test_turnover_counts_shared_flights_where_they_are_found(spark, tmp_path):
+    legs, n_shared = parties(session_with(spark, AT_SIZE), 3, 20, 40)
+    with counting_rows(spark, tmp_path) as counts:
+        changes = rows_of(turnover(legs, 3, *PERIODS))
+    assert changes == [(*pair, 40, 0, "lost") for pair in pairs_of(3, 20)]
+    assert counts["shuffled"] < n_shared
+
+
+@pytest.mark.parametrize("flights", [(-3, -1, 0), (-(2**63), 0, 2**63 - 1)])
+def test_turnover_tells_the_periods_of_any_flight_id_apart(spark, flights):
+    first = [(who, flight, None, None, "2017-01-05") for who in (1, 2) for flight in flights]
+    second = [(3, flight, None, None, "2017-08-05") for flight in flights]
+    second += [(who, flights[0], None, None, "2017-08-05") for who in (1, 2)]
+    assert rows_of(turnover(legs_of(spark, first + second), 2, *PERIODS)) == [(1, 2, 3, 1, "lost")]
