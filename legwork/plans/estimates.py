@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import month_start
-from legwork.operators.crowds import Crowds
-from legwork.operators.joins import skew_join
+from legwork.operators.crowds import Crowds, of_members
+from legwork.operators.joins import broadcast_if_few, skew_join
+from legwork.operators.neighbours import count_neighbours
 from legwork.operators.similarity import similar_sets
 from legwork.plans.legs import IDS, ROUTE, as_passengers, dated, having, read_legs, seats
 from legwork.scratch import materialize, new_folder
@@ -75,26 +76,31 @@ def gap_percentiles(legs: DataFrame) -> DataFrame:
 
 
 def people_met(legs: DataFrame) -> DataFrame:
-    """Per passenger, the estimated other people on their flights: the union of one sketch per flight, less one.
+    """Per passenger, the other people on their flights: counted, or estimated for anyone on a crowded flight.
 
-    Crowded flights are merged once per class of passengers and added last, so that their sketches
-    aren't shuffled once for everyone aboard.
+    The sketch of an ordinary flight is as large as its list of people, so counting shuffles less than sending a
+    sketch to every seat. The estimate is the union of one sketch per flight, less one. Crowded flights are merged
+    once per class of passengers and added last, so that their sketches aren't shuffled once for everyone aboard.
     """
     aboard = materialize(seats(legs))
     crowds = Crowds(aboard)
 
     def merged(own_seats: DataFrame, all_seats: DataFrame) -> DataFrame:
+        taken = materialize(own_seats.select("group").distinct())
+        all_seats = skew_join(all_seats, broadcast_if_few(taken, taken.count()), "group", "left_semi")
         flights = all_seats.groupBy("group").agg(F.hll_sketch_agg("member", SKETCH_BITS).alias("people"))
         return skew_join(own_seats, flights, "group").groupBy("member").agg(F.hll_union_agg("people").alias("people"))
 
-    passengers, people = aboard.groupBy(F.col("passenger_id").alias("member")).count(), F.col("people")
-    passengers = passengers.join(merged(crowds.ordinary, crowds.ordinary), "member", "left")
+    passengers, n_met = aboard.groupBy(F.col("passenger_id").alias("member")).count(), F.col("n_neighbours")
+    passengers = passengers.join(count_neighbours(crowds.ordinary), "member", "left")
     if crowds.exist:
+        elsewhere = merged(of_members(crowds.ordinary, crowds.classes), crowds.ordinary)
         of_classes = materialize(merged(crowds.of_leaders, crowds.crowded).toDF("leader", "in_crowds"))
-        passengers = skew_join(passengers.join(crowds.classes, "member", "left"), of_classes, "leader", "left")
-        people = F.coalesce(F.hll_union("people", "in_crowds"), "people", "in_crowds")
-    estimates = passengers.select("member", "count", F.hll_sketch_estimate(people) - 1)
-    return estimates.toDF("passenger_id", "n_flights", "approx_people_met")
+        passengers = passengers.join(elsewhere, "member", "left").join(crowds.classes, "member", "left")
+        passengers = skew_join(passengers, of_classes, "leader", "left")
+        people = F.coalesce(F.hll_union("people", "in_crowds"), "in_crowds")
+        n_met = F.coalesce(F.hll_sketch_estimate(people) - 1, n_met)
+    return passengers.select("member", "count", n_met).toDF("passenger_id", "n_flights", "approx_people_met")
 
 
 def approx_route_passengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

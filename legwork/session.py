@@ -43,6 +43,8 @@ BROADCAST_ROWS = Threshold("spark.legwork.broadcastRows", 500_000)
 HOT_KEY_ROWS = Threshold("spark.legwork.hotKeyRows", 100_000)
 # A step that sorts or groups whole keys gives a task about this many rows; see ``operators.joins``.
 TASK_ROWS = Threshold("spark.legwork.taskRows", 500_000)
+# Members are dealt into slices of about this many rows, of which a task holds two; see ``operators.neighbours``.
+SLICE_ROWS = Threshold("spark.legwork.sliceRows", 8_000_000)
 # A member with more groups than this times the pairs' threshold probes, and a group with more rows is a crowd; see
 # ``operators.cooccurrence``.
 HAND_SIZE = Threshold("spark.legwork.handSize", 256)

@@ -105,7 +105,7 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 
 @contextmanager
 def counting_rows(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
-    """Count the rows that the jobs of the block have ``read`` from files and ``shuffled``, by Spark's event log."""
+    """Count the rows that the block has ``read`` from files and ``shuffled``, and its ``shuffled bytes``."""
     context, jvm, group, counts = spark.sparkContext, spark._jvm, uuid.uuid4().hex, Counter()
     core = context._jsc.sc()
     conf = core.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -130,6 +130,7 @@ def counting_rows(spark: SparkSession, log_folder: Path) -> Iterator[Counter]:
             elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages:
                 counts["read"] += event["Task Metrics"]["Input Metrics"]["Records Read"]
                 counts["shuffled"] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+                counts["shuffled bytes"] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def stored_lines(location: str) -> list[str]:

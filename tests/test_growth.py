@@ -9,6 +9,7 @@ from legwork.operators.cooccurrence import count_shared, frequent_pairs
 from legwork.operators.graphs import both_ways, weighted_rank
 from legwork.operators.itemsets import frequent_trios, maximal_sets
 from legwork.operators.similarity import within_one_edit
+from legwork.plans.estimates import people_met
 from legwork.plans.pairs import joint_runs, turnover
 from legwork.plans.refresh import RefreshedPairs
 from legwork.plans.reports import runs_away_from_home
@@ -161,3 +162,16 @@ def test_turnover_tells_the_periods_of_any_flight_id_apart(spark, flights):
     second = [(3, flight, None, None, "2017-08-05") for flight in flights]
     second += [(who, flights[0], None, None, "2017-08-05") for who in (1, 2)]
     assert rows_of(turnover(legs_of(spark, first + second), 2, *PERIODS)) == [(1, 2, 3, 1, "lost")]
+
+
+def test_people_met_shuffles_no_more_per_seat_on_larger_flights(spark, tmp_path):
+    session, n_people, shuffled = session_with(spark, AT_SIZE), 8000, []
+    for size in 20, 400:
+        place = "row_number() OVER (PARTITION BY id % 5 ORDER BY xxhash64(id)) - 1"
+        ids = ["id DIV 5", f"({place}) DIV {size} * 5 + id % 5"]
+        legs = legs_of(session, []).union(session.range(5 * n_people).selectExpr(*ids, "'fr'", "'de'", "'2017-01-05'"))
+        with counting_rows(session, tmp_path) as counts:
+            met = rows_of(people_met(legs))
+        assert len(met) == n_people and all(n_flights == 5 and 4 * size < n <= 5 * size for _, n_flights, n in met)
+        shuffled.append(counts["shuffled bytes"])
+    assert shuffled[1] < 1.2 * shuffled[0]
