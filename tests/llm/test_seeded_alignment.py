@@ -38,3 +38,11 @@ def test_bounds_on_loops_change_no_passage(monkeypatch, rules):
     monkeypatch.setattr(SeededText, "loops", False)
     assert bounded == [passages_of(*pair, rules) for pair in pairs]
     assert sum(map(bool, bounded)) >= 10
+
+
+def test_a_loop_that_uses_up_its_source_is_followed_by_deletions_alone(monkeypatch):
+    lookups, look_up = [], seeded_alignment.bisect_right
+    monkeypatch.setattr(seeded_alignment, "bisect_right", lambda *given: lookups.append(given) or look_up(*given))
+    found = passages_of([1] * 400, np.repeat([2, 1, 3], 64))
+    assert found[:2] == [(0, 80, 64, 128, 16), (80, 160, 64, 128, 16)] and found[-1].end == 400
+    assert len(lookups) < 100 * len(found)
