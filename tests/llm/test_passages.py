@@ -12,7 +12,7 @@ from legwork.llm.chaining import Match, collinear_chains, edit_distance
 from legwork.llm.passages import PassageRules, remove_passages, repeated_passages
 from legwork.llm.queries import fuzzy_passages
 from tests.llm.support import ODD_ROWS, docs_of, fold, random_words, stored_rows, words_of
-from tests.support import in_order, rows_of
+from tests.support import counting_rows, in_order, rows_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -189,6 +189,20 @@ def test_a_passage_in_many_documents_is_one_row_for_each(spark):
     assert rows_of(found.groupBy(EXTENT[1:]).count()) == [(1, 56, 0, 1, 56, 0, 5999)]
 
 
+def test_common_lines_make_work_in_proportion_to_their_documents(spark, tmp_path):
+    header, footer, shuffled = random_words("header", 20), random_words("footer", 60), []
+    for n_docs in 200, 800:
+        texts = [[*header, *(f"own{number}.{at}" for at in range(40)), *footer] for number in range(n_docs)]
+        # No seed of this copy's own words is left, so only the common lines lead to its source.
+        texts.append(changed(texts[150], [*range(20, 60, 4), 59]))
+        with counting_rows(spark, tmp_path) as counts:
+            found = rows_of(repeated_passages(docs_of(spark, enumerate(map(" ".join, texts)))).select(EXTENT))
+        footers = [(doc_id, 60, 120, 0, 60, 120, 0) for doc_id in range(1, n_docs)]
+        assert found == in_order([*footers, (n_docs, 0, 120, 150, 0, 120, 11)])
+        shuffled.append(counts["shuffled"])
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 def test_odd_rows_and_removal(spark):
     passage = " ".join(random_words("passage", 50))
     repeating = [(20, passage), (21, f" Before\n{passage}\tafter. "), (21, passage), (21, passage), (None, passage)]
